@@ -17,6 +17,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(settings or {}),
         }
