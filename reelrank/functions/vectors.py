@@ -13,6 +13,16 @@ def dot(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(["0D", *terms]))
 
 
+def ragged_dot(left: str, right: str, max_rank: int) -> Column:
+    """`dot` for vectors whose length differs from row to row."""
+    terms = (f"zeroifnull(double(get(`{left}`, {i})) * double(get(`{right}`, {i})))" for i in range(max_rank))
+    return F.expr(" + ".join(terms))
+
+
+def divided(vector: str, divisor: str, rank: int) -> Column:
+    return F.array(*(F.expr(f"double(`{vector}`[{i}]) / `{divisor}`") for i in range(rank)))
+
+
 def squared_distance(left: str, right: str, rank: int) -> Column:
     terms = (f"pow(double(`{left}`[{i}]) - double(`{right}`[{i}]), 2)" for i in range(rank))
     return F.expr(" + ".join(["0D", *terms]))
@@ -20,4 +30,4 @@ def squared_distance(left: str, right: str, rank: int) -> Column:
 
 def mean_vector(vector: str, rank: int) -> Column:
     """An aggregate: the element-wise mean of a group's vectors."""
-    return F.expr(f"array({', '.join(f'avg(`{vector}`[{i}])' for i in range(rank))})").cast("array<double>")
+    return F.array(*(F.expr(f"avg(`{vector}`[{i}])") for i in range(rank)))

@@ -26,20 +26,22 @@ class Tiling(NamedTuple):
 
 
 def tile_sums(batches: Iterable[pa.RecordBatch], tiling: Tiling) -> Iterator[pa.RecordBatch]:
-    """For one tile: the count, product and two squares of values, summed over the users who rated both."""
+    """For one tile: the count, product and two squares of centred ratings, over the users who rated both."""
     sums, lane, block = np.zeros((tiling.height, 4, tiling.width)), 0, 0
     for batch in batches:
         lane, block = batch["lane"][0].as_py(), batch["block"][0].as_py()
         own_sizes, own = unnest(batch["items"])
         sizes, other = unnest(batch["neighbours"])
         ends, user_of_cell = np.cumsum(sizes), np.repeat(np.arange(len(batch)), own_sizes)
+        means = batch["mean"].to_numpy()
+        own_values, other_values = own["value"] - means[user_of_cell], other["value"] - np.repeat(means, sizes)
         by_row = np.argsort(own["slot"], kind="stable")
         rows, firsts = np.unique(own["slot"][by_row], return_index=True)
         for row, cells in zip(rows, np.split(by_row, firsts[1:])):
             raters = user_of_cell[cells]
             spans = sizes[raters]
             theirs = np.repeat(ends[raters] - np.cumsum(spans), spans) + np.arange(spans.sum())
-            x, y, columns = np.repeat(own["value"][cells], spans), other["value"][theirs], other["slot"][theirs]
+            x, y, columns = np.repeat(own_values[cells], spans), other_values[theirs], other["slot"][theirs]
             for measure, weights in zip(sums[row], (None, x * y, x * x, y * y)):
                 measure += np.bincount(columns, weights, tiling.width)
     touched = np.flatnonzero(sums[:, 0].any(axis=1))

@@ -38,34 +38,52 @@ class Loss(NamedTuple):
         return f"n_ratings_{self.model}"
 
 
+Losses = Sequence[Loss]
+
+
 class _Groups:
-    """Cells grouped by a label from 0. Groups of equal size are stacked, for one product per stack."""
-
-    def __init__(self, labels: np.ndarray, count: int) -> None:
-        self.labels, self.count = labels, count
-        sizes = np.bincount(labels, minlength=count)
-        starts = np.cumsum(sizes) - sizes
-        by_label = np.argsort(labels.astype(np.min_scalar_type(count)), kind="stable")
-        alike = [np.flatnonzero(sizes == size) for size in np.unique(sizes) if size]
-        self.stacks = [(some, by_label[starts[some, None] + np.arange(sizes[some[0]])]) for some in alike]
-
-    def equations(self, loss: Loss, cells: Cells, partners: np.ndarray) -> np.ndarray:
-        """The equations of each group, given the partner's vector for each cell."""
-        learnt = (cells["models"] >> loss.model) & 1
-        root_count = np.sqrt(cells["n"]) * learnt
-        rows = np.column_stack([partners, cells["total"] / cells["n"]])
-        rows *= root_count[:, None]
-        equations = np.zeros((self.count, loss.rank + 1, loss.rank + 1))
-        for groups, members in self.stacks:
-            stack = rows.take(members, axis=0)
-            equations[groups] = stack.transpose(0, 2, 1) @ stack
+    """The cells that one model learns from, grouped by the user or item whose vector is wanted.
+
+    Groups are ordered by size, so that all groups of one size take a single matrix product.
+    """
+
+    def __init__(self, owners: np.ndarray, partners: np.ndarray, cells: Cells, learnt: np.ndarray) -> None:
+        sizes = np.bincount(owners[learnt])
+        self.owners = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
+        self.sizes = sizes[self.owners]
+        group_of_owner = np.zeros(len(sizes), dtype=np.min_scalar_type(len(sizes)))
+        group_of_owner[self.owners] = np.arange(len(self.owners))
+        in_order = learnt[np.argsort(group_of_owner[owners[learnt]], kind="stable")]
+        self._partners, self._counts = partners[in_order], cells["n"][in_order]
+        self._means = cells["total"][in_order] / self._counts
+
+    def equations(self, loss: Loss, partner_vectors: np.ndarray) -> np.ndarray:
+        rows = np.pad(partner_vectors, ((0, 0), (0, 1))).take(self._partners, axis=0)
+        rows[:, -1] = self._means
+        repeated = np.flatnonzero(self._counts > 1)
+        rows[repeated] *= np.sqrt(self._counts[repeated, None])
+        starts = np.cumsum(self.sizes) - self.sizes
+        equations = np.empty((len(self.owners), loss.rank + 1, loss.rank + 1))
+        for size, first, count in zip(*np.unique(self.sizes, return_index=True, return_counts=True)):
+            stack = rows[starts[first] :][: count * size].reshape(count, size, -1)
+            np.matmul(stack.transpose(0, 2, 1), stack, out=equations[first : first + count])
         if loss.confidence:
             equations *= loss.confidence
             equations[:, :-1, :-1] *= 1 - 1 / loss.confidence
-        equations[:, -1, -1] = np.bincount(self.labels, cells["n"] * learnt, self.count)
+        equations[:, -1, -1] = np.add.reduceat(self._counts, starts)
         return equations
 
 
+def _groups_per_model(owners: np.ndarray, partners: np.ndarray, cells: Cells, losses: Losses) -> Iterator[_Groups]:
+    """Successive models that learn from the same cells share one grouping."""
+    previous = groups = None
+    for loss in losses:
+        learnt = np.flatnonzero(cells["models"] & (1 << loss.model))
+        if not np.array_equal(learnt, previous):
+            previous, groups = learnt, _Groups(owners, partners, cells, learnt)
+        yield groups
+
+
 def _solve(loss: Loss, equations: np.ndarray, unseen: np.ndarray | float) -> np.ndarray:
     """`unseen` is the Gram matrix of all partners for implicit feedback, and otherwise 0."""
     left, diagonal = equations[:, :-1, :-1] + unseen, np.arange(loss.rank)
@@ -81,12 +99,16 @@ def _upper_halves(equations: Sequence[np.ndarray]) -> np.ndarray:
     return np.hstack([each[:, *np.triu_indices(each.shape[1])] for each in equations])
 
 
-def _solution_columns(loss: Loss, equations: np.ndarray, vectors: np.ndarray) -> dict:
-    return {loss.n_ratings: equations[:, -1, -1].astype(np.int64), loss.features: to_vectors(vectors)}
+def _solution_columns(loss: Loss, n_ratings: np.ndarray, vectors: np.ndarray) -> dict:
+    return {loss.n_ratings: n_ratings.astype(np.int64), loss.features: to_vectors(vectors)}
+
+
+def _no_equations(count: int, losses: Losses) -> list[np.ndarray]:
+    return [np.zeros((count, loss.rank + 1, loss.rank + 1)) for loss in losses]
 
 
 def solve_totals(
-    ids: np.ndarray, totals: np.ndarray, key: str, losses: Sequence[Loss], unseen: Mapping[int, np.ndarray]
+    ids: np.ndarray, totals: np.ndarray, key: str, losses: Losses, unseen: Mapping[int, np.ndarray]
 ) -> pa.RecordBatch:
     """Vectors from the totalled output of `cell_equations` or `item_equations`."""
     columns, start = {key: ids}, 0
@@ -95,55 +117,66 @@ def solve_totals(
         places = np.empty((loss.rank + 1, loss.rank + 1), dtype=np.intp)
         places[upper] = places.T[upper] = start + np.arange(len(upper[0]))
         equations = totals.take(places, axis=1)
-        columns |= _solution_columns(loss, equations, _solve(loss, equations, unseen.get(loss.model, 0.0)))
+        vectors = _solve(loss, equations, unseen.get(loss.model, 0.0))
+        columns |= _solution_columns(loss, equations[:, -1, -1], vectors)
         start += len(upper[0])
     return pa.record_batch(columns)
 
 
-def cell_equations(batches: Batches, key: str, losses: Sequence[Loss]) -> Iterator[pa.RecordBatch]:
+def cell_equations(batches: Batches, key: str, losses: Losses) -> Iterator[pa.RecordBatch]:
     """Each batch's share of the equations per `key`, from cells that carry their partner's vectors."""
     for batch in batches:
-        ids, labels = np.unique(batch[key].to_numpy(), return_inverse=True)
-        groups = _Groups(labels, len(ids))
+        ids, owners = np.unique(batch[key].to_numpy(), return_inverse=True)
         cells = {name: batch[name].to_numpy() for name in ("n", "total", "models")}
-        shares = [groups.equations(loss, cells, to_matrix(batch[loss.features], loss.rank)) for loss in losses]
+        shares = _no_equations(len(ids), losses)
+        for loss, share, groups in zip(losses, shares, _groups_per_model(owners, np.arange(len(batch)), cells, losses)):
+            share[groups.owners] = groups.equations(loss, to_matrix(batch[loss.features], loss.rank))
         yield partial_sums(ids, _upper_halves(shares))
 
 
 class _Profiles:
     """A batch of users, each with all of their cells, set against the vectors of all items."""
 
-    def __init__(self, batch: pa.RecordBatch, items: pa.Table) -> None:
-        sizes, self.cells = unnest(batch["cells"])
-        self.items = items
-        self.by_user = _Groups(np.repeat(np.arange(len(sizes)), sizes), len(sizes))
-        self.item_of_cell = pc.index_in(self.cells["item_id"], value_set=items["item_id"]).to_numpy()
-
-    def solve(self, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
-        vectors = to_matrix(self.items[loss.features], loss.rank)
-        equations = self.by_user.equations(loss, self.cells, vectors.take(self.item_of_cell, axis=0))
-        return equations, _solve(loss, equations, _unseen(loss, vectors))
-
-
-def user_vectors(batches: Batches, items: pa.Table, losses: Sequence[Loss]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, batch: pa.RecordBatch, items: pa.Table, losses: Losses) -> None:
+        sizes, self._cells = unnest(batch["cells"])
+        self._n_users, self._items, self._losses = len(batch), items, losses
+        self._user_of_cell = np.repeat(np.arange(len(batch)), sizes)
+        self._item_of_cell = pc.index_in(self._cells["item_id"], value_set=items["item_id"]).to_numpy()
+
+    def by_item(self) -> Iterator[_Groups]:
+        return _groups_per_model(self._item_of_cell, self._user_of_cell, self._cells, self._losses)
+
+    def solutions(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each model, the users' numbers of ratings and their best vectors."""
+        by_user = _groups_per_model(self._user_of_cell, self._item_of_cell, self._cells, self._losses)
+        for loss, groups in zip(self._losses, by_user):
+            items = to_matrix(self._items[loss.features], loss.rank)
+            equations = groups.equations(loss, items)
+            # Most accounts rate one film. Their equations have rank one, and a division solves them.
+            lone, rest = np.split(equations, [0 if loss.confidence else np.searchsorted(groups.sizes, 2)])
+            scale = np.einsum("gii->g", lone[:, :-1, :-1]) + loss.regularisation * lone[:, -1, -1]
+            solved = np.vstack([lone[:, -1, :-1] / scale[:, None], _solve(loss, rest, _unseen(loss, items))])
+            n_ratings, vectors = np.zeros(self._n_users), np.zeros((self._n_users, loss.rank))
+            n_ratings[groups.owners], vectors[groups.owners] = equations[:, -1, -1], solved
+            yield n_ratings, vectors
+
+
+def user_vectors(batches: Batches, items: pa.Table, losses: Losses) -> Iterator[pa.RecordBatch]:
     """The best vectors for batches of user profiles."""
     for batch in batches:
-        profiles, columns = _Profiles(batch, items), {"user_id": batch["user_id"]}
-        for loss in losses:
-            columns |= _solution_columns(loss, *profiles.solve(loss))
+        columns = {"user_id": batch["user_id"]}
+        for loss, solution in zip(losses, _Profiles(batch, items, losses).solutions()):
+            columns |= _solution_columns(loss, *solution)
         yield pa.record_batch(columns)
 
 
-def item_equations(batches: Batches, items: pa.Table, losses: Sequence[Loss]) -> Iterator[pa.RecordBatch]:
+def item_equations(batches: Batches, items: pa.Table, losses: Losses) -> Iterator[pa.RecordBatch]:
     """Solve batches of user profiles, and give these users' share of every item's equations."""
-    shares = [np.zeros((len(items), loss.rank + 1, loss.rank + 1)) for loss in losses]
+    shares = _no_equations(len(items), losses)
     for batch in batches:
-        profiles = _Profiles(batch, items)
-        rated, labels = np.unique(profiles.item_of_cell, return_inverse=True)
-        by_item = _Groups(labels, len(rated))
-        for loss, share in zip(losses, shares):
-            _, users = profiles.solve(loss)
-            share[rated] += by_item.equations(loss, profiles.cells, users.take(profiles.by_user.labels, axis=0))
+        profiles = _Profiles(batch, items, losses)
+        for loss, share, groups, (_, users) in zip(losses, shares, profiles.by_item(), profiles.solutions()):
+            share[groups.owners] += groups.equations(loss, users)
             if loss.confidence:
                 share[:, :-1, :-1] += _unseen(loss, users)
     sums = _upper_halves(shares)

@@ -88,7 +88,7 @@ def error_by_support(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each model's squared and absolute error, by how many ratings the film and the user have."""
     panel = narrow_to(ratings, predictions, "user_id")
     predicted = predictions.groupBy("model_name", *PAIR, "prediction").agg(F.count("*").alias("m"))
-    matched = predicted.join(_rating_counts(panel), PAIR)
+    matched = materialize(predicted.join(_rating_counts(panel), PAIR))
     banded = _with_band(_with_band(matched, panel, "user", USER_BANDS), ratings, "item", ITEM_BANDS)
     matches, error = F.col("m") * F.col("n"), F.abs(F.col("rating") - F.col("prediction"))
     return banded.groupBy("model_name", "item_band", "user_band").agg(

@@ -15,6 +15,9 @@ from reelrank.sources.workspace import materialize
 WORD_BYTES = 8
 ROW_OVERHEAD_BYTES = 32
 
+# The share of rows that is looked at to find heavy keys. It affects balance only, never the result.
+HEAVY_KEY_SAMPLE = 0.01
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure a table of scalars, texts and arrays of numbers. This runs a job."""
@@ -67,7 +70,8 @@ class KeyedFacts:
     def _heavy_keys(self) -> DataFrame:
         """The n-th heaviest key holds at most 1/n of the rows, so it needs 1/n of the slots."""
         slots = 4 * shuffle_partitions(self.facts.sparkSession)
-        heaviest = top_rows(self.facts.groupBy(self.key).count(), [F.desc("count"), self.key], slots)
+        weights = self.facts.sample(HEAVY_KEY_SAMPLE, seed=0).groupBy(self.key).count()
+        heaviest = top_rows(weights, [F.desc("count"), self.key], slots)
         return materialize(heaviest.select(self.key, F.ceil(slots / F.col("position")).alias("_salts")))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import is_finite
 from reelrank.functions.splitting import SPLITS, STANDARD_SPLIT, TRAIN, SplitRule, in_split
-from reelrank.sources.workspace import materialize
+from reelrank.sources.workspace import materialize_large
 
 PAIR = ["user_id", "item_id"]
 
@@ -58,7 +58,12 @@ def to_cells(ratings: DataFrame, *also_by: Column | str) -> DataFrame:
 
 def split_cells(ratings: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
     """The cells with their `split`, stored for the several passes of training and evaluation."""
-    return materialize(with_split(to_cells(ratings), rule))
+    return materialize_large(with_split(to_cells(ratings), rule))
+
+
+def training_cells(ratings: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
+    """Like `split_cells` for the train split alone; the other ratings are dropped ahead of the shuffle."""
+    return materialize_large(to_cells(ratings.where(rule.name() == TRAIN)))
 
 
 def squared_error(prediction: Column) -> Column:

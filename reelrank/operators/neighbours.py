@@ -17,7 +17,7 @@ from reelrank.operators.partial_sums import reduce_by_key
 from reelrank.operators.ranking import number_rows, top_rows_per_group
 from reelrank.operators.vector_search import search_vectors, unit_vectors
 from reelrank.session import shuffle_partitions
-from reelrank.sources.workspace import materialize
+from reelrank.sources.workspace import materialize, materialize_large
 
 # A tile of this many items by this many neighbours takes 128 MB, and sums about this many cells.
 TILE_SHAPE = (1024, 4096)
@@ -69,7 +69,7 @@ def co_rated_neighbours(
     tile of the item-by-neighbour sums, and the work of a very active user is spread over all tiles.
     `only_for` has the item ids that need a list, by default all.
     """
-    cells = materialize(to_cells(ratings).drop("scatter"))
+    cells = materialize_large(to_cells(ratings).drop("scatter"))
     items = _numbered_items(cells, min_ratings, min_common, only_for)
     n_items, n_neighbours, n_cells = items.agg(F.count("*"), F.count_if("is_neighbour"), total("n_users")).first()
     width = max(1, min(n_neighbours, tile_shape[1]))
@@ -102,23 +102,20 @@ def _numbered_items(cells: DataFrame, min_ratings: int, min_common: int, only_fo
 
 
 def _tiles(cells: DataFrame, items: DataFrame, tiling: Tiling, shards: int) -> DataFrame:
-    """One partition per shard and tile, with each user's values for the tile's items and neighbours."""
+    """One partition per shard and tile, with each user's mean and ratings of the tile's items and neighbours."""
     means = cells.groupBy("user_id").agg((F.sum("total") / F.sum("n")).alias("mean"), F.count("*").alias("n_items"))
     indexed = attach(cells, items.drop("n_users"), "item_id").drop("item_id").repartition("user_id")
-    centred = indexed.join(means.where(F.col("n_items") > 1).hint("merge"), "user_id").withColumn(
-        "value", F.col("total") / F.col("n") - F.col("mean")
-    )
 
     def strips(wanted: str, strip: str, slot: str, name: str) -> DataFrame:
-        # Choosing inside the aggregate, not before it, lets both kinds of strip share one shuffle.
-        entries = F.collect_list(F.when(F.col(wanted), F.struct(F.expr(slot).alias("slot"), "value")))
-        return centred.groupBy("user_id", F.expr(strip)).agg(entries.alias(name)).where(F.size(name) > 0)
+        entries = F.collect_list(F.struct(F.expr(slot).alias("slot"), (F.col("total") / F.col("n")).alias("value")))
+        return indexed.where(wanted).groupBy("user_id", F.expr(strip)).agg(entries.alias(name))
 
     own = strips("is_wanted", f"index % {tiling.lanes} AS lane", f"index DIV {tiling.lanes}", "items")
     theirs = strips("is_neighbour", f"index DIV {tiling.width} AS block", f"index % {tiling.width}", "neighbours")
+    theirs = theirs.join(means.where(F.col("n_items") > 1).hint("merge"), "user_id")
     shard = F.pmod(F.xxhash64("user_id"), F.lit(shards))
-    tile = (shard * tiling.lanes + F.col("lane")) * tiling.blocks + F.col("block")
-    return own.join(theirs.hint("merge"), "user_id").repartitionById(shards * tiling.lanes * tiling.blocks, tile.cast("int"))
+    tile = ((shard * tiling.lanes + F.col("lane")) * tiling.blocks + F.col("block")).cast("int")
+    return own.join(theirs.hint("merge"), "user_id").repartitionById(shards * tiling.lanes * tiling.blocks, tile)
 
 
 def recommend_by_neighbours(

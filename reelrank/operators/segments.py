@@ -27,7 +27,8 @@ def segment_users(users: DataFrame, rank: int, n_segments: int = 8, seed: int =
         clustered = users.withColumn("cluster", F.lit(0))
     else:
         points = users.withColumn("point", array_to_vector("features"))
-        k_means = KMeans(k=n_segments, seed=seed, featuresCol="point", predictionCol="cluster")
+        # The default solver fails when there are fewer distinct vectors than segments.
+        k_means = KMeans(k=n_segments, seed=seed, solver="row", featuresCol="point", predictionCol="cluster")
         clustered = k_means.fit(points).transform(points).drop("point")
     segments = materialize(
         clustered.groupBy("cluster").agg(

@@ -18,7 +18,7 @@ from reelrank.operators.matrix import squared_error, to_cells
 from reelrank.operators.model import FactorModel
 from reelrank.operators.training import STANDARD_ALS, AlsSettings, ModelSet, fit, fit_together
 from reelrank.sources.inputs import inline_table
-from reelrank.sources.workspace import materialize
+from reelrank.sources.workspace import materialize_large
 
 HOLDOUTS_PER_PASS = 10
 
@@ -124,7 +124,7 @@ def cross_validate(
     ratings: DataFrame, folds: int = 5, settings: AlsSettings = STANDARD_ALS, rule: SplitRule = STANDARD_SPLIT
 ) -> DataFrame:
     """Hold out each fold in turn, and compare the model with the mean of the ratings it was fitted to."""
-    cells = materialize(to_cells(ratings).withColumn("part", rule.fold(folds)))
+    cells = materialize_large(to_cells(ratings).withColumn("part", rule.fold(folds)))
     sizes = dict.fromkeys(range(folds), (0, 0.0)) | _part_sizes(cells)
     n_all, total_all = map(sum, zip(*sizes.values()))
     holdouts = [
@@ -135,7 +135,7 @@ def cross_validate(
 
 def backtest(ratings: DataFrame, period: Column, settings: AlsSettings = STANDARD_ALS) -> DataFrame:
     """Predict each numbered period but the first from all earlier ones, and compare with their mean."""
-    cells = materialize(to_cells(ratings, period.alias("part")))
+    cells = materialize_large(to_cells(ratings, period.alias("part")))
     sizes = _part_sizes(cells)
     so_far = accumulate(sizes.values(), lambda past, size: (past[0] + size[0], past[1] + size[1]))
     holdouts = [
@@ -160,8 +160,9 @@ def _measure_holdouts(cells: DataFrame, holdouts: Sequence[_Holdout], settings:
         models = fit_together(cells, [settings] * len(some), [each.learns_from for each in some])
         parts = [each.part for each in some]
         means = F.lit([each.fitted_total / max(each.n_fitted, 1) for each in some])
-        scored = models.score(cells.where(F.col("part").isin(parts)))
-        own = scored.where(F.col("part") == F.lit(parts)[F.col("model")]).withColumn("mean", means[F.col("model")])
+        own_model = F.array_position(F.lit(parts), F.col("part")) - 1
+        scored = models.score(cells.where(F.col("part").isin(parts)), own_model)
+        own = scored.withColumn("mean", means[F.col("model")])
         errors.append(
             own.groupBy("part").agg(
                 F.sum("n").alias("n_scored"), rmse_of().alias("rmse"), rmse_of("mean").alias("baseline_rmse")

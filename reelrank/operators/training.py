@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +9,11 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.numbers import root_mean, total
 from reelrank.functions.splitting import TRAIN, VALIDATION, in_split
-from reelrank.functions.vectors import dot
+from reelrank.functions.vectors import dot, ragged_dot
 from reelrank.kernels.least_squares import Loss
-from reelrank.operators.alternation import CELL_COLUMNS, solve_side, start_alternation
+from reelrank.operators.alternation import solve_side, start_alternation
 from reelrank.operators.joins import KeyedFacts, attach
-from reelrank.operators.matrix import PAIR, squared_error, to_cells
+from reelrank.operators.matrix import PAIR, squared_error
 from reelrank.operators.model import FactorModel
 from reelrank.sources.inputs import inline_table
 from reelrank.sources.workspace import materialize
@@ -67,17 +66,22 @@ class ModelSet:
             cells = attach(cells, prefixed, f"{side}_id")
         return cells
 
-    def score(self, cells: DataFrame) -> DataFrame:
-        """One row per cell and `model` that knows its user and item, with that model's `prediction`."""
-        predictions = [
-            F.when(
-                F.expr(f"user_{loss.n_ratings} > 0 AND item_{loss.n_ratings} > 0"),
-                dot(f"user_{loss.features}", f"item_{loss.features}", loss.rank),
-            )
-            for loss in _losses(self.settings)
-        ]
-        per_model = F.posexplode(F.array(*predictions)).alias("model", "prediction")
-        return self.with_vectors(cells).select(*cells.columns, per_model).where(F.col("prediction").isNotNull())
+    def score(self, cells: DataFrame, model: Column | None = None) -> DataFrame:
+        """Add the `prediction` of the numbered `model` of each cell, or by default one row for every model.
+
+        A model that was not fitted to both the user and the item gives no row.
+        """
+        losses = _losses(self.settings)
+        model = F.explode(F.lit([loss.model for loss in losses])) if model is None else model
+
+        def vector(side: str) -> Column:
+            own = (f"IF({side}_{loss.n_ratings} > 0, {side}_{loss.features}, NULL)" for loss in losses)
+            return F.expr(f"CASE model {' '.join(f'WHEN {n} THEN {value}' for n, value in enumerate(own))} END")
+
+        paired = self.with_vectors(cells).withColumn("model", model)
+        chosen = paired.withColumns({"_user": vector("user"), "_item": vector("item")})
+        prediction = ragged_dot("_user", "_item", max(loss.rank for loss in losses))
+        return chosen.dropna(subset=["_user", "_item"]).select(*cells.columns, "model", prediction.alias("prediction"))
 
 
 def fit_together(
@@ -90,8 +94,8 @@ def fit_together(
     if len({each.iterations for each in settings}) != 1 or len(settings) > MAX_MODELS_PER_PASS:
         raise ValueError(f"a pass takes 1 to {MAX_MODELS_PER_PASS} models with equally many iterations")
     learns_from = learns_from or [F.lit(True)] * len(settings)
-    bits = [F.when(condition, 1 << model).otherwise(0).cast("long") for model, condition in enumerate(learns_from)]
-    cells = cells.withColumn("models", reduce(lambda left, right: left + right, bits)).where(F.col("models") != 0)
+    models = sum(condition.cast("long") * (1 << model) for model, condition in enumerate(learns_from))
+    cells = cells.withColumn("models", models).where(F.col("models") != 0)
     alternation = start_alternation(cells, _seeded_items(cells, settings), _losses(settings))
     for _ in range(settings[0].iterations):
         alternation.advance()
@@ -139,7 +143,7 @@ def fold_in_users(cells: DataFrame, items: DataFrame, settings: AlsSettings) ->
 def fold_in_items(ratings: DataFrame, users: DataFrame, settings: AlsSettings) -> DataFrame:
     """(item_id, n_ratings, features) from the items' ratings by the users who have a vector."""
     loss = settings.loss()
-    cells = to_cells(ratings).withColumn("models", F.lit(1)).select(CELL_COLUMNS)
+    cells = ratings.select(*PAIR, F.lit(1).alias("n"), F.col("rating").alias("total"), F.lit(1).alias("models"))
     partners = users.select("user_id", F.col("features").alias(loss.features))
     return _single_model(solve_side(KeyedFacts(cells, "user_id"), partners, "item_id", [loss]), "item_id", loss)
 

@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from reelrank.operators.selection import RankChoice, Trial, choose_rank, holdout
 from reelrank.operators.statistics import item_stats
 from reelrank.operators.training import STANDARD_ALS, AlsSettings
 from reelrank.plans.ingest import CATALOG_COLUMNS, RATING_COLUMNS
+from reelrank.session import side_by_side
 from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import as_ratings
 from reelrank.sources.schemas import INPUT_TABLES
@@ -142,6 +143,8 @@ class Run:
     @cached_property
     def recommendations(self) -> DataFrame:
         def lists() -> DataFrame:
+            self._make("ratings", "catalog", "new_ratings")
+            self._make("item_stats", "refitted_model")
             limits = self._settings.recommend_min_ratings, self._settings.list_length
             titles = latest_titles(self.catalog)
             return lists_for_new_users(self.refitted_model, self.new_ratings, self.item_stats, titles, *limits)
@@ -164,12 +167,14 @@ class Run:
         }
 
     def _summarise(self) -> DataFrame:
-        loaded = {"n_ratings": self.ratings, "n_catalog": self.catalog}
+        self._make("ratings", "catalog", "new_ratings")
+        self._make("item_stats", "cells")
+        self._make("chart", "shortlist", "rank_choice")
+        self._make("model_report", "recommendations")
         rejected = [(self._folder / name / QUARANTINE).read("line_id BIGINT") for name in ("ratings", "catalog")]
-        loaded["n_malformed"] = DataFrame.union(*rejected)
-        lists = {"n_chart": self.chart, "n_shortlist": self.shortlist}
+        loaded = {"n_ratings": self.ratings, "n_catalog": self.catalog, "n_malformed": rejected[0].union(rejected[1])}
+        lists = {"n_chart": self.chart, "n_shortlist": self.shortlist, "n_recommendations": self.recommendations}
         best = self.model_report.where("is_best").first()
-        lists["n_recommendations"] = self.recommendations
         errors = {
             "test_rmse": best.test_rmse,
             "baseline_rmse": best.baseline_rmse,
@@ -183,6 +188,10 @@ class Run:
             *(F.lit(error).cast("double").alias(name) for name, error in errors.items()),
         )
 
+    def _make(self, *outputs: str) -> None:
+        """Make outputs side by side. Whatever two of them both need must have been made before."""
+        side_by_side(self._spark, *(partial(getattr, self, name) for name in outputs))
+
     def _output(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         folder = self._folder / name
         return folder.read() if folder.exists() else folder.write_once(make())

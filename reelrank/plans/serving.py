@@ -17,15 +17,14 @@ from reelrank.plans.inputs import read_catalog, read_eligible_items, read_new_ra
 from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import read_table
 from reelrank.sources.tables import VersionedTable
-from reelrank.sources.workspace import materialize, output_folder
+from reelrank.sources.workspace import materialize, materialize_large, output_folder
 
 PUBLISHED = "user_id BIGINT, position BIGINT, item_id BIGINT, title STRING, prediction DOUBLE, refreshed BOOLEAN"
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's prediction for every user-film pair in the ratings that it knows."""
-    pairs = read_table(spark, data_dir, "ratings").select(PAIR).distinct()
-    return read_saved_model(spark, data_dir).score(pairs)
+    return read_saved_model(spark, data_dir).score(read_table(spark, data_dir, "ratings").select(PAIR)).distinct()
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,8 @@ def refresh_recommendations(
     eligible = materialize(read_eligible_items(spark, data_dir))
     if not table.count():
         table.replace(_for_publication(_saved_model_lists(spark, data_dir, eligible, length), catalog, refreshed=False))
-    delivered = materialize(parse_rating_lines(read_table(spark, data_dir, "rating_lines")).accepted(*PAIR, "rating"))
+    parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    delivered = materialize_large(parsed.accepted(*PAIR, "rating"))
     touched = materialize(training.of_known_items(delivered, items).select("user_id").distinct())
     history = attach(read_ratings(spark, data_dir).drop("rated_at").union(delivered), touched, "user_id", "left_semi")
     lists = recommending.lists_from_history(history, items, eligible, vector_length(items), length)

@@ -11,14 +11,14 @@ from reelrank.functions.dates import utc_year
 from reelrank.functions.numbers import total
 from reelrank.functions.splitting import TEST, TRAIN, VALIDATION, in_split
 from reelrank.operators import selection, training
-from reelrank.operators.matrix import PAIR, split_cells, timed, with_split
+from reelrank.operators.matrix import PAIR, split_cells, timed, training_cells, with_split
 from reelrank.operators.model import FactorModel, vector_length
-from reelrank.operators.training import AlsSettings
 from reelrank.operators.parsing import parse_rating_lines
+from reelrank.operators.training import AlsSettings
 from reelrank.plans.inputs import read_new_ratings, read_ratings, read_saved_model
 from reelrank.sources.inputs import inline_table, read_table
 from reelrank.sources.tables import Versions
-from reelrank.sources.workspace import materialize, output_folder
+from reelrank.sources.workspace import materialize, materialize_large, output_folder
 from reelrank.stores.models import ModelRegistry, save_model
 from reelrank.stores.resumable import GridSearch, retrain
 
@@ -33,7 +33,7 @@ def als_fit(
     seed: int = MODEL_SEED,
 ) -> DataFrame:
     """Fit the factor model to the training ratings, store it with its settings, and give its vectors."""
-    train = split_cells(read_ratings(spark, data_dir)).where(in_split(TRAIN))
+    train = training_cells(read_ratings(spark, data_dir))
     model = training.fit(train, AlsSettings(rank, iterations, regularisation, seed))
     models = Versions(output_folder(spark, output_dir, "als_fit") / "model")
     return save_model(model.in_single_precision(), models.next()).vectors()
@@ -43,7 +43,7 @@ def als_implicit_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = RANK, confidence: float = 10.0
 ) -> DataFrame:
     """Fit and store a factor model of what users choose to rate, whatever stars they give."""
-    seen = materialize(training.seen_cells(read_ratings(spark, data_dir)))
+    seen = materialize_large(training.seen_cells(read_ratings(spark, data_dir)))
     model = training.fit(seen, AlsSettings(rank, confidence=confidence))
     models = Versions(output_folder(spark, output_dir, "als_implicit_fit") / "implicit_model")
     return save_model(model.in_single_precision(), models.next()).vectors().withColumnRenamed("n_ratings", "n_seen")
@@ -52,7 +52,7 @@ def als_implicit_fit(
 def als_predict(spark: SparkSession, data_dir: str, rank: int = RANK) -> DataFrame:
     """Fit the factor model to the training ratings, and predict the test rows that it can score."""
     ratings = read_ratings(spark, data_dir)
-    model = training.fit(split_cells(ratings).where(in_split(TRAIN)), AlsSettings(rank))
+    model = training.fit(training_cells(ratings), AlsSettings(rank))
     return model.score(with_split(ratings).where(in_split(TEST)).select(PAIR))
 
 

@@ -28,30 +28,30 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     @cached_property
-    def _hadoop_path(self):
+    def hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
     @cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._hadoop_path)
+        return self.file_system.exists(self.hadoop_path)
 
     def child_names(self) -> list[str]:
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path)]
+        return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
 
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
         """A hidden place to write to, which becomes this folder if the block ends normally."""
-        parent = Folder(self.spark, self._hadoop_path.getParent().toString() or ".")
+        parent = Folder(self.spark, self.hadoop_path.getParent().toString() or ".")
         draft = parent / f"_draft-{uuid.uuid4().hex}"
         yield draft
         if self.exists():
             raise FileExistsError(f"{self.path} has already been written")
-        if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+        if not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
             raise OSError(f"could not publish {draft.path} as {self.path}")
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
@@ -71,14 +71,14 @@ class Folder:
 
     def write_json(self, name: str, content: Mapping) -> None:
         with (self / name).staged() as draft:
-            stream = self._file_system.create(draft._hadoop_path, False)
+            stream = self.file_system.create(draft.hadoop_path, False)
             try:
                 stream.write(json.dumps(content, indent=2).encode())
             finally:
                 stream.close()
 
     def read_json(self, name: str) -> dict:
-        stream = self._file_system.open((self / name)._hadoop_path)
+        stream = self.file_system.open((self / name).hadoop_path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:

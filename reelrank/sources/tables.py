@@ -87,7 +87,7 @@ class VersionedTable(Versions):
             self.replace(rows)
         elif len(layers) > self.max_revisions:
             stacked = self._stacked(layers).unionByName(change.withColumn("version", F.lit(version)))
-            self.replace(self._topmost(stacked, layers[0]))
+            self.replace(self._topmost(stacked, layers[0], version))
         else:
             with self.version(version).staged() as draft:
                 change.write.parquet(draft.path)
@@ -100,7 +100,7 @@ class VersionedTable(Versions):
             return inline_table(self.folder.spark, [], self.schema)
         if len(layers) == 1:
             return self.version(layers[0]).read(self.schema)
-        return self._topmost(self._stacked(layers), layers[0])
+        return self._topmost(self._stacked(layers), layers[0], layers[-1])
 
     def _layers(self) -> range:
         """The last whole version and the revisions since."""
@@ -115,8 +115,11 @@ class VersionedTable(Versions):
         paths = [self.version(version).path for version in layers]
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
-    def _topmost(self, stacked: DataFrame, base: int) -> DataFrame:
-        keys = list(self.keys)
-        revised = stacked.where(F.col("version") > base).groupBy(keys).agg(F.max("version").alias("_top"))
-        current = stacked.join(revised, keys, "left").where(F.col("version") == F.coalesce("_top", F.lit(base)))
+    def _topmost(self, stacked: DataFrame, base: int, top: int) -> DataFrame:
+        """For each key, the rows of the last layer that mentions it."""
+        keys, version = list(self.keys), F.col("version")
+        revised = stacked.where(version > base).groupBy(keys).agg(F.max(version).alias("_last"))
+        below = stacked.where(version < top).join(revised, keys, "left")
+        uncovered = below.where(version == F.coalesce("_last", version)).drop("_last")
+        current = uncovered.unionByName(stacked.where(version == top))
         return conform(current.where(~F.col("_erased").eqNullSafe(True)), self.schema)

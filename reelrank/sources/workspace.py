@@ -34,3 +34,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for tables as long as the ratings: Parquet is smaller and can be read by column.
+
+    The folder that this makes is removed when the application ends.
+    """
+    folder = output_folder(rows.sparkSession, None, "scratch")
+    rows.write.parquet(folder.path)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder.read(rows.schema)

@@ -2,19 +2,10 @@ import os
 
 import pytest
 
-from reelrank.session import BROADCAST_BYTES, build_session, overridden
+from reelrank.session import build_session, overridden
 from reelrank.sources.folders import Folder
 from tests.messy_tables import messy_tables
-from tests.support import write_tables
-
-# Nothing is small enough to broadcast, and Arrow batches are so short that groups straddle them.
-AS_IF_HUGE = {
-    BROADCAST_BYTES: "800",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-    "spark.sql.shuffle.partitions": "3",
-}
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -12,9 +12,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from reelrank.session import BROADCAST_BYTES
 from reelrank.sources.folders import Folder
 from reelrank.sources.schemas import INPUT_TABLES
 
+# Nothing is small enough to broadcast, and Arrow batches are so short that groups straddle them.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: "800",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "DOUBLE": pa.float64(),
@@ -51,6 +61,10 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
 

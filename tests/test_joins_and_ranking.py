@@ -4,11 +4,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import attach, collect_if_few, narrow_to, size_in_bytes
 from reelrank.operators.ranking import number_rows, running_count, top_rows_per_group
 from reelrank.session import overridden
-from tests.support import assert_same_rows, rows_of
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture

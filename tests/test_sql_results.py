@@ -1,12 +1,14 @@
 """Every job that has its result stated in SQL gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from reelrank.jobs import JOBS
-from tests.support import assert_same_rows, duck
+from reelrank.session import overridden
+from tests.support import AS_IF_HUGE, assert_same_rows, duck, plan_of
 
 STATED = {
     name: statement
@@ -15,19 +17,41 @@ STATED = {
     and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
+TABLES = {
+    "sample": ("sample_dir", {}),
+    "messy": ("messy_dir", {}),
+    "messy_as_if_huge": ("messy_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
+
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    expected = duck(data_dir, STATED[name])
-    assert len(expected) > 0
-    assert_same_rows(result, expected)
+def run_job(spark, name: str, data_dir: str, settings: dict):
+    session = spark.newSession()
+    with overridden(session, settings):
+        result = JOBS[name](session, data_dir)
+        return result.toArrow(), plan_of(result)
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """Starts the selected cases a few at a time: on tables this small, one job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(5), {}
+    for case in cases:
+        fixture, settings = TABLES[case["tables"]]
+        data_dir = request.getfixturevalue(fixture)
+        started[case["name"], case["tables"]] = pool.submit(run_job, spark, case["name"], data_dir, settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), duck(empty_dir, STATED[name]))
+def test_job_matches_its_sql(runs, request, name, tables):
+    rows, plan = runs[name, tables].result()
+    expected = duck(request.getfixturevalue(TABLES[tables][0]), STATED[name])
+    assert len(expected) > 0 or tables == "empty"
+    assert_same_rows(rows, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
