@@ -50,7 +50,9 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.output and "output_dir" in inspect.signature(job).parameters:
         return job(spark, options.data, output_dir=options.output, **parameters)
     result = job(spark, options.data, **parameters)
-    return Versions(Folder(spark, options.output) / options.name).next().write_once(result) if options.output else result
+    if options.output:
+        return Versions(Folder(spark, options.output) / options.name).next().write_once(result)
+    return result
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -86,7 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     ]:
         run.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: {default})")
     run.add_argument("--ranks", type=int, nargs="+", default=defaults.RANKS, help="ranks to choose from")
-    run.add_argument("--split-weights", type=int, nargs=3, default=defaults.SPLIT_WEIGHTS, help="train, validation, test")
+    run.add_argument(
+        "--split-weights", type=int, nargs=3, default=defaults.SPLIT_WEIGHTS, help="shares of train, validation, test"
+    )
 
     job = commands.add_parser("job", help="run one job on a folder of tables")
     job.set_defaults(execute=_job)

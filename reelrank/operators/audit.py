@@ -1,54 +1,82 @@
 """Checks that report on rating tables without changing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.numbers import total
+from reelrank.functions.splitting import TRAIN, in_split
 from reelrank.operators.joins import attach, narrow_to
 from reelrank.operators.matrix import PAIR, is_usable
-
-
-def _catalogued(catalog: DataFrame) -> DataFrame:
-    return catalog.select("item_id", F.lit(True).alias("catalogued"))
+from reelrank.sources.workspace import materialize
 
 
 def audit_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row that profiles the rating matrix and counts what would distort charts and models.
 
     The table is read once and shrinks in steps: to distinct rows, to pairs, to users and items.
-    Unusable rows travel along as a single row without ids.
     """
+    pairs = _counts_per_pair(ratings)
+    sums = (F.sum(name).alias(name) for name in pairs.columns if name not in PAIR)
+    ids = pairs.groupingSets([["user_id"], ["item_id"]], *PAIR).agg(
+        (F.grouping("user_id") == 1).alias("is_item"), F.coalesce(*PAIR).alias("id"), *sums
+    )
+    listed = catalog.select(F.lit(True).alias("is_item"), F.col("item_id").alias("id"), F.lit(True).alias("listed"))
+    is_item, has_id = F.col("is_item"), F.col("id").isNotNull()
+    item = is_item & has_id
+    n_users, n_items = F.count_if(~is_item & has_id), F.count_if(item)
+    profile = ids.join(listed, ["is_item", "id"], "left").agg(
+        total("n_rows", is_item).alias("n_rows"),
+        total("n_rows", is_item & ~has_id).alias("n_unusable"),
+        n_users.alias("n_users"),
+        n_items.alias("n_items"),
+        total("n_pairs", item).alias("n_pairs"),
+        F.try_divide(total("n_pairs", item), n_users.cast("double") * n_items).alias("density"),
+        *(total(name, item).alias(name) for name in ("n_repeats", "n_conflicting_pairs", "n_off_scale")),
+        total("n_rows", item & F.col("listed").isNull()).alias("n_uncatalogued"),
+        F.count("listed").alias("n_rated_items"),
+    )
+    n_catalog = catalog.agg(F.count("*")).scalar()
+    return profile.withColumn("n_unrated_items", n_catalog - F.col("n_rated_items")).drop("n_rated_items")
+
+
+def _counts_per_pair(ratings: DataFrame) -> DataFrame:
+    """Unusable rows are counted too, as one pair without ids."""
     blanked = ratings.select([F.when(is_usable(), F.col(name)).alias(name) for name in ratings.columns])
     distinct_rows = blanked.groupBy(blanked.columns).agg(F.count("*").alias("copies"))
-    pairs = distinct_rows.groupBy(PAIR).agg(
+    return distinct_rows.groupBy(PAIR).agg(
         F.sum("copies").alias("n_rows"),
         F.lit(1).alias("n_pairs"),
         F.sum(F.col("copies") - 1).alias("n_repeats"),
         (F.min("rating") < F.max("rating")).cast("int").alias("n_conflicting_pairs"),
         total("copies", ~F.col("rating").between(*defaults.RATING_SCALE)).alias("n_off_scale"),
     )
-    counts = pairs.columns[len(PAIR) :]
-    ids = pairs.groupingSets([["user_id"], ["item_id"]], *PAIR).agg(
-        (F.grouping("item_id") == 1).alias("by_user"), *(F.sum(name).alias(name) for name in counts)
+
+
+def cold_start_report(cells: DataFrame) -> DataFrame:
+    """Per split: its size, and how many ratings have a user or an item that train lacks."""
+
+    def in_train(key: str) -> Column:
+        """For rows that are already one per id and split, so that a window holds three at most."""
+        return F.bool_or(in_split(TRAIN)).over(Window.partitionBy(key))
+
+    items = materialize(cells.select("item_id", "split").distinct().withColumn("item_known", in_train("item_id")))
+    users = (
+        attach(cells, items.select("item_id", "item_known").distinct(), "item_id")
+        .groupBy("user_id", "split")
+        .agg(F.sum("n").alias("n"), total("n", F.col("item_known")).alias("n_of_known_items"))
+        .withColumn("user_known", in_train("user_id"))
+    )
+    splits = users.groupBy("split").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count("*").alias("n_users"),
+        total("n", ~F.col("user_known")).alias("n_unknown_user"),
+        F.sum(F.col("n") - F.col("n_of_known_items")).alias("n_unknown_item"),
+        total("n_of_known_items", F.col("user_known")).alias("n_scorable"),
+    )
+    return splits.join(items.groupBy("split").agg(F.count("*").alias("n_items")), "split").select(
+        "split", "n_ratings", "n_users", "n_items", "n_unknown_user", "n_unknown_item", "n_scorable"
     )
-    # Users join under their own id, which spreads them out; `by_user` keeps them from matching.
-    nodes = ids.select("by_user", F.coalesce(*PAIR).alias("id"), *counts)
-    listed = catalog.select(F.lit(False).alias("by_user"), F.col("item_id").alias("id"), F.lit(True).alias("listed"))
-    rated = F.col("id").isNotNull() & F.col("n_rows").isNotNull()
-    user, item = rated & F.col("by_user"), rated & ~F.col("by_user")
-    n_users, n_items = F.count_if(user), F.count_if(item)
-    return nodes.join(listed, ["by_user", "id"], "left").agg(
-        total("n_rows", F.col("by_user")).alias("n_rows"),
-        total("n_rows", F.col("by_user") & F.col("id").isNull()).alias("n_unusable"),
-        n_users.alias("n_users"),
-        n_items.alias("n_items"),
-        total("n_pairs", item).alias("n_pairs"),
-        F.try_divide(total("n_pairs", item), n_users.cast("double") * n_items).alias("density"),
-        *(total(name, item).alias(name) for name in ("n_repeats", "n_conflicting_pairs", "n_off_scale")),
-        total("n_rows", item & F.col("listed").isNull()).alias("n_uncatalogued"),
-        F.count("listed").alias("n_listed"),
-    ).withColumn("n_unrated_items", catalog.agg(F.count("*")).scalar() - F.col("n_listed")).drop("n_listed")
 
 
 def check_signups(new_ratings: DataFrame, catalog: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -57,7 +85,7 @@ def check_signups(new_ratings: DataFrame, catalog: DataFrame, ratings: DataFrame
     on_scale = F.col("rating").between(*defaults.SIGNUP_SCALE).eqNullSafe(True)
     known = F.col("catalogued").isNotNull()
     users = (
-        attach(batch, _catalogued(catalog), "item_id", "left")
+        attach(batch, catalog.select("item_id", F.lit(True).alias("catalogued")), "item_id", "left")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,5 +1,6 @@
-"""Simple predictors that a factor model has to beat, and what no model can score."""
+"""Simple predictors that a factor model has to beat."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import root_mean, total
-from reelrank.functions.splitting import SPLITS, TEST, TRAIN, in_split
+from reelrank.functions.splitting import TEST, TRAIN, in_split
 from reelrank.operators.joins import KeyedFacts, attach, fits_broadcast
 from reelrank.operators.matrix import PAIR, squared_error
 from reelrank.sources.workspace import materialize
@@ -59,80 +60,56 @@ def fit_biases(cells: DataFrame, iterations: int = 5, damping: float = 5.0) -> B
     Each iteration is one pass over the cells. It derives the user offsets from the item offsets, and
     sums per item both the errors at that point and the next item offsets.
     """
-    train, test = in_split(TRAIN), in_split(TEST)
-    cells = cells.where(train | test)
+    cells = cells.where(in_split(TRAIN) | in_split(TEST))
     mean = _train_mean(cells).first()[0]
-    level = F.lit(mean).cast("double")
-
-    def offset(other: Column, add_up=F.sum) -> Column:
-        residual = add_up(F.when(train, F.col("total") - F.col("n") * (level + other)))
-        return F.zeroifnull(residual / (add_up(F.when(train, F.col("n"))) + damping))
-
-    def with_user_offsets(rows: DataFrame) -> DataFrame:
-        if few_items:
-            by_user = Window.partitionBy("user_id")
-            return rows.withColumn("user_offset", offset(F.col("item_offset"), lambda x: F.sum(x).over(by_user)))
-        users = rows.groupBy("user_id").agg(offset(F.col("item_offset")).alias("user_offset"))
-        return attach(rows, materialize(users), "user_id")
-
-    items = materialize(cells.groupBy("item_id").agg(offset(F.lit(0)).alias("next_offset")))
+    centred = cells.withColumn("total", F.col("total") - F.col("n") * F.lit(mean).cast("double"))
+    items = materialize(centred.groupBy("item_id").agg(_offset(F.lit(0), damping).alias("next_offset")))
     # With few items no user has many cells, so they can stay partitioned by user for all passes.
     few_items = fits_broadcast(items)
-    laid_out = cells.repartition("user_id").sortWithinPartitions("user_id").persist() if few_items else cells
-    by_item, trace = KeyedFacts(laid_out, "item_id"), []
-    error = squared_error(level + F.col("item_offset") + F.col("user_offset"))
+    if few_items:
+        centred = centred.repartition("user_id").sortWithinPartitions("user_id").persist()
+    with_user_offsets = _user_offsets_in_place if few_items else _user_offsets_by_join
+    by_item, trace = KeyedFacts(centred, "item_id"), []
     try:
         for iteration in range(1, iterations + 1):
             item_offsets = items.select("item_id", F.col("next_offset").alias("item_offset"))
-            predicted = with_user_offsets(by_item.attach(item_offsets))
-            items = materialize(
-                predicted.groupBy("item_id").agg(
-                    offset(F.col("user_offset")).alias("next_offset"),
-                    *(F.sum(F.when(in_split(split), error)).alias(f"{split}_error") for split in (TRAIN, TEST)),
-                    *(total("n", in_split(split)).alias(f"n_{split}") for split in (TRAIN, TEST)),
-                )
-            )
-            trace.append(
-                items.agg(
-                    F.lit(iteration).alias("round_no"),
-                    root_mean(F.sum("train_error"), F.sum("n_train")).alias("train_rmse"),
-                    root_mean(F.sum("test_error"), F.sum("n_test")).alias("test_rmse"),
-                    total("n_test").alias("n_test"),
-                )
-            )
-        user_offsets = materialize(predicted.groupBy("user_id").agg(F.max("user_offset").alias("user_offset")))
+            fitted = with_user_offsets(by_item.attach(item_offsets), damping)
+            items = materialize(_sums_per_item(fitted, damping))
+            trace.append(_errors(items).select(F.lit(iteration).alias("round_no"), "*"))
+        user_offsets = materialize(fitted.groupBy("user_id").agg(F.max("user_offset").alias("user_offset")))
     finally:
-        laid_out.unpersist()
+        centred.unpersist()
     return BiasModel(mean, item_offsets, user_offsets, reduce(DataFrame.unionByName, trace))
 
 
-def cold_start_report(cells: DataFrame) -> DataFrame:
-    """Per split: its size, and how many ratings have a user or an item that train lacks."""
-    in_train = F.bool_or(in_split(TRAIN))
-    items = materialize(
-        cells.groupBy("item_id").agg(in_train.alias("known"), *(total("n", in_split(s)).alias(s) for s in SPLITS))
-    )
-    marked = attach(cells, items.select("item_id", F.col("known").alias("item_known")), "item_id")
-    users = marked.groupBy("user_id").agg(
-        in_train.alias("known"),
-        *(total("n", in_split(split)).alias(split) for split in SPLITS),
-        *(total("n", in_split(split) & F.col("item_known")).alias(f"{split}_of_known") for split in SPLITS),
-    )
-    per_split = ", ".join(f"'{split}', {split}, {split}_of_known" for split in SPLITS)
-    by_user = (
-        users.selectExpr("known", f"stack({len(SPLITS)}, {per_split}) AS (split, n, n_of_known_items)")
-        .where(F.col("n") > 0)
-        .groupBy("split")
-        .agg(
-            F.sum("n").alias("n_ratings"),
-            F.count("*").alias("n_users"),
-            total("n", ~F.col("known")).alias("n_unknown_user"),
-            F.sum(F.col("n") - F.col("n_of_known_items")).alias("n_unknown_item"),
-            total("n_of_known_items", F.col("known")).alias("n_scorable"),
-        )
+def _offset(other_offset: Column, damping: float, add_up: Callable[[Column], Column] = F.sum) -> Column:
+    """The damped mean of what the other side's offset leaves unexplained in centred train cells."""
+    residual = add_up(F.when(in_split(TRAIN), F.col("total") - F.col("n") * other_offset))
+    return F.zeroifnull(residual / (add_up(F.when(in_split(TRAIN), F.col("n"))) + damping))
+
+
+def _user_offsets_in_place(cells: DataFrame, damping: float) -> DataFrame:
+    by_user = Window.partitionBy("user_id")
+    return cells.withColumn("user_offset", _offset(F.col("item_offset"), damping, lambda x: F.sum(x).over(by_user)))
+
+
+def _user_offsets_by_join(cells: DataFrame, damping: float) -> DataFrame:
+    users = cells.groupBy("user_id").agg(_offset(F.col("item_offset"), damping).alias("user_offset"))
+    return attach(cells, materialize(users), "user_id")
+
+
+def _sums_per_item(fitted: DataFrame, damping: float) -> DataFrame:
+    error = squared_error(F.col("item_offset") + F.col("user_offset"))
+    return fitted.groupBy("item_id").agg(
+        _offset(F.col("user_offset"), damping).alias("next_offset"),
+        *(F.sum(F.when(in_split(split), error)).alias(f"{split}_error") for split in (TRAIN, TEST)),
+        *(total("n", in_split(split)).alias(f"n_{split}") for split in (TRAIN, TEST)),
     )
-    rated = items.unpivot("item_id", list(SPLITS), "split", "n").where(F.col("n") > 0)
-    by_item = rated.groupBy("split").agg(F.count("*").alias("n_items"))
-    return by_user.join(by_item, "split").select(
-        "split", "n_ratings", "n_users", "n_items", "n_unknown_user", "n_unknown_item", "n_scorable"
+
+
+def _errors(item_sums: DataFrame) -> DataFrame:
+    return item_sums.agg(
+        root_mean(F.sum("train_error"), F.sum("n_train")).alias("train_rmse"),
+        root_mean(F.sum("test_error"), F.sum("n_test")).alias("test_rmse"),
+        total("n_test").alias("n_test"),
     )

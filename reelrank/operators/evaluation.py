@@ -1,4 +1,4 @@
-"""Judging delivered predictions against actual ratings. Both inputs must be usable.
+"""Measuring delivered predictions against actual ratings. Both inputs must be usable.
 
 A pair with m predictions and n ratings makes m * n matches. Except in `matched_errors`, where they
 are the result, matches are never spelled out: both sides are summed up per pair before they meet.
@@ -28,7 +28,11 @@ MAX_BLENDED_MODELS = 4096
 
 
 def matched_errors(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every match of a prediction with a rating of the same pair, with its squared error."""
+    """Every match of a prediction with a rating of the same pair, with its squared error.
+
+    Either side may hold a flood of one pair. Both enter the join as bare shuffles and nothing
+    follows it, which is the shape in which adaptive execution splits a skewed partition.
+    """
     matches = predictions.join(narrow_to(ratings, predictions, "user_id"), PAIR)
     error = F.pow(F.col("rating") - F.col("prediction"), 2)
     return matches.select("model_name", *PAIR, "prediction", "rating", error.alias("squared_error"))
@@ -111,7 +115,8 @@ def compare_models(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     rated = _scores_side_by_side(predictions).join(_rating_counts(narrow_to(ratings, predictions, "user_id")), PAIR)
     firsts = rated.select("n", "rating", "scores", F.posexplode("scores").alias("index", "a"))
-    duels = firsts.select("n", "rating", "a", F.explode(F.slice("scores", F.col("index") + 2, F.size("scores"))).alias("b"))
+    later_models = F.slice("scores", F.col("index") + 2, F.size("scores"))
+    duels = firsts.select("n", "rating", "a", F.explode(later_models).alias("b"))
     error_a, error_b = (F.abs(F.col("rating") - F.col(f"{side}.score")) for side in "ab")
     return duels.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
         F.sum("n").alias("n_shared"),

@@ -1,4 +1,4 @@
-"""Ranking delivered predictions, and judging the lists that result. Inputs must be usable."""
+"""Ranking delivered predictions, and measuring the lists that result. Inputs must be usable."""
 
 import math
 from itertools import accumulate

@@ -71,13 +71,7 @@ def co_rated_neighbours(
     """
     cells = materialize_large(to_cells(ratings).drop("scatter"))
     items = _numbered_items(cells, min_ratings, min_common, only_for)
-    n_items, n_neighbours, n_cells = items.agg(F.count("*"), F.count_if("is_neighbour"), total("n_users")).first()
-    width = max(1, min(n_neighbours, tile_shape[1]))
-    blocks, shards = max(1, math.ceil(n_neighbours / width)), n_cells // cells_per_shard + 1
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    lanes = math.ceil(max(n_items / tile_shape[0], min(n_items + 1, cores / (blocks * shards))))
-    tiling = Tiling(lanes, n_items // lanes + 1, blocks, width)
-
+    tiling, shards = _plan_tiles(items, tile_shape, cells_per_shard)
     sums = _tiles(cells, items, tiling, shards).mapInArrow(lambda batches: tile_sums(batches, tiling), PARTIAL_SUMS)
     best = reduce_by_key(
         sums, lambda keys, totals: best_of_block(keys, totals, tiling, length, min_common, SCORE_DECIMALS), NEIGHBOURS
@@ -90,8 +84,11 @@ def co_rated_neighbours(
 
 def _numbered_items(cells: DataFrame, min_ratings: int, min_common: int, only_for: DataFrame | None) -> DataFrame:
     """The items with enough raters, with an `index` from 0 in which possible neighbours come first, by id."""
-    items = cells.groupBy("item_id").agg(F.count("*").alias("n_users"), (F.sum("n") > min_ratings).alias("is_neighbour"))
-    items = items.where(F.col("n_users") >= min_common)
+    items = (
+        cells.groupBy("item_id")
+        .agg(F.count("*").alias("n_users"), (F.sum("n") > min_ratings).alias("is_neighbour"))
+        .where(F.col("n_users") >= min_common)
+    )
     if only_for is None:
         items = items.withColumn("is_wanted", F.lit(True))
     else:
@@ -101,6 +98,18 @@ def _numbered_items(cells: DataFrame, min_ratings: int, min_common: int, only_fo
     return materialize(numbered.withColumn("index", F.col("index") - 1))
 
 
+def _plan_tiles(items: DataFrame, tile_shape: tuple[int, int], cells_per_shard: int) -> tuple[Tiling, int]:
+    """As few tiles and user shards as fit the limits, but enough to keep every core busy."""
+    n_items, n_neighbours, n_cells = items.agg(F.count("*"), F.count_if("is_neighbour"), total("n_users")).first()
+    max_height, max_width = tile_shape
+    width = max(1, min(n_neighbours, max_width))
+    blocks = max(1, math.ceil(n_neighbours / width))
+    shards = n_cells // cells_per_shard + 1
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    lanes = math.ceil(max(n_items / max_height, min(n_items + 1, cores / (blocks * shards))))
+    return Tiling(lanes, n_items // lanes + 1, blocks, width), shards
+
+
 def _tiles(cells: DataFrame, items: DataFrame, tiling: Tiling, shards: int) -> DataFrame:
     """One partition per shard and tile, with each user's mean and ratings of the tile's items and neighbours."""
     means = cells.groupBy("user_id").agg((F.sum("total") / F.sum("n")).alias("mean"), F.count("*").alias("n_items"))

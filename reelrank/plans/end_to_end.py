@@ -159,7 +159,7 @@ class Run:
         return summary
 
     def training_seconds(self) -> dict[str, float]:
-        """The time that a completed run spent on each model step, over all its attempts' finished steps."""
+        """The time that a completed run spent on each model step, in whichever attempt finished it."""
         return {
             "rank_selection": load_metrics(self._folder / "selected_model")["seconds"],
             "testing": (self._folder / "model_report").read_json("_timing.json")["seconds"],
@@ -220,11 +220,13 @@ def recommend_items(
 
     The refitted model is stored in `refitted_model`, with its error on the unchanged test split.
     """
-    return Run(RunInputs.in_folder(data_dir), output_folder(spark, output_dir, "recommend_items"), settings).recommendations
+    output = output_folder(spark, output_dir, "recommend_items")
+    return Run(RunInputs.in_folder(data_dir), output, settings).recommendations
 
 
 def full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = STANDARD_RUN
 ) -> DataFrame:
     """Write chart, shortlist, model report and recommendations in one restartable run, and summarise it."""
-    return Run(RunInputs.in_folder(data_dir), output_folder(spark, output_dir, "full_run"), settings).summary
+    output = output_folder(spark, output_dir, "full_run")
+    return Run(RunInputs.in_folder(data_dir), output, settings).summary

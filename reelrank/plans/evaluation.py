@@ -1,4 +1,4 @@
-"""Jobs that judge, rank and enrich the predictions that outside models deliver."""
+"""Jobs that measure, rank and enrich the predictions that outside models deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
 

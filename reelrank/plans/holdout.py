@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
 from reelrank.functions.splitting import SplitRule
-from reelrank.operators import baselines, matrix, recommending
+from reelrank.operators import audit, baselines, matrix, recommending
 from reelrank.plans.inputs import read_catalog, read_ratings
+from reelrank.sources.folders import Folder
 from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import materialize, output_folder
 
@@ -15,12 +16,17 @@ def split_ratings(
     data_dir: str,
     weights: tuple[int, int, int] = defaults.SPLIT_WEIGHTS,
     seed: int = defaults.SPLIT_SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Label each rating train, validation or test, the same way on every run.
 
-    `operators.matrix.separate_splits` takes the result apart into the three sets.
+    Given an `output_dir`, also store the three sets separately, and the held-out pairs without ratings.
     """
-    return matrix.with_split(read_ratings(spark, data_dir).drop("rated_at"), SplitRule(weights, seed))
+    labelled = matrix.with_split(read_ratings(spark, data_dir).drop("rated_at"), SplitRule(weights, seed))
+    if output_dir:
+        with Versions(Folder(spark, output_dir) / "splits").next().staged() as draft:
+            draft.write_tables({**matrix.separate_splits(labelled), "held_out_pairs": matrix.held_out_pairs(labelled)})
+    return labelled
 
 
 def holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +51,7 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each split a model fitted to the training set cannot score, and why."""
-    return baselines.cold_start_report(matrix.split_cells(read_ratings(spark, data_dir)))
+    return audit.cold_start_report(matrix.split_cells(read_ratings(spark, data_dir)))
 
 
 def bias_baseline_fit(

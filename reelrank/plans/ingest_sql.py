@@ -7,7 +7,7 @@ LOAD_RATINGS = f"WITH {DELIVERED} SELECT line_id, user_id, item_id, rating FROM
 LOAD_ITEMS = f"WITH {LISTED} SELECT line_id, item_id, title FROM listed"
 
 NEW_USER_RATINGS = """
-WITH judged AS (
+WITH checked AS (
     SELECT user_id, item_id, coalesce(rating BETWEEN 1 AND 5, false) AS on_scale,
            coalesce(item_id IN (SELECT item_id FROM movies), false) AS known
     FROM new_ratings WHERE user_id IS NOT NULL),
@@ -16,7 +16,7 @@ users AS (
            count(*) FILTER (NOT known) AS n_unknown_items,
            count(DISTINCT item_id) FILTER (on_scale AND known) AS n_items,
            user_id IN (SELECT user_id FROM ratings WHERE user_id IS NOT NULL) AS id_taken
-    FROM judged GROUP BY user_id)
+    FROM checked GROUP BY user_id)
 SELECT *, n_items >= 10 AND NOT id_taken AS ready FROM users
 """
 

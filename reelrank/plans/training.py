@@ -159,7 +159,8 @@ def promote_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
     incumbent = registry.in_service() or read_saved_model(spark, data_dir)
     cells = split_cells(read_ratings(spark, data_dir))
     challenger = training.fit(cells.where(in_split(TRAIN)), AlsSettings(rank))
-    comparison = materialize(selection.compare_on_shared_cells(incumbent, challenger, cells.where(in_split(VALIDATION))))
+    validation = cells.where(in_split(VALIDATION))
+    comparison = materialize(selection.compare_on_shared_cells(incumbent, challenger, validation))
     outcome = comparison.first()
     candidate = registry.add(challenger, outcome.asDict())
     if outcome.promoted:

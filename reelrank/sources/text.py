@@ -1,5 +1,7 @@
 """Headerless UTF-8 text files, plain or gzipped, as a table of numbered lines."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     come from the place where a task starts reading, so no line is counted or shuffled to get them.
     """
     text = spark.read.text(path)
-    files = inline_table(spark, enumerate(sorted(text.inputFiles())), "file_no BIGINT, uri STRING")
+    uris = sorted(text.inputFiles())
+    numbered = [(uri, number, unquote(uri.rpartition("/")[2])) for number, uri in enumerate(uris)]
+    files = inline_table(spark, numbered, "uri STRING, file_no BIGINT, file_name STRING")
     start = F.input_file_block_start()
     row_in_task = F.monotonically_increasing_id() % 2**33
     lines = text.select(
@@ -25,7 +29,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (start + F.least(start, F.lit(1)) + row_in_task).alias("place"),
         F.col("value").alias("line"),
     )
-    encoded_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    return lines.join(files.withColumn("file_name", F.url_decode(encoded_name)), "uri", "left").select(
-        (F.col("file_no") * LINE_IDS_PER_FILE + F.col("place") + 1).alias("line_id"), "file_name", "line"
-    )
+    line_id = F.col("file_no") * LINE_IDS_PER_FILE + F.col("place") + 1
+    named = lines.join(files, "uri", "left").select(line_id.alias("line_id"), "file_name", "line")
+    # A gzipped file is read by a single task, but its lines need not be parsed by one.
+    if any(uri.endswith(".gz") for uri in uris) and len(uris) < spark.sparkContext.defaultParallelism:
+        return named.repartition("line_id")
+    return named

@@ -38,7 +38,8 @@ class ItemTotals:
 
     def read(self) -> DataFrame:
         totals = (self._versions.latest() / "totals").read(TOTALS)
-        return totals.select("item_id", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("avg_rating"), "n_added")
+        mean = F.col("total") / F.col("n_ratings")
+        return totals.select("item_id", "n_ratings", mean.alias("avg_rating"), "n_added")
 
     def _publish(self, totals: DataFrame, files: DataFrame) -> None:
         with self._versions.next().staged() as draft:

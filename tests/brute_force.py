@@ -48,7 +48,8 @@ def solve(ratings: pd.DataFrame, key: str, partners: Vectors, regularisation: fl
 def vector_table(vectors: Vectors, ids: pd.Series, key: str) -> pd.DataFrame:
     """The vectors, each with the number of times that its id occurs in `ids`."""
     counts = ids.value_counts().to_dict()
-    return pd.DataFrame([(name, counts[name], x) for name, x in vectors.items()], columns=[key, "n_ratings", "features"])
+    rows = [(name, counts[name], vector) for name, vector in vectors.items()]
+    return pd.DataFrame(rows, columns=[key, "n_ratings", "features"])
 
 
 def scorable(held_out: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
@@ -57,7 +58,7 @@ def scorable(held_out: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
 
 def errors(ratings: pd.DataFrame, users: Vectors, items: Vectors) -> np.ndarray:
     rows = zip(ratings.user_id, ratings.item_id, ratings.rating)
-    return np.array([rating - users[user] @ items[item] for user, item, rating in rows if user in users and item in items])
+    return np.array([rating - users[u] @ items[i] for u, i, rating in rows if u in users and i in items])
 
 
 def root_mean_square(values) -> float:

@@ -3,6 +3,7 @@
 import math
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from itertools import cycle
 
 import numpy as np
 
@@ -34,7 +35,7 @@ ODD_RATING_LINES = [
     "1::2::0x1p2",
     "1::2::.",
     "1::2::4e",
-    "1::2::4 ",
+    "1::2::4\N{LINE SEPARATOR}",
     "1::2::4\x0c",
     "1 1::2::4",
     "+::2::4",
@@ -60,7 +61,7 @@ def messy_tables() -> dict[str, list[tuple]]:
         if user not in range(100, 140)
     ]
     lines += ODD_RATING_LINES * 2
-    movies = [(item, TITLES[n % len(TITLES)], GENRES[n % len(GENRES)]) for n, item in enumerate([*ITEMS, 500]) if item != 6]
+    movies = [movie for movie in zip([*ITEMS, 500], cycle(TITLES), cycle(GENRES)) if movie[0] != 6]
     movies += [(item, title, "Drama") for item, title in zip(range(50, 55), ["Same", "Same", None, "～", "\U0001f3ac"])]
     catalog = [f"{item}::{title}::{genres}" for item, title, genres in movies[2:]] + ["3::Again", "3::Again"]
     return {

@@ -18,7 +18,7 @@ def test_means_are_rounded_from_their_exact_value(spark):
 
 
 def test_near_equal_means_are_ordered_by_title_from_z_to_a(spark):
-    films = [(1, 10.0, "A"), (2, 4.0001, "Beta"), (3, 4.0004, "Alpha"), (4, 4.0, "Alpha"), (5, 4.0004, None), (6, -1.0, "Z")]
+    films = [(1, 10.0, "A"), (2, 4.0001, "B"), (3, 4.0004, "A"), (4, 4.0, "A"), (5, 4.0004, None), (6, -1.0, "Z")]
     table = inline_table(spark, films[::-1], "item_id BIGINT, avg_rating DOUBLE, title STRING")
     chart = top_chart(table.drop("title").withColumn("n_ratings", F.lit(501)), table)
     assert rows_of(chart.select("position", "item_id")) == [(n, n) for n in range(1, 7)]
@@ -41,4 +41,5 @@ def test_medians_of_odd_and_even_counts(spark, tmp_path):
     stars = {1: [1, 1, 2, 5, 5], 2: [1, 2, 5, 5], 3: [4, 4], 4: [3]}
     ratings = [(user, item, value) for item, values in stars.items() for user, value in enumerate(values)]
     data = write_tables(tmp_path, ratings=ratings, movies=[(item,) for item in stars])
-    assert rows_of(charts.most_rated_items(spark, data).select("position", "median_rating")) == [(1, 2), (2, 3.5), (3, 4), (4, 3)]
+    medians = charts.most_rated_items(spark, data).select("position", "median_rating")
+    assert rows_of(medians) == [(1, 2), (2, 3.5), (3, 4), (4, 3)]

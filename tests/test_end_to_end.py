@@ -20,7 +20,8 @@ def test_recommendations_come_from_the_refitted_model(spark, data_dir, output):
     assert_same_rows(model.users, vector_table(solve(fitted, "user_id", items), fitted.user_id, "user_id"))
     assert root_mean_square(errors(fitted, users, items)) <= 0.75 * fitted.rating.std()
     test = select(data_dir, f"FROM delivered WHERE {SPLIT_NAME} = 'test'")
-    assert load_metrics(output / "refitted_model")["rmse"] == pytest.approx(root_mean_square(errors(test, users, items)))
+    reported = load_metrics(output / "refitted_model")["rmse"]
+    assert reported == pytest.approx(root_mean_square(errors(test, users, items)))
 
     offered = select(
         data_dir,

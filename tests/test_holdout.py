@@ -2,8 +2,7 @@ import hashlib
 
 import pytest
 
-from reelrank.functions.splitting import SplitRule
-from reelrank.operators.matrix import separate_splits
+from reelrank.functions.splitting import SPLITS, SplitRule
 from reelrank.plans import holdout
 from tests import brute_force
 from tests.support import rows_of, write_tables
@@ -13,12 +12,14 @@ def bucket(user: int, item: int, seed: int = 0, buckets: int = 10) -> int:
     return int(hashlib.md5(f"{seed}:{user}:{item}".encode()).hexdigest()[:8], 16) % buckets
 
 
-def test_weights_and_seed_are_parameters(spark, tmp_path):
+def test_sets_are_stored_by_the_given_weights_and_seed(spark, tmp_path, output):
     ratings = sorted([(user, item, 3.0) for user in (-1, 0, 2**40) for item in range(40)] * 2)
-    sets = separate_splits(holdout.split_ratings(spark, write_tables(tmp_path, ratings=ratings), (2, 0, 5), seed=9))
+    holdout.split_ratings(spark, write_tables(tmp_path, ratings=ratings), (2, 0, 5), seed=9, output_dir=output.path)
+    sets = {name: (output / "splits/version=0" / name).read() for name in (*SPLITS, "held_out_pairs")}
     assert rows_of(sets["train"]) == [row for row in ratings if bucket(*row[:2], 9, 7) < 2]
     assert rows_of(sets["validation"]) == []
     assert rows_of(sets["test"]) == [row for row in ratings if bucket(*row[:2], 9, 7) >= 2]
+    assert rows_of(sets["held_out_pairs"]) == [(*row[:2], "test") for row in rows_of(sets["test"])]
 
 
 @pytest.mark.parametrize("weights", [(0, 0, 0), (6, 4), (0.6, 0.2, 0.2), (6, -2, 2)])

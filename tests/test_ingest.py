@@ -45,10 +45,10 @@ def test_malformed_rating_lines_get_the_first_reason_that_applies(spark):
 
 
 def test_titles_are_kept_exactly(spark, tmp_path):
-    lines = ["1::Café, The: A Tale (2001)::Comedy", '2::"Quoted" Film ::Drama', "3::Left::Right::War", "5::::Drama", "6"]
+    lines = ["1::Café, The: Tale (2001)::Comedy", '2::"Quoted" Film ::Drama', "3::Left::Right::War", "5::::Drama", "6"]
     (tmp_path / "catalog.txt").write_text("\n".join(lines), encoding="utf-8")
     loaded = ingest.load_items(spark, str(tmp_path), files=str(tmp_path / "catalog.txt")).drop("line_id")
-    assert rows_of(loaded) == [(1, "Café, The: A Tale (2001)"), (2, '"Quoted" Film '), (3, "Left"), (5, "")]
+    assert rows_of(loaded) == [(1, "Café, The: Tale (2001)"), (2, '"Quoted" Film '), (3, "Left"), (5, "")]
 
 
 @pytest.mark.parametrize(

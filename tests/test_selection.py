@@ -33,7 +33,8 @@ def test_selection_reports_and_stores_the_best_rank(spark, sample_dir, output):
     assert report.test_rmse.max() == pytest.approx(root_mean_square(errors(test, users, items)))
     baseline = root_mean_square(test.rating - train.rating.mean())
     for row in report.itertuples():
-        assert (row.n_validation_scored, row.n_test_scored) == (len(scorable(validation, train)), len(scorable(test, train)))
+        assert row.n_validation_scored == len(scorable(validation, train))
+        assert row.n_test_scored == len(scorable(test, train))
         assert (row.train_mean, row.baseline_rmse) == pytest.approx((train.rating.mean(), baseline))
     assert report.test_rmse.max() <= 0.9 * baseline
 
@@ -51,7 +52,8 @@ def test_rank_search_test_error_and_refit_agree(spark, sample_dir):
     after, before = sorted(training.als_retrain_rmse(spark, sample_dir).collect())
     assert before[:4] == ("before", best["rank"], len(train), len(scorable(test, train)))
     assert after[:4] == ("after", best["rank"], len(enlarged), len(scorable(test, enlarged)))
-    assert rows_of(training.als_test_rmse(spark, sample_dir)) == [(best["rank"], before.n_scored, pytest.approx(before.rmse))]
+    tested = training.als_test_rmse(spark, sample_dir)
+    assert rows_of(tested) == [(best["rank"], before.n_scored, pytest.approx(before.rmse))]
     assert max(before.rmse, after.rmse) <= 0.9 * root_mean_square(test.rating - train.rating.mean())
 
 

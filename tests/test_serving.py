@@ -20,7 +20,8 @@ def test_fold_in_users(spark, data_dir):
 
 
 def test_fold_in_items(spark, data_dir):
-    ratings = select(data_dir, "FROM rated SEMI JOIN user_factors USING (user_id) ANTI JOIN item_factors USING (item_id)")
+    by_known_users = "FROM rated SEMI JOIN user_factors USING (user_id)"
+    ratings = select(data_dir, f"{by_known_users} ANTI JOIN item_factors USING (item_id)")
     items = solve(ratings, "item_id", saved_vectors(data_dir, "user"))
     assert_same_rows(serving.fold_in_items(spark, data_dir), vector_table(items, ratings.item_id, "item_id"))
 

@@ -40,13 +40,15 @@ def test_rater_estimates(spark, data_dir):
 
 def test_stored_sketches_of_two_deliveries_combine(spark, tmp_path, output):
     for name, users in (("a", range(30)), ("b", range(20, 50))):
-        statistics.approx_item_raters(spark, write_tables(tmp_path / name, ratings=[(u, 1, 3.0) for u in users]), output.path)
+        data = write_tables(tmp_path / name, ratings=[(user, 1, 3.0) for user in users])
+        statistics.approx_item_raters(spark, data, output.path)
     assert rows_of(estimate_raters((output / "rater_sketches").read())) == [(1, "all", 60, 50)]
 
 
 @with_crowds
 def test_audience_overlap(spark, data_dir):
-    top = select(data_dir, "SELECT item_id, list(user_id) AS users FROM rated GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 50")
+    by_item = "SELECT item_id, list(user_id) AS users FROM rated GROUP BY item_id"
+    top = select(data_dir, f"{by_item} ORDER BY count(*) DESC, item_id LIMIT 50")
     audiences = {item: set(users) for item, users in zip(top.item_id, top.users)}
     rows = rows_of(statistics.approx_audience_overlap(spark, data_dir))
     assert [row[:2] for row in rows] == list(combinations(sorted(audiences), 2))
@@ -63,4 +65,5 @@ def test_error_quantiles(spark, data_dir):
     assert [row[:2] for row in rows] == [(percentile, len(misses)) for percentile in (25, 50, 75, 90, 95, 99)]
     assert rows == sorted(rows, key=lambda row: row[2])
     for percentile, _, estimate in rows:
-        assert (misses < estimate - 1e-6).mean() - 0.002 <= percentile / 100 <= (misses <= estimate + 1e-6).mean() + 0.002
+        assert (misses < estimate - 1e-6).mean() <= percentile / 100 + 0.002
+        assert (misses <= estimate + 1e-6).mean() >= percentile / 100 - 0.002

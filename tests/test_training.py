@@ -37,7 +37,8 @@ def test_fitted_users_are_optimal_for_the_fitted_items(spark, data_dir):
 
 def test_a_reloaded_model_has_its_settings_and_predicts_the_same(spark, messy_dir, output):
     settings = {"rank": 3, "iterations": 2, "regularisation": 0.5, "seed": -1}
-    users, items = (vectors_of(side, "id") for side in sides(training.als_fit(spark, messy_dir, output.path, **settings)))
+    result = training.als_fit(spark, messy_dir, output.path, **settings)
+    users, items = (vectors_of(side, "id") for side in sides(result))
     model = load_model(output / "model/version=0")
     assert model.settings == asdict(AlsSettings(**settings))
     scored = model.score(read_ratings(spark, messy_dir).drop("rated_at").distinct()).toPandas()
@@ -97,7 +98,8 @@ def test_implicit_fit_minimises_the_loss_over_all_pairs(spark, data_dir):
 
 
 def warm_started(data_dir: str) -> pd.DataFrame:
-    ratings, items = select(data_dir, "FROM rated SEMI JOIN item_factors USING (item_id)"), saved_vectors(data_dir, "item")
+    ratings = select(data_dir, "FROM rated SEMI JOIN item_factors USING (item_id)")
+    items = saved_vectors(data_dir, "item")
     for _ in range(5):
         users = solve(ratings, "user_id", items)
         items = solve(ratings, "item_id", users)
@@ -118,7 +120,8 @@ def test_warm_start_goes_on_from_the_last_finished_iteration(spark, messy_dir, o
 
 
 def test_early_stop_equals_plain_alternation(spark, data_dir):
-    rows, items = select(data_dir, "FROM labelled SEMI JOIN item_factors USING (item_id)"), saved_vectors(data_dir, "item")
+    rows = select(data_dir, "FROM labelled SEMI JOIN item_factors USING (item_id)")
+    items = saved_vectors(data_dir, "item")
     train, validation, trace = rows[rows.split == "train"], rows[rows.split == "validation"], []
     while len(trace) < 2 or trace[-1][1] < 0.98 * trace[-2][1]:
         users = solve(train, "user_id", items)

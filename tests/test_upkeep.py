@@ -45,7 +45,8 @@ def test_merging_the_same_catalog_file_again_changes_no_title(spark, messy_dir,
 def test_each_file_counts_once_however_refreshes_are_grouped(spark, messy_dir, tmp_path, output, stopped):
     tables = messy_tables()
     one_file = [line for line in tables["rating_lines"] if line[1].startswith("part 3")]
-    upkeep.refresh_item_stats(spark, write_tables(tmp_path / "a", ratings=tables["ratings"], rating_lines=one_file), output.path)
+    with_history = write_tables(tmp_path / "a", ratings=tables["ratings"], rating_lines=one_file)
+    upkeep.refresh_item_stats(spark, with_history, output.path)
     without_history = write_tables(tmp_path / "b", rating_lines=tables["rating_lines"])
     if stopped:
         with stopped_before_publishing("version=2"):
