@@ -16,6 +16,9 @@ from reelrank.plans.end_to_end import Run, RunInputs, RunSettings
 from reelrank.session import build_session
 from reelrank.sources.folders import Folder
 from reelrank.sources.tables import Versions
+from reelrank.sources.workspace import output_folder
+
+PREVIEW_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,10 +29,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
-    options.execute(build_session(options.master), options).show(truncate=60)
+    for title, table in options.execute(build_session(options.master), options).items():
+        print(title)
+        table.show(PREVIEW_ROWS, truncate=60)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     settings = RunSettings(
         chart_min_ratings=options.chart_min_ratings,
         chart_length=options.chart_length,
@@ -42,17 +47,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         strict=options.strict,
     )
     inputs = RunInputs(options.ratings, options.catalog, options.new_ratings)
-    return Run(inputs, Folder(spark, options.output), settings).summary
+    run = Run(inputs, output_folder(spark, options.output, "run"), settings)
+    return {
+        "Summary": run.summary,
+        "Chart": run.chart.orderBy("position"),
+        "Shortlist for new users to rate": run.shortlist.orderBy("position"),
+        "Model report": run.model_report.orderBy("rank"),
+        "Recommendations": run.recommendations.orderBy("user_id", "position"),
+    }
 
 
-def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _job(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     job, parameters = JOBS[options.name], dict(options.set)
-    if options.output and "output_dir" in inspect.signature(job).parameters:
-        return job(spark, options.data, output_dir=options.output, **parameters)
+    if "output_dir" in inspect.signature(job).parameters:
+        return {options.name: job(spark, options.data, output_dir=options.output, **parameters)}
     result = job(spark, options.data, **parameters)
     if options.output:
-        return Versions(Folder(spark, options.output) / options.name).next().write_once(result)
-    return result
+        result = Versions(Folder(spark, options.output) / options.name).next().write_once(result)
+    return {options.name: result}
 
 
 def _parameter(text: str) -> tuple[str, object]:

@@ -37,6 +37,10 @@ class Loss(NamedTuple):
     def n_ratings(self) -> str:
         return f"n_ratings_{self.model}"
 
+    @property
+    def gain(self) -> str:
+        return f"gain_{self.model}"
+
 
 Losses = Sequence[Loss]
 
@@ -110,8 +114,11 @@ def _no_equations(count: int, losses: Losses) -> list[np.ndarray]:
 def solve_totals(
     ids: np.ndarray, totals: np.ndarray, key: str, losses: Losses, unseen: Mapping[int, np.ndarray]
 ) -> pa.RecordBatch:
-    """Vectors from the totalled output of `cell_equations` or `item_equations`."""
-    columns, start = {key: ids}, 0
+    """Vectors from the totalled output of `cell_equations` or `item_equations`.
+
+    A vector's gain is how much lower its squared errors and penalty are than the zero vector's.
+    """
+    columns, gains, start = {key: ids}, {}, 0
     for loss in losses:
         upper = np.triu_indices(loss.rank + 1)
         places = np.empty((loss.rank + 1, loss.rank + 1), dtype=np.intp)
@@ -119,8 +126,9 @@ def solve_totals(
         equations = totals.take(places, axis=1)
         vectors = _solve(loss, equations, unseen.get(loss.model, 0.0))
         columns |= _solution_columns(loss, equations[:, -1, -1], vectors)
+        gains[loss.gain] = (vectors * equations[:, -1, :-1]).sum(axis=1)
         start += len(upper[0])
-    return pa.record_batch(columns)
+    return pa.record_batch(columns | gains)
 
 
 def cell_equations(batches: Batches, key: str, losses: Losses) -> Iterator[pa.RecordBatch]:

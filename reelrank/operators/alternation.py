@@ -67,9 +67,8 @@ def _vector_schema(key: str, losses: Sequence[Loss]) -> str:
 
 
 def _solve_shares(shares: DataFrame, key: str, losses: Sequence[Loss], unseen: dict) -> DataFrame:
-    return reduce_by_key(
-        shares, lambda ids, totals: solve_totals(ids, totals, key, losses, unseen), _vector_schema(key, losses)
-    )
+    schema = ", ".join([_vector_schema(key, losses), *(f"{loss.gain} DOUBLE" for loss in losses)])
+    return reduce_by_key(shares, lambda ids, totals: solve_totals(ids, totals, key, losses, unseen), schema)
 
 
 class _BroadcastAlternation:

@@ -11,8 +11,11 @@ from reelrank.functions.numbers import root_mean, total
 from reelrank.functions.splitting import TEST, TRAIN, in_split
 from reelrank.operators.joins import KeyedFacts, attach, fits_broadcast
 from reelrank.operators.matrix import PAIR, squared_error
+from reelrank.session import tasks_for
 from reelrank.sources.workspace import materialize
 
+MIN_CELLS_PER_TASK = 25_000
+
 
 def training_mean(split_ratings: DataFrame) -> DataFrame:
     """One row: the count and mean of the train ratings."""
@@ -67,7 +70,8 @@ def fit_biases(cells: DataFrame, iterations: int = 5, damping: float = 5.0) -> B
     # With few items no user has many cells, so they can stay partitioned by user for all passes.
     few_items = fits_broadcast(items)
     if few_items:
-        centred = centred.repartition("user_id").sortWithinPartitions("user_id").persist()
+        tasks = tasks_for(cells.sparkSession, cells.count(), MIN_CELLS_PER_TASK)
+        centred = centred.repartition(tasks, "user_id").sortWithinPartitions("user_id").persist()
     with_user_offsets = _user_offsets_in_place if few_items else _user_offsets_by_join
     by_item, trace = KeyedFacts(centred, "item_id"), []
     try:

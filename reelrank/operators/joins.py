@@ -78,7 +78,8 @@ class KeyedFacts:
 def attach(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a table with one row per `key` to `facts`: inner, left, left_semi or left_anti.
 
-    `lookup` is read twice, so pass a stored or materialized table.
+    `lookup` is read twice, so pass a stored or materialized table. If it is too large to broadcast,
+    `facts` are read a second time too, to find their heavy keys.
     """
     return KeyedFacts(facts, key).attach(lookup, how)
 

@@ -16,7 +16,7 @@ from reelrank.operators.matrix import PAIR, to_cells
 from reelrank.operators.partial_sums import reduce_by_key
 from reelrank.operators.ranking import number_rows, top_rows_per_group
 from reelrank.operators.vector_search import search_vectors, unit_vectors
-from reelrank.session import shuffle_partitions
+from reelrank.session import tasks_for
 from reelrank.sources.workspace import materialize, materialize_large
 
 # A tile of this many items by this many neighbours takes 128 MB, and sums about this many cells.
@@ -45,7 +45,7 @@ def similar_users(
     units = unit_vectors(users.select(F.col("user_id").alias("id"), "features"), rank)
     # With these in every window, even a window that is cut short yields full lists.
     spares = read_vectors(units.orderBy("id").limit(length + 1).toArrow(), rank)
-    tasks = max(1, min(shuffle_partitions(users.sparkSession), users.count() // window))
+    tasks = tasks_for(users.sparkSession, users.count(), window)
     placed = units.mapInArrow(lambda batches: place_on_curves(batches, rank, curves, seed), PLACED)
     in_order = placed.repartitionByRange(tasks, "place", "id").sortWithinPartitions("place", "id").drop("place")
     found = in_order.mapInArrow(lambda batches: search_windows(batches, spares, window, Search(rank, length)), MATCHES)

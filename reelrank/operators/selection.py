@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.numbers import root_mean, total
 from reelrank.functions.splitting import STANDARD_SPLIT, TEST, TRAIN, VALIDATION, SplitRule, in_split
+from reelrank.functions.vectors import dot
 from reelrank.operators.baselines import mean_baseline
 from reelrank.operators.matrix import squared_error, to_cells
 from reelrank.operators.model import FactorModel
-from reelrank.operators.training import STANDARD_ALS, AlsSettings, ModelSet, fit, fit_together
+from reelrank.operators.training import STANDARD_ALS, AlsSettings, ModelSet, Retraining, fit, fit_together
 from reelrank.sources.inputs import inline_table
-from reelrank.sources.workspace import materialize_large
+from reelrank.sources.workspace import materialize, materialize_large
 
 HOLDOUTS_PER_PASS = 10
 
@@ -110,6 +111,32 @@ def compare_on_shared_cells(incumbent: FactorModel, challenger: FactorModel, cel
     return errors.withColumn("promoted", (F.col("new_rmse") < F.col("saved_rmse")).eqNullSafe(True))
 
 
+def trace_retraining(cells: DataFrame, items: DataFrame, settings: AlsSettings, min_gain: float) -> DataFrame:
+    """Retrain on the train split until an iteration lowers the objective by no more than the share `min_gain`.
+
+    Gives the objective and the train and validation errors after each of up to `settings.iterations`.
+    The train figures follow from the items' normal equations, so only validation cells are scored.
+    """
+    train = cells.where(in_split(TRAIN))
+    n_train, squares = train.agg(total("n"), total(squared_error(F.lit(0)))).first()
+    penalty = total(settings.regularisation * F.col("n_ratings") * dot("features", "features", settings.rank))
+    retraining, trace, previous = Retraining(train, items, settings), [], math.inf
+    for iteration in range(1, settings.iterations + 1):
+        model = retraining.iterate()
+        model = replace(model, users=materialize(model.users))
+        validation = holdout_error(model, cells, VALIDATION).select("rmse")
+        others = (table.scalar() for table in (model.items.agg(penalty), model.users.agg(penalty), validation))
+        gains, item_penalty, user_penalty, validation_rmse = retraining.item_gains().select("*", *others).first()
+        objective = squares - gains + user_penalty
+        train_rmse = math.sqrt(max(squares - gains - item_penalty, 0) / n_train) if n_train else None
+        trace.append((iteration, objective, train_rmse, validation_rmse))
+        if objective >= (1 - min_gain) * previous:
+            break
+        previous = objective
+    schema = "round_no INT, objective DOUBLE, train_rmse DOUBLE, validation_rmse DOUBLE"
+    return inline_table(cells.sparkSession, trace, schema)
+
+
 class _Holdout(NamedTuple):
     """One part of the cells to predict, and the count and sum of the ratings to learn from."""
 

@@ -7,15 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.numbers import root_mean, total
-from reelrank.functions.splitting import TRAIN, VALIDATION, in_split
-from reelrank.functions.vectors import dot, ragged_dot
+from reelrank.functions.numbers import total
+from reelrank.functions.vectors import ragged_dot
 from reelrank.kernels.least_squares import Loss
 from reelrank.operators.alternation import solve_side, start_alternation
 from reelrank.operators.joins import KeyedFacts, attach
-from reelrank.operators.matrix import PAIR, squared_error
+from reelrank.operators.matrix import PAIR
 from reelrank.operators.model import FactorModel
-from reelrank.sources.inputs import inline_table
 from reelrank.sources.workspace import materialize
 
 # A cell names the models that learn from it in the bits of one signed 64-bit number.
@@ -59,13 +57,6 @@ class ModelSet:
         items = _single_model(self.items, "item_id", settings.loss(index))
         return FactorModel(users, items, settings.rank, asdict(settings))
 
-    def with_vectors(self, cells: DataFrame) -> DataFrame:
-        """Add the columns of both vector tables, prefixed with `user_` and `item_`."""
-        for side, table in (("user", self.users), ("item", self.items)):
-            prefixed = table.withColumnsRenamed({name: f"{side}_{name}" for name in table.columns[1:]})
-            cells = attach(cells, prefixed, f"{side}_id")
-        return cells
-
     def score(self, cells: DataFrame, model: Column | None = None) -> DataFrame:
         """Add the `prediction` of the numbered `model` of each cell, or by default one row for every model.
 
@@ -75,11 +66,15 @@ class ModelSet:
         model = F.explode(F.lit([loss.model for loss in losses])) if model is None else model
 
         def vector(side: str) -> Column:
-            own = (f"IF({side}_{loss.n_ratings} > 0, {side}_{loss.features}, NULL)" for loss in losses)
-            return F.expr(f"CASE model {' '.join(f'WHEN {n} THEN {value}' for n, value in enumerate(own))} END")
+            choices = " ".join(f"WHEN {loss.model} THEN {side}_{loss.model}" for loss in losses)
+            return F.expr(f"CASE model {choices} END")
 
-        paired = self.with_vectors(cells).withColumn("model", model)
-        chosen = paired.withColumns({"_user": vector("user"), "_item": vector("item")})
+        paired = cells
+        for side, table in (("user", self.users), ("item", self.items)):
+            known = (F.when(F.col(loss.n_ratings) > 0, F.col(loss.features)) for loss in losses)
+            vectors = table.select(f"{side}_id", *(one.alias(f"{side}_{n}") for n, one in enumerate(known)))
+            paired = attach(paired, vectors, f"{side}_id")
+        chosen = paired.withColumn("model", model).withColumns({"_user": vector("user"), "_item": vector("item")})
         prediction = ragged_dot("_user", "_item", max(loss.rank for loss in losses))
         return chosen.dropna(subset=["_user", "_item"]).select(*cells.columns, "model", prediction.alias("prediction"))
 
@@ -128,11 +123,15 @@ class Retraining:
         """The best user vectors given the current item vectors."""
         return _single_model(self._alternation.users(), "user_id", self._settings.loss())
 
-    def iterate(self) -> ModelSet:
+    def iterate(self) -> FactorModel:
         """Solve the users, then the items, and give the model at that point."""
         users = self._alternation.users()
         self._alternation.advance()
-        return ModelSet(users, self._alternation.items, [self._settings])
+        return ModelSet(users, self._alternation.items, [self._settings]).model(0)
+
+    def item_gains(self) -> DataFrame:
+        """One value: what the last item vectors save in squared errors over zero vectors, less their penalty."""
+        return self._alternation.items.agg(total(self._settings.loss().gain))
 
 
 def fold_in_users(cells: DataFrame, items: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -148,34 +147,6 @@ def fold_in_items(ratings: DataFrame, users: DataFrame, settings: AlsSettings) -
     return _single_model(solve_side(KeyedFacts(cells, "user_id"), partners, "item_id", [loss]), "item_id", loss)
 
 
-def trace_retraining(cells: DataFrame, items: DataFrame, settings: AlsSettings, min_gain: float) -> DataFrame:
-    """Retrain on the train split until an iteration lowers the objective by no more than `min_gain`.
-
-    Gives the objective and the train and validation errors after each of up to `settings.iterations`.
-    """
-    retraining = Retraining(cells.where(in_split(TRAIN)), items, settings)
-    train, validation = in_split(TRAIN), in_split(VALIDATION)
-    user, item = (f"{side}_{settings.loss().features}" for side in ("user", "item"))
-    error = squared_error(dot(user, item, settings.rank))
-    lengths = dot(user, user, settings.rank) + dot(item, item, settings.rank)
-    measures = [
-        total(error + settings.regularisation * F.col("n") * lengths, train).alias("objective"),
-        root_mean(total(error, train), total("n", train)),
-        root_mean(total(error, validation), total("n", validation)),
-    ]
-    trace, previous = [], None
-    for iteration in range(1, settings.iterations + 1):
-        model = retraining.iterate()
-        stored = ModelSet(materialize(model.users), model.items, model.settings)
-        measured = stored.with_vectors(cells.where(train | validation)).agg(*measures).first()
-        trace.append((iteration, *measured))
-        if previous is not None and measured.objective >= (1 - min_gain) * previous:
-            break
-        previous = measured.objective
-    schema = "round_no INT, objective DOUBLE, train_rmse DOUBLE, validation_rmse DOUBLE"
-    return inline_table(cells.sparkSession, trace, schema)
-
-
 def _losses(settings: Sequence[AlsSettings]) -> list[Loss]:
     return [each.loss(model) for model, each in enumerate(settings)]
 

@@ -220,7 +220,7 @@ def recommend_items(
 
     The refitted model is stored in `refitted_model`, with its error on the unchanged test split.
     """
-    output = output_folder(spark, output_dir, "recommend_items")
+    output = output_folder(spark, output_dir, "run")
     return Run(RunInputs.in_folder(data_dir), output, settings).recommendations
 
 
@@ -228,5 +228,5 @@ def full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = STANDARD_RUN
 ) -> DataFrame:
     """Write chart, shortlist, model report and recommendations in one restartable run, and summarise it."""
-    output = output_folder(spark, output_dir, "full_run")
+    output = output_folder(spark, output_dir, "run")
     return Run(RunInputs.in_folder(data_dir), output, settings).summary

@@ -6,7 +6,6 @@ from reelrank import defaults
 from reelrank.functions.splitting import SplitRule
 from reelrank.operators import audit, baselines, matrix, recommending
 from reelrank.plans.inputs import read_catalog, read_ratings
-from reelrank.sources.folders import Folder
 from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import materialize, output_folder
 
@@ -24,7 +23,7 @@ def split_ratings(
     """
     labelled = matrix.with_split(read_ratings(spark, data_dir).drop("rated_at"), SplitRule(weights, seed))
     if output_dir:
-        with Versions(Folder(spark, output_dir) / "splits").next().staged() as draft:
+        with Versions(output_folder(spark, output_dir, "split_ratings") / "splits").next().staged() as draft:
             draft.write_tables({**matrix.separate_splits(labelled), "held_out_pairs": matrix.held_out_pairs(labelled)})
     return labelled
 

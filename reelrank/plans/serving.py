@@ -52,7 +52,7 @@ def recommend_all_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Publish the best unseen, widely rated films for every user of the saved model, replacing all lists."""
-    table = published_lists(output_folder(spark, output_dir, "recommend_all_users"))
+    table = published_lists(output_folder(spark, output_dir, "recommendations"))
     lists = _saved_model_lists(spark, data_dir, read_eligible_items(spark, data_dir), length)
     table.replace(_for_publication(lists, read_catalog(spark, data_dir), refreshed=False))
     return table.read().drop("refreshed")
@@ -66,7 +66,7 @@ def refresh_recommendations(
     Their vectors are fitted anew to their stored and delivered ratings. If `output_dir` has no lists
     yet, those of `recommend_all_users` are published first.
     """
-    table = published_lists(output_folder(spark, output_dir, "refresh_recommendations"))
+    table = published_lists(output_folder(spark, output_dir, "recommendations"))
     catalog, items = read_catalog(spark, data_dir), read_table(spark, data_dir, "item_factors")
     eligible = materialize(read_eligible_items(spark, data_dir))
     if not table.count():

@@ -108,7 +108,7 @@ def als_grid_search(
     `stores.resumable.GridSearch(folder).winner()` loads the best model.
     """
     output = output_folder(spark, output_dir, "als_grid_search")
-    output.claim({"job": "als_grid_search", "data_dir": data_dir})
+    output.claim({"data_dir": str(data_dir)})
     grid = [AlsSettings(rank, regularisation=penalty) for rank in ranks for penalty in regularisations]
     search = GridSearch(output)
     search.run(read_ratings(spark, data_dir), grid, trials_per_pass)
@@ -139,7 +139,7 @@ def als_warm_start(
     items = read_table(spark, data_dir, "item_factors")
     settings = AlsSettings(vector_length(items), iterations)
     output = output_folder(spark, output_dir, "als_warm_start")
-    output.claim({"job": "als_warm_start", "data_dir": data_dir, **asdict(settings)})
+    output.claim({"data_dir": str(data_dir), **asdict(settings)})
     return retrain(read_ratings(spark, data_dir), items, settings, output).vectors()
 
 
@@ -147,7 +147,7 @@ def als_early_stop(spark: SparkSession, data_dir: str, max_iterations: int = 20,
     """Trace the errors while retraining from the saved film vectors, until an iteration gains little."""
     items = read_table(spark, data_dir, "item_factors")
     cells = split_cells(training.of_known_items(read_ratings(spark, data_dir), items))
-    return training.trace_retraining(cells, items, AlsSettings(vector_length(items), max_iterations), min_gain)
+    return selection.trace_retraining(cells, items, AlsSettings(vector_length(items), max_iterations), min_gain)
 
 
 def promote_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = RANK) -> DataFrame:

@@ -34,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
+    """The session's shuffle partitions, or fewer if that would leave tasks too little to do."""
+    return max(1, min(shuffle_partitions(spark), n_rows // min_rows_per_task))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

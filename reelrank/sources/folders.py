@@ -84,9 +84,8 @@ class Folder:
         finally:
             stream.close()
 
-    def claim(self, settings: Mapping) -> None:
-        """Record the settings of a resumable job, and refuse to resume it under different ones."""
-        name = "settings.json"
+    def claim(self, settings: Mapping, name: str = "settings.json") -> None:
+        """Record what this folder is used for, and refuse to go on in it under different settings."""
         if not (self / name).exists():
             self.write_json(name, settings)
         elif (recorded := self.read_json(name)) != json.loads(json.dumps(settings)):

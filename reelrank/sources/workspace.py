@@ -26,8 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> Folder:
-    """The folder that the caller chose, or else a new one inside the shared folder."""
-    return Folder(spark, str(chosen or f"{shared_folder(spark)}/reelrank/{job}-{uuid.uuid4().hex}"))
+    """The folder that the caller chose, unless another job uses it, or else a new one in the shared folder."""
+    if not chosen:
+        return Folder(spark, f"{shared_folder(spark)}/reelrank/{job}-{uuid.uuid4().hex}")
+    folder = Folder(spark, str(chosen))
+    folder.claim({"job": job}, "job.json")
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

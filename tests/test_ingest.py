@@ -67,7 +67,7 @@ def test_every_line_is_loaded_or_quarantined_once(spark, messy_dir, output, job,
 def test_strict_mode_takes_clean_lines_only(spark, messy_dir, tmp_path, output, job):
     with pytest.raises(MalformedLineError, match="reason"):
         job(spark, messy_dir, output.path, strict=True)
-    assert not output.exists()
+    assert not list(tmp_path.rglob("*.parquet"))
     clean = write_tables(tmp_path, rating_lines=[(1, "a", "1::2::3")], movie_lines=[(1, "1::Title")])
     assert job(spark, clean, strict=True).count() == 1
 

@@ -72,6 +72,12 @@ def test_default_outputs_lie_in_the_shared_folder(spark):
     assert first.path != second.path
 
 
+def test_two_jobs_cannot_share_an_output_folder(spark, output):
+    assert output_folder(spark, output.path, "one") == output_folder(spark, output.path, "one")
+    with pytest.raises(ValueError, match="'job': 'one'"):
+        output_folder(spark, output.path, "another")
+
+
 def stand_in_session(master: str, settings: dict) -> Mock:
     return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
 
