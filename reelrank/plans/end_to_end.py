@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,7 @@ from reelrank.operators.training import STANDARD_ALS, AlsSettings
 from reelrank.plans.ingest import CATALOG_COLUMNS, RATING_COLUMNS
 from reelrank.session import side_by_side
 from reelrank.sources.folders import Folder
-from reelrank.sources.inputs import as_ratings
+from reelrank.sources.inputs import as_ratings, input_sizes, table_path
 from reelrank.sources.schemas import INPUT_TABLES
 from reelrank.sources.text import read_text_lines
 from reelrank.sources.workspace import output_folder
@@ -44,7 +44,7 @@ class RunInputs:
 
     @classmethod
     def in_folder(cls, data_dir: str) -> "RunInputs":
-        return cls(*(f"{data_dir}/{name}.parquet" for name in ("rating_lines", "movie_lines", "new_ratings")))
+        return cls(*(table_path(data_dir, name) for name in ("rating_lines", "movie_lines", "new_ratings")))
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class Run:
     """
 
     def __init__(self, inputs: RunInputs, folder: Folder, settings: RunSettings = STANDARD_RUN) -> None:
-        folder.claim({"inputs": asdict(inputs), "settings": asdict(settings)})
+        folder.claim({"inputs": input_sizes(folder.spark, *astuple(inputs)), "settings": asdict(settings)})
         self._spark, self._inputs, self._folder, self._settings = folder.spark, inputs, folder, settings
 
     @cached_property

@@ -63,8 +63,8 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Replace the published lists of the users whom a delivery of ratings touches, without retraining.
 
-    Their vectors are fitted anew to their stored and delivered ratings. If `output_dir` has no lists
-    yet, those of `recommend_all_users` are published first.
+    Their vectors are fitted anew to their stored and delivered ratings, so an earlier delivery counts
+    once it has been stored. If `output_dir` has no lists yet, those of `recommend_all_users` come first.
     """
     table = published_lists(output_folder(spark, output_dir, "recommendations"))
     catalog, items = read_catalog(spark, data_dir), read_table(spark, data_dir, "item_factors")

@@ -1,5 +1,6 @@
 """Jobs that fit, tune and test factor models by alternating least squares (ALS)."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -16,12 +17,14 @@ from reelrank.operators.model import FactorModel, vector_length
 from reelrank.operators.parsing import parse_rating_lines
 from reelrank.operators.training import AlsSettings
 from reelrank.plans.inputs import read_new_ratings, read_ratings, read_saved_model
-from reelrank.sources.inputs import inline_table, read_table
+from reelrank.sources.inputs import inline_table, input_sizes, read_table, table_path
 from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import materialize, materialize_large, output_folder
 from reelrank.stores.models import ModelRegistry, save_model
 from reelrank.stores.resumable import GridSearch, retrain
 
+log = logging.getLogger(__name__)
+
 
 def als_fit(
     spark: SparkSession,
@@ -108,12 +111,14 @@ def als_grid_search(
     `stores.resumable.GridSearch(folder).winner()` loads the best model.
     """
     output = output_folder(spark, output_dir, "als_grid_search")
-    output.claim({"data_dir": str(data_dir)})
+    output.claim({"inputs": input_sizes(spark, table_path(data_dir, "ratings"))})
     grid = [AlsSettings(rank, regularisation=penalty) for rank in ranks for penalty in regularisations]
     search = GridSearch(output)
     search.run(read_ratings(spark, data_dir), grid, trials_per_pass)
     trials = search.trials()
     best = selection.best_trial(trials)
+    if best:
+        log.info("the winning model is stored in %s", (trials[best] / "model").path)
     schema = "rank INT, regularisation DOUBLE, n_scored BIGINT, rmse DOUBLE, is_best BOOLEAN"
     return inline_table(spark, [(*trial, trial == best) for trial in trials], schema)
 
@@ -139,7 +144,8 @@ def als_warm_start(
     items = read_table(spark, data_dir, "item_factors")
     settings = AlsSettings(vector_length(items), iterations)
     output = output_folder(spark, output_dir, "als_warm_start")
-    output.claim({"data_dir": str(data_dir), **asdict(settings)})
+    inputs = input_sizes(spark, table_path(data_dir, "ratings"), table_path(data_dir, "item_factors"))
+    output.claim({"inputs": inputs, "settings": asdict(settings)})
     return retrain(read_ratings(spark, data_dir), items, settings, output).vectors()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.splitting import TRAIN, in_split
 from reelrank.operators.matrix import with_split
-from reelrank.operators.merging import merge_titles
+from reelrank.operators.merging import fingerprint, merge_titles
 from reelrank.operators.parsing import parse_catalog_lines, parse_rating_lines
 from reelrank.plans.inputs import read_catalog, read_new_ratings, read_ratings
 from reelrank.session import side_by_side
@@ -26,12 +26,13 @@ def append_ratings(
 ) -> DataFrame:
     """Append new users' ratings to the stored training set.
 
-    A batch is appended once under its `batch_name`, by default the path of its data folder.
+    A batch is appended once under its `batch_name`, by default a fingerprint of its rows.
     """
     table = AppendTable(output_folder(spark, output_dir, "append_ratings") / "training_set", RATINGS)
     if not table.has("history"):
         table.append(with_split(read_ratings(spark, data_dir)).where(in_split(TRAIN)), "history")
-    table.append(read_new_ratings(spark, data_dir), f"new-{batch_name or data_dir}")
+    batch = read_new_ratings(spark, data_dir)
+    table.append(batch, f"new-{batch_name or fingerprint(batch)}")
     return table.read()
 
 

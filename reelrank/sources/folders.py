@@ -43,6 +43,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path, which may be a pattern."""
+        matches = self.file_system.globStatus(self.hadoop_path) or []
+        return sum(self.file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
         """A hidden place to write to, which becomes this folder if the block ends normally."""
@@ -89,4 +94,4 @@ class Folder:
         if not (self / name).exists():
             self.write_json(name, settings)
         elif (recorded := self.read_json(name)) != json.loads(json.dumps(settings)):
-            raise ValueError(f"{self.path} belongs to a run with other settings: {recorded}")
+            raise ValueError(f"{self.path} belongs to a run with other settings or inputs: {recorded}")

@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelrank.sources.folders import Folder
 from reelrank.sources.schemas import INPUT_TABLES, RATINGS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def input_sizes(spark: SparkSession, *paths: str) -> dict[str, int]:
+    """What a resumable job records of its inputs, so that it notices when they have changed."""
+    return {path: Folder(spark, path).size() for path in paths}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -23,7 +33,7 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each change is one new folder, so readers see a table as it was either before th
 A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import conform, inline_table
 
+MAX_REVISIONS = 16
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -69,7 +71,7 @@ class VersionedTable(Versions):
 
     schema: str
     keys: Sequence[str] = ()
-    max_revisions: int = 16
+    max_revisions: int = MAX_REVISIONS
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -93,14 +95,17 @@ class VersionedTable(Versions):
                 change.write.parquet(draft.path)
                 draft.write_json("_revision.json", {"base": layers[0]})
 
-    def read(self) -> DataFrame:
-        """The current content, which later changes do not affect."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current content, which later changes do not affect.
+
+        `narrow` may drop the rows of unwanted keys. It runs at the scan, ahead of any shuffle.
+        """
         layers = self._layers()
         if not layers:
             return inline_table(self.folder.spark, [], self.schema)
         if len(layers) == 1:
-            return self.version(layers[0]).read(self.schema)
-        return self._topmost(self._stacked(layers), layers[0], layers[-1])
+            return narrow(self.version(layers[0]).read(self.schema))
+        return self._topmost(narrow(self._stacked(layers)), layers[0], layers[-1])
 
     def _layers(self) -> range:
         """The last whole version and the revisions since."""

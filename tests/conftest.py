@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any dependence on the session's time zone shows.
@@ -21,7 +22,9 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster that lacks it.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     yield session
     session.stop()
 

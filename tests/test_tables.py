@@ -57,6 +57,7 @@ def test_revisions_replace_whole_keys_and_get_folded(output, rows):
     assert rows_of(table.read()) == [(1, "d"), (3, None)]
     table.revise(rows((2, "e")))
     assert table.version(2).read().count() == 1
+    assert rows_of(table.read(lambda stored: stored.where("key > 1"))) == [(2, "e"), (3, None)]
     table.revise(rows((4, "f")), touched=rows((1, None)))
     assert rows_of(table.version(3).read()) == rows_of(table.read()) == [(2, "e"), (3, None), (4, "f")]
     table.revise(rows((4, "g")))

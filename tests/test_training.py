@@ -13,7 +13,7 @@ from reelrank.plans import training
 from reelrank.plans.inputs import read_ratings
 from reelrank.stores.models import load_model
 from tests.brute_force import errors, root_mean_square, saved_vectors, scorable, select, solve, vector_table, vectors_of
-from tests.support import assert_same_rows, stopped_before_publishing, write_tables, write_times
+from tests.support import add_file, assert_same_rows, stopped_before_publishing, write_tables, write_times
 
 
 def sides(result) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -119,6 +119,14 @@ def test_warm_start_goes_on_from_the_last_finished_iteration(spark, messy_dir, o
     assert write_times(output / "item_vectors") == progress
 
 
+def test_warm_start_is_not_resumed_on_changed_ratings(spark, tmp_path, output):
+    data = write_tables(tmp_path, ratings=[(1, 1, 3.0)], item_factors=[(1, [1.0] * 8)])
+    training.als_warm_start(spark, data, output.path, iterations=1)
+    add_file(data, "ratings", [(2, 1, 4.0)])
+    with pytest.raises(ValueError, match="other settings or inputs"):
+        training.als_warm_start(spark, data, output.path, iterations=1)
+
+
 def test_early_stop_equals_plain_alternation(spark, data_dir):
     rows = select(data_dir, "FROM labelled SEMI JOIN item_factors USING (item_id)")
     items = saved_vectors(data_dir, "item")

@@ -3,6 +3,8 @@ from datetime import UTC, datetime
 import pytest
 
 from reelrank.plans import upkeep, upkeep_sql
+from reelrank.sources.inputs import inline_table
+from reelrank.sources.schemas import TIMED_RATINGS
 from reelrank.stores.current_ratings import CurrentRatings
 from tests.messy_tables import messy_tables
 from tests.support import assert_same_rows, duck, rows_of, stopped_before_publishing, write_tables
@@ -14,6 +16,8 @@ def test_a_retried_batch_is_not_appended_twice(spark, tmp_path, output):
     assert rows_of(upkeep.append_ratings(spark, data, output.path)) == first
     another = upkeep.append_ratings(spark, data, output.path, batch_name="another")
     assert rows_of(another) == sorted(first + [(1, 1, 3.0)] * 2)
+    next_day = write_tables(tmp_path / "next", new_ratings=[(2, 2, 1.0)] * 2)
+    assert upkeep.append_ratings(spark, next_day, output.path).count() == len(first) + 4
 
 
 def test_upsert_survives_a_stop_and_a_repeat(spark, tmp_path, output):
@@ -34,6 +38,15 @@ def test_upsert_survives_a_stop_and_a_repeat(spark, tmp_path, output):
     assert rows_of(again) == [(*row[:-1], "kept") for row in rows_of(merged)]
 
 
+def test_changes_are_known_also_when_revisions_are_folded(spark, output):
+    table = CurrentRatings(output, max_revisions=1)
+    for stars in range(1, 5):
+        merge_no = table.merge(inline_table(spark, [(1, 1, stars, None), (2, stars, 3.0, None)], TIMED_RATINGS))
+        changes = table.changes(merge_no).select("user_id", "item_id", "rating", "replaced_rating")
+        assert rows_of(changes) == [(1, 1, stars, stars - 1 or None), (2, stars, 3.0, None)]
+    assert table.read().count() == 5
+
+
 def test_merging_the_same_catalog_file_again_changes_no_title(spark, messy_dir, output):
     first, second = (upkeep.merge_catalog(spark, messy_dir, output.path) for _ in range(2))
     assert rows_of(first.drop("action")) == rows_of(second.drop("action"))
