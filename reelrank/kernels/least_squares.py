@@ -131,6 +131,13 @@ def solve_totals(
     return pa.record_batch(columns | gains)
 
 
+def solve_rows(batches: Batches, key: str, loss: Loss) -> Iterator[pa.RecordBatch]:
+    """Vectors from rows that hold the upper half of their finished `equations` as an array."""
+    for batch in batches:
+        totals = to_matrix(batch["equations"], (loss.rank + 1) * (loss.rank + 2) // 2)
+        yield solve_totals(batch[key].to_numpy(), totals, key, [loss], unseen={}).select([key, loss.features])
+
+
 def cell_equations(batches: Batches, key: str, losses: Losses) -> Iterator[pa.RecordBatch]:
     """Each batch's share of the equations per `key`, from cells that carry their partner's vectors."""
     for batch in batches:

@@ -18,6 +18,9 @@ ROW_OVERHEAD_BYTES = 32
 # The share of rows that is looked at to find heavy keys. It affects balance only, never the result.
 HEAVY_KEY_SAMPLE = 0.01
 
+# A stream's heavy keys cannot be known ahead, so each of its keys is split this many ways.
+STREAM_SALTS = 16
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure a table of scalars, texts and arrays of numbers. This runs a job."""
@@ -55,15 +58,17 @@ class KeyedFacts:
         """Broadcast `lookup` if it measures small enough, else shuffle with the heavy keys salted."""
         if fits_broadcast(lookup):
             return self.facts.join(F.broadcast(lookup), self.key, how)
-        salts = F.coalesce("_salts", F.lit(1))
         # The partition id separates identical copies and, unlike rand(), is the same in a retried task.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self.facts.columns), salts)
-        salted = self._with_salt(self.facts, salt)
-        copies = self._with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+        one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self.facts.columns), F.col("_salts"))
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
+        salted, copies = self._with_salt(self.facts, one_salt), self._with_salt(lookup, every_salt)
         return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(self._heavy_keys), self.key, "left")
+        if self.facts.isStreaming:
+            marked = rows.withColumn("_salts", F.lit(STREAM_SALTS))
+        else:
+            marked = rows.join(F.broadcast(self._heavy_keys), self.key, "left").fillna({"_salts": 1})
         return marked.withColumn("_salt", salt).drop("_salts")
 
     @cached_property

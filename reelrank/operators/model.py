@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import attach, narrow_to
+from reelrank.sources.workspace import materialize
 
 
 def vector_length(vectors: DataFrame) -> int:
@@ -32,6 +33,10 @@ class FactorModel:
         paired = attach(paired, self.items.select("item_id", F.col("features").alias("_item")), "item_id", how)
         return paired.select(*pairs.columns, dot("_user", "_item", self.rank).alias(name))
 
+    def narrowed_to(self, pairs: DataFrame) -> "FactorModel":
+        """A model that scores `pairs` alike, without the other users if those in `pairs` are few."""
+        return replace(self, users=materialize(narrow_to(self.users, pairs, "user_id")))
+
     def in_single_precision(self) -> "FactorModel":
         features = {"features": F.col("features").cast("array<float>")}
         return replace(self, users=self.users.withColumns(features), items=self.items.withColumns(features))

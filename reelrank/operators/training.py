@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.numbers import total
 from reelrank.functions.vectors import ragged_dot
-from reelrank.kernels.least_squares import Loss
+from reelrank.kernels.least_squares import Loss, solve_rows
 from reelrank.operators.alternation import solve_side, start_alternation
 from reelrank.operators.joins import KeyedFacts, attach
 from reelrank.operators.matrix import PAIR
@@ -147,6 +148,26 @@ def fold_in_items(ratings: DataFrame, users: DataFrame, settings: AlsSettings) -
     return _single_model(solve_side(KeyedFacts(cells, "user_id"), partners, "item_id", [loss]), "item_id", loss)
 
 
+def running_user_equations(ratings: DataFrame, items: DataFrame, rank: int) -> DataFrame:
+    """Per user: the distinct `rated` items that have a vector, and the normal `equations` of their ratings.
+
+    A plain aggregate, so on a stream it is state that further ratings add to without any history.
+    """
+    terms = [*(f"double(features[{i}])" for i in range(rank)), "rating"]
+    products = [f"sum({left} * {right})" for left, right in combinations_with_replacement(terms, 2)]
+    equations = F.expr(f"array({', '.join(products[:-1])}, count(*))")
+    paired = attach(ratings, items.select("item_id", "features"), "item_id")
+    return paired.groupBy("user_id").agg(F.collect_set("item_id").alias("rated"), equations.alias("equations"))
+
+
+def solve_user_equations(users: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The vectors of `fold_in_users`, from `running_user_equations`."""
+    loss = settings.loss()
+    return users.select("user_id", "equations").mapInArrow(
+        lambda batches: solve_rows(batches, "user_id", loss), "user_id BIGINT, features ARRAY<DOUBLE>"
+    )
+
+
 def _losses(settings: Sequence[AlsSettings]) -> list[Loss]:
     return [each.loss(model) for model, each in enumerate(settings)]
 

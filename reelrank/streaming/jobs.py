@@ -12,18 +12,18 @@ from reelrank import defaults
 from reelrank.functions.dates import utc_month, utc_week
 from reelrank.functions.numbers import root_mean
 from reelrank.operators.charts import top_chart
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import fits_broadcast
 from reelrank.operators.matrix import PAIR, timed, usable
 from reelrank.operators.merging import add_totals
 from reelrank.operators.model import vector_length
 from reelrank.operators.parsing import parse_rating_lines
 from reelrank.operators.ranking import top_rows_per_group
-from reelrank.operators.recommending import lists_from_history
+from reelrank.operators.recommending import best_unseen
 from reelrank.operators.statistics import item_stats
-from reelrank.operators.training import of_known_items
+from reelrank.operators.training import AlsSettings, running_user_equations, solve_user_equations
 from reelrank.plans.inputs import read_catalog, read_eligible_items, read_saved_model
 from reelrank.sources.inputs import read_table, stream_table
-from reelrank.sources.schemas import RATING_QUARANTINE, RATINGS, RECOMMENDATIONS, TIMED_RATINGS
+from reelrank.sources.schemas import RATING_QUARANTINE, RECOMMENDATIONS, TIMED_RATINGS
 from reelrank.sources.tables import AppendTable, VersionedTable
 from reelrank.sources.workspace import materialize, output_folder
 from reelrank.stores.current_ratings import CurrentRatings
@@ -149,11 +149,14 @@ def stream_model_error(
     output = output_folder(spark, output_dir, "stream_model_error")
     report, model = VersionedTable(output / "model_error", MODEL_ERRORS, ["month"]), read_saved_model(spark, data_dir)
     ratings = timed(usable(stream_table(spark, data_dir, "ratings", files_per_batch)))
+    few_users = fits_broadcast(model.users)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if report.count() > batch_id:
             return
-        gains = model.score(batch, keep_unknown=True).select(
+        # A large model is cut down to the batch's users, not shuffled whole for every batch.
+        scorer = model if few_users else model.narrowed_to(batch)
+        gains = scorer.score(batch, keep_unknown=True).select(
             utc_month("rated_at").alias("month"),
             F.lit(1).alias("n_ratings"),
             F.col("prediction").isNotNull().cast("long").alias("n_scored"),
@@ -175,18 +178,16 @@ def stream_new_user_recommendations(
 ) -> DataFrame:
     """Recommend films to new users once they have rated ten, and revise the list with each further rating."""
     output = output_folder(spark, output_dir, "stream_new_user_recommendations")
-    received = AppendTable(output / "received_ratings", RATINGS)
     lists = VersionedTable(output / "new_user_lists", RECOMMENDATIONS, ["user_id"])
     items = read_table(spark, data_dir, "item_factors")
     eligible, rank = materialize(read_eligible_items(spark, data_dir)), vector_length(items)
+    users = running_user_equations(usable(stream_table(spark, data_dir, "new_ratings", files_per_batch)), items, rank)
 
-    def recommend(batch: DataFrame, batch_id: int) -> None:
-        arrived = received.append(of_known_items(batch, items), batch_id)
-        touched = materialize(arrived.select("user_id").distinct())
-        history = materialize(attach(received.read(), touched, "user_id", "left_semi"))
-        breadth = history.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_items"))
-        ready = materialize(breadth.where(F.col("n_items") >= defaults.SIGNUP_MIN_ITEMS).select("user_id"))
-        lists.revise(lists_from_history(attach(history, ready, "user_id", "left_semi"), items, eligible, rank), ready)
+    def recommend(batch: DataFrame, _: int) -> None:
+        touched = materialize(batch.where(F.size("rated") >= defaults.SIGNUP_MIN_ITEMS))
+        vectors = solve_user_equations(touched, AlsSettings(rank))
+        seen = touched.select("user_id", F.explode("rated").alias("item_id"))
+        lists.revise(best_unseen(vectors, eligible, seen, rank), touched)
 
-    run_stream(usable(stream_table(spark, data_dir, "new_ratings", files_per_batch)), recommend, output, every)
+    run_stream(users, recommend, output, every, "update", large_state=True)
     return lists.read()
