@@ -1,21 +1,17 @@
-"""Moving matrices between Arrow columns and NumPy."""
+"""Moving matrices and blocks of cells between Arrow and NumPy."""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+PACKED_USERS = "cells BINARY"
 PARTIAL_SUMS = "key BIGINT, sums BINARY"
 
-ArrowColumn = pa.Array | pa.ChunkedArray
 
-
-def _whole(column: ArrowColumn) -> pa.Array:
-    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-
-
-def to_matrix(vectors: ArrowColumn, rank: int) -> np.ndarray:
-    return _whole(vectors).flatten().to_numpy().astype(np.float64).reshape(len(vectors), rank)
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, rank: int) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), rank)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -23,12 +19,44 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def unnest(lists: ArrowColumn) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """For a column of lists of structs: the length of each list, and each field's values end to end."""
-    lists = _whole(lists)
-    entries = lists.flatten()
-    fields = {field.name: values.to_numpy() for field, values in zip(entries.type, entries.flatten())}
-    return lists.value_lengths().to_numpy(), fields
+def whole_users(batches: Iterable[pa.RecordBatch], batches_per_block: int = 10) -> Iterator[pa.Table]:
+    """Recut cells that are sorted by `user_id` into blocks of a few batches that never split a user."""
+    pending = []
+    for batch in batches:
+        users = batch["user_id"].to_numpy()
+        last_user = int(np.searchsorted(users, users[-1]))
+        if last_user and len(pending) >= batches_per_block:
+            yield pa.Table.from_batches([*pending, batch[:last_user]]).combine_chunks()
+            pending, batch = [], batch[last_user:]
+        pending.append(batch)
+    if pending:
+        yield pa.Table.from_batches(pending).combine_chunks()
+
+
+def runs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of sorted ids, and for each id its place among them."""
+    is_first = np.append(True, ids[1:] != ids[:-1])
+    return ids[is_first], np.cumsum(is_first) - 1
+
+
+def pack(block: pa.Table) -> bytes:
+    """A block as one binary value, which Spark stores and moves without looking at its rows."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema) as writer:
+        writer.write_table(block)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(value: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer()).read_all()
+
+
+def pack_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"cells": [pack(block)]}) for block in whole_users(batches))
+
+
+def unpack_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (unpack(value) for batch in batches for value in batch["cells"])
 
 
 def partial_sums(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
@@ -42,7 +70,7 @@ def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
     """Total a stream of `partial_sums` that is sorted by key, holding one batch at a time."""
     keys = totals = None
     for batch in batches:
-        batch_keys, slots = np.unique(batch["key"].to_numpy(), return_inverse=True)
+        batch_keys, slots = runs(batch["key"].to_numpy())
         rows = np.frombuffer(b"".join(batch["sums"].to_numpy(zero_copy_only=False))).reshape(len(batch), -1)
         width = rows.shape[1]
         places = (slots[:, None] * width + np.arange(width)).ravel()

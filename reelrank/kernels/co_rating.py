@@ -1,18 +1,22 @@
 """Sparse products of the rating matrix with itself, a tile of items by neighbours at a time."""
 
 from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from reelrank.kernels.arrays import partial_sums, unnest
+from reelrank.kernels.arrays import pack, partial_sums, runs, unpack, whole_users
 from reelrank.kernels.top_scores import highest
 
+STRIPS = "first_user BIGINT, lane BIGINT, block BIGINT, items BINARY, neighbours BINARY"
 NEIGHBOURS = "index BIGINT, neighbour_index BIGINT, similarity DOUBLE, n_common BIGINT"
 
 # Sums of squares and similarities below this are rounding noise.
 NEGLIGIBLE = 1e-9
+
+BATCHES_PER_STRIP = 100
 ITEMS_PER_BATCH = 64
 
 
@@ -25,25 +29,47 @@ class Tiling(NamedTuple):
     width: int
 
 
+def cut_strips(batches: Iterable[pa.RecordBatch], tiling: Tiling) -> Iterator[pa.RecordBatch]:
+    """For each block of users and each tile, their cells of the tile's items and of its neighbours."""
+    for cells in whole_users(batches, BATCHES_PER_STRIP):
+        user_ids, users = runs(cells["user_id"].to_numpy())
+        rows, lanes = np.divmod(cells["index"].to_numpy(), tiling.lanes)
+        blocks, columns = np.divmod(cells["index"].to_numpy(), tiling.width)
+        own = _strips(cells, "is_wanted", users, lanes, rows)
+        theirs = _strips(cells, "is_neighbour", users, blocks, columns)
+        for lane, block in product(own, theirs):
+            values = [[int(user_ids[0])], [lane], [block], [own[lane]], [theirs[block]]]
+            yield pa.record_batch(values, names=["first_user", "lane", "block", "items", "neighbours"])
+
+
+def _strips(cells: pa.Table, wanted: str, users: np.ndarray, strips: np.ndarray, slots: np.ndarray) -> dict[int, bytes]:
+    entries = pa.table({"user": users.astype(np.int32), "slot": slots.astype(np.int32), "value": cells["value"]})
+    chosen = cells[wanted].to_numpy()
+    return {int(strip): pack(entries.filter(chosen & (strips == strip))) for strip in np.unique(strips[chosen])}
+
+
+def _add_products(sums: np.ndarray, items: pa.Table, neighbours: pa.Table) -> None:
+    """Row by row: gather the neighbour cells of an item's raters, and count them into the item's row."""
+    raters, rows, own_values = (column.to_numpy() for column in items.columns)
+    users, columns, values = (column.to_numpy() for column in neighbours.columns)
+    sizes = np.bincount(users, minlength=raters[-1] + 1)
+    ends, by_row = np.cumsum(sizes), np.argsort(rows, kind="stable")
+    rated, firsts = np.unique(rows[by_row], return_index=True)
+    for row, cells in zip(rated, np.split(by_row, firsts[1:])):
+        spans = sizes[raters[cells]]
+        theirs = np.repeat(ends[raters[cells]] - np.cumsum(spans), spans) + np.arange(spans.sum())
+        x, y, places = np.repeat(own_values[cells], spans), values[theirs], columns[theirs].astype(np.intp)
+        for measure, weights in zip(sums[row], (None, x * y, x * x, y * y)):
+            measure += np.bincount(places, weights, len(measure))
+
+
 def tile_sums(batches: Iterable[pa.RecordBatch], tiling: Tiling) -> Iterator[pa.RecordBatch]:
     """For one tile: the count, product and two squares of centred ratings, over the users who rated both."""
     sums, lane, block = np.zeros((tiling.height, 4, tiling.width)), 0, 0
     for batch in batches:
         lane, block = batch["lane"][0].as_py(), batch["block"][0].as_py()
-        own_sizes, own = unnest(batch["items"])
-        sizes, other = unnest(batch["neighbours"])
-        ends, user_of_cell = np.cumsum(sizes), np.repeat(np.arange(len(batch)), own_sizes)
-        means = batch["mean"].to_numpy()
-        own_values, other_values = own["value"] - means[user_of_cell], other["value"] - np.repeat(means, sizes)
-        by_row = np.argsort(own["slot"], kind="stable")
-        rows, firsts = np.unique(own["slot"][by_row], return_index=True)
-        for row, cells in zip(rows, np.split(by_row, firsts[1:])):
-            raters = user_of_cell[cells]
-            spans = sizes[raters]
-            theirs = np.repeat(ends[raters] - np.cumsum(spans), spans) + np.arange(spans.sum())
-            x, y, columns = np.repeat(own_values[cells], spans), other_values[theirs], other["slot"][theirs]
-            for measure, weights in zip(sums[row], (None, x * y, x * x, y * y)):
-                measure += np.bincount(columns, weights, tiling.width)
+        for items, neighbours in zip(batch["items"], batch["neighbours"]):
+            _add_products(sums, unpack(items), unpack(neighbours))
     touched = np.flatnonzero(sums[:, 0].any(axis=1))
     for start in range(0, len(touched), ITEMS_PER_BATCH):
         rows = touched[start : start + ITEMS_PER_BATCH]
@@ -55,10 +81,10 @@ def best_of_block(
 ) -> pa.RecordBatch:
     """From totalled `tile_sums`: each item's most similar neighbours within a block."""
     items, blocks = np.divmod(keys, tiling.blocks)
-    common, product, own, theirs = totals.reshape(len(keys), 4, tiling.width).transpose(1, 0, 2)
+    common, cross, own, theirs = totals.reshape(len(keys), 4, tiling.width).transpose(1, 0, 2)
     neighbours = blocks[:, None] * tiling.width + np.arange(tiling.width)
     valid = (common >= min_common) & (np.minimum(own, theirs) >= NEGLIGIBLE) & (neighbours != items[:, None])
-    cosine = np.divide(product, np.sqrt(own * theirs), out=np.zeros(product.shape), where=valid)
+    cosine = np.divide(cross, np.sqrt(own * theirs), out=np.zeros(cross.shape), where=valid)
     columns = highest(np.rint(cosine * 10**decimals) - (cosine < NEGLIGIBLE), min(length, tiling.width))
     rows, places = np.nonzero(np.take_along_axis(cosine, columns, axis=1) >= NEGLIGIBLE)
     best = rows, columns[rows, places]

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.kernels.arrays import partial_sums, to_matrix, to_vectors, unnest
+from reelrank.kernels.arrays import partial_sums, runs, to_matrix, to_vectors
 
 Batches = Iterable[pa.RecordBatch]
 Cells = Mapping[str, np.ndarray]
@@ -107,6 +107,10 @@ def _solution_columns(loss: Loss, n_ratings: np.ndarray, vectors: np.ndarray) ->
     return {loss.n_ratings: n_ratings.astype(np.int64), loss.features: to_vectors(vectors)}
 
 
+def _read_cells(rows: pa.RecordBatch | pa.Table) -> Cells:
+    return {name: rows[name].to_numpy() for name in ("n", "total", "models")}
+
+
 def _no_equations(count: int, losses: Losses) -> list[np.ndarray]:
     return [np.zeros((count, loss.rank + 1, loss.rank + 1)) for loss in losses]
 
@@ -139,24 +143,22 @@ def solve_rows(batches: Batches, key: str, loss: Loss) -> Iterator[pa.RecordBatc
 
 
 def cell_equations(batches: Batches, key: str, losses: Losses) -> Iterator[pa.RecordBatch]:
-    """Each batch's share of the equations per `key`, from cells that carry their partner's vectors."""
+    """Each batch's share of the equations per `key`, from sorted cells that carry their partner's vectors."""
     for batch in batches:
-        ids, owners = np.unique(batch[key].to_numpy(), return_inverse=True)
-        cells = {name: batch[name].to_numpy() for name in ("n", "total", "models")}
-        shares = _no_equations(len(ids), losses)
+        ids, owners = runs(batch[key].to_numpy())
+        cells, shares = _read_cells(batch), _no_equations(len(ids), losses)
         for loss, share, groups in zip(losses, shares, _groups_per_model(owners, np.arange(len(batch)), cells, losses)):
             share[groups.owners] = groups.equations(loss, to_matrix(batch[loss.features], loss.rank))
         yield partial_sums(ids, _upper_halves(shares))
 
 
-class _Profiles:
-    """A batch of users, each with all of their cells, set against the vectors of all items."""
+class _UserBlock:
+    """All cells of some users, set against the vectors of all items."""
 
-    def __init__(self, batch: pa.RecordBatch, items: pa.Table, losses: Losses) -> None:
-        sizes, self._cells = unnest(batch["cells"])
-        self._n_users, self._items, self._losses = len(batch), items, losses
-        self._user_of_cell = np.repeat(np.arange(len(batch)), sizes)
-        self._item_of_cell = pc.index_in(self._cells["item_id"], value_set=items["item_id"]).to_numpy()
+    def __init__(self, block: pa.Table, items: pa.Table, losses: Losses) -> None:
+        self.user_ids, self._user_of_cell = runs(block["user_id"].to_numpy())
+        self._item_of_cell = pc.index_in(block["item_id"], value_set=items["item_id"]).to_numpy()
+        self._cells, self._items, self._losses = _read_cells(block), items, losses
 
     def by_item(self) -> Iterator[_Groups]:
         return _groups_per_model(self._item_of_cell, self._user_of_cell, self._cells, self._losses)
@@ -171,29 +173,30 @@ class _Profiles:
             lone, rest = np.split(equations, [0 if loss.confidence else np.searchsorted(groups.sizes, 2)])
             scale = np.einsum("gii->g", lone[:, :-1, :-1]) + loss.regularisation * lone[:, -1, -1]
             solved = np.vstack([lone[:, -1, :-1] / scale[:, None], _solve(loss, rest, _unseen(loss, items))])
-            n_ratings, vectors = np.zeros(self._n_users), np.zeros((self._n_users, loss.rank))
+            n_ratings, vectors = np.zeros(len(self.user_ids)), np.zeros((len(self.user_ids), loss.rank))
             n_ratings[groups.owners], vectors[groups.owners] = equations[:, -1, -1], solved
             yield n_ratings, vectors
 
 
-def user_vectors(batches: Batches, items: pa.Table, losses: Losses) -> Iterator[pa.RecordBatch]:
-    """The best vectors for batches of user profiles."""
-    for batch in batches:
-        columns = {"user_id": batch["user_id"]}
-        for loss, solution in zip(losses, _Profiles(batch, items, losses).solutions()):
+def user_vectors(blocks: Iterable[pa.Table], items: pa.Table, losses: Losses) -> Iterator[pa.RecordBatch]:
+    """The best vectors for blocks of whole users."""
+    for block in blocks:
+        users = _UserBlock(block, items, losses)
+        columns = {"user_id": users.user_ids}
+        for loss, solution in zip(losses, users.solutions()):
             columns |= _solution_columns(loss, *solution)
         yield pa.record_batch(columns)
 
 
-def item_equations(batches: Batches, items: pa.Table, losses: Losses) -> Iterator[pa.RecordBatch]:
-    """Solve batches of user profiles, and give these users' share of every item's equations."""
+def item_equations(blocks: Iterable[pa.Table], items: pa.Table, losses: Losses) -> Iterator[pa.RecordBatch]:
+    """Solve blocks of whole users, and give these users' share of every item's equations."""
     shares = _no_equations(len(items), losses)
-    for batch in batches:
-        profiles = _Profiles(batch, items, losses)
-        for loss, share, groups, (_, users) in zip(losses, shares, profiles.by_item(), profiles.solutions()):
-            share[groups.owners] += groups.equations(loss, users)
+    for block in blocks:
+        users = _UserBlock(block, items, losses)
+        for loss, share, groups, (_, vectors) in zip(losses, shares, users.by_item(), users.solutions()):
+            share[groups.owners] += groups.equations(loss, vectors)
             if loss.confidence:
-                share[:, :-1, :-1] += _unseen(loss, users)
+                share[:, :-1, :-1] += _unseen(loss, vectors)
     sums = _upper_halves(shares)
     touched = sums.any(axis=1)
     yield partial_sums(items["item_id"].to_numpy()[touched], sums[touched])

@@ -9,14 +9,14 @@ Several models advance in one pass. A vector table has the columns `features_<m>
 `n_ratings_<m>` for model m, and bit m of a cell's `models` says whether that model learns from it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.kernels.arrays import PARTIAL_SUMS
+from reelrank.kernels.arrays import PACKED_USERS, PARTIAL_SUMS, pack_users, unpack_users, whole_users
 from reelrank.kernels.least_squares import Loss, cell_equations, item_equations, solve_totals, user_vectors
 from reelrank.operators.joins import WORD_BYTES, KeyedFacts, collect_if_few
 from reelrank.operators.partial_sums import gram_matrix, reduce_by_key
@@ -74,14 +74,13 @@ def _solve_shares(shares: DataFrame, key: str, losses: Sequence[Loss], unseen: d
 class _BroadcastAlternation:
     """For items so few that a task can hold the equations of them all.
 
-    Cells are gathered by user once; the checked number of items bounds each user's list. After that
-    neither cells nor user vectors move: a task solves its users and at once sums up their items.
+    Cells are sorted by user once, and the checked number of items bounds how many a user has. After
+    that neither cells nor user vectors move: a task solves its users and at once sums up their items.
     """
 
     def __init__(self, cells: DataFrame, items: pa.Table, losses: Sequence[Loss]) -> None:
-        by_user = cells.repartition("user_id").groupBy("user_id")
-        self._profiles = by_user.agg(F.collect_list(F.struct(*CELL_COLUMNS[1:])).alias("cells"))
-        self._profiles_stored = False
+        self._cells = cells.repartition("user_id").sortWithinPartitions("user_id")
+        self._stored_blocks = None
         self._spark = cells.sparkSession
         self._items = items
         self._losses = losses
@@ -91,17 +90,19 @@ class _BroadcastAlternation:
         return self._spark.createDataFrame(self._items)
 
     def users(self) -> DataFrame:
-        return self._over_profiles(user_vectors, _vector_schema("user_id", self._losses))
+        return self._over_users(user_vectors, _vector_schema("user_id", self._losses))
 
     def advance(self) -> None:
-        if not self._profiles_stored:
-            self._profiles, self._profiles_stored = materialize(self._profiles), True
-        shares = self._over_profiles(item_equations, PARTIAL_SUMS)
+        if self._stored_blocks is None:
+            self._stored_blocks = materialize(self._cells.mapInArrow(pack_users, PACKED_USERS))
+        shares = self._over_users(item_equations, PARTIAL_SUMS)
         self._items = _solve_shares(shares, "item_id", self._losses, unseen={}).toArrow().combine_chunks()
 
-    def _over_profiles(self, kernel, schema: str) -> DataFrame:
+    def _over_users(self, kernel: Callable, schema: str) -> DataFrame:
         items, losses = self._spark.sparkContext.broadcast(self._items), self._losses
-        return self._profiles.mapInArrow(lambda batches: kernel(batches, items.value, losses), schema)
+        stored = self._stored_blocks is not None
+        rows, to_blocks = (self._stored_blocks, unpack_users) if stored else (self._cells, whole_users)
+        return rows.mapInArrow(lambda batches: kernel(to_blocks(batches), items.value, losses), schema)
 
 
 class _JoinedAlternation:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.numbers import SCORE_DECIMALS, comparable, total
 from reelrank.kernels.arrays import PARTIAL_SUMS
-from reelrank.kernels.co_rating import NEIGHBOURS, Tiling, best_of_block, tile_sums
+from reelrank.kernels.co_rating import NEIGHBOURS, STRIPS, Tiling, best_of_block, cut_strips, tile_sums
 from reelrank.kernels.curves import PLACED, place_on_curves, search_windows
 from reelrank.kernels.top_scores import MATCHES, Search, read_vectors
 from reelrank.operators.joins import attach
@@ -92,7 +92,8 @@ def _numbered_items(cells: DataFrame, min_ratings: int, min_common: int, only_fo
     if only_for is None:
         items = items.withColumn("is_wanted", F.lit(True))
     else:
-        items = items.join(only_for.select("item_id", F.lit(True).alias("is_wanted")).distinct(), "item_id", "left")
+        wanted = only_for.select("item_id", F.lit(True).alias("is_wanted")).distinct()
+        items = items.join(wanted, "item_id", "left").fillna({"is_wanted": False})
     involved = items.where(F.col("is_wanted") | F.col("is_neighbour"))
     numbered = number_rows(involved, [F.desc("is_neighbour"), "item_id"], "index")
     return materialize(numbered.withColumn("index", F.col("index") - 1))
@@ -111,20 +112,18 @@ def _plan_tiles(items: DataFrame, tile_shape: tuple[int, int], cells_per_shard:
 
 
 def _tiles(cells: DataFrame, items: DataFrame, tiling: Tiling, shards: int) -> DataFrame:
-    """One partition per shard and tile, with each user's mean and ratings of the tile's items and neighbours."""
+    """One partition per shard and tile, with the users' centred ratings of the tile's items and neighbours."""
     means = cells.groupBy("user_id").agg((F.sum("total") / F.sum("n")).alias("mean"), F.count("*").alias("n_items"))
-    indexed = attach(cells, items.drop("n_users"), "item_id").drop("item_id").repartition("user_id")
-
-    def strips(wanted: str, strip: str, slot: str, name: str) -> DataFrame:
-        entries = F.collect_list(F.struct(F.expr(slot).alias("slot"), (F.col("total") / F.col("n")).alias("value")))
-        return indexed.where(wanted).groupBy("user_id", F.expr(strip)).agg(entries.alias(name))
-
-    own = strips("is_wanted", f"index % {tiling.lanes} AS lane", f"index DIV {tiling.lanes}", "items")
-    theirs = strips("is_neighbour", f"index DIV {tiling.width} AS block", f"index % {tiling.width}", "neighbours")
-    theirs = theirs.join(means.where(F.col("n_items") > 1).hint("merge"), "user_id")
-    shard = F.pmod(F.xxhash64("user_id"), F.lit(shards))
+    centred = (
+        attach(cells, items.drop("n_users"), "item_id")
+        .repartition("user_id")
+        .join(means.where(F.col("n_items") > 1).hint("merge"), "user_id")
+        .selectExpr("user_id", "index", "is_wanted", "is_neighbour", "total / n - mean AS value")
+    )
+    strips = centred.sortWithinPartitions("user_id").mapInArrow(lambda batches: cut_strips(batches, tiling), STRIPS)
+    shard = F.pmod(F.xxhash64("first_user"), F.lit(shards))
     tile = ((shard * tiling.lanes + F.col("lane")) * tiling.blocks + F.col("block")).cast("int")
-    return own.join(theirs.hint("merge"), "user_id").repartitionById(shards * tiling.lanes * tiling.blocks, tile)
+    return strips.repartitionById(shards * tiling.lanes * tiling.blocks, tile)
 
 
 def recommend_by_neighbours(

@@ -16,11 +16,15 @@ from reelrank.session import BROADCAST_BYTES
 from reelrank.sources.folders import Folder
 from reelrank.sources.schemas import INPUT_TABLES
 
-# Nothing is small enough to broadcast, and Arrow batches are so short that groups straddle them.
+# Nothing is small enough to broadcast, joins are split as if skewed, and groups straddle Arrow batches.
 AS_IF_HUGE = {
     BROADCAST_BYTES: "800",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     "spark.sql.shuffle.partitions": "3",
 }

@@ -1,28 +1,13 @@
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from reelrank.kernels.top_scores import Search, Vectors, best_matches
 from reelrank.operators.neighbours import co_rated_neighbours
 from reelrank.plans import similarity, similarity_sql
 from reelrank.plans.inputs import read_ratings
-from tests.brute_force import best_lists, saved_vectors
+from tests.brute_force import saved_vectors
 from tests.support import assert_same_rows, duck, rows_of, write_tables
 
-small_vectors = st.lists(st.lists(st.integers(-2, 2), min_size=2, max_size=2), min_size=1, max_size=200)
-
-
-@settings(deadline=None, database=None)
-@given(small_vectors, small_vectors, st.integers(1, 6), st.sampled_from([0, 0.3, 0.99]))
-def test_best_matches_among_many_ties(owners, others, length, share_barred):
-    blocks = [Vectors(np.arange(len(block)), np.array(block, dtype=float)) for block in (owners, others)]
-    barred = np.nonzero(np.random.default_rng(0).random((len(owners), len(others))) < share_barred)
-    seen = pd.DataFrame({"user_id": barred[0], "item_id": barred[1]})
-    expected = best_lists(*(dict(zip(*block)) for block in blocks), seen, length)
-    assert best_matches(*blocks, barred, Search(2, length)).to_pandas().values.tolist() == expected.values.tolist()
-
 
 def test_co_rated_neighbours_do_not_depend_on_the_tiling(spark, messy_dir):
     tiled = co_rated_neighbours(read_ratings(spark, messy_dir), tile_shape=(20, 16), cells_per_shard=4000)

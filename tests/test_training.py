@@ -11,6 +11,7 @@ from reelrank.operators.matrix import split_cells
 from reelrank.operators.training import AlsSettings, fit, fit_together
 from reelrank.plans import training
 from reelrank.plans.inputs import read_ratings
+from reelrank.session import overridden
 from reelrank.stores.models import load_model
 from tests.brute_force import errors, root_mean_square, saved_vectors, scorable, select, solve, vector_table, vectors_of
 from tests.support import add_file, assert_same_rows, stopped_before_publishing, write_tables, write_times
@@ -110,6 +111,11 @@ def test_warm_start_equals_plain_alternation(spark, data_dir):
     assert_same_rows(training.als_warm_start(spark, data_dir), warm_started(data_dir))
 
 
+def test_users_may_straddle_arrow_batches(spark, messy_dir):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(training.als_warm_start(spark, messy_dir), warm_started(messy_dir))
+
+
 def test_warm_start_goes_on_from_the_last_finished_iteration(spark, messy_dir, output):
     for stop in ("item_vectors/version=2", "/model"):
         with stopped_before_publishing(stop):
