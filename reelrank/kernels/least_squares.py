@@ -48,6 +48,7 @@ Losses = Sequence[Loss]
 class _Groups:
     """The cells that one model learns from, grouped by the user or item whose vector is wanted.
 
+    `owners` and `partners` number each cell's two ids from 0, and `learnt` lists the model's cells.
     Groups are ordered by size, so that all groups of one size take a single matrix product.
     """
 
@@ -62,6 +63,7 @@ class _Groups:
         self._means = cells["total"][in_order] / self._counts
 
     def equations(self, loss: Loss, partner_vectors: np.ndarray) -> np.ndarray:
+        # One row per cell: the partner's vector and the mean rating, weighted by the root of the count.
         rows = np.pad(partner_vectors, ((0, 0), (0, 1))).take(self._partners, axis=0)
         rows[:, -1] = self._means
         repeated = np.flatnonzero(self._counts > 1)
@@ -72,6 +74,7 @@ class _Groups:
             stack = rows[starts[first] :][: count * size].reshape(count, size, -1)
             np.matmul(stack.transpose(0, 2, 1), stack, out=equations[first : first + count])
         if loss.confidence:
+            # `unseen` later adds a weight of 1 for every partner, which seen ones must not get twice.
             equations *= loss.confidence
             equations[:, :-1, :-1] *= 1 - 1 / loss.confidence
         equations[:, -1, -1] = np.add.reduceat(self._counts, starts)

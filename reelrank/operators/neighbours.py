@@ -1,27 +1,15 @@
-"""Similar films and similar users, and recommendations built on them. Ratings must be usable."""
-
-import math
+"""Similar films and similar users, by the cosine of their vectors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.numbers import SCORE_DECIMALS, comparable, total
-from reelrank.kernels.arrays import PARTIAL_SUMS
-from reelrank.kernels.co_rating import NEIGHBOURS, STRIPS, Tiling, best_of_block, cut_strips, tile_sums
+from reelrank.functions.numbers import SCORE_DECIMALS
 from reelrank.kernels.curves import PLACED, place_on_curves, search_windows
 from reelrank.kernels.top_scores import MATCHES, Search, read_vectors
-from reelrank.operators.joins import attach
-from reelrank.operators.matrix import PAIR, to_cells
-from reelrank.operators.partial_sums import reduce_by_key
-from reelrank.operators.ranking import number_rows, top_rows_per_group
+from reelrank.operators.ranking import top_rows_per_group
 from reelrank.operators.vector_search import search_vectors, unit_vectors
 from reelrank.session import tasks_for
-from reelrank.sources.workspace import materialize, materialize_large
-
-# A tile of this many items by this many neighbours takes 128 MB, and sums about this many cells.
-TILE_SHAPE = (1024, 4096)
-CELLS_PER_SHARD = 32_000_000
 
 
 def similar_items(items: DataFrame, candidates: DataFrame, rank: int, length: int = defaults.LIST_LENGTH) -> DataFrame:
@@ -52,91 +40,3 @@ def similar_users(
     distinct = found.drop("position").repartition("owner_id").distinct()
     lists = top_rows_per_group(distinct, ["owner_id"], [F.desc("score"), "match_id"], length)
     return lists.toDF("user_id", "position", "similar_user_id", "similarity")
-
-
-def co_rated_neighbours(
-    ratings: DataFrame,
-    length: int = defaults.LIST_LENGTH,
-    min_ratings: int = defaults.RECOMMEND_MIN_RATINGS,
-    min_common: int = 10,
-    only_for: DataFrame | None = None,
-    tile_shape: tuple[int, int] = TILE_SHAPE,
-    cells_per_shard: int = CELLS_PER_SHARD,
-) -> DataFrame:
-    """Each item's nearest well-rated items, by the cosine of user-centred ratings over their shared users.
-
-    No row is made for a user's pairs of films. A task streams a shard of users through one fixed-size
-    tile of the item-by-neighbour sums, and the work of a very active user is spread over all tiles.
-    `only_for` has the item ids that need a list, by default all.
-    """
-    cells = materialize_large(to_cells(ratings).drop("scatter"))
-    items = _numbered_items(cells, min_ratings, min_common, only_for)
-    tiling, shards = _plan_tiles(items, tile_shape, cells_per_shard)
-    sums = _tiles(cells, items, tiling, shards).mapInArrow(lambda batches: tile_sums(batches, tiling), PARTIAL_SUMS)
-    best = reduce_by_key(
-        sums, lambda keys, totals: best_of_block(keys, totals, tiling, length, min_common, SCORE_DECIMALS), NEIGHBOURS
-    )
-    lists = top_rows_per_group(best, ["index"], [comparable(F.col("similarity")).desc(), "neighbour_index"], length)
-    ids = items.select("index", "item_id")
-    named = attach(lists.join(ids, "index"), ids.toDF("neighbour_index", "neighbour_id"), "neighbour_index")
-    return named.select("item_id", "position", "neighbour_id", "similarity", "n_common")
-
-
-def _numbered_items(cells: DataFrame, min_ratings: int, min_common: int, only_for: DataFrame | None) -> DataFrame:
-    """The items with enough raters, with an `index` from 0 in which possible neighbours come first, by id."""
-    items = (
-        cells.groupBy("item_id")
-        .agg(F.count("*").alias("n_users"), (F.sum("n") > min_ratings).alias("is_neighbour"))
-        .where(F.col("n_users") >= min_common)
-    )
-    if only_for is None:
-        items = items.withColumn("is_wanted", F.lit(True))
-    else:
-        wanted = only_for.select("item_id", F.lit(True).alias("is_wanted")).distinct()
-        items = items.join(wanted, "item_id", "left").fillna({"is_wanted": False})
-    involved = items.where(F.col("is_wanted") | F.col("is_neighbour"))
-    numbered = number_rows(involved, [F.desc("is_neighbour"), "item_id"], "index")
-    return materialize(numbered.withColumn("index", F.col("index") - 1))
-
-
-def _plan_tiles(items: DataFrame, tile_shape: tuple[int, int], cells_per_shard: int) -> tuple[Tiling, int]:
-    """As few tiles and user shards as fit the limits, but enough to keep every core busy."""
-    n_items, n_neighbours, n_cells = items.agg(F.count("*"), F.count_if("is_neighbour"), total("n_users")).first()
-    max_height, max_width = tile_shape
-    width = max(1, min(n_neighbours, max_width))
-    blocks = max(1, math.ceil(n_neighbours / width))
-    shards = n_cells // cells_per_shard + 1
-    cores = items.sparkSession.sparkContext.defaultParallelism
-    lanes = math.ceil(max(n_items / max_height, min(n_items + 1, cores / (blocks * shards))))
-    return Tiling(lanes, n_items // lanes + 1, blocks, width), shards
-
-
-def _tiles(cells: DataFrame, items: DataFrame, tiling: Tiling, shards: int) -> DataFrame:
-    """One partition per shard and tile, with the users' centred ratings of the tile's items and neighbours."""
-    means = cells.groupBy("user_id").agg((F.sum("total") / F.sum("n")).alias("mean"), F.count("*").alias("n_items"))
-    centred = (
-        attach(cells, items.drop("n_users"), "item_id")
-        .repartition("user_id")
-        .join(means.where(F.col("n_items") > 1).hint("merge"), "user_id")
-        .selectExpr("user_id", "index", "is_wanted", "is_neighbour", "total / n - mean AS value")
-    )
-    strips = centred.sortWithinPartitions("user_id").mapInArrow(lambda batches: cut_strips(batches, tiling), STRIPS)
-    shard = F.pmod(F.xxhash64("first_user"), F.lit(shards))
-    tile = ((shard * tiling.lanes + F.col("lane")) * tiling.blocks + F.col("block")).cast("int")
-    return strips.repartitionById(shards * tiling.lanes * tiling.blocks, tile)
-
-
-def recommend_by_neighbours(
-    new_ratings: DataFrame, neighbours: DataFrame, catalog: DataFrame, length: int = defaults.LIST_LENGTH
-) -> DataFrame:
-    """Predict a user's rating of a film from their ratings of the films that have it as a neighbour."""
-    catalogued = attach(neighbours, catalog.select(F.col("item_id").alias("neighbour_id")), "neighbour_id", "left_semi")
-    lists = catalogued.groupBy("item_id").agg(F.collect_list(F.struct("neighbour_id", "similarity")).alias("list"))
-    rated = new_ratings.groupBy(PAIR).agg(F.avg("rating").alias("rating"))
-    votes = attach(rated, materialize(lists), "item_id").select("user_id", "rating", F.inline("list"))
-    candidates = votes.groupBy("user_id", F.col("neighbour_id").alias("item_id")).agg(
-        (F.sum(F.col("rating") * F.col("similarity")) / F.sum("similarity")).alias("prediction"),
-        F.count("*").alias("n_sources"),
-    )
-    order = [comparable(F.col("prediction")).desc(), F.desc("n_sources"), "item_id"]
-    return top_rows_per_group(candidates.join(rated, PAIR, "left_anti"), ["user_id"], order, length)

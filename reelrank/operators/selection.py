@@ -3,8 +3,6 @@
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import accumulate, batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +10,14 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.numbers import root_mean, total
-from reelrank.functions.splitting import STANDARD_SPLIT, TEST, TRAIN, VALIDATION, SplitRule, in_split
+from reelrank.functions.splitting import TEST, TRAIN, VALIDATION, in_split
 from reelrank.functions.vectors import dot
 from reelrank.operators.baselines import mean_baseline
 from reelrank.operators.matrix import squared_error, to_cells
 from reelrank.operators.model import FactorModel
 from reelrank.operators.training import STANDARD_ALS, AlsSettings, ModelSet, Retraining, fit, fit_together
 from reelrank.sources.inputs import inline_table
-from reelrank.sources.workspace import materialize, materialize_large
-
-HOLDOUTS_PER_PASS = 10
+from reelrank.sources.workspace import materialize
 
 
 class Trial(NamedTuple):
@@ -127,6 +123,7 @@ def trace_retraining(cells: DataFrame, items: DataFrame, settings: AlsSettings,
         validation = holdout_error(model, cells, VALIDATION).select("rmse")
         others = (table.scalar() for table in (model.items.agg(penalty), model.users.agg(penalty), validation))
         gains, item_penalty, user_penalty, validation_rmse = retraining.item_gains().select("*", *others).first()
+        # `squares - gains` is the sum of the squared errors and the items' penalty.
         objective = squares - gains + user_penalty
         train_rmse = math.sqrt(max(squares - gains - item_penalty, 0) / n_train) if n_train else None
         trace.append((iteration, objective, train_rmse, validation_rmse))
@@ -135,64 +132,3 @@ def trace_retraining(cells: DataFrame, items: DataFrame, settings: AlsSettings,
         previous = objective
     schema = "round_no INT, objective DOUBLE, train_rmse DOUBLE, validation_rmse DOUBLE"
     return inline_table(cells.sparkSession, trace, schema)
-
-
-class _Holdout(NamedTuple):
-    """One part of the cells to predict, and the count and sum of the ratings to learn from."""
-
-    part: int
-    n_held_out: int
-    n_fitted: int
-    fitted_total: float
-    learns_from: Column
-
-
-def cross_validate(
-    ratings: DataFrame, folds: int = 5, settings: AlsSettings = STANDARD_ALS, rule: SplitRule = STANDARD_SPLIT
-) -> DataFrame:
-    """Hold out each fold in turn, and compare the model with the mean of the ratings it was fitted to."""
-    cells = materialize_large(to_cells(ratings).withColumn("part", rule.fold(folds)))
-    sizes = dict.fromkeys(range(folds), (0, 0.0)) | _part_sizes(cells)
-    n_all, total_all = map(sum, zip(*sizes.values()))
-    holdouts = [
-        _Holdout(fold, n, n_all - n, total_all - held, F.col("part") != fold) for fold, (n, held) in sizes.items()
-    ]
-    return _measure_holdouts(cells, holdouts, settings).withColumnRenamed("part", "fold").drop("n_fitted")
-
-
-def backtest(ratings: DataFrame, period: Column, settings: AlsSettings = STANDARD_ALS) -> DataFrame:
-    """Predict each numbered period but the first from all earlier ones, and compare with their mean."""
-    cells = materialize_large(to_cells(ratings, period.alias("part")))
-    sizes = _part_sizes(cells)
-    so_far = accumulate(sizes.values(), lambda past, size: (past[0] + size[0], past[1] + size[1]))
-    holdouts = [
-        _Holdout(part, sizes[part][0], *past, F.col("part") < part) for part, past in zip(list(sizes)[1:], so_far)
-    ]
-    return _measure_holdouts(cells, holdouts, settings).withColumnRenamed("part", "period")
-
-
-def _part_sizes(cells: DataFrame) -> dict[int, tuple[int, float]]:
-    sizes = cells.groupBy("part").agg(F.sum("n"), F.sum("total")).collect()
-    return {part: (n, summed) for part, n, summed in sorted(sizes)}
-
-
-def _measure_holdouts(cells: DataFrame, holdouts: Sequence[_Holdout], settings: AlsSettings) -> DataFrame:
-    plan = inline_table(
-        cells.sparkSession,
-        [(each.part, each.n_fitted, each.n_held_out) for each in holdouts],
-        "part INT, n_fitted BIGINT, n_held_out BIGINT",
-    )
-    errors = [inline_table(cells.sparkSession, [], "part INT, n_scored BIGINT, rmse DOUBLE, baseline_rmse DOUBLE")]
-    for some in batched(holdouts, HOLDOUTS_PER_PASS):
-        models = fit_together(cells, [settings] * len(some), [each.learns_from for each in some])
-        parts = [each.part for each in some]
-        means = F.lit([each.fitted_total / max(each.n_fitted, 1) for each in some])
-        own_model = F.array_position(F.lit(parts), F.col("part")) - 1
-        scored = models.score(cells.where(F.col("part").isin(parts)), own_model)
-        own = scored.withColumn("mean", means[F.col("model")])
-        errors.append(
-            own.groupBy("part").agg(
-                F.sum("n").alias("n_scored"), rmse_of().alias("rmse"), rmse_of("mean").alias("baseline_rmse")
-            )
-        )
-    return plan.join(reduce(DataFrame.unionByName, errors), "part", "left").fillna({"n_scored": 0})

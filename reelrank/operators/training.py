@@ -1,8 +1,7 @@
-"""Fitting factor models: from scratch, from saved item vectors, or one side only."""
+"""Fitting factor models: from scratch, or going on from saved item vectors."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +9,17 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.numbers import total
 from reelrank.functions.vectors import ragged_dot
-from reelrank.kernels.least_squares import Loss, solve_rows
-from reelrank.operators.alternation import solve_side, start_alternation
-from reelrank.operators.joins import KeyedFacts, attach
+from reelrank.kernels.least_squares import Loss
+from reelrank.operators.alternation import start_alternation
+from reelrank.operators.joins import attach
 from reelrank.operators.matrix import PAIR
 from reelrank.operators.model import FactorModel
 from reelrank.sources.workspace import materialize
 
 # A cell names the models that learn from it in the bits of one signed 64-bit number.
 MAX_MODELS_PER_PASS = 63
+
+# The largest size of a starting vector's seeded components.
 START_NOISE = 0.1
 
 
@@ -54,8 +55,8 @@ class ModelSet:
 
     def model(self, index: int) -> FactorModel:
         settings = self.settings[index]
-        users = _single_model(self.users, "user_id", settings.loss(index))
-        items = _single_model(self.items, "item_id", settings.loss(index))
+        users = vectors_of_model(self.users, "user_id", settings.loss(index))
+        items = vectors_of_model(self.items, "item_id", settings.loss(index))
         return FactorModel(users, items, settings.rank, asdict(settings))
 
     def score(self, cells: DataFrame, model: Column | None = None) -> DataFrame:
@@ -65,19 +66,21 @@ class ModelSet:
         """
         losses = _losses(self.settings)
         model = F.explode(F.lit([loss.model for loss in losses])) if model is None else model
+        paired = attach(cells, _known_vectors(self.users, "user", losses), "user_id")
+        paired = attach(paired, _known_vectors(self.items, "item", losses), "item_id").withColumn("model", model)
+        chosen = paired.withColumns({side: _vector_of_row(side, losses) for side in ("user", "item")})
+        prediction = ragged_dot("user", "item", max(loss.rank for loss in losses))
+        return chosen.dropna(subset=["user", "item"]).select(*cells.columns, "model", prediction.alias("prediction"))
+
 
-        def vector(side: str) -> Column:
-            choices = " ".join(f"WHEN {loss.model} THEN {side}_{loss.model}" for loss in losses)
-            return F.expr(f"CASE model {choices} END")
+def _known_vectors(table: DataFrame, side: str, losses: Sequence[Loss]) -> DataFrame:
+    """Each model's vector as `<side>_<model>`, null where that model was not fitted to the id."""
+    vectors = {f"{side}_{loss.model}": F.when(F.col(loss.n_ratings) > 0, F.col(loss.features)) for loss in losses}
+    return table.withColumns(vectors).select(f"{side}_id", *vectors)
 
-        paired = cells
-        for side, table in (("user", self.users), ("item", self.items)):
-            known = (F.when(F.col(loss.n_ratings) > 0, F.col(loss.features)) for loss in losses)
-            vectors = table.select(f"{side}_id", *(one.alias(f"{side}_{n}") for n, one in enumerate(known)))
-            paired = attach(paired, vectors, f"{side}_id")
-        chosen = paired.withColumn("model", model).withColumns({"_user": vector("user"), "_item": vector("item")})
-        prediction = ragged_dot("_user", "_item", max(loss.rank for loss in losses))
-        return chosen.dropna(subset=["_user", "_item"]).select(*cells.columns, "model", prediction.alias("prediction"))
+
+def _vector_of_row(side: str, losses: Sequence[Loss]) -> Column:
+    return F.coalesce(*(F.when(F.col("model") == loss.model, F.col(f"{side}_{loss.model}")) for loss in losses))
 
 
 def fit_together(
@@ -86,6 +89,7 @@ def fit_together(
     """Fit several models in the same passes, each to the cells that meet its condition (default: all).
 
     Users start as the best fit to seeded item vectors; every iteration then solves items, then users.
+    `cells` are read twice, so pass a stored table.
     """
     if len({each.iterations for each in settings}) != 1 or len(settings) > MAX_MODELS_PER_PASS:
         raise ValueError(f"a pass takes 1 to {MAX_MODELS_PER_PASS} models with equally many iterations")
@@ -122,7 +126,7 @@ class Retraining:
 
     def users(self) -> DataFrame:
         """The best user vectors given the current item vectors."""
-        return _single_model(self._alternation.users(), "user_id", self._settings.loss())
+        return vectors_of_model(self._alternation.users(), "user_id", self._settings.loss())
 
     def iterate(self) -> FactorModel:
         """Solve the users, then the items, and give the model at that point."""
@@ -135,44 +139,12 @@ class Retraining:
         return self._alternation.items.agg(total(self._settings.loss().gain))
 
 
-def fold_in_users(cells: DataFrame, items: DataFrame, settings: AlsSettings) -> DataFrame:
-    """(user_id, n_ratings, features) from the users' ratings of the items that have a vector."""
-    return Retraining(of_known_items(cells, items), items, settings).users()
-
-
-def fold_in_items(ratings: DataFrame, users: DataFrame, settings: AlsSettings) -> DataFrame:
-    """(item_id, n_ratings, features) from the items' ratings by the users who have a vector."""
-    loss = settings.loss()
-    cells = ratings.select(*PAIR, F.lit(1).alias("n"), F.col("rating").alias("total"), F.lit(1).alias("models"))
-    partners = users.select("user_id", F.col("features").alias(loss.features))
-    return _single_model(solve_side(KeyedFacts(cells, "user_id"), partners, "item_id", [loss]), "item_id", loss)
-
-
-def running_user_equations(ratings: DataFrame, items: DataFrame, rank: int) -> DataFrame:
-    """Per user: the distinct `rated` items that have a vector, and the normal `equations` of their ratings.
-
-    A plain aggregate, so on a stream it is state that further ratings add to without any history.
-    """
-    terms = [*(f"double(features[{i}])" for i in range(rank)), "rating"]
-    products = [f"sum({left} * {right})" for left, right in combinations_with_replacement(terms, 2)]
-    equations = F.expr(f"array({', '.join(products[:-1])}, count(*))")
-    paired = attach(ratings, items.select("item_id", "features"), "item_id")
-    return paired.groupBy("user_id").agg(F.collect_set("item_id").alias("rated"), equations.alias("equations"))
-
-
-def solve_user_equations(users: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The vectors of `fold_in_users`, from `running_user_equations`."""
-    loss = settings.loss()
-    return users.select("user_id", "equations").mapInArrow(
-        lambda batches: solve_rows(batches, "user_id", loss), "user_id BIGINT, features ARRAY<DOUBLE>"
-    )
-
-
 def _losses(settings: Sequence[AlsSettings]) -> list[Loss]:
     return [each.loss(model) for model, each in enumerate(settings)]
 
 
-def _single_model(vectors: DataFrame, key: str, loss: Loss) -> DataFrame:
+def vectors_of_model(vectors: DataFrame, key: str, loss: Loss) -> DataFrame:
+    """One model's (id, n_ratings, features) from a vector table, for the ids that it was fitted to."""
     named = vectors.select(key, F.col(loss.n_ratings).alias("n_ratings"), F.col(loss.features).alias("features"))
     return named.where(F.col("n_ratings") > 0)
 

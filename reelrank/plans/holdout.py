@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
 from reelrank.functions.splitting import SplitRule
-from reelrank.operators import audit, baselines, matrix, recommending
+from reelrank.operators import audit, baselines, chart_lists, matrix
 from reelrank.plans.inputs import read_catalog, read_ratings
 from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import materialize, output_folder
@@ -66,4 +66,4 @@ def bias_baseline_fit(
 
 def chart_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the chart works as a recommender on held-out ratings: the bar for personal lists."""
-    return recommending.chart_hit_rate(read_ratings(spark, data_dir), read_catalog(spark, data_dir))
+    return chart_lists.chart_hit_rate(read_ratings(spark, data_dir), read_catalog(spark, data_dir))

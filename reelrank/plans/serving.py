@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH
-from reelrank.operators import recommending, training
+from reelrank.operators import candidates, fold_in, recommending
+from reelrank.operators.chart_lists import lists_from_chart
 from reelrank.operators.charts import whole_chart
 from reelrank.operators.joins import attach
 from reelrank.operators.matrix import PAIR, to_cells
@@ -12,7 +13,7 @@ from reelrank.operators.model import vector_length
 from reelrank.operators.parsing import parse_rating_lines
 from reelrank.operators.sketches import error_quantiles
 from reelrank.operators.statistics import item_stats
-from reelrank.operators.training import AlsSettings
+from reelrank.operators.training import AlsSettings, of_known_items
 from reelrank.plans.inputs import read_catalog, read_eligible_items, read_new_ratings, read_ratings, read_saved_model
 from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import read_table
@@ -34,13 +35,13 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new user paired with every catalog film, for a model outside this library to score."""
-    return recommending.candidate_pairs(read_new_ratings(spark, data_dir), read_catalog(spark, data_dir))
+    return candidates.candidate_pairs(read_new_ratings(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new user paired with every catalog film that they have not rated."""
     new_ratings = read_new_ratings(spark, data_dir)
-    return recommending.candidate_pairs(new_ratings, read_catalog(spark, data_dir), seen=new_ratings)
+    return candidates.candidate_pairs(new_ratings, read_catalog(spark, data_dir), seen=new_ratings)
 
 
 def published_lists(folder: Folder) -> VersionedTable:
@@ -73,7 +74,7 @@ def refresh_recommendations(
         table.replace(_for_publication(_saved_model_lists(spark, data_dir, eligible, length), catalog, refreshed=False))
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
     delivered = materialize_large(parsed.accepted(*PAIR, "rating"))
-    touched = materialize(training.of_known_items(delivered, items).select("user_id").distinct())
+    touched = materialize(of_known_items(delivered, items).select("user_id").distinct())
     history = attach(read_ratings(spark, data_dir).drop("rated_at").union(delivered), touched, "user_id", "left_semi")
     lists = recommending.lists_from_history(history, items, eligible, vector_length(items), length)
     table.revise(_for_publication(lists, catalog, refreshed=True), touched)
@@ -104,13 +105,13 @@ def recommend_from_chart(spark: SparkSession, data_dir: str, length: int = LIST_
     ratings = read_ratings(spark, data_dir)
     known = read_table(spark, data_dir, "user_factors").select("user_id")
     chart = whole_chart(item_stats(ratings), read_catalog(spark, data_dir))
-    return recommending.lists_from_chart(attach(ratings.select(PAIR), known, "user_id", "left_anti"), chart, length)
+    return lists_from_chart(attach(ratings.select(PAIR), known, "user_id", "left_anti"), chart, length)
 
 
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors in the saved model for new users, from their sign-up ratings, without retraining."""
     items = read_table(spark, data_dir, "item_factors")
-    return training.fold_in_users(to_cells(read_new_ratings(spark, data_dir)), items, AlsSettings(vector_length(items)))
+    return fold_in.fold_in_users(to_cells(read_new_ratings(spark, data_dir)), items, AlsSettings(vector_length(items)))
 
 
 def fold_in_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def fold_in_items(spark: SparkSession, data_dir: str) -> DataFrame:
     model = read_saved_model(spark, data_dir)
     ratings = read_ratings(spark, data_dir).drop("rated_at")
     of_unknown_items = attach(ratings, model.items.select("item_id"), "item_id", "left_anti")
-    return training.fold_in_items(of_unknown_items, model.users, AlsSettings(model.rank))
+    return fold_in.fold_in_items(of_unknown_items, model.users, AlsSettings(model.rank))
 
 
 def _saved_model_lists(spark: SparkSession, data_dir: str, eligible: DataFrame, length: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.defaults import LIST_LENGTH
-from reelrank.operators import neighbours
+from reelrank.operators import co_rating, neighbours
 from reelrank.operators.model import vector_length
 from reelrank.operators.segments import segment_users
 from reelrank.plans.inputs import read_catalog, read_eligible_items, read_new_ratings, read_ratings
@@ -20,14 +20,14 @@ def similar_items(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH)
 
 def co_rated_neighbours(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
     """Each film's nearest neighbours straight from the users who rated both, with no model."""
-    return neighbours.co_rated_neighbours(read_ratings(spark, data_dir), length)
+    return co_rating.co_rated_neighbours(read_ratings(spark, data_dir), length)
 
 
 def recommend_by_item_neighbours(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
     """Recommend films to each new user from the neighbours of the films that they rated."""
     new_ratings = read_new_ratings(spark, data_dir)
-    lists = neighbours.co_rated_neighbours(read_ratings(spark, data_dir), only_for=new_ratings)
-    return neighbours.recommend_by_neighbours(new_ratings, lists, read_catalog(spark, data_dir), length)
+    lists = co_rating.co_rated_neighbours(read_ratings(spark, data_dir), only_for=new_ratings)
+    return co_rating.recommend_by_neighbours(new_ratings, lists, read_catalog(spark, data_dir), length)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ from reelrank.defaults import ITERATIONS, MODEL_SEED, RANK, RANKS, REGULARISATIO
 from reelrank.functions.dates import utc_year
 from reelrank.functions.numbers import total
 from reelrank.functions.splitting import TEST, TRAIN, VALIDATION, in_split
-from reelrank.operators import selection, training
+from reelrank.operators import backtesting, selection, training
 from reelrank.operators.matrix import PAIR, split_cells, timed, training_cells, with_split
 from reelrank.operators.model import FactorModel, vector_length
 from reelrank.operators.parsing import parse_rating_lines
@@ -125,12 +125,12 @@ def als_grid_search(
 
 def als_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, rank: int = RANK) -> DataFrame:
     """How much the model's error varies: one row per held-out fold, beside the error of the mean."""
-    return selection.cross_validate(read_ratings(spark, data_dir), folds, AlsSettings(rank))
+    return backtesting.cross_validate(read_ratings(spark, data_dir), folds, AlsSettings(rank))
 
 
 def als_time_backtest(spark: SparkSession, data_dir: str, rank: int = RANK) -> DataFrame:
     """Test the model as it would be used: train on the past and predict each following year."""
-    years = selection.backtest(timed(read_ratings(spark, data_dir)), utc_year("rated_at"), AlsSettings(rank))
+    years = backtesting.backtest(timed(read_ratings(spark, data_dir)), utc_year("rated_at"), AlsSettings(rank))
     return years.withColumnRenamed("period", "year")
 
 

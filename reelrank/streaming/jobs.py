@@ -12,6 +12,7 @@ from reelrank import defaults
 from reelrank.functions.dates import utc_month, utc_week
 from reelrank.functions.numbers import root_mean
 from reelrank.operators.charts import top_chart
+from reelrank.operators.fold_in import running_user_equations, solve_user_equations
 from reelrank.operators.joins import fits_broadcast
 from reelrank.operators.matrix import PAIR, timed, usable
 from reelrank.operators.merging import add_totals
@@ -20,7 +21,7 @@ from reelrank.operators.parsing import parse_rating_lines
 from reelrank.operators.ranking import top_rows_per_group
 from reelrank.operators.recommending import best_unseen
 from reelrank.operators.statistics import item_stats
-from reelrank.operators.training import AlsSettings, running_user_equations, solve_user_equations
+from reelrank.operators.training import AlsSettings
 from reelrank.plans.inputs import read_catalog, read_eligible_items, read_saved_model
 from reelrank.sources.inputs import read_table, stream_table
 from reelrank.sources.schemas import RATING_QUARANTINE, RECOMMENDATIONS, TIMED_RATINGS

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelrank.operators.neighbours import co_rated_neighbours
+from reelrank.operators.co_rating import co_rated_neighbours
 from reelrank.plans import similarity, similarity_sql
 from reelrank.plans.inputs import read_ratings
 from tests.brute_force import saved_vectors
