@@ -12,7 +12,7 @@ from reelrank.functions.splitting import TEST, TRAIN, in_split
 from reelrank.operators.joins import KeyedFacts, attach, fits_broadcast
 from reelrank.operators.matrix import PAIR, squared_error
 from reelrank.session import tasks_for
-from reelrank.sources.workspace import materialize
+from reelrank.sources.workspace import materialize, materialize_large
 
 MIN_CELLS_PER_TASK = 25_000
 
@@ -99,7 +99,7 @@ def _user_offsets_in_place(cells: DataFrame, damping: float) -> DataFrame:
 
 def _user_offsets_by_join(cells: DataFrame, damping: float) -> DataFrame:
     users = cells.groupBy("user_id").agg(_offset(F.col("item_offset"), damping).alias("user_offset"))
-    return attach(cells, materialize(users), "user_id")
+    return attach(cells, materialize_large(users), "user_id")
 
 
 def _sums_per_item(fitted: DataFrame, damping: float) -> DataFrame:

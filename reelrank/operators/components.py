@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import attach
 from reelrank.operators.matrix import PAIR
-from reelrank.sources.workspace import materialize
+from reelrank.sources.workspace import materialize, materialize_large
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def _roots(edges: DataFrame) -> DataFrame:
         else:
             moved = F.when(F.col("low") == F.col("lowest"), F.col("node")).otherwise(F.col("low"))
             linked = attach(edges.withColumnRenamed("high", "node"), lowest, "node").select(moved, "lowest")
-        edges, large_star = materialize(linked.toDF("high", "low").distinct()), not large_star
+        edges, large_star = materialize_large(linked.toDF("high", "low").distinct()), not large_star
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

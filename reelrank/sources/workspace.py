@@ -43,6 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_large(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for tables as long as the ratings: Parquet is smaller and can be read by column.
 
+    It also resets Spark's size estimate, which a checkpoint keeps. In a loop that joins a table with
+    something derived from it, that estimate is squared at every step until planning itself stalls.
     The folder that this makes is removed when the application ends.
     """
     folder = output_folder(rows.sparkSession, None, "scratch")

@@ -10,10 +10,10 @@ def test_components_equal_a_plain_search(spark, data_dir):
     assert_same_rows(rating_graph_components(spark, data_dir), components(select(data_dir, "FROM rated")))
 
 
-@pytest.mark.parametrize("items", [range(300), np.random.default_rng(1).permutation(300).tolist()])
+@pytest.mark.parametrize("items", [range(20_000), np.random.default_rng(1).permutation(300).tolist()])
 def test_long_chains(spark, tmp_path, items):
-    ratings = [(user, items[user + step], 3.0) for user in range(299) for step in (0, 1) if user != 40]
+    ratings = [(user, items[user + step], 3.0) for user in range(len(items) - 1) for step in (0, 1) if user != 40]
     data = write_tables(tmp_path, ratings=ratings)
     result = rating_graph_components(spark, data)
     assert_same_rows(result, components(select(data, "FROM rated")))
-    assert {row.n_items for row in result.collect()} == {41, 259}
+    assert {row.n_items for row in result.collect()} == {41, len(items) - 41}
