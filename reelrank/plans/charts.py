@@ -16,7 +16,11 @@ log = logging.getLogger(__name__)
 def top_rated_items(
     spark: SparkSession, data_dir: str, min_ratings: int = CHART_MIN_RATINGS, length: int = CHART_LENGTH
 ) -> DataFrame:
-    """The films with the best mean among those rated more than `min_ratings` times, from the raw lines."""
+    """The films with the best mean among those rated more than `min_ratings` times, from the raw lines.
+
+    Means that agree to three decimals are ordered by title from Z to A, then by id. Each catalog line is an
+    entry of its own. The numbers of malformed lines are logged.
+    """
     lines = (read_table(spark, data_dir, name) for name in ("rating_lines", "movie_lines"))
     result = charts.chart_of_lines(*lines, min_ratings, length)
     malformed = result.n_malformed_ratings, result.n_malformed_catalog
@@ -28,7 +32,10 @@ def top_rated_items(
 def rating_shortlist(
     spark: SparkSession, data_dir: str, min_ratings: int = CHART_MIN_RATINGS, length: int = SHORTLIST_LENGTH
 ) -> DataFrame:
-    """Well-rated films with their ids, from the raw lines, for a new user to rate."""
+    """Well-rated films with their ids, from the raw lines, for a new user to rate.
+
+    This is the chart of `top_rated_items`, only longer.
+    """
     return top_rated_items(spark, data_dir, min_ratings, length).drop("n_ratings")
 
 
@@ -38,12 +45,16 @@ def ranked_items(spark: SparkSession, data_dir: str, min_ratings: int = CHART_MI
 
 
 def most_rated_items(spark: SparkSession, data_dir: str, length: int = SHORTLIST_LENGTH) -> DataFrame:
-    """The catalog films with the most ratings, with their audience, median and spread."""
+    """The catalog's biggest films by rating count, with their audience, median and spread."""
     return charts.most_rated(read_ratings(spark, data_dir), read_catalog(spark, data_dir), length)
 
 
 def weighted_item_ranking(spark: SparkSession, data_dir: str, prior_ratings: int = CHART_MIN_RATINGS) -> DataFrame:
-    """All rated catalog films by a mean that is drawn towards the overall mean, in place of a minimum count."""
+    """A ranking that admits every rated catalog film, but trusts a mean only as far as its ratings go.
+
+    `score` is the film's mean after adding `prior_ratings` ratings at the overall mean, so a film with few
+    ratings cannot top the list by luck.
+    """
     stats = item_stats(read_ratings(spark, data_dir))
     return charts.weighted_chart(stats, read_catalog(spark, data_dir), prior_ratings)
 
@@ -59,5 +70,9 @@ def genre_charts(
 def monthly_chart_history(
     spark: SparkSession, data_dir: str, min_ratings: int = CHART_MIN_RATINGS, length: int = CHART_LENGTH
 ) -> DataFrame:
-    """The chart as it stood at the end of every month, with each film's previous place."""
+    """Replay the chart month by month, to see films rise and fall.
+
+    Ratings count from the UTC month in which they were given, however late they arrived. Months without any
+    rating get no chart, and `previous_position` is null for a film that was not in the chart before.
+    """
     return charts.monthly_charts(read_ratings(spark, data_dir), read_catalog(spark, data_dir), min_ratings, length)

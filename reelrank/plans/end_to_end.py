@@ -216,7 +216,7 @@ def _row_counts(tables: dict[str, DataFrame]) -> list[Column]:
 def recommend_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = STANDARD_RUN
 ) -> DataFrame:
-    """From the raw lines: pick a rank, refit with the new users' ratings, and recommend unseen films to them.
+    """Onboarding from the raw lines: choose a rank, refit with the sign-up ratings, and list unseen films.
 
     The refitted model is stored in `refitted_model`, with its error on the unchanged test split.
     """

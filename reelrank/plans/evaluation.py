@@ -14,48 +14,76 @@ PREDICTION = ["model_name", "user_id", "item_id", "prediction"]
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match of a prediction with an actual rating, and its squared error."""
+    """Each delivered prediction beside the rating that the user really gave, with the squared miss.
+
+    A pair with m predictions and n ratings gives m * n rows.
+    """
     return evaluation.matched_errors(read_predictions(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's root mean squared error against actual ratings, with the best model marked."""
+    """The league table of the delivered models, by root mean squared error.
+
+    The mean is over the matches of `prediction_errors`. A model without any has a null error.
+    """
     delivered = read_table(spark, data_dir, "predictions")
     return evaluation.rmse_by_model(read_predictions(spark, data_dir), read_ratings(spark, data_dir), delivered)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Models two by two on exactly the same ratings, so that differing coverage cannot decide the winner."""
+    """Head-to-head errors on the ratings that both models score, since skipping hard cases flatters `rmse`.
+
+    A model that scores a pair several times counts with its mean. `n_a_closer` and `n_b_closer` are the
+    ratings on which each has the smaller error.
+    """
     return evaluation.compare_models(read_predictions(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's error by how many ratings the film and the user have."""
+    """Whether a model is weak on obscure films or on light users: its errors per band of rating counts.
+
+    Films are `low` up to 200 ratings and `high` above 500; users are `low` up to 20 and `high` above 100.
+    """
     return evaluation.error_by_support(read_predictions(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What users really gave, for each model and half star of predicted rating."""
+    """Whether a predicted four stars means four stars: actual ratings per model and level of prediction.
+
+    `bin` is twice the prediction, cut to a whole number from 0 to 10. In a well-calibrated model,
+    `avg_rating` follows `avg_prediction`.
+    """
     return evaluation.calibration(read_predictions(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights that combine the models into one predictor, and its test error beside each model's."""
+    """Whether a mix of the delivered models beats each of them: the mixing weights and the test errors.
+
+    The weights are a ridge regression on the training ratings that every model scores.
+    """
     return evaluation.blend(read_predictions(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def top_k_predictions(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """The highest predictions of each model for each user."""
+    """Turn delivered scores into one ranked list per model and user."""
     return list_quality.top_predictions(read_predictions(spark, data_dir), length)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """Precision, recall and NDCG of each model's lists against the films that users liked."""
+    """How many liked films each model's lists contain, and how high up: precision, recall and NDCG.
+
+    A list is a model's best distinct films for a user, and a film is liked from four stars. The metrics are
+    means over the users who have a list and like at least one film.
+    """
     return list_quality.ranking_metrics(read_predictions(spark, data_dir), read_ratings(spark, data_dir), length)
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """How much of the catalog each model's lists reach, and how strongly they lean to popular films."""
+    """Whether a model shows everybody the same few hits: the reach and evenness of its lists.
+
+    `avg_popularity` is the mean number of ratings of a listed film. `gini` is 0 if all catalog films are
+    listed equally often, and nears 1 if a few take every place.
+    """
     stats, catalog = item_stats(read_ratings(spark, data_dir)), read_catalog(spark, data_dir)
     return list_quality.catalog_coverage(read_predictions(spark, data_dir), stats, catalog, length)
 

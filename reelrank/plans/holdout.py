@@ -17,7 +17,7 @@ def split_ratings(
     seed: int = defaults.SPLIT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Label each rating train, validation or test, the same way on every run.
+    """Label each rating train, validation or test by a hash of its ids, so that experiments are repeatable.
 
     Given an `output_dir`, also store the three sets separately, and the held-out pairs without ratings.
     """
@@ -44,19 +44,29 @@ def mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test error of always predicting the training mean."""
+    """The bar for every model: how far off the training mean is as a guess for the test ratings.
+
+    Every test row is scored, also those that a factor model would have to leave out.
+    """
     return baselines.mean_baseline(materialize(matrix.summarise(split_ratings(spark, data_dir), "split")))
 
 
 def split_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each split a model fitted to the training set cannot score, and why."""
+    """Count the held-out ratings that no model can be asked about, because train lacks their user or film.
+
+    A rating is scorable if both its user and its film occur in train; it can count as unknown for both.
+    """
     return audit.cold_start_report(matrix.split_cells(read_ratings(spark, data_dir)))
 
 
 def bias_baseline_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = 5, damping: float = 5.0
 ) -> DataFrame:
-    """Fit and store an offset per film and per user, and give the errors after each iteration."""
+    """A tougher bar than the mean: learn who rates kindly and which films please, and trace the errors.
+
+    The prediction is the training mean plus both offsets. An offset is a mean residual that `damping`
+    imagined ratings draw towards 0.
+    """
     model = baselines.fit_biases(matrix.split_cells(read_ratings(spark, data_dir)), iterations, damping)
     with Versions(output_folder(spark, output_dir, "bias_baseline_fit") / "offsets").next().staged() as draft:
         draft.write_tables({"items": model.item_offsets, "users": model.user_offsets})
@@ -65,5 +75,9 @@ def bias_baseline_fit(
 
 
 def chart_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the chart works as a recommender on held-out ratings: the bar for personal lists."""
+    """The bar for personal lists: how often simply offering the chart hits a film that the user likes.
+
+    A user's list is the training set's chart without the films they rated there, cut at `k` = 5, 10 and 20.
+    A hit is a listed film to which they gave four stars or more in test.
+    """
     return chart_lists.chart_hit_rate(read_ratings(spark, data_dir), read_catalog(spark, data_dir))

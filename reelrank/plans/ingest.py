@@ -20,7 +20,7 @@ CATALOG_COLUMNS = ["line_id", "item_id", "title"]
 def load_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False, files: str | None = None
 ) -> DataFrame:
-    """Load rating lines into a typed table, and quarantine the malformed ones with file name and reason.
+    """Turn raw rating lines into typed rows; unreadable ones go to quarantine with file name and reason.
 
     `files` names text files, plain or gzipped, to read in place of the `rating_lines` table. With
     `strict`, a malformed line fails the job.
@@ -33,7 +33,7 @@ def load_ratings(
 def load_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False, files: str | None = None
 ) -> DataFrame:
-    """Load catalog lines into a table of ids and titles, and quarantine the malformed ones with a reason.
+    """Turn raw catalog lines into ids and titles; unreadable ones go to quarantine with a reason.
 
     `files` names UTF-8 text to read in place of the `movie_lines` table. With `strict`, a malformed
     line fails the job.
@@ -49,9 +49,11 @@ def new_user_ratings(
     output_dir: str | None = None,
     batch: DataFrame | Iterable[Sequence] | None = None,
 ) -> DataFrame:
-    """Store a batch of sign-up ratings, and check each user against the sign-up rules.
+    """Store what people entered at sign-up, and say who of them is ready for recommendations.
 
-    `batch` is a table or inline (user, item, rating) rows, by default the `new_ratings` table.
+    `batch` is a table or inline (user, item, rating) rows, by default the `new_ratings` table. A user is
+    `ready` with an id that the stored ratings lack and ten different catalog films rated from 1 to 5.
+    The check only reports; no job drops the users who fail it.
     """
     ratings = as_ratings(spark, read_table(spark, data_dir, "new_ratings") if batch is None else batch)
     batches = Versions(output_folder(spark, output_dir, "new_user_ratings") / "signup_ratings")
@@ -60,10 +62,19 @@ def new_user_ratings(
 
 
 def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's good lines and each kind of fault, to decide whether to load it."""
+    """A dry run of the load, to decide whether to accept a delivery: lines per file and verdict.
+
+    A line's verdict is the first of `blank`, `too_few_fields`, `bad_user_id`, `bad_item_id`, `bad_rating`
+    and `off_scale` that applies, else `ok`. `load_ratings` takes the last two kinds.
+    """
     return file_verdicts(parse_rating_lines(read_table(spark, data_dir, "rating_lines")))
 
 
 def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the stored ratings: size, density, unusable rows, repeats, conflicts and unknown films."""
+    """A one-row health report on the stored ratings, to read before trusting charts or models.
+
+    Apart from `n_rows` and `n_unusable`, the counts are over usable rows. A repeat is a further copy of a
+    whole row; a pair is conflicting if it has different ratings; `density` is the filled share of the
+    matrix.
+    """
     return audit.audit_ratings(read_table(spark, data_dir, "ratings"), read_catalog(spark, data_dir))

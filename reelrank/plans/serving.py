@@ -29,7 +29,7 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of the saved model's absolute errors over all ratings."""
+    """How large the saved model's typical and worst misses are, as approximate percentiles."""
     return error_quantiles(read_saved_model(spark, data_dir).score(read_ratings(spark, data_dir).drop("rated_at")))
 
 
@@ -39,7 +39,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new user paired with every catalog film that they have not rated."""
+    """`candidate_pairs` less the films that the user rated at sign-up."""
     new_ratings = read_new_ratings(spark, data_dir)
     return candidates.candidate_pairs(new_ratings, read_catalog(spark, data_dir), seen=new_ratings)
 
@@ -52,7 +52,11 @@ def published_lists(folder: Folder) -> VersionedTable:
 def recommend_all_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Publish the best unseen, widely rated films for every user of the saved model, replacing all lists."""
+    """The full refresh of personal lists: each known user's best unseen films, replacing all earlier lists.
+
+    A film qualifies if it is catalogued, has a vector and has more than 200 ratings. Ties go to the lower
+    id.
+    """
     table = published_lists(output_folder(spark, output_dir, "recommendations"))
     lists = _saved_model_lists(spark, data_dir, read_eligible_items(spark, data_dir), length)
     table.replace(_for_publication(lists, read_catalog(spark, data_dir), refreshed=False))
@@ -62,7 +66,7 @@ def recommend_all_users(
 def refresh_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Replace the published lists of the users whom a delivery of ratings touches, without retraining.
+    """The quick refresh between full ones: new lists only for the users who have just rated something.
 
     Their vectors are fitted anew to their stored and delivered ratings, so an earlier delivery counts
     once it has been stored. If `output_dir` has no lists yet, those of `recommend_all_users` come first.
@@ -82,26 +86,34 @@ def refresh_recommendations(
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """Lists for every user of the saved model from a shortlist of films: cheaper, at the price of a few misses."""
+    """A cheaper `recommend_all_users` for large catalogs, which searches only a shortlist of films.
+
+    The predictions are true and the lists are full. Only the choice of films can differ from
+    `recommend_all_users`.
+    """
     model, eligible = read_saved_model(spark, data_dir), read_eligible_items(spark, data_dir)
     return recommending.nearly_best_unseen(model.users, eligible, read_ratings(spark, data_dir), model.rank, length)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """Give each recommendation a reason: the most similar film that the user has rated highly."""
+    """The "because you liked" line for every entry of the personal lists.
+
+    The reason is the film, among those the user gave four stars or more, whose vector has the highest
+    cosine (`similarity`) with the recommended one. It is null if there is none.
+    """
     lists = _saved_model_lists(spark, data_dir, read_eligible_items(spark, data_dir), length)
     items, catalog = read_table(spark, data_dir, "item_factors"), read_catalog(spark, data_dir)
     return recommending.explain(lists, read_ratings(spark, data_dir), items, catalog, vector_length(items))
 
 
 def item_audiences(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """For each widely rated film, the users most likely to enjoy it who have not rated it."""
+    """Whom to tell about a film: for each one that may be recommended, its likeliest fans yet to rate it."""
     model, eligible = read_saved_model(spark, data_dir), read_eligible_items(spark, data_dir)
     return recommending.best_audiences(model.users, eligible, read_ratings(spark, data_dir), model.rank, length)
 
 
 def recommend_from_chart(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """The best-rated unseen films for the users whom the saved model does not know."""
+    """The fallback for users without a vector: the top of the chart, less what they have already rated."""
     ratings = read_ratings(spark, data_dir)
     known = read_table(spark, data_dir, "user_factors").select("user_id")
     chart = whole_chart(item_stats(ratings), read_catalog(spark, data_dir))
@@ -109,13 +121,16 @@ def recommend_from_chart(spark: SparkSession, data_dir: str, length: int = LIST_
 
 
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors in the saved model for new users, from their sign-up ratings, without retraining."""
+    """Place people who just signed up among the saved film vectors, so that they can be served at once.
+
+    A vector is the regularised least-squares fit to the user's ratings of films that have a vector.
+    """
     items = read_table(spark, data_dir, "item_factors")
     return fold_in.fold_in_users(to_cells(read_new_ratings(spark, data_dir)), items, AlsSettings(vector_length(items)))
 
 
 def fold_in_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors for the films that the saved model lacks, from known users' ratings, without retraining."""
+    """Place films that have no vector yet among the saved user vectors, by those users' ratings."""
     model = read_saved_model(spark, data_dir)
     ratings = read_ratings(spark, data_dir).drop("rated_at")
     of_unknown_items = attach(ratings, model.items.select("item_id"), "item_id", "left_anti")

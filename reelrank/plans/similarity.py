@@ -13,31 +13,48 @@ from reelrank.sources.workspace import materialize, output_folder
 
 
 def similar_items(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """For every film of the saved model, the widely rated films whose vectors are most like its own."""
+    """The "more like this" shelf of every film that has a vector, drawn from those that may be recommended.
+
+    `similarity` is the cosine. Films with an all-zero vector take no part.
+    """
     items, eligible = read_table(spark, data_dir, "item_factors"), materialize(read_eligible_items(spark, data_dir))
     return neighbours.similar_items(items, eligible, vector_length(items), length)
 
 
 def co_rated_neighbours(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """Each film's nearest neighbours straight from the users who rated both, with no model."""
+    """A "more like this" shelf that needs no training: films that the same people rate alike.
+
+    A neighbour has more than 200 ratings and shares at least ten users (`n_common`) with the film.
+    `similarity` is the cosine, over those users, of their ratings less their own mean; it must be positive.
+    """
     return co_rating.co_rated_neighbours(read_ratings(spark, data_dir), length)
 
 
 def recommend_by_item_neighbours(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """Recommend films to each new user from the neighbours of the films that they rated."""
+    """Lists for new users that need no training, pooled from the `co_rated_neighbours` of their films.
+
+    `prediction` is the user's mean rating of the `n_sources` films that have this one as a neighbour,
+    weighted by similarity.
+    """
     new_ratings = read_new_ratings(spark, data_dir)
     lists = co_rating.co_rated_neighbours(read_ratings(spark, data_dir), only_for=new_ratings)
     return co_rating.recommend_by_neighbours(new_ratings, lists, read_catalog(spark, data_dir), length)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
-    """Like-minded users for every user of the saved model, without comparing all pairs."""
+    """Each known user's closest matches in taste, at a cost that is linear in the number of users.
+
+    `similarity` is the true cosine. About nine in ten of the neighbours found are among the very nearest.
+    """
     users = read_table(spark, data_dir, "user_factors")
     return neighbours.similar_users(users, vector_length(users), length)
 
 
 def taste_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_segments: int = 8) -> DataFrame:
-    """Group the saved model's users into segments of similar taste, and store each one's size and mean vector."""
+    """Cluster the known users by their vectors, and store each cluster's size and centre.
+
+    Such a segment is named after its smallest user id, and `distance` is the user's from the segment's mean.
+    """
     users = read_table(spark, data_dir, "user_factors")
     segmentation = segment_users(users, vector_length(users), n_segments)
     Versions(output_folder(spark, output_dir, "taste_segments") / "segments").next().write_once(segmentation.segments)

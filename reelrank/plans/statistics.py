@@ -26,7 +26,7 @@ def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_stats_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated film of the catalog with its title, rating count and mean."""
+    """`item_stats` for the films that the catalog knows, with their titles."""
     return statistics.with_titles(item_stats(spark, data_dir), read_catalog(spark, data_dir))
 
 
@@ -36,26 +36,37 @@ def min_support_filter(spark: SparkSession, data_dir: str, min_ratings: int = de
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's activity, and how generous they are compared with others who rated the same films."""
+    """How much, over what time and how kindly each user rates.
+
+    `avg_item_rating` is what everybody gave, on average, to the films behind the user's ratings. A user
+    whose `avg_rating` lies above it is generous.
+    """
     return statistics.user_stats(read_ratings(spark, data_dir))
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a sudden wave of ratings, such as a voting campaign, may have distorted a film's mean."""
+    """Suspected voting campaigns: days on which a film drew far more ratings than usual.
+
+    Such a UTC day has at least 20 ratings of the film, and over ten times its daily average in the 28 days
+    before (`n_before`, `avg_before`). `n_one_time` of them come from accounts that rated only once.
+    """
     return statistics.rating_bursts(read_ratings(spark, data_dir))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Islands of users and films that no chain of ratings connects; predictions across them mean nothing."""
+    """The connected parts of the rating matrix. A model learns nothing about one part from another.
+
+    One row per user and per film. A part is named after its smallest item id.
+    """
     return rating_components(read_ratings(spark, data_dir))
 
 
 def approx_item_raters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate each film's distinct raters per year and overall, and store the sketches for later roll-ups."""
+    """Audience sizes per film, by year and in total, from sketches that are stored for later roll-ups."""
     stored = Versions(output_folder(spark, output_dir, "approx_item_raters") / "rater_sketches")
     return sketches.estimate_raters(stored.next().write_once(sketches.rater_sketches(read_ratings(spark, data_dir))))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far the audiences of the 50 most-rated films overlap."""
+    """For every two of the 50 biggest films, roughly how many people rated both, and how many either."""
     return sketches.audience_overlap(read_ratings(spark, data_dir))

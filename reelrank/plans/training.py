@@ -35,7 +35,10 @@ def als_fit(
     regularisation: float = REGULARISATION,
     seed: int = MODEL_SEED,
 ) -> DataFrame:
-    """Fit the factor model to the training ratings, store it with its settings, and give its vectors."""
+    """Learn user and film vectors from the train split, and store them with their settings.
+
+    One row per user and per film in train, told apart by `side`.
+    """
     train = training_cells(read_ratings(spark, data_dir))
     model = training.fit(train, AlsSettings(rank, iterations, regularisation, seed))
     models = Versions(output_folder(spark, output_dir, "als_fit") / "model")
@@ -45,7 +48,10 @@ def als_fit(
 def als_implicit_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = RANK, confidence: float = 10.0
 ) -> DataFrame:
-    """Fit and store a factor model of what users choose to rate, whatever stars they give."""
+    """Learn and store vectors that predict interest, not stars: the mere act of rating is the signal.
+
+    Dot products aim at 1 for rated pairs, with the weight `confidence`, and at 0 for all other pairs.
+    """
     seen = materialize_large(training.seen_cells(read_ratings(spark, data_dir)))
     model = training.fit(seen, AlsSettings(rank, confidence=confidence))
     models = Versions(output_folder(spark, output_dir, "als_implicit_fit") / "implicit_model")
@@ -53,7 +59,7 @@ def als_implicit_fit(
 
 
 def als_predict(spark: SparkSession, data_dir: str, rank: int = RANK) -> DataFrame:
-    """Fit the factor model to the training ratings, and predict the test rows that it can score."""
+    """A freshly trained model's prediction for each test row whose user and film it knows."""
     ratings = read_ratings(spark, data_dir)
     model = training.fit(training_cells(ratings), AlsSettings(rank))
     return model.score(with_split(ratings).where(in_split(TEST)).select(PAIR))
@@ -74,7 +80,11 @@ def als_test_rmse(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RAN
 def select_and_test_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, ranks: Sequence[int] = RANKS
 ) -> DataFrame:
-    """From the raw lines: pick a rank, store that model, and compare its test error with the mean's."""
+    """Model selection on the raw lines: try each rank, store the winner, and report its test error.
+
+    One row per rank; only the best by validation error has a `test_rmse`. `baseline_rmse` covers every test
+    row, the model's errors only the rows it can score. Fails if no validation row can be scored.
+    """
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
     cells = split_cells(parsed.accepted(*PAIR, "rating"))
     choice = selection.choose_rank(cells, ranks)
@@ -84,7 +94,7 @@ def select_and_test_model(
 
 
 def als_retrain_rmse(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
-    """The best rank's test error before and after refitting with new users' ratings, to see they do no harm."""
+    """A regression check for onboarding: the test error without and with sign-up ratings in training."""
     cells = split_cells(read_ratings(spark, data_dir))
     before = selection.choose_rank(cells, ranks).model
     after = selection.refit_with(before, cells, read_new_ratings(spark, data_dir))
@@ -105,7 +115,7 @@ def als_grid_search(
     regularisations: Sequence[float] = (0.03, 0.1, 0.3),
     trials_per_pass: int = 3,
 ) -> DataFrame:
-    """Tune rank and regularisation on the validation set.
+    """Try every combination of rank and regularisation, and mark the one that validates best.
 
     Started again in the same `output_dir`, also with a wider grid, it runs only the missing trials.
     `stores.resumable.GridSearch(folder).winner()` loads the best model.
@@ -124,12 +134,19 @@ def als_grid_search(
 
 
 def als_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, rank: int = RANK) -> DataFrame:
-    """How much the model's error varies: one row per held-out fold, beside the error of the mean."""
+    """Put error bars on the model: one fit per held-out fold, each beside the error of the mean.
+
+    Both errors cover the same rows: those whose user and film occur in the other folds.
+    """
     return backtesting.cross_validate(read_ratings(spark, data_dir), folds, AlsSettings(rank))
 
 
 def als_time_backtest(spark: SparkSession, data_dir: str, rank: int = RANK) -> DataFrame:
-    """Test the model as it would be used: train on the past and predict each following year."""
+    """An honest forecast error: each year's ratings are predicted by a model that saw only earlier years.
+
+    One row per UTC year but the first. The model's error and that of the past mean cover the same rows:
+    those whose user and film occur in earlier years.
+    """
     years = backtesting.backtest(timed(read_ratings(spark, data_dir)), utc_year("rated_at"), AlsSettings(rank))
     return years.withColumnRenamed("period", "year")
 
@@ -137,7 +154,7 @@ def als_time_backtest(spark: SparkSession, data_dir: str, rank: int = RANK) -> D
 def als_warm_start(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = ITERATIONS
 ) -> DataFrame:
-    """Retrain on all ratings from the saved film vectors, and store the new model.
+    """Bring the saved model up to date by training on from its film vectors, and store the result.
 
     Started again in the same `output_dir`, it goes on from the last finished iteration.
     """
@@ -150,14 +167,18 @@ def als_warm_start(
 
 
 def als_early_stop(spark: SparkSession, data_dir: str, max_iterations: int = 20, min_gain: float = 0.02) -> DataFrame:
-    """Trace the errors while retraining from the saved film vectors, until an iteration gains little."""
+    """The learning curve of a warm start on the train split, ending where more iterations stop paying.
+
+    `objective` is the squared error on train plus the regularisation penalty. The run stops once it falls
+    by no more than the share `min_gain`.
+    """
     items = read_table(spark, data_dir, "item_factors")
     cells = split_cells(training.of_known_items(read_ratings(spark, data_dir), items))
     return selection.trace_retraining(cells, items, AlsSettings(vector_length(items), max_iterations), min_gain)
 
 
 def promote_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = RANK) -> DataFrame:
-    """Train a model, and put it in service only if it beats the one in service on the same ratings.
+    """The release gate: a new model replaces the one in service only if its validation error is lower.
 
     `output_dir` is a `stores.models.ModelRegistry`. Until it has promoted a model, the saved one is in service.
     """

@@ -24,7 +24,7 @@ from reelrank.stores.item_totals import ItemTotals
 def append_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:
-    """Append new users' ratings to the stored training set.
+    """Grow the stored training set by a batch of sign-up ratings; nothing is replaced.
 
     A batch is appended once under its `batch_name`, by default a fingerprint of its rows.
     """
@@ -37,7 +37,11 @@ def append_ratings(
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a delivery of rating lines into the table of each user's current rating of each film."""
+    """Apply delivered lines to the table that holds one standing rating per user and film.
+
+    A pair's latest rating stands, and the highest among equally late ones. `action` says whether the
+    delivery `inserted` the pair, `updated` it or `kept` it. Malformed lines go to `quarantine`.
+    """
     output = output_folder(spark, output_dir, "upsert_ratings")
     table = CurrentRatings(output / "current_ratings")
     if not table.merges():
@@ -49,7 +53,11 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def merge_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a newer catalog file into the catalog: add films, correct titles, keep the films it omits."""
+    """Apply a catalog file to the stored catalog. The file's titles win, and no film is ever dropped.
+
+    An id's last line stands. `action` is `inserted`, `updated`, `unchanged`, or `retained` for an omitted
+    film.
+    """
     output = output_folder(spark, output_dir, "merge_catalog")
     table = VersionedTable(output / "catalog", f"{INPUT_TABLES['movies']}, action STRING")
     stored = table.read() if table.count() else read_catalog(spark, data_dir)
@@ -60,7 +68,10 @@ def merge_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def refresh_item_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add newly arrived rating files to the counts and means per film, without reading the history again."""
+    """Add a delivery to the running count and mean of each film, at the cost of the delivery alone.
+
+    Files are known by name and count once. `n_added` is how many of a film's ratings came from files.
+    """
     totals = ItemTotals(output_folder(spark, output_dir, "refresh_item_stats") / "item_stats")
     if not totals.exists():
         totals.start_from(read_ratings(spark, data_dir))

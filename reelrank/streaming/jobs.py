@@ -43,7 +43,7 @@ def stream_load_ratings(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Load rating lines as they arrive, storing a rating that is sent twice only once, however late the copy."""
+    """The continuous load: each distinct rating is stored once, however long after it a copy arrives."""
     output = output_folder(spark, output_dir, "stream_load_ratings")
     ratings = AppendTable(output / "ratings", TIMED_RATINGS)
     quarantine = AppendTable(output / "quarantine", RATING_QUARANTINE)
@@ -75,7 +75,7 @@ def stream_top_rated_items(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the chart of the best-rated films current, publishing a whole chart after each batch."""
+    """The live chart, published whole after every batch."""
     output = output_folder(spark, output_dir, "stream_top_rated_items")
     chart, catalog = VersionedTable(output / "chart", CHART), read_catalog(spark, data_dir)
     stats = item_stats(usable(stream_table(spark, data_dir, "ratings", files_per_batch)))
@@ -90,7 +90,7 @@ def stream_weekly_chart(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Track the most-rated films of each week, publishing a past week again when ratings for it come late."""
+    """What people are rating this week and did in past ones. A late rating revises its own week."""
     output = output_folder(spark, output_dir, "stream_weekly_chart")
     charts = VersionedTable(output / "weekly_charts", WEEKLY_CHARTS, ["week_start"])
     ratings = timed(usable(stream_table(spark, data_dir, "ratings", files_per_batch)))
@@ -117,7 +117,7 @@ def stream_current_item_stats(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep counts and means per film current, with a user's newer rating replacing their older one."""
+    """Live counts and means in which everybody has one vote per film: their latest."""
     output = output_folder(spark, output_dir, "stream_current_item_stats")
     current = CurrentRatings(output / "current_ratings")
     stats = VersionedTable(output / "item_stats", CURRENT_STATS, ["item_id"])
@@ -146,7 +146,7 @@ def stream_model_error(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Watch the saved model's error and coverage month by month as real ratings come in."""
+    """A drift monitor: per month, how many ratings the saved model can score, and how well."""
     output = output_folder(spark, output_dir, "stream_model_error")
     report, model = VersionedTable(output / "model_error", MODEL_ERRORS, ["month"]), read_saved_model(spark, data_dir)
     ratings = timed(usable(stream_table(spark, data_dir, "ratings", files_per_batch)))
@@ -177,7 +177,7 @@ def stream_new_user_recommendations(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Recommend films to new users once they have rated ten, and revise the list with each further rating."""
+    """Live onboarding: a list appears with a user's tenth film, and follows every rating after it."""
     output = output_folder(spark, output_dir, "stream_new_user_recommendations")
     lists = VersionedTable(output / "new_user_lists", RECOMMENDATIONS, ["user_id"])
     items = read_table(spark, data_dir, "item_factors")

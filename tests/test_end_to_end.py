@@ -1,4 +1,6 @@
 import gzip
+import re
+from pathlib import Path
 
 import pytest
 
@@ -91,6 +93,8 @@ def test_command_line_job_stores_its_result(command, messy_dir, output):
     assert_same_rows((output / "min_support_filter/version=0").read(), duck(messy_dir, statistics_sql.ITEM_STATS))
 
 
-def test_command_line_describes_every_job(command, capsys):
+def test_every_job_is_listed_and_documented(command, capsys):
     command("list")
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+    catalog = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE) == list(JOBS)
