@@ -21,7 +21,7 @@ from reelrank.kernels.least_squares import Loss, cell_equations, item_equations,
 from reelrank.operators.joins import WORD_BYTES, KeyedFacts, collect_if_few
 from reelrank.operators.partial_sums import gram_matrix, reduce_by_key
 from reelrank.session import broadcast_limit
-from reelrank.sources.workspace import materialize
+from reelrank.sources.workspace import materialize, materialize_large
 
 CELL_COLUMNS = ["user_id", "item_id", "n", "total", "models"]
 
@@ -109,7 +109,7 @@ class _JoinedAlternation:
     """For any number of items: each half joins the cells with the other side's vectors."""
 
     def __init__(self, cells: DataFrame, items: DataFrame, losses: Sequence[Loss]) -> None:
-        cells = materialize(cells)
+        cells = materialize_large(cells)
         self._by_user = KeyedFacts(cells, "user_id")
         self._by_item = KeyedFacts(cells, "item_id")
         self._losses = losses

@@ -17,6 +17,7 @@ from reelrank.operators.model import FactorModel, vector_length
 from reelrank.operators.parsing import parse_rating_lines
 from reelrank.operators.training import AlsSettings
 from reelrank.plans.inputs import read_new_ratings, read_ratings, read_saved_model
+from reelrank.session import side_by_side
 from reelrank.sources.inputs import inline_table, input_sizes, read_table, table_path
 from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import materialize, materialize_large, output_folder
@@ -61,8 +62,12 @@ def als_implicit_fit(
 def als_predict(spark: SparkSession, data_dir: str, rank: int = RANK) -> DataFrame:
     """A freshly trained model's prediction for each test row whose user and film it knows."""
     ratings = read_ratings(spark, data_dir)
-    model = training.fit(training_cells(ratings), AlsSettings(rank))
-    return model.score(with_split(ratings).where(in_split(TEST)).select(PAIR))
+    model, pairs = side_by_side(
+        spark,
+        lambda: training.fit(training_cells(ratings), AlsSettings(rank)),
+        lambda: materialize_large(with_split(ratings).where(in_split(TEST)).select(PAIR)),
+    )
+    return model.score(pairs)
 
 
 def als_rank_search(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
