@@ -8,22 +8,38 @@ import pyarrow as pa
 from reelrank.kernels.arrays import to_matrix
 from reelrank.kernels.top_scores import Search, Vectors, best_matches
 
-PLACED = "id BIGINT, features ARRAY<DOUBLE>, place BINARY"
+PLACED = "id BIGINT, features ARRAY<DOUBLE>, place BINARY, stretch INT"
 
 
-def place_on_curves(batches: Iterable[pa.RecordBatch], rank: int, curves: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """Each vector once per curve, with a sort key: the curve, then its coordinates' bits interleaved."""
+def sort_keys(vectors: Vectors, curve: int, seed: int) -> np.ndarray:
+    """Bytes: the curve's number, the coordinates' bits interleaved, and the id to tell equal vectors apart."""
+    count, rank = vectors.matrix.shape
+    random = np.random.default_rng([seed, curve])
+    rotation, _ = np.linalg.qr(random.normal(size=(rank, rank)))
+    in_unit_cube = (vectors.matrix @ rotation + random.uniform(1, 3, rank)) / 4
+    digits = (in_unit_cube * (2**16 - 1)).astype(">u2").view(np.uint8).reshape(count, rank, 2)
+    bits = np.unpackbits(digits, axis=2).transpose(0, 2, 1).reshape(count, 16 * rank)
+    keys = np.empty(count, dtype=[("curve", "u1"), ("place", "u1", 2 * rank), ("id", ">i8")])
+    keys["curve"], keys["place"], keys["id"] = curve, np.packbits(bits, axis=1), vectors.ids
+    return keys.view(f"S{keys.itemsize}")
+
+
+def stretch_ends(sample: Vectors, stretches: int, curves: int, seed: int) -> np.ndarray:
+    """The keys that cut the curves into stretches with equally many of the sampled vectors."""
+    keys = np.sort(np.concatenate([sort_keys(sample, curve, seed) for curve in range(curves)]))
+    return np.concatenate([stretch[-1:] for stretch in np.array_split(keys, stretches)])[: stretches - 1]
+
+
+def place_on_curves(
+    batches: Iterable[pa.RecordBatch], ends: np.ndarray, rank: int, curves: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """Each vector once per curve, with its sort key and the stretch that the key falls in."""
     for batch in batches:
-        vectors = to_matrix(batch["features"], rank)
+        vectors = Vectors(batch["id"].to_numpy(), to_matrix(batch["features"], rank))
         for curve in range(curves):
-            random = np.random.default_rng([seed, curve])
-            rotation, _ = np.linalg.qr(random.normal(size=(rank, rank)))
-            in_unit_cube = (vectors @ rotation + random.uniform(1, 3, rank)) / 4
-            digits = (in_unit_cube * (2**16 - 1)).astype(">u2").view(np.uint8).reshape(-1, rank, 2)
-            bits = np.unpackbits(digits, axis=2).transpose(0, 2, 1).reshape(len(batch), -1)
-            keys = np.insert(np.packbits(bits, axis=1), 0, curve, axis=1)
-            places = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys.ravel())])
-            yield batch.append_column("place", places.cast(pa.binary()))
+            keys = sort_keys(vectors, curve, seed)
+            placed = batch.append_column("place", pa.array(keys.tolist(), pa.binary()))
+            yield placed.append_column("stretch", pa.array(np.searchsorted(ends, keys), pa.int32()))
 
 
 def search_windows(

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.numbers import SCORE_DECIMALS
-from reelrank.kernels.curves import PLACED, place_on_curves, search_windows
+from reelrank.functions.splitting import drawn
+from reelrank.kernels.curves import PLACED, place_on_curves, search_windows, stretch_ends
 from reelrank.kernels.top_scores import MATCHES, Search, read_vectors
 from reelrank.operators.ranking import top_rows_per_group
 from reelrank.operators.vector_search import search_vectors, unit_vectors
 from reelrank.session import tasks_for
 
+# Task boundaries come from a fixed draw of users. Spark's own range sampling differs from run to run.
+SAMPLED_PER_TASK = 20
+
 
 def similar_items(items: DataFrame, candidates: DataFrame, rank: int, length: int = defaults.LIST_LENGTH) -> DataFrame:
     """For each item with a non-zero vector, the other candidates with the highest cosine."""
@@ -33,9 +37,12 @@ def similar_users(
     units = unit_vectors(users.select(F.col("user_id").alias("id"), "features"), rank)
     # With these in every window, even a window that is cut short yields full lists.
     spares = read_vectors(units.orderBy("id").limit(length + 1).toArrow(), rank)
-    tasks = tasks_for(users.sparkSession, users.count(), window)
-    placed = units.mapInArrow(lambda batches: place_on_curves(batches, rank, curves, seed), PLACED)
-    in_order = placed.repartitionByRange(tasks, "place", "id").sortWithinPartitions("place", "id").drop("place")
+    n_users = users.count()
+    tasks = tasks_for(users.sparkSession, n_users, window)
+    sample = read_vectors(units.where(drawn("id", SAMPLED_PER_TASK * tasks, n_users)).toArrow(), rank)
+    ends = stretch_ends(sample, tasks, curves, seed)
+    placed = units.mapInArrow(lambda batches: place_on_curves(batches, ends, rank, curves, seed), PLACED)
+    in_order = placed.repartitionById(tasks, "stretch").sortWithinPartitions("place").select("id", "features")
     found = in_order.mapInArrow(lambda batches: search_windows(batches, spares, window, Search(rank, length)), MATCHES)
     distinct = found.drop("position").repartition("owner_id").distinct()
     lists = top_rows_per_group(distinct, ["owner_id"], [F.desc("score"), "match_id"], length)

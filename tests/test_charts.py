@@ -25,6 +25,7 @@ def test_near_equal_means_are_ordered_by_title_from_z_to_a(spark):
 
 
 def test_chart_from_lines(spark, tmp_path, caplog):
+    # The films and the malformed lines are made up for the test.
     stars = {10: [4, 5, 3], 20: [4, 4, 4], 30: [5, 5], 99: [5, 5, 5]}
     lines = [f"1::{item}::{value}" for item, values in stars.items() for value in values] + ["x::30::5", "1::30::x", ""]
     catalog = ["10::Alpha", "20::Beta", "30::Gamma", "40::Delta", "10::Omega", "no id"]

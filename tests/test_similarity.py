@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from reelrank.operators.co_rating import co_rated_neighbours
+from reelrank.operators.neighbours import similar_users
 from reelrank.plans import similarity, similarity_sql
 from reelrank.plans.inputs import read_ratings
 from tests.brute_force import saved_vectors
@@ -41,6 +42,12 @@ def test_similar_users_without_clusters_but_with_a_crowd_of_equals(spark, tmp_pa
     check_similar_users(spark, write_tables(tmp_path, user_factors=list(enumerate(vectors.tolist()))))
 
 
+def test_similar_users_are_the_same_on_every_run(spark):
+    features = "transform(sequence(1, 8), i -> sin(hash(id, i))) AS features"
+    users = spark.range(6000).selectExpr("id AS user_id", features)
+    assert_same_rows(similar_users(users, 8), similar_users(users.repartition(3), 8).toArrow(), tolerance=0)
+
+
 def test_taste_segments(spark, sample_dir, output):
     members = similarity.taste_segments(spark, sample_dir, output.path).toPandas()
     vectors = saved_vectors(sample_dir, "user")

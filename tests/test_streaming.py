@@ -64,6 +64,7 @@ def test_stream_survives_stops_and_picks_up_new_files(spark, messy_dir, tmp_path
 
 
 def test_streamed_lines_are_quarantined_once(spark, tmp_path, output):
+    # The malformed lines are made up for the test.
     data = write_tables(tmp_path, rating_lines=[(1, "a", "1::2::4"), (2, "a", "broken"), (3, "a", "broken")])
     add_file(data, "rating_lines", [(4, "b", "1::2::4.00::never"), (5, "b", "1::2::x")])
     assert rows_of(jobs.stream_load_ratings(spark, data, output.path, files_per_batch=1)) == [(1, 2, 4.0, None)]

@@ -22,6 +22,7 @@ def test_a_retried_batch_is_not_appended_twice(spark, tmp_path, output):
 
 def test_upsert_survives_a_stop_and_a_repeat(spark, tmp_path, output):
     stored = [(1, item, 3.0, datetime.fromtimestamp(100, UTC)) for item in range(1, 7)]
+    # Made-up lines: newer, older, re-sent, higher at the same time, without a time, new, and malformed.
     lines = ["1::1::1::101", "1::2::5::99", "1::3::3::100", "1::4::4::100", "1::5::5", "1::7::2", "broken"]
     data = write_tables(tmp_path, ratings=stored, rating_lines=[(n, "f", line) for n, line in enumerate(lines)])
     with stopped_before_publishing("current_ratings/version=1"):
