@@ -67,10 +67,11 @@ def fit_biases(cells: DataFrame, iterations: int = 5, damping: float = 5.0) -> B
     mean = _train_mean(cells).first()[0]
     centred = cells.withColumn("total", F.col("total") - F.col("n") * F.lit(mean).cast("double"))
     items = materialize(centred.groupBy("item_id").agg(_offset(F.lit(0), damping).alias("next_offset")))
-    # With few items no user has many cells, so they can stay partitioned by user for all passes.
-    few_items = fits_broadcast(items)
+    # A user has at most one cell per item. If that is within a task's share, cells can stay partitioned by user.
+    n_cells = cells.count()
+    tasks = tasks_for(cells.sparkSession, n_cells, MIN_CELLS_PER_TASK)
+    few_items = items.count() <= n_cells / tasks and fits_broadcast(items)
     if few_items:
-        tasks = tasks_for(cells.sparkSession, cells.count(), MIN_CELLS_PER_TASK)
         centred = centred.repartition(tasks, "user_id").sortWithinPartitions("user_id").persist()
     with_user_offsets = _user_offsets_in_place if few_items else _user_offsets_by_join
     by_item, trace = KeyedFacts(centred, "item_id"), []

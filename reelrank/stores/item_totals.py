@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import attach, collect_if_few
 from reelrank.operators.parsing import parse_rating_lines
 from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import conform, inline_table
 from reelrank.sources.tables import Versions
+from reelrank.sources.workspace import materialize
 
 TOTALS = "item_id BIGINT, n_ratings BIGINT, total DOUBLE, n_added BIGINT"
 FILES = "file_name STRING"
 
+MAX_NAMES_IN_FILTER = 1000
+
 
 class ItemTotals:
     """Each version holds the totals together with the names of the files in them, so none counts twice."""
@@ -30,11 +33,11 @@ class ItemTotals:
         """Add the lines of whole files; files whose name is already counted are passed over."""
         latest = self._versions.latest()
         counted = (latest / "files").read(FILES)
-        fresh = attach(lines, counted, "file_name", "left_anti")
-        added = _totals(parse_rating_lines(fresh).accepted("item_id", "rating"))
+        new_files = materialize(lines.select("file_name").distinct().join(counted, "file_name", "left_anti"))
+        added = _totals(parse_rating_lines(_lines_of(new_files, lines)).accepted("item_id", "rating"))
         both = (latest / "totals").read(TOTALS).unionByName(added.withColumn("n_added", F.col("n_ratings")))
         totals = both.groupBy("item_id").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
-        self._publish(totals, counted.union(fresh.select("file_name").distinct()))
+        self._publish(totals, counted.union(new_files))
 
     def read(self) -> DataFrame:
         totals = (self._versions.latest() / "totals").read(TOTALS)
@@ -46,5 +49,13 @@ class ItemTotals:
             draft.write_tables({"totals": conform(totals, TOTALS), "files": files})
 
 
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """A few names become a filter that reaches the scan, which then skips the other files' data."""
+    names = collect_if_few(files, MAX_NAMES_IN_FILTER)
+    if names is None:
+        return attach(lines, files, "file_name", "left_semi")
+    return lines.where(F.col("file_name").isin(names["file_name"].to_pylist()))
+
+
 def _totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))

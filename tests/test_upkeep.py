@@ -69,3 +69,9 @@ def test_each_file_counts_once_however_refreshes_are_grouped(spark, messy_dir, t
         upkeep.refresh_item_stats(spark, without_history, output.path)
     refreshed = upkeep.refresh_item_stats(spark, without_history, output.path)
     assert_same_rows(refreshed, duck(messy_dir, upkeep_sql.REFRESH_ITEM_STATS))
+
+
+def test_a_delivery_of_very_many_files(spark, tmp_path, output):
+    for n_files in (1200, 2500):
+        data = write_tables(tmp_path / str(n_files), rating_lines=[(n, f"f{n}", "1::1::4") for n in range(n_files)])
+        assert rows_of(upkeep.refresh_item_stats(spark, data, output.path)) == [(1, n_files, 4.0, n_files)]
