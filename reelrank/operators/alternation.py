@@ -55,8 +55,8 @@ def solve_side(by_partner: KeyedFacts, partners: DataFrame, key: str, losses: Se
         for loss in losses
         if loss.confidence
     }
-    paired = by_partner.attach(partners.select(by_partner.key, *(loss.features for loss in losses)))
-    in_order = paired.drop(by_partner.key).sortWithinPartitions(key)
+    paired = by_partner.attach(partners.select(*by_partner.keys, *(loss.features for loss in losses)))
+    in_order = paired.drop(*by_partner.keys).sortWithinPartitions(key)
     shares = in_order.mapInArrow(lambda batches: cell_equations(batches, key, losses), PARTIAL_SUMS)
     return _solve_shares(shares, key, losses, unseen)
 

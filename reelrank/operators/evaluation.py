@@ -30,10 +30,9 @@ MAX_BLENDED_MODELS = 4096
 def matched_errors(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every match of a prediction with a rating of the same pair, with its squared error.
 
-    Either side may hold a flood of one pair. Both enter the join as bare shuffles and nothing
-    follows it, which is the shape in which adaptive execution splits a skewed partition.
+    A flood of one pair in the ratings is salted. One in the predictions is split by adaptive execution.
     """
-    matches = predictions.join(narrow_to(ratings, predictions, "user_id"), PAIR)
+    matches = attach(narrow_to(ratings.select(*PAIR, "rating"), predictions, "user_id"), predictions, PAIR)
     error = F.pow(F.col("rating") - F.col("prediction"), 2)
     return matches.select("model_name", *PAIR, "prediction", "rating", error.alias("squared_error"))
 

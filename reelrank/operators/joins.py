@@ -48,40 +48,41 @@ def collect_if_few(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 class KeyedFacts:
-    """A large table to which tables with one row per `key` are joined, perhaps many times."""
+    """A large table to which smaller tables are joined on `key`, perhaps many times."""
 
-    def __init__(self, facts: DataFrame, key: str) -> None:
+    def __init__(self, facts: DataFrame, key: str | list[str]) -> None:
         self.facts = facts
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else key
 
     def attach(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Broadcast `lookup` if it measures small enough, else shuffle with the heavy keys salted."""
         if fits_broadcast(lookup):
-            return self.facts.join(F.broadcast(lookup), self.key, how)
+            return self.facts.join(F.broadcast(lookup), self.keys, how)
         # The partition id separates identical copies and, unlike rand(), is the same in a retried task.
         one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self.facts.columns), F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
         salted, copies = self._with_salt(self.facts, one_salt), self._with_salt(lookup, every_salt)
-        return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
+        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.facts.isStreaming:
             marked = rows.withColumn("_salts", F.lit(STREAM_SALTS))
         else:
-            marked = rows.join(F.broadcast(self._heavy_keys), self.key, "left").fillna({"_salts": 1})
+            marked = rows.join(F.broadcast(self._heavy_keys), self.keys, "left").fillna({"_salts": 1})
         return marked.withColumn("_salt", salt).drop("_salts")
 
     @cached_property
     def _heavy_keys(self) -> DataFrame:
-        """The n-th heaviest key holds at most 1/n of the rows, so it needs 1/n of the slots."""
+        """The n-th heaviest key holds at most 1/n of the rows, so it needs at most 1/n of the slots."""
         slots = 4 * shuffle_partitions(self.facts.sparkSession)
-        weights = self.facts.sample(HEAVY_KEY_SAMPLE, seed=0).groupBy(self.key).count()
-        heaviest = top_rows(weights, [F.desc("count"), self.key], slots)
-        return materialize(heaviest.select(self.key, F.ceil(slots / F.col("position")).alias("_salts")))
+        weights = self.facts.sample(HEAVY_KEY_SAMPLE, seed=0).groupBy(self.keys).count()
+        heaviest = top_rows(weights, [F.desc("count"), *self.keys], slots)
+        salts = F.least(F.ceil(slots / F.col("position")), F.col("count"))
+        return materialize(heaviest.select(*self.keys, salts.alias("_salts")))
 
 
-def attach(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a table with one row per `key` to `facts`: inner, left, left_semi or left_anti.
+def attach(facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a smaller table to `facts`, whose `key` may be skewed: inner, left, left_semi or left_anti.
 
     `lookup` is read twice, so pass a stored or materialized table. If it is too large to broadcast,
     `facts` are read a second time too, to find their heavy keys.

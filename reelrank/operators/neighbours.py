@@ -38,7 +38,7 @@ def similar_users(
     # With these in every window, even a window that is cut short yields full lists.
     spares = read_vectors(units.orderBy("id").limit(length + 1).toArrow(), rank)
     n_users = users.count()
-    tasks = tasks_for(users.sparkSession, n_users, window)
+    tasks = tasks_for(users.sparkSession, n_users * curves, 2 * window)
     sample = read_vectors(units.where(drawn("id", SAMPLED_PER_TASK * tasks, n_users)).toArrow(), rank)
     ends = stretch_ends(sample, tasks, curves, seed)
     placed = units.mapInArrow(lambda batches: place_on_curves(batches, ends, rank, curves, seed), PLACED)

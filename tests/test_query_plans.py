@@ -1,8 +1,10 @@
 """The physical plans have the shape that the jobs' cost at scale depends on."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.jobs import JOBS
 from reelrank.session import overridden
@@ -51,12 +53,14 @@ def test_full_rankings_do_not_pass_through_one_task(plan, name):
     assert "SinglePartition" not in plan(name)
 
 
-@pytest.mark.parametrize("flooded", ["ratings", "predictions"])
-def test_a_flood_of_one_pair_is_split_when_matching_errors(spark, tmp_path, as_if_huge, flooded):
+@pytest.mark.parametrize("flooded, remedy", [("ratings", "_salt"), ("predictions", "skew=true")])
+def test_a_flood_of_one_pair_is_split_when_matching_errors(spark, tmp_path, as_if_huge, flooded, remedy):
     rows = [(user, 1, 3.0) for user in range(100)]
     data = write_tables(tmp_path, ratings=rows, predictions=rows)
     flood = spark.range(0, 60_000, numPartitions=6).selectExpr("7L AS user_id", "1L AS item_id", "double(id) AS value")
     flood.withColumnRenamed("value", flooded.removesuffix("s")).write.parquet(f"{data}/{flooded}.parquet", "append")
-    matches = JOBS["prediction_errors"](spark, data)
-    assert len(matches.collect()) == 60_100
-    assert "skew=true" in plan_of(matches)
+    matches = JOBS["prediction_errors"](spark, data).withColumn("task", F.spark_partition_id())
+    rows_per_task = Counter(row.task for row in matches.collect())
+    assert rows_per_task.total() == 60_100
+    assert max(rows_per_task.values()) < 0.6 * 60_100
+    assert remedy in plan_of(matches)
