@@ -17,7 +17,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("item_id").alias("low")))
     anchored = attach(ratings.select(PAIR), anchors, "user_id")
     links = materialize(anchored.select(F.col("item_id").alias("high"), "low").distinct())
-    roots = _roots(links.where(F.col("high") != F.col("low")))
+    roots = component_roots(links.where(F.col("high") != F.col("low")))
     items = materialize(
         links.select(F.col("high").alias("node"))
         .distinct()
@@ -36,7 +36,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     return attach(members, described, "node").select("side", "id", "component_id", "n_users", "n_items")
 
 
-def _roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """(node, lowest): the smallest node of each node's component, from edges with `high` above `low`.
 
     Alternates large-star and small-star steps (Kiveris et al., 2014), which shorten even the longest

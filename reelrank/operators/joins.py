@@ -5,7 +5,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from reelrank.functions.numbers import total
 from reelrank.operators.ranking import top_rows
@@ -23,7 +23,7 @@ STREAM_SALTS = 16
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """Measure a table of scalars, texts and arrays of numbers. This runs a job."""
+    """Measure a table of scalars, texts and arrays of numbers or of records of numbers. This runs a job."""
     fixed = F.lit(ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)).cast("long")
     return rows.agg(total(sum(map(_variable_bytes, rows.schema), fixed))).first()[0]
 
@@ -32,7 +32,9 @@ def _variable_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(field.name))
     if isinstance(field.dataType, ArrayType):
-        return F.zeroifnull(F.array_size(field.name)).cast("long") * WORD_BYTES
+        element = field.dataType.elementType
+        words = 2 + len(element) if isinstance(element, StructType) else 1
+        return F.zeroifnull(F.array_size(field.name)).cast("long") * words * WORD_BYTES
     return 0
 
 
