@@ -16,19 +16,17 @@ class Hashing:
 
     At radius R, a query's window on each of the `projections` reaches `half_width` * R to either side.
     The collision threshold lies `slack` standard deviations below the count that is expected of a vector
-    at distance R; more slack finds more and verifies more. The radius starts at `first_radius` and grows
-    by at most the factor `growth` at a time.
+    at distance R; more slack finds more and verifies more. The radius starts at `first_radius`.
     """
 
     projections: int = 128
     half_width: float = 1.2
     slack: float = 1.0
     first_radius: float = 0.25
-    growth: float = 1.4
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.projections, self.half_width, self.first_radius, self.growth - 1) <= 0 or self.slack < 0:
+        if min(self.projections, self.half_width, self.first_radius) <= 0 or self.slack < 0:
             raise ValueError(f"windows would never cover all vectors with {self}")
 
     @property
@@ -91,7 +89,9 @@ class CollisionIndex:
                 if distance <= radii[query] or not unverified[query].any():
                     searching.remove(query)
                 else:
-                    radii[query] = min(radii[query] * self.hashing.growth, distance)
+                    # Counts grow no faster than the radius, so this step does not flood the candidates.
+                    growth = min(max(threshold / max(collisions[query, unverified[query]].max(), 1), 1.08), 2)
+                    radii[query] = min(radii[query] * growth, distance)
             low, high = lower, higher
         return scores
 
