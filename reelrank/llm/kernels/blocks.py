@@ -56,6 +56,17 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers mixed by the SplitMix64 finaliser, so that every bit depends on all others."""
+    numbers = (numbers ^ numbers >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ numbers >> 27) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ numbers >> 31
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a row of stretches starts, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

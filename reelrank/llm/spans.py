@@ -26,6 +26,13 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def without(spans: Column, holes: Column) -> Column:
+    """What remains of disjoint spans when disjoint `holes` that lie inside them are cut out, in order."""
+    starts = F.sort_array(F.concat(spans["start"], holes["end"]))
+    ends = F.sort_array(F.concat(spans["end"], holes["start"]))
+    return F.filter(F.zip_with(starts, ends, span), lambda one: one["start"] < one["end"])
+
+
 def merged(spans: Column) -> Column:
     """The maximal runs that spans cover, in order. Spans that touch are joined.
 

@@ -17,7 +17,14 @@ from reelrank.sources.workspace import materialize, output_folder
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-Store = Callable[[DataFrame], DataFrame]
+# Parquet options for tables whose rows are megabytes each, so that neither writer nor reader holds many.
+LARGE_ROWS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
+Store = Callable[..., DataFrame]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,10 +85,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """
     folder, numbers = output_folder(spark, None, "scratch"), count()
 
-    def store(rows: DataFrame) -> DataFrame:
+    def store(rows: DataFrame, **options: str) -> DataFrame:
         table = folder / str(next(numbers))
         with overridden(spark, FREE_SHUFFLE_FILES):
-            rows.write.parquet(table.path)
+            rows.write.options(**options).parquet(table.path)
         return table.read(rows.schema)
 
     try:

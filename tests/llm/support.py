@@ -46,3 +46,16 @@ def marked_runs(marks) -> list[tuple[int, int]]:
     """(start, end) of each run of true values."""
     edges = [i for i, (before, here) in enumerate(zip([False, *marks], [*marks, False])) if before != here]
     return list(zip(edges[::2], edges[1::2]))
+
+
+def values_by_id(result: DataFrame) -> dict:
+    return {key: row[1:] for key, row in by_id(result).items()}
+
+
+def edited(original: list[str], seed: int, edits: int) -> str:
+    """The words with some replaced, removed or added."""
+    draw, copy = random.Random(seed), list(original)
+    for _ in range(edits):
+        place = draw.randrange(len(copy) + 1)
+        copy[place : place + draw.randrange(2)] = words(draw.random(), draw.randrange(2))
+    return " ".join(copy)
