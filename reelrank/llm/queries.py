@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.boilerplate import remove_boilerplate, visible_text
 from reelrank.llm.credentials import STRONG_DETECTORS, scan_credentials
+from reelrank.llm.decontamination import find_contamination
 from reelrank.llm.language import fit_languages, identify_languages
 from reelrank.llm.mixing import plan_mixture
+from reelrank.llm.near_duplicates import near_duplicate_groups
 from reelrank.llm.nearest import nearest_neighbours
+from reelrank.llm.repeats import remove_repeats
+from reelrank.llm.spans import covered
 from reelrank.llm.tables import read_table
+from reelrank.llm.token_files import read_token_files, write_token_files
+from reelrank.sources.workspace import output_folder
 
 # The training mix: each domain's share of it, and its size as a share of the corpus, both in tokens.
 DOMAIN_WEIGHTS = {"clean": 0.94, "low_quality": 0.05, "toxic": 0.01}
@@ -34,12 +40,39 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, and a Jaccard index of at least 0.75."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each web page, without the lines that its site repeats."""
     pages = read_table(spark, data_dir, "pages")
     return remove_boilerplate(pages.select("page_id", "url", visible_text(F.col("html")).alias("text")))
 
 
+def token_file_report(
+    spark: SparkSession, data_dir: str, docs: DataFrame | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write `docs` (by default `documents`) to `<output_dir>/tokens`, and read back each one's place and checksum."""
+    path = (output_folder(spark, output_dir, "token_file_report") / "tokens").path
+    write_token_files(read_table(spark, data_dir, "documents") if docs is None else docs, path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word phrases of the benchmark, and a digest of those items."""
+    report = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of the documents is held out of training, to measure accuracy."""
     docs = read_table(spark, data_dir, "documents")
@@ -64,3 +97,14 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings for each one whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every occurrence of a repeated 400-byte string goes, the first included."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        covered(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
