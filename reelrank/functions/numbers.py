@@ -41,3 +41,9 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """A sum, optionally over some of the rows, that is 0 rather than null when there are none."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def steady_sum(value: Column) -> Column:
+    """A sum that comes out the same in any order, as it is taken to 24 decimals. Beyond 1e14 it is a plain one."""
+    fixed = value.try_cast("decimal(38, 24)")
+    return F.coalesce(F.when(F.max(F.abs(value)) < 1e14, F.try_sum(fixed).cast("double")), F.sum(value))

@@ -8,13 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import comparable, root_mean, total
+from reelrank.functions.numbers import root_mean, steady_sum, total
 from reelrank.functions.splitting import TEST, TRAIN, in_split
-from reelrank.operators.joins import attach, narrow_to
+from reelrank.operators.joins import KeyedFacts, attach, narrow_to
 from reelrank.operators.matrix import PAIR, squared_error, to_cells, with_split
 from reelrank.operators.partial_sums import gram_matrix
 from reelrank.sources.inputs import inline_table
-from reelrank.sources.workspace import materialize
+from reelrank.sources.workspace import materialize, materialize_large
 
 # The highest rating counts that are still "low" and still "middle".
 ITEM_BANDS = (200, 500)
@@ -23,9 +23,6 @@ USER_BANDS = (20, 100)
 # Absolute errors that differ by no more than this are a tie.
 TIE_MARGIN = 1e-9
 
-# The blend's normal equations, which are solved in one piece, grow with the square of this.
-MAX_BLENDED_MODELS = 4096
-
 
 def matched_errors(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every match of a prediction with a rating of the same pair, with its squared error.
@@ -39,8 +36,12 @@ def matched_errors(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def _scores(predictions: DataFrame, *also_by: Column) -> DataFrame:
     """Per model and pair: the number `m` of predictions, their mean `score` and their variance."""
+    value, m = F.col("prediction"), F.count("*")
+    all_equal, mean = F.min(value) == F.max(value), steady_sum(value) / m
     return predictions.groupBy("model_name", *PAIR, *also_by).agg(
-        F.count("*").alias("m"), F.avg("prediction").alias("score"), F.var_pop("prediction").alias("variance")
+        m.alias("m"),
+        F.when(all_equal, F.min(value)).otherwise(mean).alias("score"),
+        F.when(all_equal, 0).otherwise(F.abs(steady_sum(value * value) / m - mean * mean)).alias("variance"),
     )
 
 
@@ -56,7 +57,7 @@ def _match_means(predictions: DataFrame, ratings: DataFrame, **also_by: Column)
             F.sum(matches).alias("n_scored"),
             (F.sum(matches * F.col("score")) / F.sum(matches)).alias("avg_prediction"),
             (F.sum(F.col("m") * F.col("total")) / F.sum(matches)).alias("avg_rating"),
-            root_mean(F.sum(errors), F.sum(matches)).alias("rmse"),
+            root_mean(steady_sum(errors), F.sum(matches)).alias("rmse"),
         )
     )
 
@@ -66,7 +67,7 @@ def rmse_by_model(predictions: DataFrame, ratings: DataFrame, models: DataFrame)
     measured = _match_means(predictions, ratings).select("model_name", "rmse", "n_scored")
     names = models.select("model_name").distinct()
     errors = materialize(names.join(measured, "model_name", "left").fillna({"n_scored": 0}))
-    ranked = errors.where(F.col("rmse").isNotNull()).orderBy(comparable(F.col("rmse")), "model_name")
+    ranked = errors.where(F.col("rmse").isNotNull()).orderBy("rmse", "model_name")
     return errors.withColumn("is_best", F.col("model_name").eqNullSafe(ranked.select("model_name").limit(1).scalar()))
 
 
@@ -77,7 +78,7 @@ def calibration(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _rating_counts(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy(*PAIR, "rating").agg(F.count("*").alias("n"))
+    return materialize_large(ratings.groupBy(*PAIR, "rating").agg(F.count("*").alias("n")))
 
 
 def _with_band(rows: DataFrame, ratings: DataFrame, side: str, limits: tuple[int, int]) -> DataFrame:
@@ -91,7 +92,7 @@ def error_by_support(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each model's squared and absolute error, by how many ratings the film and the user have."""
     panel = narrow_to(ratings, predictions, "user_id")
     predicted = predictions.groupBy("model_name", *PAIR, "prediction").agg(F.count("*").alias("m"))
-    matched = materialize(predicted.join(_rating_counts(panel), PAIR))
+    matched = materialize(KeyedFacts(_rating_counts(panel), PAIR).join_salted(predicted))
     banded = _with_band(_with_band(matched, panel, "user", USER_BANDS), ratings, "item", ITEM_BANDS)
     matches, error = F.col("m") * F.col("n"), F.abs(F.col("rating") - F.col("prediction"))
     return banded.groupBy("model_name", "item_band", "user_band").agg(
@@ -112,7 +113,8 @@ def compare_models(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
 
     The duels of a rating are generated and summed within one task, and never reach a shuffle.
     """
-    rated = _scores_side_by_side(predictions).join(_rating_counts(narrow_to(ratings, predictions, "user_id")), PAIR)
+    counted = KeyedFacts(_rating_counts(narrow_to(ratings, predictions, "user_id")), PAIR)
+    rated = counted.join_salted(_scores_side_by_side(predictions))
     firsts = rated.select("n", "rating", "scores", F.posexplode("scores").alias("index", "a"))
     later_models = F.slice("scores", F.col("index") + 2, F.size("scores"))
     duels = firsts.select("n", "rating", "a", F.explode(later_models).alias("b"))
@@ -131,9 +133,7 @@ def blend(predictions: DataFrame, ratings: DataFrame, penalty: float = 0.1) -> D
 
     Only ratings that every model scores take part: the train split to learn, the test split to compare.
     """
-    names = sorted(name for (name,) in predictions.select("model_name").distinct().take(MAX_BLENDED_MODELS + 1))
-    if len(names) > MAX_BLENDED_MODELS:
-        raise ValueError(f"cannot blend more than {MAX_BLENDED_MODELS} models")
+    names = sorted(name for (name,) in predictions.select("model_name").distinct().collect())
     complete = _scores_side_by_side(predictions).where(F.size("scores") == len(names))
     scores = complete.select(*PAIR, F.col("scores.score").alias("scores"))
     cells = materialize(with_split(scores.join(to_cells(narrow_to(ratings, predictions, "user_id")), PAIR)))

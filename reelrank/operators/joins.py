@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from functools import cached_property
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,15 @@ HEAVY_KEY_SAMPLE = 0.01
 # A stream's heavy keys cannot be known ahead, so each of its keys is split this many ways.
 STREAM_SALTS = 16
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """Measure a table of scalars, texts and arrays of numbers or of records of numbers. This runs a job."""
-    fixed = F.lit(ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)).cast("long")
-    return rows.agg(total(sum(map(_variable_bytes, rows.schema), fixed))).first()[0]
+    """Measure a table of scalars, texts and arrays of numbers or of records of numbers, in one job per DataFrame."""
+    if rows not in _measured:
+        fixed = F.lit(ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)).cast("long")
+        _measured[rows] = rows.agg(total(sum(map(_variable_bytes, rows.schema), fixed))).first()[0]
+    return _measured[rows]
 
 
 def _variable_bytes(field: StructField) -> Column | int:
@@ -60,6 +65,10 @@ class KeyedFacts:
         """Broadcast `lookup` if it measures small enough, else shuffle with the heavy keys salted."""
         if fits_broadcast(lookup):
             return self.facts.join(F.broadcast(lookup), self.keys, how)
+        return self.join_salted(lookup, how)
+
+    def join_salted(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Shuffle both sides, spreading the facts of a heavy key over tasks that each get its `lookup` rows."""
         # The partition id separates identical copies and, unlike rand(), is the same in a retried task.
         one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self.facts.columns), F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
