@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from reelrank.functions.vectors import dot
 from reelrank.operators.baselines import mean_baseline
 from reelrank.operators.matrix import squared_error, to_cells
 from reelrank.operators.model import FactorModel
-from reelrank.operators.training import STANDARD_ALS, AlsSettings, ModelSet, Retraining, fit, fit_together
+from reelrank.operators.training import MAX_MODELS_PER_PASS, STANDARD_ALS, AlsSettings, Retraining, fit, fit_together
 from reelrank.sources.inputs import inline_table
 from reelrank.sources.workspace import materialize
 
@@ -45,15 +46,16 @@ def holdout_error(model: FactorModel, cells: DataFrame, split: str = TEST) -> Da
     return model.score(cells.where(in_split(split))).agg(total("n").alias("n_scored"), rmse_of().alias("rmse"))
 
 
-def run_trials(cells: DataFrame, candidates: Sequence[AlsSettings]) -> tuple[ModelSet, list[Trial]]:
-    """Fit every candidate to the train split and measure it on the validation split."""
-    models = fit_together(cells.where(in_split(TRAIN)), candidates)
-    measured = models.score(cells.where(in_split(VALIDATION))).groupBy("model").agg(F.sum("n"), rmse_of())
-    errors = {model: error for model, *error in measured.collect()}
-    trials = [
-        Trial(each.rank, each.regularisation, *errors.get(model, (0, None))) for model, each in enumerate(candidates)
-    ]
-    return models, trials
+def run_trials(cells: DataFrame, candidates: Sequence[AlsSettings]) -> dict[Trial, FactorModel]:
+    """Fit every candidate to the train split and measure it on the validation split, in as few passes as possible."""
+    trials = {}
+    for together in batched(candidates, MAX_MODELS_PER_PASS):
+        models = fit_together(cells.where(in_split(TRAIN)), together)
+        measured = models.score(cells.where(in_split(VALIDATION))).groupBy("model").agg(F.sum("n"), rmse_of())
+        errors = {model: error for model, *error in measured.collect()}
+        for model, each in enumerate(together):
+            trials[Trial(each.rank, each.regularisation, *errors.get(model, (0, None)))] = models.model(model)
+    return trials
 
 
 def best_trial(trials: Iterable[Trial]) -> Trial | None:
@@ -66,11 +68,11 @@ def choose_rank(
     cells: DataFrame, ranks: Sequence[int] = defaults.RANKS, settings: AlsSettings = STANDARD_ALS
 ) -> RankChoice:
     """The model of the rank with the lowest validation error. Test cells are never looked at."""
-    models, trials = run_trials(cells, [replace(settings, rank=rank) for rank in sorted(set(ranks))])
+    trials = run_trials(cells, [replace(settings, rank=rank) for rank in sorted(set(ranks))])
     best = best_trial(trials)
     if best is None:
         raise ValueError("no rank has a validation error: no validation rating's user and item occur in train")
-    return RankChoice(trials, models.model(trials.index(best)))
+    return RankChoice(list(trials), trials[best])
 
 
 def rank_report(choice: RankChoice) -> DataFrame:

@@ -8,7 +8,7 @@ from reelrank.plans.shared_sql import BUCKET, SPLIT_NAME, UTC_TIME
 from reelrank.stores.models import ModelRegistry, load_metrics, load_model
 from reelrank.stores.resumable import GridSearch
 from tests.brute_force import errors, model_vectors, root_mean_square, saved_vectors, scorable, select
-from tests.support import rows_of, stopped_before_publishing, write_tables, write_times
+from tests.support import assert_same_rows, rows_of, stopped_before_publishing, write_tables, write_times
 
 
 def three_sets(rows):
@@ -112,3 +112,9 @@ def test_only_a_better_model_is_put_in_service(spark, sample_dir, output):
     assert not weaker.promoted
     assert ModelRegistry(output).in_service().rank == 8
     assert load_metrics(output / "candidates/version=1") == weaker.asDict()
+
+
+def test_more_ranks_than_fit_one_pass_are_tried_in_several(spark, messy_dir, monkeypatch):
+    in_one_pass = training.als_rank_search(spark, messy_dir).toArrow()
+    monkeypatch.setattr("reelrank.operators.selection.MAX_MODELS_PER_PASS", 2)
+    assert_same_rows(training.als_rank_search(spark, messy_dir), in_one_pass)
