@@ -6,50 +6,36 @@ import numpy as np
 import pyarrow as pa
 
 from reelrank.kernels.arrays import to_matrix
-from reelrank.kernels.top_scores import Search, Vectors, best_matches
+from reelrank.kernels.top_scores import Search, best_matches, read_vectors
 
-PLACED = "id BIGINT, features ARRAY<DOUBLE>, place BINARY, stretch INT"
+PLACED = "id BIGINT, features ARRAY<DOUBLE>, curve BIGINT, place BINARY"
 
 
-def sort_keys(vectors: Vectors, curve: int, seed: int) -> np.ndarray:
-    """Bytes: the curve's number, the coordinates' bits interleaved, and the id to tell equal vectors apart."""
-    count, rank = vectors.matrix.shape
+def places(vectors: np.ndarray, curve: int, seed: int) -> pa.Array:
+    """Where unit vectors lie on one curve: the bits of their rotated and shifted coordinates, interleaved."""
+    count, rank = vectors.shape
     random = np.random.default_rng([seed, curve])
     rotation, _ = np.linalg.qr(random.normal(size=(rank, rank)))
-    in_unit_cube = (vectors.matrix @ rotation + random.uniform(1, 3, rank)) / 4
+    # Summed in a fixed order, so that a vector lands on the same place in every batch.
+    rotated = sum(vectors[:, component, None] * rotation[component] for component in range(rank))
+    in_unit_cube = (rotated + random.uniform(1, 3, rank)) / 4
     digits = (in_unit_cube * (2**16 - 1)).astype(">u2").view(np.uint8).reshape(count, rank, 2)
     bits = np.unpackbits(digits, axis=2).transpose(0, 2, 1).reshape(count, 16 * rank)
-    keys = np.empty(count, dtype=[("curve", "u1"), ("place", "u1", 2 * rank), ("id", ">i8")])
-    keys["curve"], keys["place"], keys["id"] = curve, np.packbits(bits, axis=1), vectors.ids
-    return keys.view(f"S{keys.itemsize}")
+    return pa.array(map(bytes, np.packbits(bits, axis=1)), pa.binary())
 
 
-def stretch_ends(sample: Vectors, stretches: int, curves: int, seed: int) -> np.ndarray:
-    """The keys that cut the curves into stretches with equally many of the sampled vectors."""
-    keys = np.sort(np.concatenate([sort_keys(sample, curve, seed) for curve in range(curves)]))
-    return np.concatenate([stretch[-1:] for stretch in np.array_split(keys, stretches)])[: stretches - 1]
-
-
-def place_on_curves(
-    batches: Iterable[pa.RecordBatch], ends: np.ndarray, rank: int, curves: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Each vector once per curve, with its sort key and the stretch that the key falls in."""
+def place_on_curves(batches: Iterable[pa.RecordBatch], rank: int, curves: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Each vector once per curve, with its place on it."""
     for batch in batches:
-        vectors = Vectors(batch["id"].to_numpy(), to_matrix(batch["features"], rank))
+        vectors = to_matrix(batch["features"], rank)
         for curve in range(curves):
-            keys = sort_keys(vectors, curve, seed)
-            placed = batch.append_column("place", pa.array(keys.tolist(), pa.binary()))
-            yield placed.append_column("stretch", pa.array(np.searchsorted(ends, keys), pa.int32()))
+            on_curve = batch.append_column("curve", pa.repeat(curve, len(batch)))
+            yield on_curve.append_column("place", places(vectors, curve, seed))
 
 
-def search_windows(
-    batches: Iterable[pa.RecordBatch], spares: Vectors, window: int, search: Search
-) -> Iterator[pa.RecordBatch]:
-    """Cut vectors that are sorted by place into windows, and match each with its window and the spares."""
-    for batch in batches:
-        ids, vectors = batch["id"].to_numpy(), to_matrix(batch["features"], search.rank)
-        for members in np.array_split(np.arange(len(ids)), max(1, round(len(ids) / window))):
-            other_ids, firsts = np.unique(np.concatenate([ids[members], spares.ids]), return_index=True)
-            others = Vectors(other_ids, np.vstack([vectors[members], spares.matrix])[firsts])
-            themselves = np.arange(len(members)), np.searchsorted(other_ids, ids[members])
-            yield best_matches(Vectors(ids[members], vectors[members]), others, themselves, search)
+def search_window(members: pa.Table, search: Search) -> pa.Table:
+    """Match each vector of a window with all its others, the guests from neighbouring windows included."""
+    owners = read_vectors(members.filter(members["is_guest"].to_numpy() == 0), search.rank)
+    others = read_vectors(members, search.rank)
+    themselves = np.arange(len(owners.ids)), np.searchsorted(others.ids, owners.ids)
+    return pa.Table.from_batches([best_matches(owners, others, themselves, search)])

@@ -1,19 +1,16 @@
 """Similar films and similar users, by the cosine of their vectors."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.numbers import SCORE_DECIMALS
-from reelrank.functions.splitting import drawn
-from reelrank.kernels.curves import PLACED, place_on_curves, search_windows, stretch_ends
-from reelrank.kernels.top_scores import MATCHES, Search, read_vectors
-from reelrank.operators.ranking import top_rows_per_group
+from reelrank.kernels.curves import PLACED, place_on_curves, search_window
+from reelrank.kernels.top_scores import MATCHES, Search
+from reelrank.operators.ranking import number_rows, top_rows_per_group
 from reelrank.operators.vector_search import search_vectors, unit_vectors
-from reelrank.session import tasks_for
-
-# Task boundaries come from a fixed draw of users. Spark's own range sampling differs from run to run.
-SAMPLED_PER_TASK = 20
+from reelrank.session import shuffle_partitions
 
 
 def similar_items(items: DataFrame, candidates: DataFrame, rank: int, length: int = defaults.LIST_LENGTH) -> DataFrame:
@@ -26,24 +23,30 @@ def similar_items(items: DataFrame, candidates: DataFrame, rank: int, length: in
 
 
 def similar_users(
-    users: DataFrame, rank: int, length: int = 10, curves: int = 5, window: int = 1000, seed: int = defaults.MODEL_SEED
+    users: DataFrame, rank: int, length: int = 10, curves: int = 5, window: int = 500, seed: int = defaults.MODEL_SEED
 ) -> DataFrame:
     """For each user with a non-zero vector, others with nearly the highest cosine.
 
-    Users are sorted along several space-filling curves and compared only within windows of each
-    order. The cost per user is the same for any number of users, and a crowd of equal vectors is
-    simply cut into more windows. More curves find more of the true nearest neighbours.
+    Users are numbered along several space-filling curves, and each curve is cut into equal windows of at
+    least `window` users. A user is compared with its own window and the nearer half of each neighbouring one.
+    The cost per user is thus the same for any number of users, a crowd of equal vectors just fills more
+    windows, and no session setting affects the result. More curves find more of the true neighbours.
     """
     units = unit_vectors(users.select(F.col("user_id").alias("id"), "features"), rank)
-    # With these in every window, even a window that is cut short yields full lists.
-    spares = read_vectors(units.orderBy("id").limit(length + 1).toArrow(), rank)
-    n_users = users.count()
-    tasks = tasks_for(users.sparkSession, n_users * curves, 2 * window)
-    sample = read_vectors(units.where(drawn("id", SAMPLED_PER_TASK * tasks, n_users)).toArrow(), rank)
-    ends = stretch_ends(sample, tasks, curves, seed)
-    placed = units.mapInArrow(lambda batches: place_on_curves(batches, ends, rank, curves, seed), PLACED)
-    in_order = placed.repartitionById(tasks, "stretch").sortWithinPartitions("place").select("id", "features")
-    found = in_order.mapInArrow(lambda batches: search_windows(batches, spares, window, Search(rank, length)), MATCHES)
+    n_users = max(units.count(), 1)
+    n_windows = max(n_users // max(window, length + 1), 1)
+    placed = units.mapInArrow(lambda batches: place_on_curves(batches, rank, curves, seed), PLACED)
+    numbered = number_rows(placed, ["curve", "place", "id"])
+    half = F.floor((F.col("position") - 1) % n_users / n_users * (2 * n_windows))
+    own = F.floor(half / 2)
+    members = numbered.select("*", F.posexplode(F.array(own, own + half % 2 * 2 - 1)).alias("is_guest", "window"))
+    members = members.where(F.col("window").between(0, n_windows - 1)).drop("place", "position")
+
+    def search(rows: pa.Table) -> pa.Table:
+        return search_window(rows, Search(rank, length))
+
+    windows = members.repartition(shuffle_partitions(users.sparkSession), "curve", "window").groupBy("curve", "window")
+    found = windows.applyInArrow(search, MATCHES)
     distinct = found.drop("position").repartition("owner_id").distinct()
     lists = top_rows_per_group(distinct, ["owner_id"], [F.desc("score"), "match_id"], length)
     return lists.toDF("user_id", "position", "similar_user_id", "similarity")

@@ -6,6 +6,7 @@ from reelrank.operators.co_rating import co_rated_neighbours
 from reelrank.operators.neighbours import similar_users
 from reelrank.plans import similarity, similarity_sql
 from reelrank.plans.inputs import read_ratings
+from reelrank.session import overridden
 from tests.brute_force import saved_vectors
 from tests.support import assert_same_rows, duck, rows_of, write_tables
 
@@ -42,10 +43,16 @@ def test_similar_users_without_clusters_but_with_a_crowd_of_equals(spark, tmp_pa
     check_similar_users(spark, write_tables(tmp_path, user_factors=list(enumerate(vectors.tolist()))))
 
 
-def test_similar_users_are_the_same_on_every_run(spark):
+def test_similar_users_do_not_depend_on_partitions_or_batches(spark):
     features = "transform(sequence(1, 8), i -> sin(hash(id, i))) AS features"
     users = spark.range(6000).selectExpr("id AS user_id", features)
-    assert_same_rows(similar_users(users, 8), similar_users(users.repartition(3), 8).toArrow(), tolerance=0)
+
+    def lists(partitions: int, batch_rows: int):
+        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+        with overridden(spark, settings):
+            return similar_users(users.repartition(partitions), 8).toArrow()
+
+    assert_same_rows(lists(4, 10_000), lists(32, 100), tolerance=0)
 
 
 def test_taste_segments(spark, sample_dir, output):
