@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import utc_day
 from reelrank.operators.joins import attach
 from reelrank.operators.matrix import PAIR, timed
+from reelrank.operators.ranking import running_count
+from reelrank.session import shuffle_partitions
 from reelrank.sources.workspace import materialize
 
 
@@ -32,11 +34,34 @@ def rating_lists(ratings: DataFrame) -> DataFrame:
     """All ratings of each item in ascending order.
 
     Only histograms are shuffled and sorted. A list is spelled out last, and as one Spark value it
-    cannot exceed 2 GB; use `rating_histograms` for items with hundreds of millions of ratings.
+    cannot exceed 2 GB; use `rating_list_parts` for items with hundreds of millions of ratings.
     """
+    return _spelled_out(rating_histograms(ratings), "item_id")
+
+
+def rating_list_parts(ratings: DataFrame, part_size: int) -> DataFrame:
+    """`rating_lists` cut into parts of `part_size`, numbered from 0, which spreads a long list over many tasks."""
+    runs = materialize(running_count(rating_histograms(ratings), ["item_id", "rating"], F.col("n"), "so_far"))
+    origins = materialize(runs.groupBy("item_id").agg(F.min(F.col("so_far") - F.col("n")).alias("origin")))
+    end = F.col("so_far") - F.col("origin")
+    start, part_start = end - F.col("n"), F.col("part_no") * part_size
+    parts = F.explode(F.sequence(F.floor(start / part_size), F.floor((end - 1) / part_size)))
+    in_part = F.least(end, part_start + part_size) - F.greatest(start, part_start)
+    shares = attach(runs, origins, "item_id").withColumn("part_no", parts).withColumn("n", in_part)
+    # The shuffled counts are tiny beside the lists, so adaptive execution must not merge their partitions.
+    dealt = shares.repartition(shuffle_partitions(ratings.sparkSession), "item_id", "part_no")
+    return _spelled_out(dealt, "item_id", "part_no")
+
+
+def _spelled_out(histograms: DataFrame, *keys: str) -> DataFrame:
     runs = F.sort_array(F.collect_list(F.struct("rating", "n")))
-    spelled_out = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["rating"], run["n"].cast("int"))))
-    return rating_histograms(ratings).groupBy("item_id").agg(spelled_out.alias("ratings"))
+    ratings = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["rating"], run["n"].cast("int"))))
+    return histograms.groupBy(*keys).agg(ratings.alias("ratings"))
+
+
+def stats_of_cells(cells: DataFrame) -> DataFrame:
+    """`item_stats` from cells, which are fewer than the ratings."""
+    return cells.groupBy("item_id").agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("avg_rating"))
 
 
 def user_stats(ratings: DataFrame) -> DataFrame:

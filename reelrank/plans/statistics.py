@@ -10,9 +10,13 @@ from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import output_folder
 
 
-def item_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ratings of each film as one ascending list."""
-    return statistics.rating_lists(read_ratings(spark, data_dir))
+def item_rating_lists(spark: SparkSession, data_dir: str, part_size: int | None = None) -> DataFrame:
+    """All ratings of each film as one ascending list.
+
+    With `part_size`, a list comes in rows of that many ratings, numbered by `part_no`, and may be of any length.
+    """
+    ratings = read_ratings(spark, data_dir)
+    return statistics.rating_list_parts(ratings, part_size) if part_size else statistics.rating_lists(ratings)
 
 
 def item_rating_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
