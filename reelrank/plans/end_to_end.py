@@ -19,12 +19,12 @@ from reelrank.operators.model import FactorModel
 from reelrank.operators.parsing import parse_catalog_lines, parse_rating_lines
 from reelrank.operators.recommending import lists_for_new_users
 from reelrank.operators.selection import RankChoice, Trial, choose_rank, holdout_error, model_report, refit_with
-from reelrank.operators.statistics import item_stats
+from reelrank.operators.statistics import stats_of_cells
 from reelrank.operators.training import STANDARD_ALS, AlsSettings
 from reelrank.plans.ingest import CATALOG_COLUMNS, RATING_COLUMNS
 from reelrank.session import side_by_side
 from reelrank.sources.folders import Folder
-from reelrank.sources.inputs import as_ratings, input_sizes, table_path
+from reelrank.sources.inputs import as_ratings, input_digest, table_path
 from reelrank.sources.schemas import INPUT_TABLES
 from reelrank.sources.text import read_text_lines
 from reelrank.sources.workspace import output_folder
@@ -71,7 +71,7 @@ class Run:
     """
 
     def __init__(self, inputs: RunInputs, folder: Folder, settings: RunSettings = STANDARD_RUN) -> None:
-        folder.claim({"inputs": input_sizes(folder.spark, *astuple(inputs)), "settings": asdict(settings)})
+        folder.claim({"inputs": input_digest(folder.spark, *astuple(inputs)), "settings": asdict(settings)})
         self._spark, self._inputs, self._folder, self._settings = folder.spark, inputs, folder, settings
 
     @cached_property
@@ -94,7 +94,7 @@ class Run:
 
     @cached_property
     def item_stats(self) -> DataFrame:
-        return self._output("item_stats", lambda: item_stats(self.ratings))
+        return self._output("item_stats", lambda: stats_of_cells(self.cells))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -143,7 +143,7 @@ class Run:
     @cached_property
     def recommendations(self) -> DataFrame:
         def lists() -> DataFrame:
-            self._make("ratings", "catalog", "new_ratings")
+            self._make("cells", "catalog", "new_ratings")
             self._make("item_stats", "refitted_model")
             limits = self._settings.recommend_min_ratings, self._settings.list_length
             titles = latest_titles(self.catalog)
@@ -167,8 +167,7 @@ class Run:
         }
 
     def _summarise(self) -> DataFrame:
-        self._make("ratings", "catalog", "new_ratings")
-        self._make("item_stats", "cells")
+        self._make("item_stats", "catalog", "new_ratings")
         self._make("chart", "shortlist", "rank_choice")
         self._make("model_report", "recommendations")
         rejected = [(self._folder / name / QUARANTINE).read("line_id BIGINT") for name in ("ratings", "catalog")]

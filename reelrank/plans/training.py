@@ -18,7 +18,7 @@ from reelrank.operators.parsing import parse_rating_lines
 from reelrank.operators.training import AlsSettings
 from reelrank.plans.inputs import read_new_ratings, read_ratings, read_saved_model
 from reelrank.session import side_by_side
-from reelrank.sources.inputs import inline_table, input_sizes, read_table, table_path
+from reelrank.sources.inputs import inline_table, input_digest, read_table, table_path
 from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import materialize, materialize_large, output_folder
 from reelrank.stores.models import ModelRegistry, save_model
@@ -126,7 +126,7 @@ def als_grid_search(
     `stores.resumable.GridSearch(folder).winner()` loads the best model.
     """
     output = output_folder(spark, output_dir, "als_grid_search")
-    output.claim({"inputs": input_sizes(spark, table_path(data_dir, "ratings"))})
+    output.claim({"inputs": input_digest(spark, table_path(data_dir, "ratings"))})
     grid = [AlsSettings(rank, regularisation=penalty) for rank in ranks for penalty in regularisations]
     search = GridSearch(output)
     search.run(read_ratings(spark, data_dir), grid, trials_per_pass)
@@ -166,7 +166,7 @@ def als_warm_start(
     items = read_table(spark, data_dir, "item_factors")
     settings = AlsSettings(vector_length(items), iterations)
     output = output_folder(spark, output_dir, "als_warm_start")
-    inputs = input_sizes(spark, table_path(data_dir, "ratings"), table_path(data_dir, "item_factors"))
+    inputs = input_digest(spark, table_path(data_dir, "ratings"), table_path(data_dir, "item_factors"))
     output.claim({"inputs": inputs, "settings": asdict(settings)})
     return retrain(read_ratings(spark, data_dir), items, settings, output).vectors()
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.splitting import TRAIN, in_split
 from reelrank.operators.matrix import with_split
-from reelrank.operators.merging import fingerprint, merge_titles
+from reelrank.operators.merging import merge_titles
 from reelrank.operators.parsing import parse_catalog_lines, parse_rating_lines
 from reelrank.plans.inputs import read_catalog, read_new_ratings, read_ratings
 from reelrank.session import side_by_side
-from reelrank.sources.inputs import read_table
+from reelrank.sources.inputs import fingerprint, read_table
 from reelrank.sources.schemas import INPUT_TABLES, RATINGS
 from reelrank.sources.tables import AppendTable, VersionedTable
 from reelrank.sources.workspace import output_folder

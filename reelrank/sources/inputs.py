@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.sources.folders import Folder
+from reelrank.functions.numbers import total
 from reelrank.sources.schemas import INPUT_TABLES, RATINGS
 
 
@@ -16,9 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def input_sizes(spark: SparkSession, *paths: str) -> dict[str, int]:
-    """What a resumable job records of its inputs, so that it notices when they have changed."""
-    return {path: Folder(spark, path).size() for path in paths}
+def fingerprint(rows: DataFrame) -> str:
+    """A name for a bag of rows that does not depend on their order, by which a re-sent batch is known."""
+    count, digest = rows.agg(F.count("*"), total(F.xxhash64(*rows.columns).cast("decimal(28)"))).first()
+    return f"{count}-{int(digest) % 2**64:016x}"
+
+
+def input_digest(spark: SparkSession, *paths: str) -> str:
+    """What a resumable job records of its inputs: the fingerprint of each file's path, length and time of change."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return fingerprint(files.select("path", "length", "modificationTime"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
