@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import is_finite
-from reelrank.functions.splitting import SPLITS, STANDARD_SPLIT, TRAIN, SplitRule, in_split
+from reelrank.functions.splitting import STANDARD_SPLIT, TRAIN, SplitRule, in_split
 from reelrank.sources.workspace import materialize_large
 
 PAIR = ["user_id", "item_id"]
@@ -33,11 +33,6 @@ def with_split(rows: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
     return rows.withColumn("split", rule.name())
 
 
-def separate_splits(split_ratings: DataFrame) -> dict[str, DataFrame]:
-    """The train, validation and test sets of labelled ratings, by name."""
-    return {split: split_ratings.where(in_split(split)).drop("split") for split in SPLITS}
-
-
 def held_out_pairs(split_ratings: DataFrame) -> DataFrame:
     """The validation and test rows without the ratings that are to be predicted."""
     return split_ratings.where(~in_split(TRAIN)).select(*PAIR, "split")

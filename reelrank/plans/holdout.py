@@ -1,9 +1,10 @@
 """Jobs that split the ratings, and measure simple baselines on the held-out part."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.splitting import SplitRule
+from reelrank.functions.splitting import SPLITS, TEST, VALIDATION, SplitRule
 from reelrank.operators import audit, baselines, chart_lists, matrix
 from reelrank.plans.inputs import read_catalog, read_ratings
 from reelrank.sources.tables import Versions
@@ -24,7 +25,9 @@ def split_ratings(
     labelled = matrix.with_split(read_ratings(spark, data_dir).drop("rated_at"), SplitRule(weights, seed))
     if output_dir:
         with Versions(output_folder(spark, output_dir, "split_ratings") / "splits").next().staged() as draft:
-            draft.write_tables({**matrix.separate_splits(labelled), "held_out_pairs": matrix.held_out_pairs(labelled)})
+            draft.write_parts(labelled, "split", SPLITS)
+            validation, test = ((draft / name).read().withColumn("split", F.lit(name)) for name in (VALIDATION, TEST))
+            (draft / "held_out_pairs").write_once(matrix.held_out_pairs(validation.union(test)))
     return labelled
 
 

@@ -5,8 +5,9 @@ and POSIX file systems. Nothing is ever overwritten or removed.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -38,15 +39,13 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def child_names(self) -> list[str]:
+    def child_numbers(self, prefix: str) -> list[int]:
+        """The numbers of the children that are named `<prefix><number>`, fetched from the JVM in one call."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
-
-    def size(self) -> int:
-        """The bytes in all files at or below this path, which may be a pattern."""
-        matches = self.file_system.globStatus(self.hadoop_path) or []
-        return sum(self.file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+        jvm, children = self.spark._jvm, self.file_system.listStatus(self.hadoop_path)
+        listed = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)).mkString("\n")
+        return [int(number) for number in re.findall(rf"/{re.escape(prefix)}(\d+)$", listed, re.MULTILINE)]
 
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
@@ -54,10 +53,13 @@ class Folder:
         parent = Folder(self.spark, self.hadoop_path.getParent().toString() or ".")
         draft = parent / f"_draft-{uuid.uuid4().hex}"
         yield draft
-        if self.exists():
-            raise FileExistsError(f"{self.path} has already been written")
-        if not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
-            raise OSError(f"could not publish {draft.path} as {self.path}")
+        draft.publish_as(self)
+
+    def publish_as(self, target: "Folder") -> None:
+        if target.exists():
+            raise FileExistsError(f"{target.path} has already been written")
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not publish {self.path} as {target.path}")
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -74,6 +76,15 @@ class Folder:
         """Write several tables as children of this folder, side by side."""
         side_by_side(self.spark, *(partial(rows.write.parquet, (self / name).path) for name, rows in tables.items()))
 
+    def write_parts(self, rows: DataFrame, column: str, names: Sequence[str]) -> None:
+        """In one pass, write the rows that have each of `names` in `column` as the child of that name."""
+        rows.write.partitionBy(column).parquet(self.path)
+        for name in names:
+            if (written := self / f"{column}={name}").exists():
+                written.publish_as(self / name)
+            else:
+                (self / name).write_once(rows.drop(column).limit(0))
+
     def write_json(self, name: str, content: Mapping) -> None:
         with (self / name).staged() as draft:
             stream = self.file_system.create(draft.hadoop_path, False)

@@ -4,8 +4,10 @@ Each change is one new folder, so readers see a table as it was either before th
 A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -31,25 +33,33 @@ class AppendTable:
         """Add a batch, and return it as stored."""
         return self._batch_folder(batch).write_once(conform(rows, self.schema))
 
-    def read(self) -> DataFrame:
+    def read(self, without: str | None = None) -> DataFrame:
+        """All rows, or those of all batches but the named one."""
         if not self.folder.exists():
             return inline_table(self.folder.spark, [], self.schema)
-        return self.folder.read(self.schema).drop("batch")
+        return self.folder.read(f"{self.schema}, batch STRING").where(~F.col("batch").eqNullSafe(without)).drop("batch")
 
     def _batch_folder(self, batch: str | int) -> Folder:
         return self.folder / f"batch={quote(str(batch), safe='')}"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Versions:
     """A folder of numbered versions, of which the highest is current. Old ones stay for their readers."""
 
     folder: Folder
+    _counted: int | None = field(default=None, init=False)
 
     def count(self) -> int:
-        """How many versions have been written, which is the number of the next."""
-        names = [name for name in self.folder.child_names() if name.startswith("version=")]
-        return max((int(name.removeprefix("version=")) + 1 for name in names), default=0)
+        """How many versions have been written, which is the number of the next.
+
+        The folder is listed once. After that only the next number is tried, however many came before.
+        """
+        if self._counted is None:
+            self._counted = max(self.folder.child_numbers("version="), default=-1) + 1
+        while self.version(self._counted).exists():
+            self._counted += 1
+        return self._counted
 
     def version(self, number: int) -> Folder:
         return self.folder / f"version={number}"
@@ -61,21 +71,26 @@ class Versions:
         return self.version(self.count())
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable(Versions):
     """A table that is replaced whole, or revised for some values of `keys`.
 
     A revision stores only the rows of the keys that it touches, and readers lay it over the last
     whole version. After `max_revisions` of them, the next is folded into a whole version.
+
+    With `keep`, versions that this very object wrote are removed once the latest `keep` no longer need
+    them. Those of earlier runs are never touched.
     """
 
     schema: str
     keys: Sequence[str] = ()
     max_revisions: int = MAX_REVISIONS
+    keep: int | None = None
+    _written: deque[int] = field(default_factory=deque, init=False)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        with self.next().staged() as draft:
+        with self._publishing() as draft:
             conform(rows, self.schema).write.parquet(draft.path)
 
     def revise(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
@@ -91,7 +106,7 @@ class VersionedTable(Versions):
             stacked = self._stacked(layers).unionByName(change.withColumn("version", F.lit(version)))
             self.replace(self._topmost(stacked, layers[0], version))
         else:
-            with self.version(version).staged() as draft:
+            with self._publishing() as draft:
                 change.write.parquet(draft.path)
                 draft.write_json("_revision.json", {"base": layers[0]})
 
@@ -107,9 +122,21 @@ class VersionedTable(Versions):
             return narrow(self.version(layers[0]).read(self.schema))
         return self._topmost(narrow(self._stacked(layers)), layers[0], layers[-1])
 
-    def _layers(self) -> range:
-        """The last whole version and the revisions since."""
-        latest = self.count() - 1
+    @contextmanager
+    def _publishing(self) -> Iterator[Folder]:
+        number = self.count()
+        with self.version(number).staged() as draft:
+            yield draft
+        if self.keep:
+            self._written.append(number)
+            oldest_needed = self._layers(back=self.keep - 1).start
+            while self._written[0] < oldest_needed:
+                expired = self.version(self._written.popleft())
+                expired.file_system.delete(expired.hadoop_path, True)
+
+    def _layers(self, back: int = 0) -> range:
+        """The last whole version and the revisions since, as they were `back` versions ago."""
+        latest = self.count() - 1 - back
         folder = self.version(latest)
         if (folder / "_revision.json").exists():
             return range(folder.read_json("_revision.json")["base"], latest + 1)

@@ -34,6 +34,14 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> Folder:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """Make a new folder in the shared one, which is removed when the application ends."""
+    folder = output_folder(spark, None, "scratch")
+    folder.file_system.mkdirs(folder.hadoop_path)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -45,9 +53,7 @@ def materialize_large(rows: DataFrame) -> DataFrame:
 
     It also resets Spark's size estimate, which a checkpoint keeps. In a loop that joins a table with
     something derived from it, that estimate is squared at every step until planning itself stalls.
-    The folder that this makes is removed when the application ends.
     """
-    folder = output_folder(rows.sparkSession, None, "scratch")
+    folder = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(folder.path)
-    folder.file_system.deleteOnExit(folder.hadoop_path)
     return folder.read(rows.schema)

@@ -67,6 +67,27 @@ def test_revisions_replace_whole_keys_and_get_folded(output, rows):
     assert rows_of(first) == [(1, "a"), (1, "b"), (2, "c"), (3, None)]
 
 
+def test_a_table_removes_only_its_own_versions_and_only_when_no_recent_one_needs_them(output, rows):
+    VersionedTable(output, SCHEMA).replace(rows((0, "of an earlier run")))
+    table = VersionedTable(output, SCHEMA, ["key"], max_revisions=2, keep=2)
+    for key in range(1, 7):
+        before = table.read()
+        table.revise(rows((key, "new")))
+        assert (before.count(), table.read().count()) == (key, key + 1)
+    assert sorted(output.child_numbers("version=")) == [0, 3, 4, 5, 6]
+    assert VersionedTable(output, SCHEMA).count() == 7
+
+
+def test_very_many_versions_are_listed_only_once(output, rows, monkeypatch):
+    for number in range(10_000):
+        Path(output.path, f"version={number}").mkdir(parents=True)
+    table = VersionedTable(output, SCHEMA)
+    assert table.count() == 10_000
+    monkeypatch.delattr(type(output), "child_numbers")
+    table.replace(rows((1, "a")))
+    assert (table.count(), rows_of(table.read())) == (10_001, [(1, "a")])
+
+
 def test_default_outputs_lie_in_the_shared_folder(spark):
     first, second = (output_folder(spark, None, "job") for _ in range(2))
     assert first.path.startswith(shared_folder(spark))
