@@ -46,11 +46,6 @@ class SplitRule:
 STANDARD_SPLIT = SplitRule()
 
 
-def drawn(key: str, wanted: int, among: int) -> Column:
-    """Whether an id is one of about `wanted` that a hash draws from `among` ids, the same on every run."""
-    return F.xxhash64(key) / 2.0**64 + 0.5 <= wanted / max(among, 1)
-
-
 def in_split(name: str) -> Column:
     """Whether a row that carries a `split` column belongs to the named set."""
     return F.col("split") == name

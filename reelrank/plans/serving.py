@@ -16,8 +16,9 @@ from reelrank.operators.statistics import item_stats
 from reelrank.operators.training import AlsSettings, of_known_items
 from reelrank.plans.inputs import read_catalog, read_eligible_items, read_new_ratings, read_ratings, read_saved_model
 from reelrank.sources.folders import Folder
-from reelrank.sources.inputs import read_table
-from reelrank.sources.tables import VersionedTable
+from reelrank.sources.inputs import fingerprint, read_table
+from reelrank.sources.schemas import TIMED_RATINGS
+from reelrank.sources.tables import AppendTable, VersionedTable
 from reelrank.sources.workspace import materialize, materialize_large, output_folder
 
 PUBLISHED = "user_id BIGINT, position BIGINT, item_id BIGINT, title STRING, prediction DOUBLE, refreshed BOOLEAN"
@@ -25,7 +26,7 @@ PUBLISHED = "user_id BIGINT, position BIGINT, item_id BIGINT, title STRING, pred
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's prediction for every user-film pair in the ratings that it knows."""
-    return read_saved_model(spark, data_dir).score(read_table(spark, data_dir, "ratings").select(PAIR)).distinct()
+    return read_saved_model(spark, data_dir).score(read_table(spark, data_dir, "ratings").select(PAIR).distinct())
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,31 +69,39 @@ def refresh_recommendations(
 ) -> DataFrame:
     """The quick refresh between full ones: new lists only for the users who have just rated something.
 
-    Their vectors are fitted anew to their stored and delivered ratings, so an earlier delivery counts
-    once it has been stored. If `output_dir` has no lists yet, those of `recommend_all_users` come first.
+    Their vectors are fitted anew to their stored and delivered ratings. Deliveries are kept in `output_dir`,
+    and an earlier one counts for as long as the stored ratings lack it. If `output_dir` has no lists yet,
+    those of `recommend_all_users` come first.
     """
-    table = published_lists(output_folder(spark, output_dir, "recommendations"))
+    output = output_folder(spark, output_dir, "recommendations")
+    table, deliveries = published_lists(output), AppendTable(output / "deliveries", TIMED_RATINGS)
     catalog, items = read_catalog(spark, data_dir), read_table(spark, data_dir, "item_factors")
     eligible = materialize(read_eligible_items(spark, data_dir))
     if not table.count():
         table.replace(_for_publication(_saved_model_lists(spark, data_dir, eligible, length), catalog, refreshed=False))
-    parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    delivered = materialize_large(parsed.accepted(*PAIR, "rating"))
+    lines = read_table(spark, data_dir, "rating_lines")
+    name = fingerprint(lines)
+    delivered = deliveries.append(parse_rating_lines(lines).accepted(*PAIR, "rating", "rated_at"), name)
     touched = materialize(of_known_items(delivered, items).select("user_id").distinct())
-    history = attach(read_ratings(spark, data_dir).drop("rated_at").union(delivered), touched, "user_id", "left_semi")
+    stored = materialize_large(attach(read_ratings(spark, data_dir), touched, "user_id", "left_semi"))
+    earlier = attach(deliveries.read(without=name), touched, "user_id", "left_semi")
+    history = stored.unionByName(earlier.exceptAll(stored)).unionByName(delivered)
     lists = recommending.lists_from_history(history, items, eligible, vector_length(items), length)
     table.revise(_for_publication(lists, catalog, refreshed=True), touched)
     return table.read().drop("title")
 
 
-def approx_recommend_all_users(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """A cheaper `recommend_all_users` for large catalogs, which searches only a shortlist of films.
+def approx_recommend_all_users(
+    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, max_cosine: float = 0.98
+) -> DataFrame:
+    """A cheaper `recommend_all_users` for large catalogs, which passes over films whose vectors are too short.
 
-    The predictions are true and the lists are full. Only the choice of films can differ from
-    `recommend_all_users`.
+    The predictions are true and the lists are full. A film can be missed only if the cosine of its vector
+    and the user's exceeds `max_cosine`; a lower value saves more work.
     """
     model, eligible = read_saved_model(spark, data_dir), read_eligible_items(spark, data_dir)
-    return recommending.nearly_best_unseen(model.users, eligible, read_ratings(spark, data_dir), model.rank, length)
+    seen = read_ratings(spark, data_dir)
+    return recommending.best_unseen(model.users, eligible, seen, model.rank, length, max_cosine=max_cosine)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:

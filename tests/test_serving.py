@@ -1,8 +1,11 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from reelrank.operators import recommending
+from reelrank.kernels import top_scores
+from reelrank.kernels.top_scores import Search, Vectors
 from reelrank.plans import serving, serving_sql
 from tests.brute_force import best_lists, eligible_vectors, saved_vectors, select, solve, vector_table
 from tests.support import assert_same_rows, duck, rows_of, stopped_before_publishing, write_tables
@@ -64,9 +67,38 @@ def test_a_refreshed_list_may_become_empty(spark, tmp_path):
     assert rows_of(serving.refresh_recommendations(spark, data)) == [(6, 1, 1, 4.0, False)]
 
 
-@pytest.mark.parametrize("min_scouts", [1, recommending.MIN_SCOUTS])
-def test_approximate_lists_are_full_true_and_mostly_best(spark, data_dir, monkeypatch, min_scouts):
-    monkeypatch.setattr(recommending, "MIN_SCOUTS", min_scouts)
+def test_an_earlier_delivery_counts_once_whether_or_not_it_has_been_stored(spark, tmp_path, output):
+    def refresh(name: str, line: str, *stored: tuple):
+        data = write_tables(
+            tmp_path / name,
+            ratings=[(9, item, 4.0) for item in (1, 2, 3)] * 201 + list(stored),
+            rating_lines=[(1, "f", line)],
+            movies=[(1,), (2,), (3,)],
+            item_factors=[(item, [1.0]) for item in (1, 2, 3)],
+        )
+        return rows_of(serving.refresh_recommendations(spark, data, output.path))
+
+    refresh("monday", "5::1::5")
+    only_the_third_film = [(5, 1, 3, pytest.approx(3 / 1.1), True)]
+    assert refresh("tuesday", "5::2::1") == only_the_third_film
+    assert refresh("wednesday", "5::2::1", (5, 1, 5.0)) == only_the_third_film
+
+
+@pytest.mark.parametrize("max_cosine, least_recall", [(1.0, 1.0), (0.98, 0.99)])
+def test_stopping_early_scores_a_fraction_of_a_large_catalog(monkeypatch, max_cosine, least_recall):
+    random = np.random.default_rng(0)
+    users, items = (Vectors(np.arange(n), random.normal([1.8] + [0] * 7, 0.25, (n, 8))) for n in (300, 20_000))
+    seen = random.integers(0, 300, 50_000), random.integers(0, 20_000, 50_000)
+    exact = top_scores.best_matches(users, items, seen, Search(8, 20)).to_pandas()
+    monkeypatch.setattr(top_scores, "highest", highest := Mock(wraps=top_scores.highest))
+    found = top_scores.best_matches(users, items, seen, Search(8, 20, max_cosine=max_cosine)).to_pandas()
+    assert len(found.merge(exact, on=["owner_id", "match_id", "score"])) >= least_recall * len(exact)
+    assert sum(call.args[0].size for call in highest.call_args_list) < 0.2 * 300 * 20_000
+
+
+@pytest.mark.parametrize("first_stretch", [2, top_scores.FIRST_STRETCH])
+def test_approximate_lists_are_full_true_and_mostly_best(spark, data_dir, monkeypatch, first_stretch):
+    monkeypatch.setattr(top_scores, "FIRST_STRETCH", first_stretch)
     lists = serving.approx_recommend_all_users(spark, data_dir).toPandas()
     exact = duck(data_dir, serving_sql.RECOMMEND_ALL_USERS).to_pandas()
     allowed = duck(data_dir, f"WITH {serving_sql.UNSEEN_SCORES} FROM unseen").to_pandas()
