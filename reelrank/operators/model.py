@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
-from reelrank.operators.joins import attach, narrow_to
-from reelrank.sources.workspace import materialize
+from reelrank.operators.joins import attach
 
 
 def vector_length(vectors: DataFrame) -> int:
@@ -29,13 +28,9 @@ class FactorModel:
     def score(self, pairs: DataFrame, name: str = "prediction", keep_unknown: bool = False) -> DataFrame:
         """Add the unclipped prediction. Rows that lack a vector are dropped, or else kept with null."""
         how = "left" if keep_unknown else "inner"
-        paired = attach(pairs, self.users.select("user_id", F.col("features").alias("_user")), "user_id", how)
-        paired = attach(paired, self.items.select("item_id", F.col("features").alias("_item")), "item_id", how)
-        return paired.select(*pairs.columns, dot("_user", "_item", self.rank).alias(name))
-
-    def narrowed_to(self, pairs: DataFrame) -> "FactorModel":
-        """A model that scores `pairs` alike, without the other users if those in `pairs` are few."""
-        return replace(self, users=materialize(narrow_to(self.users, pairs, "user_id")))
+        paired = attach(pairs, self.users, "user_id", how).select(*pairs.columns, F.col("features").alias("_user"))
+        paired = attach(paired, self.items, "item_id", how)
+        return paired.select(*pairs.columns, dot("_user", "features", self.rank).alias(name))
 
     def in_single_precision(self) -> "FactorModel":
         features = {"features": F.col("features").cast("array<float>")}

@@ -2,7 +2,8 @@
 
 Run again in the same `output_dir`, a job reads only the files that have been added since. None uses
 a watermark: ratings can be over a year late, and every one has to count. `files_per_batch` limits the
-size of a micro-batch, and `every` (such as "1 minute") keeps the job running.
+size of a micro-batch, and `every` (such as "1 minute") keeps the job running. A table gets a version per
+batch; a running job removes those it wrote itself once the latest `keep_versions` no longer need them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from reelrank.functions.dates import utc_month, utc_week
 from reelrank.functions.numbers import root_mean
 from reelrank.operators.charts import top_chart
 from reelrank.operators.fold_in import running_user_equations, solve_user_equations
-from reelrank.operators.joins import fits_broadcast
+from reelrank.operators.joins import attach
 from reelrank.operators.matrix import PAIR, timed, usable
 from reelrank.operators.merging import add_totals
 from reelrank.operators.model import vector_length
@@ -23,16 +24,20 @@ from reelrank.operators.recommending import best_unseen
 from reelrank.operators.statistics import item_stats
 from reelrank.operators.training import AlsSettings
 from reelrank.plans.inputs import read_catalog, read_eligible_items, read_saved_model
+from reelrank.sources.buckets import fixed_partitions
 from reelrank.sources.inputs import read_table, stream_table
 from reelrank.sources.schemas import RATING_QUARANTINE, RECOMMENDATIONS, TIMED_RATINGS
 from reelrank.sources.tables import AppendTable, VersionedTable
 from reelrank.sources.workspace import materialize, output_folder
-from reelrank.stores.current_ratings import CurrentRatings
+from reelrank.stores.models import ServedModel
 from reelrank.streaming.running import run_stream
+from reelrank.streaming.votes import VOTES, vote_changes
+
+KEEP_VERSIONS = 100
 
 CHART = "position BIGINT, item_id BIGINT, title STRING, avg_rating DOUBLE, n_ratings BIGINT"
 WEEKLY_CHARTS = "week_start DATE, position BIGINT, item_id BIGINT, n_ratings BIGINT, avg_rating DOUBLE"
-CURRENT_STATS = "item_id BIGINT, n_users BIGINT, avg_rating DOUBLE, total DOUBLE"
+CURRENT_STATS = "item_id BIGINT, n_users BIGINT, avg_rating DOUBLE"
 MODEL_ERRORS = "month DATE, n_ratings BIGINT, n_scored BIGINT, rmse DOUBLE, squared_errors DOUBLE"
 
 
@@ -48,23 +53,25 @@ def stream_load_ratings(
     ratings = AppendTable(output / "ratings", TIMED_RATINGS)
     quarantine = AppendTable(output / "quarantine", RATING_QUARANTINE)
 
-    lines = parse_rating_lines(stream_table(spark, data_dir, "rating_lines", files_per_batch)).rows
-    fault = F.when(F.col("reason").isNotNull(), F.struct("line_id", "file_name", "line", "reason"))
+    parsed = parse_rating_lines(stream_table(spark, data_dir, "rating_lines", files_per_batch))
     # Unlike dropDuplicates, an aggregate folds a flood of copies together before the shuffle. A rating
     # is new if it has been seen at only one batch time, which Spark keeps when it repeats a batch.
     first_sightings = (
-        lines.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*PAIR, "rating", "rated_at", fault.alias("fault"))
+        parsed.accepted(*PAIR, "rating", "rated_at")
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(*PAIR, "rating", "rated_at")
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         .where("is_new")
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        quarantine.append(batch.where(F.col("fault").isNotNull()).select("fault.*"), batch_id)
-        ratings.append(batch.where(F.col("fault").isNull()), batch_id)
+        quarantine.append(batch.where(F.col("reason").isNotNull()), batch_id)
+        ratings.append(batch.where(F.col("reason").isNull()), batch_id)
 
-    run_stream(first_sightings, store, output, every, "update", large_state=True)
+    # Malformed lines bypass the aggregate, so that they never become state.
+    sorted_out = first_sightings.unionByName(parsed.rejected(), allowMissingColumns=True)
+    run_stream(sorted_out, store, output, every, "update", large_state=True)
     return ratings.read()
 
 
@@ -74,10 +81,11 @@ def stream_top_rated_items(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = KEEP_VERSIONS,
 ) -> DataFrame:
     """The live chart, published whole after every batch."""
     output = output_folder(spark, output_dir, "stream_top_rated_items")
-    chart, catalog = VersionedTable(output / "chart", CHART), read_catalog(spark, data_dir)
+    chart, catalog = VersionedTable(output / "chart", CHART, keep=keep_versions), read_catalog(spark, data_dir)
     stats = item_stats(usable(stream_table(spark, data_dir, "ratings", files_per_batch)))
     run_stream(stats, lambda batch, _: chart.replace(top_chart(materialize(batch), catalog)), output, every, "complete")
     return chart.read()
@@ -89,10 +97,11 @@ def stream_weekly_chart(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = KEEP_VERSIONS,
 ) -> DataFrame:
     """What people are rating this week and did in past ones. A late rating revises its own week."""
     output = output_folder(spark, output_dir, "stream_weekly_chart")
-    charts = VersionedTable(output / "weekly_charts", WEEKLY_CHARTS, ["week_start"])
+    charts = VersionedTable(output / "weekly_charts", WEEKLY_CHARTS, ["week_start"], keep=keep_versions)
     ratings = timed(usable(stream_table(spark, data_dir, "ratings", files_per_batch)))
     weekly = ratings.groupBy(utc_week("rated_at").alias("week_start"), "item_id").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating")
@@ -116,27 +125,29 @@ def stream_current_item_stats(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = KEEP_VERSIONS,
 ) -> DataFrame:
-    """Live counts and means in which everybody has one vote per film: their latest."""
+    """Live counts and means in which everybody has one vote per film: their latest.
+
+    Means come from whole counts of each film's ratings, so a replaced rating leaves no rounding behind.
+    """
     output = output_folder(spark, output_dir, "stream_current_item_stats")
-    current = CurrentRatings(output / "current_ratings")
-    stats = VersionedTable(output / "item_stats", CURRENT_STATS, ["item_id"])
+    votes = VersionedTable(output / "votes", VOTES, ["item_id", "rating"], keep=keep_versions)
+    stats = VersionedTable(output / "item_stats", CURRENT_STATS, ["item_id"], keep=keep_versions)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        gains = materialize(batch.groupBy(*votes.keys).agg(F.sum("n").alias("n")))
         # Both tables get one version per batch, which tells a repeated batch what is left to do.
-        if current.merges() == batch_id:
-            current.merge(batch)
+        if votes.count() == batch_id:
+            votes.revise(add_totals(votes.read(), gains, *votes.keys).where(F.col("n") > 0), touched=gains)
         if stats.count() == batch_id:
-            gains = current.changes(batch_id).select(
-                "item_id",
-                F.col("replaced_rating").isNull().cast("long").alias("n_users"),
-                (F.col("rating") - F.zeroifnull("replaced_rating")).alias("total"),
-            )
-            changed = add_totals(stats.read(), gains, "item_id")
-            stats.revise(changed.withColumn("avg_rating", F.col("total") / F.col("n_users")))
+            changed = votes.read(lambda rows: attach(rows, gains.select("item_id").distinct(), "item_id", "left_semi"))
+            mean = F.sum(F.col("n") * F.col("rating")) / F.sum("n")
+            stats.revise(changed.groupBy("item_id").agg(F.sum("n").alias("n_users"), mean.alias("avg_rating")))
 
-    run_stream(usable(stream_table(spark, data_dir, "ratings", files_per_batch)), upsert, output, every)
-    return stats.read().drop("total")
+    ratings = usable(stream_table(spark, data_dir, "ratings", files_per_batch))
+    run_stream(vote_changes(ratings, fixed_partitions(output)), upsert, output, every, "update", large_state=True)
+    return stats.read()
 
 
 def stream_model_error(
@@ -145,19 +156,18 @@ def stream_model_error(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = KEEP_VERSIONS,
 ) -> DataFrame:
     """A drift monitor: per month, how many ratings the saved model can score, and how well."""
     output = output_folder(spark, output_dir, "stream_model_error")
-    report, model = VersionedTable(output / "model_error", MODEL_ERRORS, ["month"]), read_saved_model(spark, data_dir)
+    report = VersionedTable(output / "model_error", MODEL_ERRORS, ["month"], keep=keep_versions)
     ratings = timed(usable(stream_table(spark, data_dir, "ratings", files_per_batch)))
-    few_users = fits_broadcast(model.users)
+    model = ServedModel(read_saved_model(spark, data_dir))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if report.count() > batch_id:
             return
-        # A large model is cut down to the batch's users, not shuffled whole for every batch.
-        scorer = model if few_users else model.narrowed_to(batch)
-        gains = scorer.score(batch, keep_unknown=True).select(
+        gains = model.score(batch).select(
             utc_month("rated_at").alias("month"),
             F.lit(1).alias("n_ratings"),
             F.col("prediction").isNotNull().cast("long").alias("n_scored"),
@@ -176,10 +186,11 @@ def stream_new_user_recommendations(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = KEEP_VERSIONS,
 ) -> DataFrame:
     """Live onboarding: a list appears with a user's tenth film, and follows every rating after it."""
     output = output_folder(spark, output_dir, "stream_new_user_recommendations")
-    lists = VersionedTable(output / "new_user_lists", RECOMMENDATIONS, ["user_id"])
+    lists = VersionedTable(output / "new_user_lists", RECOMMENDATIONS, ["user_id"], keep=keep_versions)
     items = read_table(spark, data_dir, "item_factors")
     eligible, rank = materialize(read_eligible_items(spark, data_dir)), vector_length(items)
     users = running_user_equations(usable(stream_table(spark, data_dir, "new_ratings", files_per_batch)), items, rank)

@@ -4,11 +4,14 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.plans.inputs import read_saved_model
+from reelrank.stores.models import ServedModel
 from reelrank.streaming import jobs, jobs_sql
 from tests.brute_force import best_lists, eligible_vectors, saved_vectors, select, solve
 from tests.messy_tables import messy_tables
-from tests.support import add_file, assert_same_rows, duck, rows_of, stopped_before_publishing, write_tables
+from tests.support import add_file, assert_same_rows, duck, plan_of, rows_of, stopped_before_publishing, write_tables
 
 # The table that each job streams, and the last output of its second batch.
 STREAMS = {
@@ -70,6 +73,32 @@ def test_streamed_lines_are_quarantined_once(spark, tmp_path, output):
     assert rows_of(jobs.stream_load_ratings(spark, data, output.path, files_per_batch=1)) == [(1, 2, 4.0, None)]
     quarantined = (output / "quarantine").read().select("line_id", "file_name", "reason")
     assert rows_of(quarantined) == [(2, "a", "too_few_fields"), (3, "a", "too_few_fields"), (5, "b", "bad_rating")]
+    assert spark.read.format("statestore").load((output / "progress").path).count() == 1
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_a_replaced_rating_leaves_no_trace_in_the_mean(spark, tmp_path, files_per_batch):
+    data = write_tables(tmp_path, ratings=[(1, 1, 1e17), (2, 1, 4.0)])
+    add_file(data, "ratings", [(1, 1, 3.0, datetime(2020, 1, 1, tzinfo=UTC))])
+    assert rows_of(jobs.stream_current_item_stats(spark, data, files_per_batch=files_per_batch)) == [(1, 2, 3.5)]
+
+
+def test_a_small_batch_touches_only_its_own_state_and_film(spark, tmp_path, output, monkeypatch):
+    data = write_tables(tmp_path, ratings=[(user, item, 3.0) for user in range(50) for item in range(20)])
+    jobs.stream_current_item_stats(spark, data, output.path)
+    add_file(data, "ratings", [(1, 7, 5.0)])
+    progress = []
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.append(query.lastProgress))
+    jobs.stream_current_item_stats(spark, data, output.path)
+    assert (progress[0].numInputRows, progress[0].stateOperators[0].numRowsUpdated) == (1, 1)
+    assert rows_of((output / "item_stats/version=1").read(jobs.CURRENT_STATS)) == [(7, 50, 3.04)]
+
+
+def test_a_small_batch_reads_one_bucket_of_a_large_model(spark, sample_dir, as_if_huge):
+    model = read_saved_model(spark, sample_dir)
+    users = ServedModel(model).users_in(model.users.limit(1))
+    assert "SelectedBucketsCount: 1 out of 3" in plan_of(users)
+    assert users.count() == 1
 
 
 def test_only_the_week_of_a_late_rating_is_published_again(spark, tmp_path, output):

@@ -7,7 +7,7 @@ from reelrank.sources.inputs import inline_table
 from reelrank.sources.schemas import TIMED_RATINGS
 from reelrank.stores.current_ratings import CurrentRatings
 from tests.messy_tables import messy_tables
-from tests.support import assert_same_rows, duck, rows_of, stopped_before_publishing, write_tables
+from tests.support import assert_same_rows, duck, plan_of, rows_of, stopped_before_publishing, write_tables
 
 
 def test_a_retried_batch_is_not_appended_twice(spark, tmp_path, output):
@@ -39,13 +39,18 @@ def test_upsert_survives_a_stop_and_a_repeat(spark, tmp_path, output):
     assert rows_of(again) == [(*row[:-1], "kept") for row in rows_of(merged)]
 
 
-def test_changes_are_known_also_when_revisions_are_folded(spark, output):
-    table = CurrentRatings(output, max_revisions=1)
+def test_a_merge_writes_only_its_changes_and_shuffles_no_stored_rating(spark, as_if_huge, output):
+    table = CurrentRatings(output)
     for stars in range(1, 5):
         merge_no = table.merge(inline_table(spark, [(1, 1, stars, None), (2, stars, 3.0, None)], TIMED_RATINGS))
         changes = table.changes(merge_no).select("user_id", "item_id", "rating", "replaced_rating")
         assert rows_of(changes) == [(1, 1, stars, stars - 1 or None), (2, stars, 3.0, None)]
     assert table.read().count() == 5
+    assert "Exchange" not in plan_of(table.read())
+    many_users = inline_table(spark, [(user, 1, 2.0, None) for user in range(100)], TIMED_RATINGS)
+    _, stored_side = plan_of(table.changes_by(many_users)).split("Scan ExistingRDD")
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+    assert spark.catalog.listTables() == []
 
 
 def test_merging_the_same_catalog_file_again_changes_no_title(spark, messy_dir, output):
