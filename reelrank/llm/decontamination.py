@@ -63,8 +63,8 @@ def search_index(
         }
     )
     n_hit = covered(F.col("spans"))
-    contaminated = (n_hit > 0) & (F.try_divide(n_hit, "n_words") >= min_share)
-    return report.select("doc_id", "n_words", n_hit.alias("n_hit"), "item_ids", "spans", contaminated.alias("contaminated"))
+    contaminated = ((n_hit > 0) & (F.try_divide(n_hit, "n_words") >= min_share)).alias("contaminated")
+    return report.select("doc_id", "n_words", n_hit.alias("n_hit"), "item_ids", "spans", contaminated)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05) -> DataFrame:

@@ -40,7 +40,7 @@ class Grammar:
         return bounds_of(self.symbol_lengths.take(self.sequence))
 
     def extract(self, start: int, end: int) -> np.ndarray:
-        """The ids from `start` up to `end`. Only the symbols of the sequence that reach into that range are expanded."""
+        """The ids from `start` up to `end`. Only the symbols that reach into that range are expanded."""
         first, last = np.searchsorted(self.bounds, start, side="right") - 1, np.searchsorted(self.bounds, end)
         origin = self.bounds[first]
         ids = np.empty(self.bounds[last] - origin, "<u4")

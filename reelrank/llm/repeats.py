@@ -47,8 +47,8 @@ def remove_repeats(docs: DataFrame, window: int = 400, keep_first: bool = True,
 
     def remainder(content: Column) -> Column:
         gaps = without(F.array(span(F.lit(0), n_bytes)), spans)
-        parts = F.transform(gaps, lambda gap: _bytes_at(content, gap["start"], gap["end"] - gap["start"]).cast("string"))
-        return F.array_join(parts, "").cast("binary")
+        parts = F.transform(gaps, lambda gap: _bytes_at(content, gap["start"], gap["end"] - gap["start"]))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
     kept = computed_once(F.col("text").cast("binary"), remainder)
     marked = attach(texts, repeats, "doc_id", "left")
@@ -107,7 +107,7 @@ def _merged_copies(pieces: DataFrame) -> DataFrame:
 
 
 def _bands(pieces: DataFrame, width: int, window: int) -> DataFrame:
-    """Cut pieces into bands of `width` windows, counted from the anchor, keyed by the bytes that a whole band shares."""
+    """Cut pieces into bands of `width` windows, counted from the anchor, keyed by the bytes that they share."""
     lead, text = F.col("lead"), F.col("text")
     last_lead = lead - (F.length(text) - window)
     banded = pieces.withColumn("band", F.explode(F.sequence(F.floor(last_lead / width), F.floor(lead / width))))

@@ -52,7 +52,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
         "user=nobody\n \npassword: hunter2": [],
         "pwd=abcd at 192.0.2.7:5432": [("password", "abcd"), ("address", "192.0.2.7:5432")],
         f"{ACCESS_ID} {LONG_KEY}": [("access", ACCESS_ID), ("key", LONG_KEY)],
-        "😀 https://api.example.test/v1 secret=made-up-value": [("url", "api.example.test"), ("assign", "made-up-value")],
+        "😀 https://example.test/v1 secret=made-up-value": [("url", "example.test"), ("assign", "made-up-value")],
     }
     assert found_in(spark, list(cases)) == list(cases.values())
 

@@ -12,12 +12,13 @@ from tests.llm import brute_force
 from tests.llm.support import by_id, documents, edited, prose, values_by_id, words
 
 DOCUMENT = st.integers(0, 15)
+LISTS = st.lists(st.sets(DOCUMENT), max_size=12)
 
 
-@given(st.lists(st.sets(DOCUMENT), max_size=12), st.dictionaries(DOCUMENT, st.integers(1, 6), min_size=1), st.booleans())
+@given(LISTS, st.dictionaries(DOCUMENT, st.integers(1, 6), min_size=1), st.booleans())
 def test_divide_skip_finds_exactly_the_documents_in_enough_lists(lists, required, magnified):
     times = 200 if magnified else 1
-    expected = [document for document in sorted(required) if sum(document in one for one in lists) >= required[document]]
+    expected = [one for one in sorted(required) if sum(one in entries for entries in lists) >= required[one]]
     scaled = {document: count * times for document, count in required.items()}
     assert list(divide_skip([sorted(one) for one in lists] * times, scaled)) == expected
 

@@ -12,7 +12,8 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIG
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     rows = [tuple(row) for row in read_table(spark, sample_dir, "documents").collect()]
-    rows += [rows[0], (None, *rows[1][1:]), (-1, None, None, None, None), (-2, "", "en", "s", 0), (-3, "4 2", "en", "s", 3)]
+    rows += [rows[0], (None, *rows[1][1:]), (-1, None, None, None, None)]
+    rows += [(-2, "", "en", "s", 0), (-3, "4 2", "en", "s", 3)]
     docs, kept = table(spark, rows, DOCUMENTS), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, materialize_large(stage(spark, docs, sample_dir))

@@ -22,7 +22,9 @@ def test_longest_previous_factors(text):
     assert longest_previous_factors(order, shared).tolist() == expected
 
 
-@pytest.mark.parametrize("window, keep_first, crowd", [(40, True, 3), (40, False, 3), (400, True, 256), (400, False, 4)])
+@pytest.mark.parametrize(
+    "window, keep_first, crowd", [(40, True, 3), (40, False, 3), (400, True, 256), (400, False, 4)]
+)
 def test_matches_brute_force_however_crowded_keys_are_split(spark, as_if_huge, window, keep_first, crowd):
     draw = random.Random(6)
     texts = [edited(words(i % 5, 300), i, i % 4) for i in range(30)]
