@@ -18,7 +18,7 @@ from reelrank.llm.kernels.anchors import PLACES, cut_pieces, find_pieces
 from reelrank.llm.kernels.previous_factors import FIRST_WINDOWS, first_windows
 from reelrank.llm.spans import computed_once, merged, span, without
 from reelrank.llm.tables import Store, match_ids, scratch_tables, texts_by_id
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import KeyedFacts, attach
 from reelrank.sources.workspace import materialize_large
 
 PIECES = "doc_id BIGINT, key BIGINT, start BIGINT, lead BIGINT, copies BIGINT, crowded BOOLEAN, text BINARY"
@@ -67,7 +67,7 @@ def _repeated_spans(texts: DataFrame, window: int, keep_first: bool, crowd: int,
     """
     places = store(texts.mapInArrow(lambda rows: find_pieces(rows, window), PLACES))
     counts = places.groupBy("key").agg(F.sum("copies").alias("total"), (F.count("*") > crowd).alias("crowded"))
-    recurring = attach(places, store(counts.where(F.col("total") > 1).drop("total")), "key")
+    recurring = KeyedFacts(places, "key").join_salted(counts.where(F.col("total") > 1))
     place = F.struct("key", "start", "n_windows", "lead", "copies", "crowded")
     suspects = store(recurring.groupBy("doc_id").agg(F.collect_list(place).alias("places")))
 
