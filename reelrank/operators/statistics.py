@@ -61,7 +61,8 @@ def _spelled_out(histograms: DataFrame, *keys: str) -> DataFrame:
 
 def stats_of_cells(cells: DataFrame) -> DataFrame:
     """`item_stats` from cells, which are fewer than the ratings."""
-    return cells.groupBy("item_id").agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("avg_rating"))
+    mean = F.sum("total") / F.sum("n")
+    return cells.groupBy("item_id").agg(F.sum("n").alias("n_ratings"), mean.alias("avg_rating"))
 
 
 def user_stats(ratings: DataFrame) -> DataFrame:

@@ -93,15 +93,29 @@ def fit_together(
     """
     if len({each.iterations for each in settings}) != 1 or len(settings) > MAX_MODELS_PER_PASS:
         raise ValueError(f"a pass takes 1 to {MAX_MODELS_PER_PASS} models with equally many iterations")
-    learns_from = learns_from or [F.lit(True)] * len(settings)
-    models = sum(condition.cast("long") * (1 << model) for model, condition in enumerate(learns_from))
-    cells = cells.withColumn("models", models).where(F.col("models") != 0)
+    cells = _for_models(cells, learns_from or [F.lit(True)] * len(settings))
     alternation = start_alternation(cells, _seeded_items(cells, settings), _losses(settings))
     for _ in range(settings[0].iterations):
         alternation.advance()
     return ModelSet(materialize(alternation.users()), alternation.items, settings)
 
 
+def fold_in_together(
+    cells: DataFrame, items: DataFrame, settings: AlsSettings, learns_from: Sequence[Column]
+) -> ModelSet:
+    """For each condition, user vectors fitted to the cells that meet it. `cells` must be `of_known_items`."""
+    alike = [settings] * len(learns_from)
+    losses = _losses(alike)
+    vectors = items.select("item_id", *(F.col("features").alias(loss.features) for loss in losses))
+    users = start_alternation(_for_models(cells, learns_from), vectors, losses).users()
+    return ModelSet(materialize(users), vectors.withColumns({loss.n_ratings: F.lit(1) for loss in losses}), alike)
+
+
+def _for_models(cells: DataFrame, learns_from: Sequence[Column]) -> DataFrame:
+    models = sum(condition.cast("long") * (1 << model) for model, condition in enumerate(learns_from))
+    return cells.withColumn("models", models).where(F.col("models") != 0)
+
+
 def fit(cells: DataFrame, settings: AlsSettings = STANDARD_ALS) -> FactorModel:
     return fit_together(cells, [settings]).model(0)
 

@@ -12,15 +12,17 @@ from reelrank.functions.dates import utc_year
 from reelrank.functions.numbers import total
 from reelrank.functions.splitting import TEST, TRAIN, VALIDATION, in_split
 from reelrank.operators import backtesting, selection, training
-from reelrank.operators.matrix import PAIR, split_cells, timed, training_cells, with_split
+from reelrank.operators.matrix import PAIR, split_cells, timed, to_cells, training_cells, with_split
 from reelrank.operators.model import FactorModel, vector_length
 from reelrank.operators.parsing import parse_rating_lines
+from reelrank.operators.rank_tests import rank_test
+from reelrank.operators.signup import replay_signups
 from reelrank.operators.training import AlsSettings
-from reelrank.plans.inputs import read_new_ratings, read_ratings, read_saved_model
+from reelrank.plans.inputs import read_catalog, read_new_ratings, read_ratings, read_saved_model
 from reelrank.session import side_by_side
 from reelrank.sources.inputs import inline_table, input_digest, read_table, table_path
 from reelrank.sources.tables import Versions
-from reelrank.sources.workspace import materialize, materialize_large, output_folder
+from reelrank.sources.workspace import materialize, materialize_large, output_folder, scratch_folder
 from reelrank.stores.models import ModelRegistry, save_model
 from reelrank.stores.resumable import GridSearch, retrain
 
@@ -168,7 +170,7 @@ def als_warm_start(
     output = output_folder(spark, output_dir, "als_warm_start")
     inputs = input_digest(spark, table_path(data_dir, "ratings"), table_path(data_dir, "item_factors"))
     output.claim({"inputs": inputs, "settings": asdict(settings)})
-    return retrain(read_ratings(spark, data_dir), items, settings, output).vectors()
+    return retrain(to_cells(read_ratings(spark, data_dir)), items, settings, output).vectors()
 
 
 def als_early_stop(spark: SparkSession, data_dir: str, max_iterations: int = 20, min_gain: float = 0.02) -> DataFrame:
@@ -182,6 +184,30 @@ def als_early_stop(spark: SparkSession, data_dir: str, max_iterations: int = 20,
     return selection.trace_retraining(cells, items, AlsSettings(vector_length(items), max_iterations), min_gain)
 
 
+def als_ranking_test(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
+    """Does a model rank people's held-out favourites higher than mean rating or popularity would?
+
+    The model is a warm start on the train split. Each user's unseen films with more than 200 train ratings
+    are ranked, and a favourite is one given four stars or more in test. `hit_rate` is the share of users with
+    a favourite in their first 20, `mrr` the mean reciprocal position of their best-placed one, and
+    `mean_relative_position` how far down its ranking a favourite stands, from near 0 to 1.
+    """
+    items = read_table(spark, data_dir, "item_factors")
+    ratings = training.of_known_items(read_ratings(spark, data_dir), items)
+    train = training_cells(ratings)
+    model = retrain(train, items, AlsSettings(vector_length(items), iterations), scratch_folder(spark))
+    return rank_test(model, train, with_split(ratings).where(in_split(TEST)), read_catalog(spark, data_dir))
+
+
+def signup_backtest(spark: SparkSession, data_dir: str, n_given: Sequence[int] = (1, 2, 5, 10, 20)) -> DataFrame:
+    """How many ratings must the sign-up form ask for before personal predictions beat the mean?
+
+    Stored users are replayed as newcomers, with their first rating of each film that has a saved vector.
+    """
+    items = read_table(spark, data_dir, "item_factors")
+    return replay_signups(timed(read_ratings(spark, data_dir)), items, n_given, AlsSettings(vector_length(items)))
+
+
 def promote_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = RANK) -> DataFrame:
     """The release gate: a new model replaces the one in service only if its validation error is lower.
 

@@ -45,6 +45,14 @@ def solve(ratings: pd.DataFrame, key: str, partners: Vectors, regularisation: fl
     return solved
 
 
+def warm_start(ratings: pd.DataFrame, items: Vectors) -> tuple[Vectors, Vectors]:
+    """The user and item vectors after five iterations from the given item vectors."""
+    for _ in range(5):
+        users = solve(ratings, "user_id", items)
+        items = solve(ratings, "item_id", users)
+    return users, items
+
+
 def vector_table(vectors: Vectors, ids: pd.Series, key: str) -> pd.DataFrame:
     """The vectors, each with the number of times that its id occurs in `ids`."""
     counts = ids.value_counts().to_dict()

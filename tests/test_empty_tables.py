@@ -18,6 +18,8 @@ FIXED_ROWS = {
     "als_grid_search": [(rank, penalty, 0, None, False) for rank in (4, 8, 12) for penalty in (0.03, 0.1, 0.3)],
     "als_cross_validation": [(fold, 0, 0, None, None) for fold in range(5)],
     "als_early_stop": [(1, 0.0, None, None), (2, 0.0, None, None)],
+    "als_ranking_test": [(method, 0, 0, None, None, None) for method in ("count", "mean", "model")],
+    "signup_backtest": [(n_given, 0, 0, None, None) for n_given in (1, 2, 5, 10, 20)],
     "promote_model": [(0, None, None, False)],
     "approx_error_quantiles": [(percentile, 0, None) for percentile in (25, 50, 75, 90, 95, 99)],
 }

@@ -13,7 +13,17 @@ from reelrank.plans import training
 from reelrank.plans.inputs import read_ratings
 from reelrank.session import overridden
 from reelrank.stores.models import load_model
-from tests.brute_force import errors, root_mean_square, saved_vectors, scorable, select, solve, vector_table, vectors_of
+from tests.brute_force import (
+    errors,
+    root_mean_square,
+    saved_vectors,
+    scorable,
+    select,
+    solve,
+    vector_table,
+    vectors_of,
+    warm_start,
+)
 from tests.support import add_file, assert_same_rows, stopped_before_publishing, write_tables, write_times
 
 
@@ -100,11 +110,7 @@ def test_implicit_fit_minimises_the_loss_over_all_pairs(spark, data_dir):
 
 def warm_started(data_dir: str) -> pd.DataFrame:
     ratings = select(data_dir, "FROM rated SEMI JOIN item_factors USING (item_id)")
-    items = saved_vectors(data_dir, "item")
-    for _ in range(5):
-        users = solve(ratings, "user_id", items)
-        items = solve(ratings, "item_id", users)
-    return both_sides(ratings, users, items)
+    return both_sides(ratings, *warm_start(ratings, saved_vectors(data_dir, "item")))
 
 
 def test_warm_start_equals_plain_alternation(spark, data_dir):
