@@ -29,3 +29,9 @@ def as_instant(field: Column) -> Column:
     """A time given in whole Unix seconds."""
     seconds = as_integer(field)
     return F.when(seconds.between(0, MAX_UNIX_SECONDS), F.timestamp_seconds(seconds))
+
+
+def genre_names(genres: Column) -> Column:
+    """The distinct names in a `|`-separated field, without outer spaces and in lower case."""
+    names = F.transform(F.split(genres, r"\|"), lambda name: F.lower(F.trim(name)))
+    return F.array_remove(F.array_distinct(names), "")

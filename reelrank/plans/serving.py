@@ -8,6 +8,7 @@ from reelrank.operators import candidates, fold_in, recommending
 from reelrank.operators.chart_lists import lists_from_chart
 from reelrank.operators.charts import whole_chart
 from reelrank.operators.joins import attach
+from reelrank.operators.long_tail import lists_by_genre
 from reelrank.operators.matrix import PAIR, to_cells
 from reelrank.operators.model import vector_length
 from reelrank.operators.parsing import parse_rating_lines
@@ -129,6 +130,15 @@ def recommend_from_chart(spark: SparkSession, data_dir: str, length: int = LIST_
     return lists_from_chart(attach(ratings.select(PAIR), known, "user_id", "left_anti"), chart, length)
 
 
+def recommend_long_tail(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
+    """Give films with too few ratings for the model's lists an audience, by matching genres to tastes.
+
+    Films with at most 200 ratings, or none, are offered to users who rate their genres above the overall
+    mean. `score` is the cosine of the film's genres and the user's profile, and always positive.
+    """
+    return lists_by_genre(read_ratings(spark, data_dir), read_catalog(spark, data_dir), length=length)
+
+
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place people who just signed up among the saved film vectors, so that they can be served at once.
 

@@ -59,3 +59,23 @@ offers AS (SELECT user_id, item_id, avg_rating, position AS place FROM strangers
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY place) AS position, item_id, avg_rating
 FROM offers ANTI JOIN rated USING (user_id, item_id) QUALIFY position <= 20
 """
+
+RECOMMEND_LONG_TAIL = f"""
+WITH {RATED}, {STATS},
+tags AS (
+    SELECT DISTINCT item_id, lower(trim(name, ' ')) AS genre
+    FROM (SELECT item_id, unnest(string_split(genres, '|')) AS name FROM movies) WHERE genre <> ''),
+profiles AS (
+    SELECT user_id, genre, sum(rating - (SELECT avg(rating) FROM rated)) AS weight
+    FROM rated JOIN tags USING (item_id) GROUP BY user_id, genre),
+tastes AS (SELECT *, sqrt(sum(weight * weight) OVER (PARTITION BY user_id)) AS norm FROM profiles QUALIFY norm >= 1e-9),
+obscure AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS n_genres
+    FROM tags ANTI JOIN (FROM stats WHERE n_ratings > 200) USING (item_id)),
+scores AS (
+    SELECT user_id, item_id, sum(weight / norm / sqrt(n_genres)) AS score
+    FROM tastes JOIN obscure USING (genre) GROUP BY user_id, item_id)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS position,
+       item_id, score
+FROM scores ANTI JOIN rated USING (user_id, item_id) WHERE score >= 1e-9 QUALIFY position <= 20
+"""
