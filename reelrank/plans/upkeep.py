@@ -4,22 +4,29 @@ The first run in an `output_dir` creates the table from the data folder's stored
 applies the folder's delivery to it. Running a job again with the same delivery is harmless.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.splitting import TRAIN, in_split
+from reelrank.operators.erasure import dormant_users, rows_per_user
+from reelrank.operators.joins import attach
 from reelrank.operators.matrix import with_split
 from reelrank.operators.merging import merge_titles
 from reelrank.operators.parsing import parse_catalog_lines, parse_rating_lines
 from reelrank.plans.inputs import read_catalog, read_new_ratings, read_ratings
 from reelrank.session import side_by_side
-from reelrank.sources.inputs import fingerprint, read_table
+from reelrank.sources.inputs import fingerprint, input_digest, read_table, table_path
 from reelrank.sources.schemas import INPUT_TABLES, RATINGS
 from reelrank.sources.tables import AppendTable, VersionedTable
-from reelrank.sources.workspace import output_folder
+from reelrank.sources.workspace import materialize, output_folder
 from reelrank.stores.current_ratings import CurrentRatings
 from reelrank.stores.deliveries import quarantine
 from reelrank.stores.item_totals import ItemTotals
 
+# The tables that hold rows of users, and the column under which an erasure reports on each.
+PERSONAL_TABLES = {"ratings": "n_ratings", "predictions": "n_predictions", "user_factors": "n_vectors"}
+
 
 def append_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
@@ -77,3 +84,31 @@ def refresh_item_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
         totals.start_from(read_ratings(spark, data_dir))
     totals.add_files(read_table(spark, data_dir, "rating_lines"))
     return totals.read()
+
+
+def erase_users(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = "2021-01-01",
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """Store ratings, predictions and user vectors without some users, and report what each of them lost.
+
+    Those erased are the given `users` (user_id), or else all who last rated before `cutoff` (UTC).
+    `<output_dir>/tables` becomes a data folder with all other rows unchanged. The three tables appear together,
+    and the users are left out as they are written, so not even a stopped run leaves a copy of an erased row.
+    The same erasure again changes nothing. To erase more users, give that folder as `data_dir`, and a new `output_dir`.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in PERSONAL_TABLES}
+    if users is None:
+        users = dormant_users(tables["ratings"], datetime.fromisoformat(cutoff).replace(tzinfo=UTC))
+    users = materialize(users.select("user_id").dropna().distinct())
+    output = output_folder(spark, output_dir, "erase_users")
+    inputs = input_digest(spark, *(table_path(data_dir, name) for name in tables))
+    output.claim({"inputs": inputs, "users": fingerprint(users)})
+    if not (output / "tables").exists():
+        remaining = {f"{name}.parquet": attach(rows, users, "user_id", "left_anti") for name, rows in tables.items()}
+        with (output / "tables").staged() as draft:
+            draft.write_tables(remaining)
+    return rows_per_user(users, {column: tables[name] for name, column in PERSONAL_TABLES.items()})

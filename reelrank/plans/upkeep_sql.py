@@ -1,6 +1,6 @@
 """The results of a first run of the upkeep jobs, in DuckDB SQL."""
 
-from reelrank.plans.shared_sql import DELIVERED, LABELLED, LISTED, RATED, SIGNED_UP
+from reelrank.plans.shared_sql import DELIVERED, LABELLED, LISTED, RATED, SIGNED_UP, UTC_TIME
 
 APPEND_RATINGS = f"""
 WITH {RATED}, {LABELLED}, {SIGNED_UP}
@@ -39,3 +39,10 @@ SELECT item_id, count(*) AS n_ratings, avg(rating) AS avg_rating, count(*) FILTE
 FROM (SELECT item_id, rating, false AS added FROM rated UNION ALL SELECT item_id, rating, true FROM delivered)
 GROUP BY item_id
 """
+
+ERASE_USERS = f"""
+SELECT user_id, count(*) AS n_ratings,
+       (SELECT count(*) FROM predictions p WHERE p.user_id = r.user_id) AS n_predictions,
+       (SELECT count(*) FROM user_factors f WHERE f.user_id = r.user_id) AS n_vectors
+FROM ratings r WHERE user_id IS NOT NULL GROUP BY user_id HAVING max({UTC_TIME}) < TIMESTAMP '2021-01-01'
+"""

@@ -1,13 +1,24 @@
 from datetime import UTC, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelrank.plans import upkeep, upkeep_sql
-from reelrank.sources.inputs import inline_table
+from reelrank.sources.inputs import inline_table, read_table
 from reelrank.sources.schemas import TIMED_RATINGS
 from reelrank.stores.current_ratings import CurrentRatings
 from tests.messy_tables import messy_tables
-from tests.support import assert_same_rows, duck, plan_of, rows_of, stopped_before_publishing, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    duck,
+    plan_of,
+    rows_of,
+    stopped_before_publishing,
+    write_tables,
+    write_times,
+)
 
 
 def test_a_retried_batch_is_not_appended_twice(spark, tmp_path, output):
@@ -80,3 +91,28 @@ def test_a_delivery_of_very_many_files(spark, tmp_path, output):
     for n_files in (1200, 2500):
         data = write_tables(tmp_path / str(n_files), rating_lines=[(n, f"f{n}", "1::1::4") for n in range(n_files)])
         assert rows_of(upkeep.refresh_item_stats(spark, data, output.path)) == [(1, n_files, 4.0, n_files)]
+
+
+def test_an_erasure_never_writes_an_erased_row_and_can_be_repeated(spark, tmp_path, output):
+    last_second, new_year = datetime(2020, 12, 31, 23, 59, 59, tzinfo=UTC), datetime(2021, 1, 1, tzinfo=UTC)
+    staying = [(2, 1, 1.0, last_second), (2, None, None, new_year), (3, 1, 1.0), (3, 1, 1.0)]
+    staying += [(None, 1, 1.0, last_second)]
+    data = write_tables(
+        tmp_path,
+        ratings=[(1, 1, 1.0, last_second), (1, None, None), *staying],
+        predictions=[(2, 1, 1.0, "m")],
+        user_factors=[(1, [1.0]), (2, [2.0])],
+    )
+    with stopped_before_publishing("/tables"):
+        upkeep.erase_users(spark, data, output.path)
+    assert rows_of(upkeep.erase_users(spark, data, output.path)) == [(1, 2, 0, 1)]
+    assert_same_rows(read_table(spark, (output / "tables").path, "ratings"), arrow_table("ratings", staying))
+    assert all(1 not in pq.read_table(file)["user_id"].to_pylist() for file in Path(output.path).rglob("part-*"))
+
+    written = write_times(output)
+    upkeep.erase_users(spark, data, output.path)
+    assert write_times(output) == written
+    others = inline_table(spark, [(2,), (2,), (9,), (None,)], "user_id BIGINT")
+    with pytest.raises(ValueError, match="other settings or inputs"):
+        upkeep.erase_users(spark, data, output.path, users=others)
+    assert rows_of(upkeep.erase_users(spark, (output / "tables").path, users=others)) == [(2, 2, 1, 1), (9, 0, 0, 0)]
