@@ -11,6 +11,7 @@ from reelrank.plans import (
     evaluation,
     holdout,
     ingest,
+    recurring,
     serving,
     similarity,
     statistics,
@@ -19,7 +20,20 @@ from reelrank.plans import (
 )
 from reelrank.streaming import jobs as streams
 
-MODULES = (ingest, upkeep, statistics, charts, holdout, evaluation, training, serving, similarity, end_to_end, streams)
+MODULES = (
+    ingest,
+    upkeep,
+    statistics,
+    charts,
+    holdout,
+    evaluation,
+    training,
+    serving,
+    similarity,
+    end_to_end,
+    recurring,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

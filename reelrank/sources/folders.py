@@ -43,8 +43,8 @@ class Folder:
         """The numbers of the children that are named `<prefix><number>`, fetched from the JVM in one call."""
         if not self.exists():
             return []
-        jvm, children = self.spark._jvm, self.file_system.listStatus(self.hadoop_path)
-        listed = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)).mkString("\n")
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listed = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return [int(number) for number in re.findall(rf"/{re.escape(prefix)}(\d+)$", listed, re.MULTILINE)]
 
     @contextmanager

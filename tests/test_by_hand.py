@@ -18,7 +18,7 @@ def check(spark, tmp_path):
     def run(name: str, expected: list[tuple], **tables: list[tuple]) -> None:
         result = JOBS[name](spark, write_tables(tmp_path / name, **tables))
         times = {column: result[column].cast("long") for column, kind in result.dtypes if kind == "timestamp"}
-        close = [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in expected]
+        close = [tuple(pytest.approx(one) if isinstance(one, float) else one for one in row) for row in expected]
         assert rows_of(result.withColumns(times)) == close
 
     return run
@@ -34,7 +34,8 @@ def user_with(splits: dict, start: int = 0) -> int:
 
 
 def test_audit(check):
-    ratings = [(1, 1, 0.5), (1, 1, 0.5), (1, 1, 5.0), (2, 9, 5.5), (2, 9, 5.5, day(0)), (3, 2, math.nan), (None, 2, 1.0)]
+    ratings = [(1, 1, 0.5), (1, 1, 0.5), (1, 1, 5.0), (2, 9, 5.5), (2, 9, 5.5, day(0))]
+    ratings += [(3, 2, math.nan), (None, 2, 1.0)]
     check("audit_ratings", [(7, 2, 2, 2, 2, 0.5, 1, 1, 2, 2, 1)], ratings=ratings, movies=[(1,), (2,)])
 
 
@@ -158,3 +159,14 @@ def test_neighbours_need_ten_shared_users_and_201_ratings(check):
     signed_up = [(0, 2, 4.0), (0, 2, 2.0), (0, 3, 1.0), (1, 1, 5.0), (1, 2, 5.0)]
     expected = [(0, 1, 1, (3 + math.sqrt(0.5)) / (1 + math.sqrt(0.5)), 2)]
     check("recommend_by_item_neighbours", expected, ratings=ratings, new_ratings=signed_up, movies=[(1,)])
+
+
+def test_a_long_rating_list_comes_in_full_parts(spark, tmp_path):
+    ratings = [(1, 1, 9.0), (1, 2, 5.0), (1, 2, 1.0), *[(1, 2, 3.0)] * 5, *[(1, 3, 2.0)] * 3]
+    assert rows_of(JOBS["item_rating_lists"](spark, write_tables(tmp_path, ratings=ratings), part_size=3)) == [
+        (1, 0, [9.0]),
+        (2, 0, [1.0, 3.0, 3.0]),
+        (2, 1, [3.0, 3.0, 3.0]),
+        (2, 2, [5.0]),
+        (3, 0, [2.0, 2.0, 2.0]),
+    ]

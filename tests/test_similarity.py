@@ -48,8 +48,8 @@ def test_similar_users_do_not_depend_on_partitions_or_batches(spark):
     users = spark.range(6000).selectExpr("id AS user_id", features)
 
     def lists(partitions: int, batch_rows: int):
-        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
-        with overridden(spark, settings):
+        batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions, **batches}):
             return similar_users(users.repartition(partitions), 8).toArrow()
 
     assert_same_rows(lists(4, 10_000), lists(32, 100), tolerance=0)
