@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,17 +91,19 @@ class _BroadcastAlternation:
         return self._spark.createDataFrame(self._items)
 
     def users(self) -> DataFrame:
-        return self._over_users(user_vectors, _vector_schema("user_id", self._losses))
+        items = self._spark.sparkContext.broadcast(self._items)
+        return self._over_users(user_vectors, items, _vector_schema("user_id", self._losses))
 
     def advance(self) -> None:
         if self._stored_blocks is None:
             self._stored_blocks = materialize(self._cells.mapInArrow(pack_users, PACKED_USERS))
-        shares = self._over_users(item_equations, PARTIAL_SUMS)
+        items = self._spark.sparkContext.broadcast(self._items)
+        shares = self._over_users(item_equations, items, PARTIAL_SUMS)
         self._items = _solve_shares(shares, "item_id", self._losses, unseen={}).toArrow().combine_chunks()
+        items.destroy()
 
-    def _over_users(self, kernel: Callable, schema: str) -> DataFrame:
-        items, losses = self._spark.sparkContext.broadcast(self._items), self._losses
-        stored = self._stored_blocks is not None
+    def _over_users(self, kernel: Callable, items: Broadcast, schema: str) -> DataFrame:
+        losses, stored = self._losses, self._stored_blocks is not None
         rows, to_blocks = (self._stored_blocks, unpack_users) if stored else (self._cells, whole_users)
         return rows.mapInArrow(lambda batches: kernel(to_blocks(batches), items.value, losses), schema)
 
