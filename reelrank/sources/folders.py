@@ -1,7 +1,7 @@
 """Output folders that appear complete or not at all.
 
 Everything is written under a hidden name and then renamed, which is one atomic step on HDFS, ABFS
-and POSIX file systems. Nothing is ever overwritten or removed.
+and POSIX file systems. Nothing is ever overwritten.
 """
 
 import json
