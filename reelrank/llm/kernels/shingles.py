@@ -15,6 +15,7 @@ from reelrank.llm.kernels.blocks import (
     list_array,
     owners_of,
     ranges,
+    run_starts,
     runs,
     scrambled,
     text_blocks,
@@ -25,10 +26,12 @@ BLOCK_BYTES = 2 << 20
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 SETS = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, shingles ARRAY<BIGINT>"
-CENSUS_LISTS = ("alone", "owners", "common", "doc_ids", "sizes", "n_alone")
-CENSUS = ", ".join(["bucket BIGINT", *(f"{name} ARRAY<BIGINT>" for name in CENSUS_LISTS)])
 UNIQUE_COUNTS = "doc_id BIGINT, n_shingles BIGINT, n_unique BIGINT"
 
+# What goes to one bucket travels in lists, which Spark moves without looking at each number.
+TALLIES = "bucket INT, doc_ids ARRAY<BIGINT>, n_shingles ARRAY<BIGINT>, n_unique ARRAY<BIGINT>"
+CENSUS = f"{TALLIES}, alone ARRAY<BIGINT>, owners ARRAY<BIGINT>, common ARRAY<BIGINT>"
+
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, which is read eight bytes at a time, and the bounds between the texts' words."""
@@ -91,32 +94,56 @@ def deal_census(batches: Batches, width: int, share: float, n_buckets: int) -> I
         starts, counts = runs(shingles[counted])
         alone, common = counted[starts[counts == 1]], counted[starts[counts > 1]]
         owners = owners_of(bounds)[alone]
-        homes = scrambled(doc_ids.view(np.uint64)) % np.uint64(n_buckets)
-        by_home = np.argsort(homes)
-        alone_in, common_in, docs_in = shingles[alone] // bucket_width, shingles[common] // bucket_width, homes[by_home]
-        contents = {
-            "alone": (shingles[alone], alone_in),
-            "owners": (doc_ids[owners], alone_in),
-            "common": (shingles[common], common_in),
-            "doc_ids": (doc_ids[by_home], docs_in),
-            "sizes": (np.diff(bounds)[by_home], docs_in),
-            "n_alone": (np.bincount(owners, minlength=len(block))[by_home], docs_in),
-        }
-        buckets = np.unique(np.concatenate([alone_in, common_in, docs_in]))
-        columns = {
-            name: list_array(values.view(np.int64), np.append(np.searchsorted(bucket_of, buckets), len(values)))
-            for name, (values, bucket_of) in contents.items()
-        }
-        yield pa.record_batch({"bucket": buckets.view(np.int64), **columns})
-
-
-def count_unique(bucket: pa.Table) -> pa.Table:
-    """UNIQUE_COUNTS to be summed by document: its lone shingles, less those that another block has too."""
-    alone, owners, common, doc_ids, sizes, n_alone = (pc.list_flatten(bucket[name]).to_numpy() for name in CENSUS_LISTS)
-    shingles = np.concatenate([alone, common])
-    order = np.argsort(shingles)
-    _, counts = runs(shingles[order])
-    repeated = order[np.repeat(counts > 1, counts)]
-    losers, lost = np.unique(owners[repeated[repeated < len(alone)]], return_counts=True)
-    columns = zip((doc_ids, sizes, n_alone), (losers, np.zeros_like(lost), -lost))
-    return pa.table([np.concatenate(column) for column in columns], ["doc_id", "n_shingles", "n_unique"])
+        homes, alone_in = _homes(doc_ids, n_buckets), shingles[alone] // bucket_width
+        yield _by_bucket(
+            doc_ids=(doc_ids, homes),
+            n_shingles=(np.diff(bounds), homes),
+            n_unique=(np.bincount(owners, minlength=len(block)), homes),
+            alone=(shingles[alone], alone_in),
+            owners=(doc_ids[owners], alone_in),
+            common=(shingles[common], shingles[common] // bucket_width),
+        )
+
+
+def tally_bucket(batches: Batches, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """TALLIES from one bucket of the CENSUS: a lone shingle that another block has too is taken off its owner."""
+    for doc_ids, n_shingles, n_unique, alone, owners, common in _joined_lists(batches):
+        shingles = np.concatenate([alone, common])
+        order = np.argsort(shingles)
+        _, counts = runs(shingles[order])
+        repeated = order[np.repeat(counts > 1, counts)]
+        losers, lost = np.unique(owners[repeated[repeated < len(alone)]], return_counts=True)
+        homes = _homes(np.append(doc_ids, losers), n_buckets)
+        yield _by_bucket(
+            doc_ids=(np.append(doc_ids, losers), homes),
+            n_shingles=(np.append(n_shingles, np.zeros_like(lost)), homes),
+            n_unique=(np.append(n_unique, -lost), homes),
+        )
+
+
+def add_tallies(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """UNIQUE_COUNTS from one bucket of TALLIES."""
+    for doc_ids, *tallies in _joined_lists(batches):
+        distinct, numbers = np.unique(doc_ids, return_inverse=True)
+        sums = (np.bincount(numbers, tally).astype(np.int64) for tally in tallies)
+        yield pa.record_batch([distinct, *sums], ["doc_id", "n_shingles", "n_unique"])
+
+
+def _homes(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:
+    return scrambled(doc_ids.view(np.uint64)) % np.uint64(n_buckets)
+
+
+def _by_bucket(**columns: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """A row of lists for each bucket, from each column's values and their buckets."""
+    buckets, lists = np.unique(np.concatenate([of[run_starts(of)] for _, of in columns.values()])), {}
+    for name, (values, bucket_of) in columns.items():
+        order = np.argsort(bucket_of, kind="stable")
+        bounds = np.append(np.searchsorted(bucket_of[order], buckets), len(values))
+        lists[name] = list_array(values[order].view(np.int64), bounds)
+    return pa.record_batch({"bucket": buckets.astype(np.int32), **lists})
+
+
+def _joined_lists(batches: Batches) -> Iterator[list[np.ndarray]]:
+    """The lists of a task's one bucket end to end, column by column, if it got any."""
+    if received := list(batches):
+        yield [pc.list_flatten(lists).to_numpy() for lists in pa.Table.from_batches(received).columns[1:]]

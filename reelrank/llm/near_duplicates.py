@@ -16,15 +16,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.llm.kernels import shingles
 from reelrank.llm.kernels.divide_skip import join_cells
-from reelrank.llm.kernels.shingles import CENSUS, SETS, UNIQUE_COUNTS, count_unique, deal_census, describe_sets
 from reelrank.llm.tables import Store, match_ids, one_per_id, scratch_tables, texts_by_id
 from reelrank.operators.components import component_roots
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import KeyedFacts, attach
 from reelrank.session import shuffle_partitions
 from reelrank.sources.workspace import materialize_large
 
-TEXT_BYTES_PER_BUCKET = 8 << 20
+# One task counts the shingles of so much text, and one adds up the counts of so many such buckets.
+TEXT_BYTES_PER_BUCKET = 16 << 20
+BUCKETS_PER_HOME = 2
 
 # A document weighs 1 in a cell, and 1 more for each so many shingles.
 SHINGLES_PER_WEIGHT = 4096
@@ -46,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     with scratch_tables(docs.sparkSession) as store:
         sizes = store(_census(texts, width, least))
         hopeful = sizes.where((F.col("n_shingles") > 0) & _enough(F.col("n_shingles") - F.col("n_unique"), least))
-        sets = store(match_ids(texts, hopeful, "left_semi").mapInArrow(lambda rows: describe_sets(rows, width), SETS))
+        candidates = match_ids(texts, hopeful, "left_semi")
+        sets = store(candidates.mapInArrow(lambda rows: shingles.describe_sets(rows, width), shingles.SETS))
         classes = store(sets.groupBy("digest").agg(F.min("doc_id").alias("node")))
         distinct = match_ids(sets, classes.select(F.col("node").alias("doc_id")), "left_semi")
 
@@ -85,9 +88,10 @@ def _census(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
     share = min(1.0, float(1 - least) + 0.15)
-    dealt = texts.mapInArrow(lambda rows: deal_census(rows, width, share, n_buckets), CENSUS)
-    counts = dealt.groupBy("bucket").applyInArrow(count_unique, UNIQUE_COUNTS)
-    return counts.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"), F.sum("n_unique").alias("n_unique"))
+    dealt = texts.mapInArrow(lambda rows: shingles.deal_census(rows, width, share, n_buckets), shingles.CENSUS)
+    buckets, n_homes = dealt.repartitionById(n_buckets, "bucket"), math.ceil(n_buckets / BUCKETS_PER_HOME)
+    tallies = buckets.mapInArrow(lambda rows: shingles.tally_bucket(rows, n_homes), shingles.TALLIES)
+    return tallies.repartitionById(n_homes, "bucket").mapInArrow(shingles.add_tallies, shingles.UNIQUE_COUNTS)
 
 
 def _neighbourhoods(sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
@@ -101,7 +105,7 @@ def _neighbourhoods(sets: DataFrame, least: Fraction, store: Store) -> DataFrame
     frequencies = store(postings.groupBy("shingle").count().where(F.col("count") > 1))
     of_document = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("shingle"))
     whole = of_document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = attach(postings, frequencies, "shingle").withColumns(
+    ranked = KeyedFacts(postings, "shingle").join_salted(frequencies).withColumns(
         {"remaining": F.row_number().over(of_document).cast("long"), "n_shared": F.count("*").over(whole)}
     )
     prefixes = store(ranked.where(_enough(F.col("remaining"), least)).drop("count"))
@@ -110,7 +114,7 @@ def _neighbourhoods(sets: DataFrame, least: Fraction, store: Store) -> DataFrame
     lists = prefixes.groupBy("shingle").agg(
         leader.alias("leader"), F.min("n_shingles").alias("smallest"), F.count("*").alias("length")
     )
-    entries = attach(prefixes, store(lists.where(F.col("length") > 1).drop("length")), "shingle")
+    entries = KeyedFacts(prefixes, "shingle").join_salted(lists.where(F.col("length") > 1))
     union = F.col("n_shingles") + F.col("smallest") - F.col("remaining")
     viable = entries.where(F.col("remaining") * least.denominator >= union * least.numerator)
     return viable.select("leader", "doc_id", (1 + F.col("n_shingles") / SHINGLES_PER_WEIGHT).alias("weight")).distinct()
@@ -162,6 +166,6 @@ def _visits(members: DataFrame, roots: DataFrame, cell_size: int, store: Store)
 
 def _search(cells: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """(high, low): labels that are linked within `cells` (cell, doc_id, label, asks, listed)."""
-    filled = attach(cells, sets.select("doc_id", "shingles"), "doc_id")
+    filled = KeyedFacts(cells, "doc_id").join_salted(sets.select("doc_id", "shingles"))
     in_turn = filled.repartition("cell").sortWithinPartitions("cell", "asks", "doc_id")
     return in_turn.mapInArrow(lambda rows: join_cells(rows, least), "high BIGINT, low BIGINT").distinct()
