@@ -18,7 +18,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
-def fit_softmax(rows: pa.Table, n_domains: int, epochs: int = 4, learning_rate: float = 1.0) -> np.ndarray:
+def fit_softmax(rows: pa.Table, n_domains: int, epochs: int = 4, learning_rate: float = 0.2) -> np.ndarray:
     """The weights, one row per domain, of a logistic regression on rows of (label, position, text).
 
     Each feature is scaled by how unevenly it occurs across the domains (Wang and Manning, 2012), so that
