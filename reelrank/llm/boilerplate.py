@@ -15,12 +15,12 @@ from reelrank.sources.workspace import materialize_large
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*[^/?#:\s.])"
 
-# HTML elements that begin a new line, and the character references that stand for markup characters.
+# HTML elements that begin a new line, and the entities that stand for markup characters.
 BLOCK_ELEMENTS = (
     "address article aside blockquote body br dd div dl dt figcaption footer form h[1-6] header hr li main nav "
     "ol p pre section table td th title tr ul"
 ).split()
-REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&nbsp;": " ", "&amp;": "&"}
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&nbsp;": " ", "&amp;": "&"}
 
 COMMENT, CODE = r"!--.*?(?:-->|\z)", r"(script|style)\b.*?(?:</\1\s*>|\z)"
 LINE_BREAKS = rf"(?is)<(?:{COMMENT}|{CODE}|/?(?:{'|'.join(BLOCK_ELEMENTS)})\b[^<>]*>)"
@@ -35,7 +35,7 @@ def host_of(url: Column) -> Column:
 def visible_text(html: Column) -> Column:
     """The text of a page with a line for each block, without tags, scripts, styles and comments."""
     bare = F.regexp_replace(F.regexp_replace(html, LINE_BREAKS, "\n"), OTHER_TAGS, "")
-    return reduce(lambda text, name: F.replace(text, F.lit(name), F.lit(REFERENCES[name])), REFERENCES, bare)
+    return reduce(lambda text, name: F.replace(text, F.lit(name), F.lit(ENTITIES[name])), ENTITIES, bare)
 
 
 def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:

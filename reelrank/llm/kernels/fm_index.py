@@ -35,7 +35,7 @@ SHARDS = (
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling. The last symbol must occur only there.
 
-    Each round re-sorts only the suffixes that still tie, which in prose are few after four words.
+    Each pass re-sorts only the suffixes that still tie, which in prose are few after four words.
     """
     size = len(symbols)
     order, ranks = np.empty(size, np.int64), np.empty(size, np.int32)
