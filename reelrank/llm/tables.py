@@ -1,5 +1,6 @@
 """Reading corpus tables, telling their rows apart, and keeping intermediate results."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -59,9 +60,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """(label, position, text): up to `per_label` documents of each label in `labels` (doc_id, label).
 
     They are drawn by a hash of the id, so the sample is the same on every run, and only its texts are shuffled.
+    A label is first thinned to a safe margin above its quota, so that no task gathers a large one.
     """
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = materialize(top_rows_per_group(labels.dropna().distinct(), ["label"], order, per_label))
+    labels, draw = labels.dropna().distinct(), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    counted = attach(labels, materialize(labels.groupBy("label").count()), "label")
+    thinned = counted.where(draw * F.col("count") <= (math.sqrt(per_label) + 4) ** 2).drop("count")
+    drawn = materialize(top_rows_per_group(thinned, ["label"], [draw, "doc_id"], per_label))
     texts = attach(docs.select("doc_id", "text"), drawn, "doc_id")
     return texts.groupBy("label", "position").agg(F.max("text").alias("text")).dropna()
 
