@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from reelrank.llm.kernels.blocks import Batches, text_blocks
+from reelrank.llm.kernels.blocks import Batches, list_array, text_blocks
 from reelrank.llm.kernels.ngrams import BLOCK_BYTES, N_FEATURES, Ngrams
 from reelrank.llm.kernels.words import count_words
 
@@ -51,8 +51,8 @@ def memberships(batches: Batches, weights: np.ndarray) -> Iterator[pa.RecordBatc
     for block in text_blocks(batches, BLOCK_BYTES):
         vectors = FEATURES.of_block(block["text"])
         posteriors = _softmax(np.column_stack([vectors.dot(domain) for domain in weights]))
-        offsets = np.arange(len(block) + 1, dtype=np.int32) * len(weights)
-        columns = [block["doc_id"], count_words(block["text"]), pa.ListArray.from_arrays(offsets, posteriors.ravel())]
+        bounds = np.arange(len(block) + 1) * len(weights)
+        columns = [block["doc_id"], count_words(block["text"]), list_array(posteriors.ravel(), bounds)]
         yield pa.record_batch(columns, ["doc_id", "n_tokens", "posteriors"])
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.kernels.blocks import ROW_BYTES, flat_bytes, runs, text_blocks
+from reelrank.llm.kernels.blocks import ROW_BYTES, bounds_of, flat_bytes, runs, text_blocks
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
@@ -15,11 +16,14 @@ N_FEATURES = 1 << FEATURE_BITS
 # So few rows fit a block that a row's number and a feature share 32 bits, and its arrays stay in the cache.
 BLOCK_BYTES = ROW_BYTES << 11
 
+# A very long text is counted in slices, which bounds the memory that this takes.
+SLICE_BYTES = 1 << 20
+
 GOLDEN_RATIO = np.uint32(0x9E3779B1)
 SPACE = ord(" ")
 LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256)], np.uint8)
 
-Example = tuple[np.ndarray, np.ndarray]
+Example = Counts = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -54,25 +58,33 @@ class Ngrams:
         """The vectors of a block of at most BLOCK_BYTES."""
         data, bounds = self._normalized(texts)
         rows = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
-        owners, wide = np.repeat(rows[:-1], np.diff(bounds)), data.astype(np.uint32)
-        grams, keys = wide, []
-        for size in range(1, max(self.sizes) + 1):
-            if size in self.sizes:
-                first = owners[: len(grams)]
-                keys.append((grams * GOLDEN_RATIO >> (32 - FEATURE_BITS) | first)[first == owners[size - 1 :]])
-            grams = grams[:-1] << 8 | wide[size:]
-        keys = np.sort(np.concatenate(keys))
-        starts, counts = runs(keys)
-        distinct, totals = keys[starts], np.diff(np.searchsorted(keys, rows)).astype(np.float32)
-        bounds = np.searchsorted(distinct, rows)
+        slices = range(0, max(len(data), 1), SLICE_BYTES)
+        keys, counts = reduce(_added, (self._count(data[first:], bounds - first, rows) for first in slices))
+        bounds = np.searchsorted(keys, rows)
+        totals = np.diff(bounds_of(counts)[bounds]).astype(np.float32)
         shares = counts.astype(np.float32) / np.repeat(totals, np.diff(bounds))
-        return SparseRows(bounds, (distinct & (N_FEATURES - 1)).view(np.int32), np.sqrt(shares))
+        return SparseRows(bounds, (keys & (N_FEATURES - 1)).view(np.int32), np.sqrt(shares))
 
     def examples(self, rows: pa.Table) -> list[Example]:
         """The vector of each row's `text`."""
         blocks = text_blocks(rows.to_batches(), BLOCK_BYTES)
         return [example for block in blocks for example in self.of_block(block["text"])]
 
+    def _count(self, data: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> Counts:
+        """The row and feature, as one key, of the n-grams that start in the first SLICE_BYTES."""
+        wide = data[: SLICE_BYTES + max(self.sizes) - 1].astype(np.uint32)
+        owners = np.repeat(rows[:-1], np.diff(bounds.clip(0, len(wide))))
+        grams, keys = wide, []
+        for size in range(1, max(self.sizes) + 1):
+            if size in self.sizes:
+                last = owners[size - 1 :][:SLICE_BYTES]
+                features = grams[:SLICE_BYTES] * GOLDEN_RATIO >> (32 - FEATURE_BITS)
+                keys.append((features | last)[last == owners[: len(last)]])
+            grams = grams[:-1] << 8 | wide[size:]
+        keys = np.sort(np.concatenate(keys))
+        starts, counts = runs(keys)
+        return keys[starts], counts
+
     def _normalized(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
         data, bounds = flat_bytes(padded)
@@ -84,3 +96,9 @@ class Ngrams:
         wanted[bounds] = True
         dropped = np.flatnonzero(~wanted)
         return data[wanted[:-1]], bounds - np.searchsorted(dropped, bounds)
+
+
+def _added(some: Counts, more: Counts) -> Counts:
+    keys, counts = map(np.concatenate, zip(some, more))
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(numbers, counts).astype(np.int64)

@@ -57,9 +57,10 @@ def fit_languages(
         for (language,) in sorted(sample.select("label").distinct().collect()):
             learned.setdefault(family_of.get(language, f"only {language}"), []).append(language)
         contests = {ALL_FAMILIES: list(learned)} | learned
+        n_machines = sum(math.comb(len(rivals), 2) for rivals in contests.values())
+        if n_machines * N_FEATURES * 4 > max_model_bytes:
+            raise ValueError(f"{n_machines} machines exceed max_model_bytes; group more languages into families")
         duels = [(contest, *pair) for contest, rivals in contests.items() for pair in combinations(rivals, 2)]
-        if len(duels) * N_FEATURES * 4 > max_model_bytes:
-            raise ValueError(f"{len(duels)} machines exceed max_model_bytes; group more languages into families")
 
         def sides():
             for number, (contest, first, second) in enumerate(duels):

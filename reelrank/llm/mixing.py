@@ -21,13 +21,15 @@ from reelrank.sources.workspace import materialize_large
 
 log = logging.getLogger(__name__)
 
+EXAMPLES_PER_DOMAIN = 1000
+
 
 def domain_posteriors(
     docs: DataFrame,
     labelled: DataFrame,
     labels: DataFrame,
     domains: Sequence[str],
-    examples_per_domain: int = 1000,
+    examples_per_domain: int = EXAMPLES_PER_DOMAIN,
 ) -> DataFrame:
     """(doc_id, n_tokens, posteriors) of `docs`, with a posterior for each of `domains`. A token is a word.
 
@@ -111,13 +113,14 @@ def plan_mixture(
     budget_share: float = 1.0,
     max_rate: float = math.inf,
     seed: int = 0,
+    examples_per_domain: int = EXAMPLES_PER_DOMAIN,
 ) -> DataFrame:
     """(doc_id, n_tokens, posteriors, rate, n_copies): `domain_posteriors` and `fit_rates` for `weights` by domain.
 
     `n_copies` is the rate rounded up or down by a hash of the id, so that its expectation is the rate
     and a retried task draws the same. An empty corpus gives an empty plan.
     """
-    members = domain_posteriors(docs, labelled, labels, list(weights))
+    members = domain_posteriors(docs, labelled, labels, list(weights), examples_per_domain)
     rated = fit_rates(members, list(weights.values()), budget_share, max_rate)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**32)) / 2**32
     return rated.withColumn("n_copies", F.floor(F.col("rate") + draw))

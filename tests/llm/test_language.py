@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.llm.kernels.svm import FEATURES
 from reelrank.llm.language import fit_languages, identify_languages, keep_languages
 from reelrank.llm.queries import language_report
 from reelrank.llm.tables import read_table
@@ -43,6 +45,17 @@ def test_the_whole_of_a_very_long_text_decides(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "pt"
 
 
+def test_features_do_not_depend_on_slices_or_on_neighbouring_texts(monkeypatch):
+    def vectors(texts):
+        return [dict(zip(*example)) for example in FEATURES.of_block(pa.array(texts, pa.string()))]
+
+    texts = [prose(1, 30), None, "", "a", prose(2, 9) + " 1, 2!"]
+    alone = [vectors([text])[0] for text in texts]
+    monkeypatch.setattr("reelrank.llm.kernels.ngrams.SLICE_BYTES", 7)
+    assert vectors(texts) == alone
+    assert sum(value**2 for value in alone[0].values()) == pytest.approx(1, abs=1e-5)
+
+
 def test_rejected_rows_go_and_the_others_stay_as_they_are(spark, model):
     spanish, danish = prose(1, 30, SYLLABLES["es"]), prose(2, 30, SYLLABLES["da"])
     rows = [(1, spanish), (1, spanish), (None, danish), (2, None), (3, ""), (4, "12 €!"), (5, "ωψ")]
