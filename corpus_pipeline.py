@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return those documents' columns unchanged, whatever they are, and an empty table passes through all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.llm.decontamination import drop_contaminated, find_contamination
@@ -12,6 +14,7 @@ from reelrank.llm.mixing import apply_mixture
 from reelrank.llm.near_duplicates import drop_near_duplicates
 from reelrank.llm.queries import mixture_plan, token_file_report
 from reelrank.llm.tables import read_table, scratch_tables
+from reelrank.session import build_session
 from reelrank.sources.workspace import materialize_large
 
 
@@ -63,3 +66,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize_large(finish(spark, docs, sf_dir, output_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents, benchmark and labels")
+    parser.add_argument("--output", required=True, help="folder for the token files")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    options = parser.parse_args()
+    written = run(build_session(options.master), options.data, options.output)
+    written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
