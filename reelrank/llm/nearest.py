@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.kernels.collisions import Hashing, search_shard
 from reelrank.llm.tables import one_per_id
 from reelrank.operators.ranking import top_rows_per_group
+from reelrank.session import shuffle_partitions
 
 
 def nearest_neighbours(
@@ -37,8 +38,9 @@ def nearest_neighbours(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return search_shard(block, shard, k, hashing)
 
-    cell = ["dimensions", "block", "shard"]
-    cells = asked.groupBy(cell).cogroup(indexed.groupBy(cell))
+    # A cell is much work for its bytes, so adaptive execution must not merge the partitions.
+    cell, tasks = ["dimensions", "block", "shard"], 4 * shuffle_partitions(vectors.sparkSession)
+    cells = asked.repartition(tasks, *cell).groupBy(cell).cogroup(indexed.repartition(tasks, *cell).groupBy(cell))
     found = cells.applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     best = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").cast("int").alias("rank"), "vec_id", "score")
