@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from reelrank.llm.kernels.blocks import ROW_BYTES
 from reelrank.llm.kernels.fm_index import SHARDS, Phrases, cut_words, index_shards, search_shards
 from reelrank.llm.spans import SPANS, covered, merged
-from reelrank.llm.tables import LARGE_ROWS, broadcast_model, match_ids, one_per_id, scratch_tables, texts_by_id
+from reelrank.llm.tables import (
+    LARGE_ROWS,
+    broadcast_model,
+    match_ids,
+    one_per_id,
+    scratch_tables,
+    texts_by_id,
+    use_small_batches,
+)
 from reelrank.operators.joins import attach
 from reelrank.sources.workspace import materialize, materialize_large
 
@@ -25,6 +33,7 @@ def build_index(docs: DataFrame, shard_bytes: int = 2 << 20) -> DataFrame:
     A null text has none. Rows without an id are left out, rows that share an id count once (with their
     greatest text), and other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     return texts_by_id(docs).mapInArrow(lambda rows: index_shards(rows, shard_bytes), SHARDS)
 
 

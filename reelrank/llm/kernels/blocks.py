@@ -52,7 +52,8 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of `data` between `bounds` as binary values, without copying the data."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    offsets = bounds if data.itemsize == 1 else bounds * data.itemsize
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -20,10 +20,9 @@ from reelrank.llm.kernels.blocks import (
     scrambled,
     text_blocks,
 )
-from reelrank.llm.kernels.words import not_white_space, word_spans
+from reelrank.llm.kernels.words import not_white_space, span_hashes, word_spans
 
 BLOCK_BYTES = 2 << 20
-LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 SETS = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, shingles ARRAY<BIGINT>"
 UNIQUE_COUNTS = "doc_id BIGINT, n_shingles BIGINT, n_unique BIGINT"
@@ -34,17 +33,10 @@ CENSUS = f"{TALLIES}, alone ARRAY<BIGINT>, owners ARRAY<BIGINT>, common ARRAY<BI
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, which is read eight bytes at a time, and the bounds between the texts' words."""
+    """A hash of every word, and the bounds between the texts' words."""
     data, bounds = flat_bytes(pc.ascii_lower(texts))
     starts, ends = word_spans(not_white_space(data), bounds)
-    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    n_reads = (ends - starts + 7) >> 3
-    reads = bounds_of(n_reads)
-    places = np.repeat(starts - 8 * reads[:-1], n_reads) + np.arange(0, 8 * reads[-1], 8)
-    remaining = np.repeat(ends, n_reads) - places
-    content = eight_from[places] & LOW_BYTES.take(remaining, mode="clip")
-    sums = bounds_of(scrambled(scrambled(content) + remaining.view(np.uint64)).view(np.int64))
-    return np.diff(sums[reads]).view(np.uint64), np.searchsorted(starts, bounds)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,10 +6,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelrank.llm.kernels.blocks import Batches, binary_array, bounds_of, flat_bytes, list_array, text_blocks
 from reelrank.llm.kernels.re_pair import Grammar, compress, symbol_type
+from reelrank.llm.kernels.words import span_hashes
 
 SHARDS = (
     "part INT, offset BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, doc_tokens ARRAY<BIGINT>, "
@@ -17,10 +19,42 @@ SHARDS = (
 )
 DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 
-MEMO_BYTES, MEMO_ENTRY_BYTES = 160 << 20, 130
+MEMO_BYTES, MEMO_SLOT_BITS = 64 << 20, 22
 PIECES_PER_CALL = 512
 
 
+class Memo:
+    """A cache from bytes to bytes in flat arrays of a fixed size, a quarter of what a dict would take.
+
+    A key takes its slot from whichever had it before, and a full cache starts afresh.
+    """
+
+    def __init__(self) -> None:
+        self.data, self.bounds = np.zeros(MEMO_BYTES // 2, np.uint8), np.zeros(MEMO_BYTES // 16, np.int64)
+        self.slots, self.size = np.zeros(1 << MEMO_SLOT_BITS, np.int32), 0
+
+    def get(self, keys: pa.Array) -> pa.Array:
+        """Each key's value, or null. Keys and values lie in turn, so a value's number is never 0."""
+        entries, numbers = binary_array(self.data, self.bounds[: self.size + 1]), self.slots[self._slots_of(keys)]
+        is_hit = pc.equal(entries.take(pa.array(numbers - 1, mask=numbers == 0)), keys)
+        return entries.take(pc.if_else(is_hit, numbers, None))
+
+    def add(self, keys: pa.Array, values: pa.Array) -> None:
+        in_turn = np.arange(2 * len(keys)).reshape(2, -1).T.ravel()
+        data, bounds = flat_bytes(pa.concat_arrays([keys, values]).take(in_turn))
+        start, end = self.bounds[self.size], self.size + len(bounds)
+        if start + len(data) > len(self.data) or end > len(self.bounds):
+            self.slots[:], self.size = 0, 0
+            return
+        self.data[start : start + len(data)], self.bounds[self.size : end] = data, start + bounds
+        self.slots[self._slots_of(keys)], self.size = np.arange(self.size + 1, end - 1, 2), end - 1
+
+    @staticmethod
+    def _slots_of(keys: pa.Array) -> np.ndarray:
+        data, bounds = flat_bytes(keys)
+        return span_hashes(data, bounds[:-1], bounds[1:]) >> (64 - MEMO_SLOT_BITS)
+
+
 class Encoder:
     """A tokenizer, given by its JSON definition, that ends each text with `end_id`.
 
@@ -33,8 +67,10 @@ class Encoder:
         self.definition, self.end_id, self.cuts_at_words = definition, end_id, _cuts_at_words(json.loads(definition))
         self.n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
         self.id_type = symbol_type(self.n_ids)
-        self.memo: dict[bytes, bytes] = {}
-        self.memo_bytes = 0
+
+    @cached_property
+    def memo(self) -> Memo:
+        return Memo()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -54,26 +90,21 @@ class Encoder:
         id_bounds = piece_bounds[np.searchsorted(cuts, bounds)] // self.id_type.itemsize
         return np.insert(packed.view(self.id_type), id_bounds[1:], self.end_id), np.diff(id_bounds) + 1
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if self.memo_bytes > MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self.memo.get, pieces), object, len(pieces))
-        missing = np.flatnonzero(~packed.astype(bool))
-        for first in range(0, len(missing), PIECES_PER_CALL):
-            some = missing[first : first + PIECES_PER_CALL]
-            packed[some] = np.array(self._tokenize(pieces[some]), object)
-        return pa.array(packed, pa.large_binary())
-
-    def _tokenize(self, pieces: np.ndarray) -> list[bytes]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        known = self.memo.get(pieces)
+        missing = pieces.filter(known.is_null())
+        if not len(missing):
+            return known
+        calls = range(0, len(missing), PIECES_PER_CALL)
+        encoded = pa.concat_arrays([self._tokenize(missing.slice(first, PIECES_PER_CALL)) for first in calls])
+        self.memo.add(missing, encoded)
+        return pc.replace_with_mask(known, known.is_null(), encoded)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
         encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoded.ids, self.id_type).tobytes()
-        bounds = (np.searchsorted(encoded.word_ids, np.arange(len(pieces) + 1)) * self.id_type.itemsize).tolist()
-        packed = [data[start:end] for start, end in zip(bounds, bounds[1:])]
-        self.memo.update(zip(pieces, packed))
-        self.memo_bytes += len(pieces) * MEMO_ENTRY_BYTES + sum(map(len, pieces)) + len(data)
-        return packed
+        bounds = np.searchsorted(encoded.word_ids, np.arange(len(pieces) + 1))
+        return binary_array(np.array(encoded.ids, self.id_type), bounds)
 
 
 def _cuts_at_words(definition: dict) -> bool:

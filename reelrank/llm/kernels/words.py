@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.kernels.blocks import binary_array, bounds_of, flat_bytes
+from reelrank.llm.kernels.blocks import binary_array, bounds_of, flat_bytes, scrambled
+
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def not_white_space(data: np.ndarray) -> np.ndarray:
@@ -24,6 +26,18 @@ def word_spans(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, which is read eight bytes at a time."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    n_reads = (ends - starts + 7) >> 3
+    reads = bounds_of(n_reads)
+    places = np.repeat(starts - 8 * reads[:-1], n_reads) + np.arange(0, 8 * reads[-1], 8)
+    remaining = np.repeat(ends, n_reads) - places
+    content = eight_from[places] & LOW_BYTES.take(remaining, mode="clip")
+    sums = bounds_of(scrambled(scrambled(content) + remaining.view(np.uint64)).view(np.int64))
+    return np.diff(sums[reads]).view(np.uint64)
+
+
 def split_words(texts: pa.Array, belongs=not_white_space) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts end to end, and the bounds between the texts' words."""
     data, bounds = flat_bytes(pc.ascii_lower(texts))

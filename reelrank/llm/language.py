@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.kernels.ngrams import N_FEATURES
 from reelrank.llm.kernels.svm import ALL_FAMILIES, UNDETERMINED, LanguageModel, fit_duel
-from reelrank.llm.tables import broadcast_model, labelled_sample, scratch_tables
+from reelrank.llm.tables import broadcast_model, labelled_sample, scratch_tables, use_small_batches
 from reelrank.sources.inputs import inline_table
 
 # ISO 639-1 codes of widely written languages, by family.
@@ -80,6 +80,7 @@ def fit_languages(
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """(lang, score) of a whole text, with a score from 0 to 1. A null text, or one without a letter, is ("und", 0)."""
+    use_small_batches(spark)
     shared = broadcast_model(spark, model)
 
     @F.arrow_udf("lang STRING, score DOUBLE")

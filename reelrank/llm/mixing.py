@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.kernels.membership import Descent, fit_softmax, memberships
 from reelrank.llm.kernels.ngrams import N_FEATURES
-from reelrank.llm.tables import labelled_sample, one_per_id, texts_by_id
+from reelrank.llm.tables import labelled_sample, one_per_id, texts_by_id, use_small_batches
 from reelrank.operators.joins import fits_broadcast
 from reelrank.sources.workspace import materialize_large
 
@@ -40,6 +40,7 @@ def domain_posteriors(
     A null or empty text has no tokens. Rows without an id are left out, rows that share an id count once
     (with their greatest text), and other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     n_domains = len(domains)
 
     def fit(rows: pa.Table) -> pa.Table:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.kernels import shingles
 from reelrank.llm.kernels.divide_skip import join_cells
-from reelrank.llm.tables import Store, match_ids, one_per_id, scratch_tables, texts_by_id
+from reelrank.llm.tables import Store, match_ids, one_per_id, scratch_tables, texts_by_id, use_small_batches
 from reelrank.operators.components import component_roots
 from reelrank.operators.joins import KeyedFacts, attach
 from reelrank.session import shuffle_partitions
@@ -44,6 +44,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     """
     if not 0 < similarity <= 1 or width < 1:
         raise ValueError("similarity must be above 0 and at most 1, and width at least 1")
+    use_small_batches(docs.sparkSession)
     texts, least = texts_by_id(docs), Fraction(similarity).limit_denominator(10**6)
     with scratch_tables(docs.sparkSession) as store:
         sizes = store(_census(texts, width, least))

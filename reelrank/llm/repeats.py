@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.kernels.anchors import PLACES, cut_pieces, find_pieces
 from reelrank.llm.kernels.previous_factors import FIRST_WINDOWS, first_windows
 from reelrank.llm.spans import computed_once, merged, span, without
-from reelrank.llm.tables import Store, match_ids, scratch_tables, texts_by_id
+from reelrank.llm.tables import Store, match_ids, scratch_tables, texts_by_id, use_small_batches
 from reelrank.operators.joins import KeyedFacts, attach
 from reelrank.sources.workspace import materialize_large
 
@@ -40,6 +40,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, keep_first: bool = True,
     """
     if window < 8:
         raise ValueError("the window must be at least 8 bytes")
+    use_small_batches(docs.sparkSession)
     texts = texts_by_id(docs)
     with scratch_tables(docs.sparkSession) as store:
         repeats = materialize_large(_repeated_spans(texts, window, keep_first, crowd, store))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.kernels.tokens import DOCUMENTS, SHARDS, Encoder, decode_shards, encode_shards
-from reelrank.llm.tables import LARGE_ROWS, broadcast_model
+from reelrank.llm.tables import LARGE_ROWS, broadcast_model, use_small_batches
 from reelrank.sources.folders import Folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -39,6 +39,7 @@ def write_token_files(
     id, an empty table is an empty stream, and other columns are ignored.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     encoder = Encoder(definition, end_id)
     shared = broadcast_model(spark, encoder)

@@ -58,6 +58,13 @@ def test_encoding_by_pieces_gives_the_tokenizers_own_ids(name):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(texts, name)
 
 
+def test_a_crowded_or_full_memo_changes_no_id(monkeypatch):
+    monkeypatch.setattr("reelrank.llm.kernels.tokens.MEMO_BYTES", 4096)
+    monkeypatch.setattr("reelrank.llm.kernels.tokens.MEMO_SLOT_BITS", 6)
+    encoder, texts = Encoder(definition(), 0), [prose(i // 2, 30) for i in range(40)] + ["", prose(1, 999), "a", "a"]
+    assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == plain_ids(texts)
+
+
 def test_files_hold_every_row_in_order_and_give_any_range(spark, as_if_huge, tmp_path):
     rows = [(None, "no id"), (-5, None), (-4, ""), (-3, "a"), (-3, "a"), (-3, "b"), (-2, prose(0, 60_000))]
     rows += [(i, prose(i % 9, 40)) for i in range(200)]
