@@ -18,7 +18,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
-def fit_softmax(rows: pa.Table, n_domains: int, epochs: int = 4, learning_rate: float = 0.2) -> np.ndarray:
+def fit_softmax(rows: pa.Table, n_domains: int, epochs: int = 4, learning_rate: float = 0.5) -> np.ndarray:
     """The weights, one row per domain, of a logistic regression on rows of (label, position, text).
 
     Each feature is scaled by how unevenly it occurs across the domains (Wang and Manning, 2012), so that
@@ -46,11 +46,11 @@ def _unevenness(present: np.ndarray, sizes: np.ndarray, smoothing: float = 0.005
     return np.maximum(np.log(shares.max(axis=1) / shares.min(axis=1)) ** 2, 1).astype(np.float32)
 
 
-def memberships(batches: Batches, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def memberships(batches: Batches, weights: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(doc_id, n_tokens, posteriors) for rows of (doc_id, text)."""
     for block in text_blocks(batches, BLOCK_BYTES):
         vectors = FEATURES.of_block(block["text"])
-        posteriors = _softmax(np.column_stack([vectors.dot(domain) for domain in weights]))
+        posteriors = _softmax(np.column_stack([vectors.dot(domain) for domain in weights]) + offsets)
         bounds = np.arange(len(block) + 1) * len(weights)
         columns = [block["doc_id"], count_words(block["text"]), list_array(posteriors.ravel(), bounds)]
         yield pa.record_batch(columns, ["doc_id", "n_tokens", "posteriors"])

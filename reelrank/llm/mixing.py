@@ -52,8 +52,11 @@ def domain_posteriors(
     fitted = sample.groupBy(F.lit("all")).applyInArrow(fit, "weights BINARY").collect()
     weights = np.frombuffer(fitted[0].weights, np.float32) if fitted else np.zeros(n_domains * N_FEATURES, np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(weights.reshape(n_domains, N_FEATURES))
-    schema = "doc_id BIGINT, n_tokens BIGINT, posteriors ARRAY<DOUBLE>"
-    return materialize_large(texts_by_id(docs).mapInArrow(lambda rows: memberships(rows, shared.value), schema))
+    # The sample holds too few of a large domain, whose odds are raised by as much.
+    sizes = dict(numbered.dropna().distinct().groupBy("label").count().collect())
+    offsets = np.log([max(sizes.get(label, 0) / examples_per_domain, 1) for label in range(n_domains)])
+    texts, schema = texts_by_id(docs), "doc_id BIGINT, n_tokens BIGINT, posteriors ARRAY<DOUBLE>"
+    return materialize_large(texts.mapInArrow(lambda rows: memberships(rows, shared.value, offsets), schema))
 
 
 def fit_rates(
