@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from functools import cached_property
+from functools import cached_property, partial
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 
 from reelrank.functions.numbers import total
 from reelrank.operators.ranking import top_rows
-from reelrank.session import broadcast_limit, shuffle_partitions
+from reelrank.session import broadcast_limit, shuffle_partitions, side_by_side
 from reelrank.sources.workspace import materialize
 
 WORD_BYTES = 8
@@ -33,6 +33,11 @@ def size_in_bytes(rows: DataFrame) -> int:
     return _measured[rows]
 
 
+def measure_together(*lookups: DataFrame) -> None:
+    """Measure tables side by side, ahead of the joins that would each wait for one."""
+    side_by_side(lookups[0].sparkSession, *(partial(size_in_bytes, rows) for rows in lookups))
+
+
 def _variable_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(field.name))

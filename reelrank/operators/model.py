@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import attach, measure_together
 
 
 def vector_length(vectors: DataFrame) -> int:
@@ -27,6 +27,7 @@ class FactorModel:
 
     def score(self, pairs: DataFrame, name: str = "prediction", keep_unknown: bool = False) -> DataFrame:
         """Add the unclipped prediction. Rows that lack a vector are dropped, or else kept with null."""
+        measure_together(self.users, self.items)
         how = "left" if keep_unknown else "inner"
         paired = attach(pairs, self.users, "user_id", how).select(*pairs.columns, F.col("features").alias("_user"))
         paired = attach(paired, self.items, "item_id", how)

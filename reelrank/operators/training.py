@@ -11,7 +11,7 @@ from reelrank.functions.numbers import total
 from reelrank.functions.vectors import ragged_dot
 from reelrank.kernels.least_squares import Loss
 from reelrank.operators.alternation import start_alternation
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import attach, measure_together
 from reelrank.operators.matrix import PAIR
 from reelrank.operators.model import FactorModel
 from reelrank.sources.workspace import materialize
@@ -66,8 +66,9 @@ class ModelSet:
         """
         losses = _losses(self.settings)
         model = F.explode(F.lit([loss.model for loss in losses])) if model is None else model
-        paired = attach(cells, _known_vectors(self.users, "user", losses), "user_id")
-        paired = attach(paired, _known_vectors(self.items, "item", losses), "item_id").withColumn("model", model)
+        users, items = _known_vectors(self.users, "user", losses), _known_vectors(self.items, "item", losses)
+        measure_together(users, items)
+        paired = attach(attach(cells, users, "user_id"), items, "item_id").withColumn("model", model)
         chosen = paired.withColumns({side: _vector_of_row(side, losses) for side in ("user", "item")})
         prediction = ragged_dot("user", "item", max(loss.rank for loss in losses))
         return chosen.dropna(subset=["user", "item"]).select(*cells.columns, "model", prediction.alias("prediction"))
