@@ -1,13 +1,15 @@
 """Turning blocks of texts into compressed shards of token ids, and back."""
 
 import json
+import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reelrank.llm.kernels.blocks import Batches, binary_array, bounds_of, flat_bytes, list_array, text_blocks
 from reelrank.llm.kernels.re_pair import Grammar, compress, symbol_type
@@ -20,7 +22,7 @@ SHARDS = (
 DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 
 MEMO_BYTES, MEMO_SLOT_BITS = 64 << 20, 22
-PIECES_PER_CALL = 512
+PIECES_PER_CALL = 128
 
 
 class Memo:
@@ -79,6 +81,11 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character."""
+        return np.array([len(self.tokenizer.id_to_token(number) or "") for number in range(self.n_ids)])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
         data, bounds = flat_bytes(texts)
@@ -95,26 +102,36 @@ class Encoder:
         missing = pieces.filter(known.is_null())
         if not len(missing):
             return known
-        calls = range(0, len(missing), PIECES_PER_CALL)
-        encoded = pa.concat_arrays([self._tokenize(missing.slice(first, PIECES_PER_CALL)) for first in calls])
+        encoded = binary_array(*(self._tokenize_joined if self.cuts_at_words else self._tokenize)(missing))
         self.memo.add(missing, encoded)
         return pc.replace_with_mask(known, known.is_null(), encoded)
 
-    def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
-        encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(pieces) + 1))
-        return binary_array(np.array(encoded.ids, self.id_type), bounds)
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds between them."""
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text.decode()])[0].ids, self.id_type) for text in texts.to_pylist()]
+        return np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+    def _tokenize_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same in fewer calls: pieces stay joined where they meet at a word's end, and ids are parted by bytes."""
+        data, bounds = flat_bytes(pieces)
+        ends_call = ~_word_ends(data)[bounds]
+        ends_call[::PIECES_PER_CALL] = True
+        ids, _ = self._tokenize(binary_array(data, bounds[ends_call]))
+        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
 
 
 def _cuts_at_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[^!-~]|[.,]", token["content"])
         for token in definition.get("added_tokens", [])
     )
-    return plain and not spans_a_cut and not definition.get("normalizer") and not definition["model"].get("dropout")
+    alters_tokens = any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    if not plain or spans_a_cut or alters_tokens or definition.get("normalizer"):
+        return False
+    return all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -43,7 +43,7 @@ def write_token_files(
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     encoder = Encoder(definition, end_id)
     shared = broadcast_model(spark, encoder)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     parts = in_order.withColumn("part", F.spark_partition_id())
     shards = parts.mapInArrow(lambda rows: encode_shards(rows, shared.value, shard_bytes), SHARDS)
