@@ -71,6 +71,11 @@ def divide_skip(lists: Sequence[InvertedList], required: Mapping[int, int]) -> I
             yield document
 
 
+def required_overlaps(sizes: np.ndarray, size: int, least: Fraction) -> np.ndarray:
+    """How many elements sets of `sizes` must share with one of `size` for a Jaccard index of `least`."""
+    return -(-least.numerator * (sizes + size) // (least.numerator + least.denominator))
+
+
 def join_cell(
     shingles: np.ndarray, sizes: np.ndarray, labels: np.ndarray, asks: np.ndarray, listed: np.ndarray, least: Fraction
 ) -> np.ndarray:
@@ -87,7 +92,7 @@ def join_cell(
     for document, (start, end) in enumerate(pairwise(bounds)):
         lists = [index[number] for number in numbers[start:end].tolist()]
         if asks[document]:
-            overlaps = -(-least.numerator * (sizes + sizes[document]) // (least.numerator + least.denominator))
+            overlaps = required_overlaps(sizes, sizes[document], least)
             possible = listed & (overlaps <= np.minimum(n_shared, n_shared[document]))
             partners = np.flatnonzero(possible[:document])
             while len(partners := partners[labels[partners] != labels[document]]):

@@ -6,11 +6,12 @@
 4. Each neighbourhood is searched with DivideSkip, in cells of bounded size.
 5. Where it took several cells, those left outside its largest group then visit all the cells.
 
-No step drops a pair that could be linked. A crowd of near copies costs work in proportion to its size,
-since pairs that are already connected are not compared. Shingles are told apart by 64-bit hashes.
+No step drops a pair that could be linked. Grouping a crowd of near copies costs work in proportion to its
+size, since pairs that are already connected are not compared. Shingles are told apart by 64-bit hashes.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.kernels import shingles
 from reelrank.llm.kernels.divide_skip import join_cells
+from reelrank.llm.kernels.link_counts import LINK_COUNTS, count_links
 from reelrank.llm.tables import Store, match_ids, one_per_id, scratch_tables, texts_by_id, use_small_batches
 from reelrank.operators.components import component_roots
 from reelrank.operators.joins import KeyedFacts, attach
@@ -42,31 +44,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     A text that is null or has no words has an empty set and links with nothing. Rows without an id are
     left out, rows that share an id count once (with their greatest text), and other columns are ignored.
     """
-    if not 0 < similarity <= 1 or width < 1:
-        raise ValueError("similarity must be above 0 and at most 1, and width at least 1")
-    use_small_batches(docs.sparkSession)
-    texts, least = texts_by_id(docs), Fraction(similarity).limit_denominator(10**6)
     with scratch_tables(docs.sparkSession) as store:
-        sizes = store(_census(texts, width, least))
-        hopeful = sizes.where((F.col("n_shingles") > 0) & _enough(F.col("n_shingles") - F.col("n_unique"), least))
-        candidates = match_ids(texts, hopeful, "left_semi")
-        sets = store(candidates.mapInArrow(lambda rows: shingles.describe_sets(rows, width), shingles.SETS))
-        classes = store(sets.groupBy("digest").agg(F.min("doc_id").alias("node")))
-        distinct = match_ids(sets, classes.select(F.col("node").alias("doc_id")), "left_semi")
-
-        members = store(_neighbourhoods(distinct, least, store))
-        tiling = store(members.groupBy("leader").agg(F.ceil(F.sum("weight") / cell_size).alias("n_tiles")))
-        roots = component_roots(store(_search(_home_cells(members, tiling), distinct, least)))
-        split = tiling.where(F.col("n_tiles") > 1)
-        if not split.isEmpty():
-            visits = store(_visits(attach(members, split, "leader"), roots, cell_size, store))
-            known = roots.where(F.col("node") != F.col("lowest")).toDF("high", "low")
-            roots = component_roots(store(known.union(_search(visits, distinct, least))))
+        return materialize_large(_Join(docs, width, similarity, cell_size, store).groups())
 
-        classed = attach(sets.select("doc_id", "digest"), classes, "digest")
-        rooted = attach(classed, roots, "node", "left").select("doc_id", F.coalesce("lowest", "node").alias("root"))
-        component = F.coalesce("root", "doc_id").alias("component_id")
-        return materialize_large(sizes.join(rooted, "doc_id", "left").select("doc_id", "n_shingles", component))
+
+def jaccard_join(docs: DataFrame, width: int = 5, similarity: float = 0.75, cell_size: int = 1024) -> DataFrame:
+    """`near_duplicate_groups` with `n_links`: how many other documents each one links with, its copies included.
+
+    Odd rows are treated as there, and a document without words has no links. Pairs are counted inside the
+    cells and never listed. Still, every two tiles of a neighbourhood meet, so the work for a crowd of
+    different near copies grows with the square of its size. It is spread evenly over tasks.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        join = _Join(docs, width, similarity, cell_size, store)
+        return materialize_large(join.groups().join(join.link_counts(), "doc_id", "left").fillna({"n_links": 0}))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.75) -> DataFrame:
@@ -75,6 +66,61 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     return match_ids(one_per_id(docs, "doc_id", "text"), copies, "left_anti")
 
 
+class _Join:
+    """A corpus narrowed down to the neighbourhoods of its distinct sets, kept in `store`."""
+
+    def __init__(self, docs: DataFrame, width: int, similarity: float, cell_size: int, store: Store) -> None:
+        if not 0 < similarity <= 1 or width < 1:
+            raise ValueError("similarity must be above 0 and at most 1, and width at least 1")
+        use_small_batches(docs.sparkSession)
+        texts, least = texts_by_id(docs), Fraction(similarity).limit_denominator(10**6)
+        self.least, self.cell_size, self.store = least, cell_size, store
+        self.sizes = store(_census(texts, width, least))
+        hopeful = self.sizes.where((F.col("n_shingles") > 0) & _enough(F.col("n_shingles") - F.col("n_unique"), least))
+        candidates = match_ids(texts, hopeful, "left_semi")
+        self.sets = store(candidates.mapInArrow(lambda rows: shingles.describe_sets(rows, width), shingles.SETS))
+        equal_sets = self.sets.groupBy("digest")
+        self.classes = store(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
+        self.distinct = match_ids(self.sets, self.classes.select(F.col("node").alias("doc_id")), "left_semi")
+        self.members = store(_neighbourhoods(self.distinct, least, store))
+        self.tiling = store(self.members.groupBy("leader").agg(F.ceil(F.sum("weight") / cell_size).alias("n_tiles")))
+
+    def groups(self) -> DataFrame:
+        """(doc_id, n_shingles, component_id) of every document."""
+        roots = component_roots(self.store(self._links(_home_cells(self.members, self.tiling))))
+        split = self.tiling.where(F.col("n_tiles") > 1)
+        if not split.isEmpty():
+            visits = self.store(_visits(attach(self.members, split, "leader"), roots, self.cell_size, self.store))
+            known = roots.where(F.col("node") != F.col("lowest")).toDF("high", "low")
+            roots = component_roots(self.store(known.union(self._links(visits))))
+        rooted = self._per_document(roots).select("doc_id", F.coalesce("lowest", "node").alias("root"))
+        component = F.coalesce("root", "doc_id").alias("component_id")
+        return self.sizes.join(rooted, "doc_id", "left").select("doc_id", "n_shingles", component)
+
+    def link_counts(self) -> DataFrame:
+        """(doc_id, n_links) of the documents that the census did not rule out."""
+        before = Window.partitionBy("doc_id").orderBy("leader").rowsBetween(Window.unboundedPreceding, -1)
+        members = self.members.withColumn("earlier_leaders", F.collect_list("leader").over(before))
+        members = self.store(attach(members, self.classes.select(F.col("node").alias("doc_id"), "copies"), "doc_id"))
+        shares = self._search(_tile_pairs(members, self.tiling), count_links, LINK_COUNTS)
+        totals = self.store(shares.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("to_others")))
+        n_links = F.zeroifnull("to_others") + F.col("copies") - 1
+        return self._per_document(totals).select("doc_id", n_links.alias("n_links"))
+
+    def _links(self, cells: DataFrame) -> DataFrame:
+        """(high, low): labels that are linked within `cells` (cell, doc_id, label, asks, listed)."""
+        return self._search(cells, join_cells, "high BIGINT, low BIGINT").distinct()
+
+    def _search(self, cells: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        filled, least = KeyedFacts(cells, "doc_id").join_salted(self.distinct.select("doc_id", "shingles")), self.least
+        in_turn = filled.repartition("cell").sortWithinPartitions("cell", "asks", "doc_id")
+        return in_turn.mapInArrow(lambda rows: kernel(rows, least), schema)
+
+    def _per_document(self, per_node: DataFrame) -> DataFrame:
+        """Hand what is known of a distinct set on to all documents that have it."""
+        return attach(attach(self.sets.select("doc_id", "digest"), self.classes, "digest"), per_node, "node", "left")
+
+
 def _enough(overlap: Column, least: Fraction) -> Column:
     """Whether an overlap of this size could link the row's document with any other."""
     return overlap * least.denominator >= F.col("n_shingles") * least.numerator
@@ -165,8 +211,14 @@ def _visits(members: DataFrame, roots: DataFrame, cell_size: int, store: Store)
     return visitors.union(cells(unsettled, _own("n_tiles"), _every("n_parties"), False))
 
 
-def _search(cells: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """(high, low): labels that are linked within `cells` (cell, doc_id, label, asks, listed)."""
-    filled = KeyedFacts(cells, "doc_id").join_salted(sets.select("doc_id", "shingles"))
-    in_turn = filled.repartition("cell").sortWithinPartitions("cell", "asks", "doc_id")
-    return in_turn.mapInArrow(lambda rows: join_cells(rows, least), "high BIGINT, low BIGINT").distinct()
+def _tile_pairs(members: DataFrame, tiling: DataFrame) -> DataFrame:
+    """A cell for each tile of a neighbourhood and for every two of them, so that any two members meet once."""
+    placed = attach(members, tiling, "leader").select("*", _own("n_tiles").alias("own"), _every("n_tiles").alias("met"))
+    return placed.select(
+        F.xxhash64("leader", F.least("own", "met"), F.greatest("own", "met")).alias("cell"),
+        "doc_id",
+        "copies",
+        "earlier_leaders",
+        (F.col("own") >= F.col("met")).alias("asks"),
+        (F.col("own") <= F.col("met")).alias("listed"),
+    )

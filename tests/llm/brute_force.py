@@ -1,25 +1,35 @@
 """Plain Python versions of the corpus operators, by document id."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from tests.llm.support import marked_runs
 
 
-def near_duplicate_groups(texts: dict, width: int = 5, percent: int = 75) -> dict:
-    """(n_shingles, component_id), from all pairs."""
+def similar_pairs(sets: dict, percent: int) -> list[tuple]:
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    return [(a, b) for a, b, both in overlaps if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
+
+
+def jaccard_join(texts: dict, width: int = 5, percent: int = 75) -> dict:
+    """(n_shingles, component_id, n_links), from all pairs."""
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
-    labels = {doc_id: doc_id for doc_id in texts}
-    for a, b in combinations(texts, 2):
-        overlap = len(sets[a] & sets[b])
-        if overlap and 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap) and labels[a] != labels[b]:
+    labels, n_links = {doc_id: doc_id for doc_id in texts}, Counter()
+    for a, b in similar_pairs(sets, percent):
+        n_links.update((a, b))
+        if labels[a] != labels[b]:
             low, high = sorted((labels[a], labels[b]))
             labels = {doc_id: low if label == high else label for doc_id, label in labels.items()}
-    return {doc_id: (len(sets[doc_id]), labels[doc_id]) for doc_id in texts}
+    return {doc_id: (len(sets[doc_id]), labels[doc_id], n_links[doc_id]) for doc_id in texts}
+
+
+def near_duplicate_groups(texts: dict, width: int = 5, percent: int = 75) -> dict:
+    """(n_shingles, component_id), from all pairs."""
+    return {doc_id: values[:2] for doc_id, values in jaccard_join(texts, width, percent).items()}
 
 
 def contamination(texts: dict, items: list[tuple], window: int = 13) -> dict:

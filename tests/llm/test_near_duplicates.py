@@ -1,11 +1,14 @@
 import random
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.llm.kernels.divide_skip import divide_skip
-from reelrank.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from reelrank.llm.kernels.link_counts import count_in_cell
+from reelrank.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from reelrank.llm.queries import near_duplicate_report
 from reelrank.llm.tables import read_table
 from tests.llm import brute_force
@@ -23,6 +26,19 @@ def test_divide_skip_finds_exactly_the_documents_in_enough_lists(lists, required
     assert list(divide_skip([sorted(one) for one in lists] * times, scaled)) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(1, 24)), min_size=1, max_size=12), st.sampled_from([1, 16]), st.integers(1, 100))
+def test_a_cell_counts_every_link_with_or_without_a_core(changes, n_common, percent):
+    sets = [set(range(n_common)) ^ changed for changed in changes]
+    roles = {"asks": True, "listed": True, "earlier_leaders": []}
+    rows = [{"shingles": sorted(one), "copies": number + 1, **roles} for number, one in enumerate(sets)]
+    expected = [0] * len(sets)
+    for a, b in brute_force.similar_pairs(dict(enumerate(sets)), percent):
+        expected[a] += rows[b]["copies"]
+        expected[b] += rows[a]["copies"]
+    assert count_in_cell(pa.RecordBatch.from_pylist(rows), Fraction(percent, 100)).tolist() == expected
+
+
 def families() -> dict:
     """Copies on either side of the threshold, a crowd of them, filled-in forms and a chain, under shuffled ids."""
     texts = [edited(words(i % 20, 30 + 5 * (i % 20)), i, i % 7) for i in range(160)]
@@ -39,6 +55,13 @@ def test_groups_match_all_pairs_whatever_the_cell_size(spark, as_if_huge, width,
     assert values_by_id(result) == brute_force.near_duplicate_groups(texts, width, percent)
 
 
+@pytest.mark.parametrize("cell_size", [1024, 25])
+def test_links_match_all_pairs_whatever_the_cell_size(spark, cell_size):
+    texts = families() | {1: None, 2: "", 3: "", 4: "Hi you", 5: "hi  you", 6: "a b c d e f g", 7: "a b c d e f g h"}
+    docs = documents(spark, [*texts.items(), (4, texts[4]), (None, "hi you")])
+    assert values_by_id(jaccard_join(docs, cell_size=cell_size)) == brute_force.jaccard_join(texts)
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     long = words(1, 150_000)
     rows = [(1, "a b c d e f g"), (2, "A\tB  c d e f g h"), (3, "a b c d e f x y"), (4, "Hi you"), (5, " hi\nyou ")]
@@ -57,5 +80,6 @@ def test_the_sample_corpus(spark, sample_dir):
     assert values_by_id(near_duplicate_report(spark, sample_dir)) == brute_force.near_duplicate_groups(texts)
 
 
-def test_empty_table(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [near_duplicate_groups, jaccard_join])
+def test_empty_table(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
