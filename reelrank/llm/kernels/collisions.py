@@ -101,15 +101,31 @@ class CollisionIndex:
         return np.transpose(places).tolist()
 
 
+class FullScan:
+    """What the index approximates: every vector of the shard is verified."""
+
+    def __init__(self, rows: pa.Table, hashing: Hashing) -> None:
+        self.vectors = Vectors(rows, hashing)
+
+    def search(self, queries: Vectors, k: int) -> np.ndarray:
+        """The cosine of each query (row) with its k nearest vectors (columns) and their ties, and -inf elsewhere."""
+        scores = queries.values @ self.vectors.values.T / np.outer(queries.norms, self.vectors.norms)
+        scores[queries.ids[:, None] == self.vectors.ids] = -np.inf
+        last = -min(k, len(self.vectors.ids))
+        return np.where(scores >= np.partition(scores, last)[:, [last]], scores, -np.inf)
+
+
 def _kth_distance(cosines: np.ndarray, k: int) -> float:
     return math.sqrt(max(0.0, 2 - 2 * np.partition(cosines, -k)[-k])) if len(cosines) >= k else math.inf
 
 
-def search_shard(queries: pa.Table, shard: pa.Table, k: int, hashing: Hashing, at_once: int = 256) -> pa.Table:
+def search_shard(
+    queries: pa.Table, shard: pa.Table, k: int, hashing: Hashing, method: type = CollisionIndex, at_once: int = 256
+) -> pa.Table:
     """The k nearest vectors found in a shard for each query, ties going to the smaller id."""
     found = []
     if len(queries) and len(shard):
-        index = CollisionIndex(shard.sort_by("vec_id"), hashing)
+        index = method(shard.sort_by("vec_id"), hashing)
         for first in range(0, len(queries), at_once):
             asked = Vectors(queries.slice(first, at_once), hashing)
             for query_id, scores in zip(asked.ids, index.search(asked, k)):

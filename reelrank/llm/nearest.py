@@ -1,24 +1,31 @@
 """Approximate nearest neighbours by cosine, found by counting hash collisions."""
 
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.kernels.collisions import Hashing, search_shard
+from reelrank.functions.numbers import total
+from reelrank.llm.kernels.collisions import FullScan, Hashing, search_shard
 from reelrank.llm.tables import one_per_id
 from reelrank.operators.ranking import top_rows_per_group
 from reelrank.session import shuffle_partitions
 
+SHARD_ROWS = BLOCK_ROWS = 8192
+
+# Cosines that differ by less than this are a tie when recall is measured.
+ROUNDING = 1e-12
+
 
 def nearest_neighbours(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 5,
     hashing: Hashing = Hashing(),
-    shard_rows: int = 8192,
-    block_rows: int = 8192,
+    shard_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest found for each query; both tables are (vec_id, embedding).
 
@@ -30,14 +37,40 @@ def nearest_neighbours(
     of one length are compared. Rows without an id are left out, rows that share an id count once (with
     their greatest vector), and other columns are ignored.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
-    blocks, shards = max(1, math.ceil(queries.count() / block_rows)), max(1, math.ceil(vectors.count() / shard_rows))
-    asked = queries.select("*", _one_of(blocks).alias("block"), _each_of(shards).alias("shard"))
-    indexed = vectors.select("*", _each_of(blocks).alias("block"), _one_of(shards).alias("shard"))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return search_shard(block, shard, k, hashing)
 
+    return _best_of_cells(queries, vectors, search, k, shard_rows, block_rows)
+
+
+def measure_recall(found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+    """One row (n_true, n_found, recall): how many of the true k nearest of `queries` are among those `found`.
+
+    Use it to tune `Hashing`. The true neighbours come from comparing each query with every vector, so
+    `queries` may be just some of those that were searched. A vector that ties with the k-th is as good
+    as that one. Odd rows are treated as in `nearest_neighbours`; without true neighbours, recall is null.
+    """
+
+    def scan(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return search_shard(block, shard, k, Hashing(projections=1), FullScan)
+
+    true = _best_of_cells(queries, vectors, scan, k, SHARD_ROWS, BLOCK_ROWS)
+    bars = true.groupBy("query_id").agg(F.count("*").alias("n_true"), F.min("score").alias("bar"))
+    near_enough = (F.col("rank") <= k) & (F.col("score") >= F.col("bar") - ROUNDING)
+    judged = bars.join(found, "query_id", "left").groupBy("query_id", "n_true").agg(F.count_if(near_enough).alias("n"))
+    totals = judged.agg(total("n_true").alias("n_true"), total("n").alias("n_found"))
+    return totals.withColumn("recall", F.try_divide("n_found", "n_true"))
+
+
+def _best_of_cells(
+    queries: DataFrame, vectors: DataFrame, search: Callable, k: int, shard_rows: int, block_rows: int
+) -> DataFrame:
+    """Each query's k best of what `search` finds for its block in all the shards."""
+    queries, vectors = _usable(queries), _usable(vectors)
+    blocks, shards = max(1, math.ceil(queries.count() / block_rows)), max(1, math.ceil(vectors.count() / shard_rows))
+    asked = queries.select("*", _one_of(blocks).alias("block"), _each_of(shards).alias("shard"))
+    indexed = vectors.select("*", _each_of(blocks).alias("block"), _one_of(shards).alias("shard"))
     # A cell is much work for its bytes, so adaptive execution must not merge the partitions.
     cell, tasks = ["dimensions", "block", "shard"], 4 * shuffle_partitions(vectors.sparkSession)
     cells = asked.repartition(tasks, *cell).groupBy(cell).cogroup(indexed.repartition(tasks, *cell).groupBy(cell))

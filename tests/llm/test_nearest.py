@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from reelrank.llm.kernels.collisions import CollisionIndex, Hashing, Vectors
-from reelrank.llm.nearest import nearest_neighbours
+from reelrank.llm.nearest import measure_recall, nearest_neighbours
+from reelrank.sources.inputs import inline_table
 from tests.llm.support import table
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -26,6 +27,16 @@ def test_recall_against_brute_force(spark, dimensions, clusters):
     assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in rows]) >= 0.95
 
 
+def test_recall_counts_misses_and_forgives_ties(spark):
+    points = [[1.0, 0.0], [1.0, 0.1], [1.0, 1.0], [2.0, 2.0], [-1.0, 0.0], None]
+    vectors = table(spark, list(enumerate(points)), VECTORS)
+    # Query 0 names 3 in place of its tie 2, query 1 misses its second neighbour, and query 2 has no answers.
+    answers = [(0, 1, 1, 1.01**-0.5), (0, 2, 3, 2**-0.5), (1, 1, 0, 1.01**-0.5), (1, 2, 4, -(1.01**-0.5))]
+    found = inline_table(spark, answers, "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
+    assert measure_recall(found, vectors.where("vec_id < 3"), vectors, k=2).first() == (6, 3, 0.5)
+    assert measure_recall(found, vectors.where("vec_id = 5"), vectors).first() == (0, 0, None)
+
+
 def test_only_a_small_share_of_a_shard_is_verified():
     points = np.random.default_rng(0).normal(size=(8000, 64))
     shard = pa.table({"vec_id": np.arange(8000), "embedding": points.tolist()})
