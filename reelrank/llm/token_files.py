@@ -44,7 +44,8 @@ def write_token_files(
     encoder = Encoder(definition, end_id)
     shared = broadcast_model(spark, encoder)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # How texts begin agrees with their order, so it can spread rows that share an id, or have none, over tasks.
+    in_order = texts.repartitionByRange("doc_id", F.substring("text", 1, 64)).sortWithinPartitions("doc_id", "text")
     parts = in_order.withColumn("part", F.spark_partition_id())
     shards = parts.mapInArrow(lambda rows: encode_shards(rows, shared.value, shard_bytes), SHARDS)
     with Folder(spark, path).staged() as draft:

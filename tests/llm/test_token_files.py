@@ -16,6 +16,7 @@ from reelrank.llm.kernels.tokens import Encoder
 from reelrank.llm.queries import token_file_report
 from reelrank.llm.tables import read_table
 from reelrank.llm.token_files import DEFAULT_TOKENIZER, read_token_files, write_token_files
+from reelrank.session import shuffle_partitions
 from tests.llm.support import documents, prose
 
 
@@ -83,6 +84,15 @@ def test_files_hold_every_row_in_order_and_give_any_range(spark, as_if_huge, tmp
         write_token_files(documents(spark, []), path)
 
 
+def test_rows_without_an_id_are_spread_over_tasks_and_stay_in_order(spark, as_if_huge, output):
+    texts = [f"{prose(i % 50, 20)} {prose(i, 5)}" for i in range(400)]
+    write_token_files(documents(spark, [(None, text) for text in texts]), output.path)
+    starts = output.read_json("manifest.json")["part_starts"]
+    assert np.diff(starts).max() < 1.25 * starts[-1] / shuffle_partitions(spark)
+    found = read_token_files(spark, output.path).orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == plain_ids(sorted(texts))
+
+
 def test_the_sample_corpus(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()
     ids = plain_ids(row.text for row in docs)
