@@ -22,13 +22,19 @@ HEAVY_KEY_SAMPLE = 0.01
 # A stream's heavy keys cannot be known ahead, so each of its keys is split this many ways.
 STREAM_SALTS = 16
 
+# A table in more files than this is likely too large to broadcast, which its first few files can prove.
+MANY_FILES = 1000
+
+# Spark takes a row limit as a 32-bit number.
+MAX_LIMIT = 2**31 - 2
+
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure a table of scalars, texts and arrays of numbers or of records of numbers, in one job per DataFrame."""
     if rows not in _measured:
-        fixed = F.lit(ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)).cast("long")
+        fixed = F.lit(_fixed_bytes(rows)).cast("long")
         _measured[rows] = rows.agg(total(sum(map(_variable_bytes, rows.schema), fixed))).first()[0]
     return _measured[rows]
 
@@ -38,6 +44,10 @@ def measure_together(*lookups: DataFrame) -> None:
     side_by_side(lookups[0].sparkSession, *(partial(size_in_bytes, rows) for rows in lookups))
 
 
+def _fixed_bytes(rows: DataFrame) -> int:
+    return ROW_OVERHEAD_BYTES + WORD_BYTES * len(rows.columns)
+
+
 def _variable_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(field.name))
@@ -49,12 +59,17 @@ def _variable_bytes(field: StructField) -> Column | int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    return size_in_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether a table may be copied to every executor. A huge one is read only until it has shown too many rows."""
+    limit = broadcast_limit(rows.sparkSession)
+    if rows not in _measured and len(rows._jdf.inputFiles()) > MANY_FILES:
+        if rows.select().offset(min(limit // _fixed_bytes(rows), MAX_LIMIT)).take(1):
+            return False
+    return size_in_bytes(rows) <= limit
 
 
 def collect_if_few(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows, to be broadcast to Python tasks, or None if there are more than `max_rows`."""
-    max_rows = min(max_rows, 2**31 - 2)
+    max_rows = min(max_rows, MAX_LIMIT)
     table = rows.limit(max_rows + 1).toArrow()
     return table.combine_chunks() if len(table) <= max_rows else None
 

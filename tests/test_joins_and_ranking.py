@@ -1,9 +1,12 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import attach, collect_if_few, narrow_to, size_in_bytes
+from reelrank.operators import joins
+from reelrank.operators.joins import attach, collect_if_few, fits_broadcast, narrow_to, size_in_bytes
 from reelrank.operators.ranking import number_rows, running_count, top_rows_per_group
-from reelrank.session import overridden
+from reelrank.session import BROADCAST_BYTES, overridden
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -37,6 +40,17 @@ def test_small_lookup_is_broadcast_without_shuffling_the_facts(facts, lookup):
     assert "hashpartitioning" not in plan_of(attach(facts, lookup, "key"))
 
 
+def test_a_table_of_many_files_is_refused_without_reading_them_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MANY_FILES", 10)
+    for number in range(20):
+        pq.write_table(pa.table({"key": range(1000 - 40 * number)}), tmp_path / f"{number}.parquet")
+    assert fits_broadcast(spark.read.parquet(str(tmp_path)))
+    # Files are read from the largest on. The smallest is corrupted on purpose, so a full scan would fail.
+    (tmp_path / "19.parquet").write_bytes(b"not Parquet")
+    with overridden(spark, {BROADCAST_BYTES: "4000"}):
+        assert not fits_broadcast(spark.read.schema("key BIGINT").parquet(str(tmp_path)))
+
+
 def test_narrowing_only_happens_for_few_keys(as_if_huge, facts, lookup):
     assert narrow_to(facts, lookup.where("key = 1"), "key").distinct().count() == 1
     assert narrow_to(facts, lookup, "key") is facts
