@@ -56,9 +56,13 @@ def split_cells(ratings: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFra
     return materialize_large(with_split(to_cells(ratings), rule))
 
 
+def training_ratings(ratings: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
+    return ratings.where(rule.name() == TRAIN)
+
+
 def training_cells(ratings: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
     """Like `split_cells` for the train split alone; the other ratings are dropped ahead of the shuffle."""
-    return materialize_large(to_cells(ratings.where(rule.name() == TRAIN)))
+    return materialize_large(to_cells(training_ratings(ratings, rule)))
 
 
 def squared_error(prediction: Column) -> Column:

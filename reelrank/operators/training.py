@@ -12,7 +12,7 @@ from reelrank.functions.vectors import ragged_dot
 from reelrank.kernels.least_squares import Loss
 from reelrank.operators.alternation import start_alternation
 from reelrank.operators.joins import attach, measure_together
-from reelrank.operators.matrix import PAIR
+from reelrank.operators.matrix import PAIR, to_cells
 from reelrank.operators.model import FactorModel
 from reelrank.sources.workspace import materialize
 
@@ -95,7 +95,11 @@ def fit_together(
     if len({each.iterations for each in settings}) != 1 or len(settings) > MAX_MODELS_PER_PASS:
         raise ValueError(f"a pass takes 1 to {MAX_MODELS_PER_PASS} models with equally many iterations")
     cells = _for_models(cells, learns_from or [F.lit(True)] * len(settings))
-    alternation = start_alternation(cells, _seeded_items(cells, settings), _losses(settings))
+    return _alternate(cells, _seeded_items(cells, settings), settings)
+
+
+def _alternate(cells: DataFrame, items: DataFrame, settings: Sequence[AlsSettings]) -> ModelSet:
+    alternation = start_alternation(cells, items, _losses(settings))
     for _ in range(settings[0].iterations):
         alternation.advance()
     return ModelSet(materialize(alternation.users()), alternation.items, settings)
@@ -121,6 +125,13 @@ def fit(cells: DataFrame, settings: AlsSettings = STANDARD_ALS) -> FactorModel:
     return fit_together(cells, [settings]).model(0)
 
 
+def fit_ratings(ratings: DataFrame, settings: AlsSettings = STANDARD_ALS) -> FactorModel:
+    """Like `fit`, straight from usable ratings. The only copy that is stored is the one that the iterations read."""
+    singles = ratings.select("item_id", F.lit(1).alias("n"), F.col("rating").alias("total"))
+    cells, singles = (_for_models(rows, [F.lit(True)]) for rows in (to_cells(ratings), singles))
+    return _alternate(cells, _seeded_items(singles, [settings]), [settings]).model(0)
+
+
 def seen_cells(ratings: DataFrame) -> DataFrame:
     """The input of an implicit fit: each rated pair once, with the value 1."""
     return ratings.select(PAIR).distinct().withColumns({"n": F.lit(1).cast("long"), "total": F.lit(1.0)})

@@ -12,7 +12,7 @@ from reelrank.functions.dates import utc_year
 from reelrank.functions.numbers import total
 from reelrank.functions.splitting import TEST, TRAIN, VALIDATION, in_split
 from reelrank.operators import backtesting, selection, training
-from reelrank.operators.matrix import PAIR, split_cells, timed, to_cells, training_cells, with_split
+from reelrank.operators.matrix import PAIR, split_cells, timed, to_cells, training_cells, training_ratings, with_split
 from reelrank.operators.model import FactorModel, vector_length
 from reelrank.operators.parsing import parse_rating_lines
 from reelrank.operators.rank_tests import rank_test
@@ -42,8 +42,8 @@ def als_fit(
 
     One row per user and per film in train, told apart by `side`.
     """
-    train = training_cells(read_ratings(spark, data_dir))
-    model = training.fit(train, AlsSettings(rank, iterations, regularisation, seed))
+    train = training_ratings(read_ratings(spark, data_dir))
+    model = training.fit_ratings(train, AlsSettings(rank, iterations, regularisation, seed))
     models = Versions(output_folder(spark, output_dir, "als_fit") / "model")
     return save_model(model.in_single_precision(), models.next()).vectors()
 
@@ -66,7 +66,7 @@ def als_predict(spark: SparkSession, data_dir: str, rank: int = RANK) -> DataFra
     ratings = read_ratings(spark, data_dir)
     model, pairs = side_by_side(
         spark,
-        lambda: training.fit(training_cells(ratings), AlsSettings(rank)),
+        lambda: training.fit_ratings(training_ratings(ratings), AlsSettings(rank)),
         lambda: materialize_large(with_split(ratings).where(in_split(TEST)).select(PAIR)),
     )
     return model.score(pairs)

@@ -7,8 +7,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from reelrank.functions.splitting import TRAIN, in_split
-from reelrank.operators.matrix import split_cells
-from reelrank.operators.training import AlsSettings, fit, fit_together
+from reelrank.operators.matrix import split_cells, training_cells, training_ratings
+from reelrank.operators.training import AlsSettings, fit, fit_ratings, fit_together
 from reelrank.plans import training
 from reelrank.plans.inputs import read_ratings
 from reelrank.session import overridden
@@ -56,6 +56,12 @@ def test_a_reloaded_model_has_its_settings_and_predicts_the_same(spark, messy_di
     np.testing.assert_allclose(scored.rating - scored.prediction, errors(scored, users, items), atol=1e-12)
 
 
+def test_fitting_from_ratings_equals_fitting_from_their_stored_cells(spark, messy_dir):
+    ratings, settings = read_ratings(spark, messy_dir), AlsSettings(rank=3, iterations=1)
+    direct, stored = fit_ratings(training_ratings(ratings), settings), fit(training_cells(ratings), settings)
+    assert_same_rows(direct.vectors(), stored.vectors().toArrow())
+
+
 def test_models_that_share_a_pass_do_not_affect_each_other(spark, messy_dir):
     cells = split_cells(read_ratings(spark, messy_dir))
     settings = [AlsSettings(2, 2, 0.3), AlsSettings(5, 2)]
