@@ -5,12 +5,40 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from reelrank.llm.kernels.blocks import Batches, list_array, text_blocks
-from reelrank.llm.kernels.ngrams import BLOCK_BYTES, N_FEATURES, Ngrams
-from reelrank.llm.kernels.words import count_words
+from reelrank.llm.kernels.blocks import Batches, flat_bytes, list_array, runs, text_blocks
+from reelrank.llm.kernels.ngrams import BLOCK_BYTES, FEATURE_BITS, N_FEATURES, Example, Ngrams, SparseRows
+from reelrank.llm.kernels.words import alphanumeric, count_words, not_white_space, span_hashes, word_spans
 
-FEATURES = Ngrams(sizes=(4,))
+# Words tell what a text is about, and byte n-grams how it is written. Words have the first half of the weights.
+NGRAMS = Ngrams(sizes=(4,))
+N_WEIGHTS = 2 * N_FEATURES
+WORD_STEP, NGRAM_STEP = 5.0, 1.0
+
+
+def word_vectors(texts: pa.Array) -> SparseRows:
+    """A block of texts as counts of their hashed words and runs of signs, scaled to length 1."""
+    data, bounds = flat_bytes(pc.utf8_lower(texts))
+    in_word, keys = alphanumeric(data), []
+    for marked in (in_word, not_white_space(data) & ~in_word):
+        starts, ends = word_spans(marked, bounds)
+        owners = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(np.searchsorted(starts, bounds)))
+        keys.append(owners << FEATURE_BITS | span_hashes(data, starts, ends).astype(np.uint32) % N_FEATURES)
+    keys = np.sort(np.concatenate(keys))
+    starts, counts = runs(keys)
+    return SparseRows.of_counts(keys[starts], counts, len(texts))
+
+
+def _both_views(texts: pa.Array) -> tuple[SparseRows, SparseRows]:
+    ngrams = NGRAMS.of_block(texts)
+    return word_vectors(texts), replace(ngrams, features=ngrams.features + N_FEATURES)
+
+
+def _examples(rows: pa.Table) -> Iterator[Example]:
+    for block in text_blocks(rows.to_batches(), BLOCK_BYTES):
+        for words, ngrams in zip(*_both_views(block["text"])):
+            yield tuple(map(np.concatenate, zip(words, ngrams)))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -18,39 +46,51 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
-def fit_softmax(rows: pa.Table, n_domains: int, epochs: int = 4, learning_rate: float = 0.5) -> np.ndarray:
-    """The weights, one row per domain, of a logistic regression on rows of (label, position, text).
+def fit_softmax(rows: pa.Table, n_domains: int, epochs: int = 4) -> np.ndarray:
+    """The weights, one row per domain, of a logistic regression on rows of (label, position, text), by AdaGrad.
 
-    Each feature is scaled by how unevenly it occurs across the domains (Wang and Manning, 2012), so that
-    a few telling words outweigh the rest of a long text.
+    A feature's steps for a domain are scaled by how much it sets that domain apart (after Wang and Manning,
+    2012), so that a few telling words outweigh the rest of a long text.
     """
     rows = rows.sort_by([("position", "ascending"), ("label", "ascending")])
-    examples, labels = FEATURES.examples(rows), rows["label"].to_numpy()
-    present = np.zeros((N_FEATURES, n_domains), np.float32)
+    examples, labels = list(_examples(rows)), rows["label"].to_numpy()
+    present = np.zeros((N_WEIGHTS, n_domains), np.float32)
     for (features, _), label in zip(examples, labels):
         present[features, label] += 1
-    scales = _unevenness(present, np.bincount(labels, minlength=n_domains))
-    weights, random = np.zeros((N_FEATURES, n_domains), np.float32), np.random.default_rng(0)
-    for epoch in range(epochs):
+    steps = _contrast(present, np.bincount(labels, minlength=n_domains).astype(np.float32))
+    steps *= np.repeat([[WORD_STEP], [NGRAM_STEP]], N_FEATURES, axis=0)
+    weights, squares, random = np.zeros_like(present), np.full(N_WEIGHTS, 1e-6, np.float32), np.random.default_rng(0)
+    for _ in range(epochs):
         for i in random.permutation(len(labels)):
             features, values = examples[i]
             errors = _softmax(values @ weights[features])
             errors[labels[i]] -= 1
-            weights[features] -= np.outer(values * scales[features] ** 2, errors * learning_rate / (1 + epoch))
+            squares[features] += values**2 * (errors @ errors)
+            weights[features] -= np.outer(values / np.sqrt(squares[features]), errors) * steps[features]
     return np.ascontiguousarray(weights.T)
 
 
-def _unevenness(present: np.ndarray, sizes: np.ndarray, smoothing: float = 0.005) -> np.ndarray:
-    """For each feature, the squared log ratio of its highest to its lowest share of a domain's examples, or 1."""
-    shares = present[:, sizes > 0] / sizes[sizes > 0] + smoothing
-    return np.maximum(np.log(shares.max(axis=1) / shares.min(axis=1)) ** 2, 1).astype(np.float32)
+def _contrast(present: np.ndarray, sizes: np.ndarray, smoothing: float = 0.002, least: float = 0.1) -> np.ndarray:
+    """The squared log ratio between a feature's share of each domain's examples and its share of all the others.
+
+    Both counts are first moved towards each other by a standard error, which on their roots is a half,
+    so a word that chance put into a few examples stays at `least`.
+    """
+
+    def log_shares(counts: np.ndarray, totals: np.ndarray) -> Iterator[np.ndarray]:
+        for error in (-0.5, 0.5):
+            yield np.log(np.maximum(np.sqrt(counts) + error, 0) ** 2 / np.maximum(totals, 1) + smoothing)
+
+    low, high = log_shares(present, sizes)
+    low_elsewhere, high_elsewhere = log_shares(present.sum(axis=1, keepdims=True) - present, sizes.sum() - sizes)
+    return np.maximum(np.maximum(low - high_elsewhere, low_elsewhere - high).clip(0) ** 2, least)
 
 
 def memberships(batches: Batches, weights: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(doc_id, n_tokens, posteriors) for rows of (doc_id, text)."""
     for block in text_blocks(batches, BLOCK_BYTES):
-        vectors = FEATURES.of_block(block["text"])
-        posteriors = _softmax(np.column_stack([vectors.dot(domain) for domain in weights]) + offsets)
+        words, ngrams = _both_views(block["text"])
+        posteriors = _softmax(np.column_stack([words.dot(domain) + ngrams.dot(domain) for domain in weights]) + offsets)
         bounds = np.arange(len(block) + 1) * len(weights)
         columns = [block["doc_id"], count_words(block["text"]), list_array(posteriors.ravel(), bounds)]
         yield pa.record_batch(columns, ["doc_id", "n_tokens", "posteriors"])

@@ -32,6 +32,14 @@ class SparseRows:
     features: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of_counts(cls, keys: np.ndarray, counts: np.ndarray, n_rows: int) -> "SparseRows":
+        """The root of each count's share of its row. The ascending `keys` hold the row above the feature's bits."""
+        bounds = np.searchsorted(keys, np.arange(n_rows + 1, dtype=np.uint32) << FEATURE_BITS)
+        totals = np.diff(bounds_of(counts)[bounds]).astype(np.float32)
+        shares = counts.astype(np.float32) / np.repeat(totals, np.diff(bounds))
+        return cls(bounds, (keys & (N_FEATURES - 1)).view(np.int32), np.sqrt(shares))
+
     def __iter__(self) -> Iterator[Example]:
         return ((self.features[a:b], self.values[a:b]) for a, b in zip(self.bounds, self.bounds[1:]))
 
@@ -60,10 +68,7 @@ class Ngrams:
         rows = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
         slices = range(0, max(len(data), 1), SLICE_BYTES)
         keys, counts = reduce(_added, (self._count(data[first:], bounds - first, rows) for first in slices))
-        bounds = np.searchsorted(keys, rows)
-        totals = np.diff(bounds_of(counts)[bounds]).astype(np.float32)
-        shares = counts.astype(np.float32) / np.repeat(totals, np.diff(bounds))
-        return SparseRows(bounds, (keys & (N_FEATURES - 1)).view(np.int32), np.sqrt(shares))
+        return SparseRows.of_counts(keys, counts, len(texts))
 
     def examples(self, rows: pa.Table) -> list[Example]:
         """The vector of each row's `text`."""

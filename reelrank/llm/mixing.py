@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.kernels.membership import Descent, fit_softmax, memberships
-from reelrank.llm.kernels.ngrams import N_FEATURES
+from reelrank.llm.kernels.membership import N_WEIGHTS, Descent, fit_softmax, memberships
 from reelrank.llm.tables import labelled_sample, one_per_id, texts_by_id, use_small_batches
 from reelrank.operators.joins import fits_broadcast
 from reelrank.sources.workspace import materialize_large
@@ -50,8 +49,8 @@ def domain_posteriors(
     numbered = labels.select("doc_id", number.alias("label")).where(F.col("label") >= 0)
     sample = labelled_sample(labelled, numbered, examples_per_domain)
     fitted = sample.groupBy(F.lit("all")).applyInArrow(fit, "weights BINARY").collect()
-    weights = np.frombuffer(fitted[0].weights, np.float32) if fitted else np.zeros(n_domains * N_FEATURES, np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(weights.reshape(n_domains, N_FEATURES))
+    weights = np.frombuffer(fitted[0].weights, np.float32) if fitted else np.zeros(n_domains * N_WEIGHTS, np.float32)
+    shared = docs.sparkSession.sparkContext.broadcast(weights.reshape(n_domains, N_WEIGHTS))
     # The sample holds too few of a large domain, whose odds are raised by as much.
     sizes = dict(numbered.dropna().distinct().groupBy("label").count().collect())
     offsets = np.log([max(sizes.get(label, 0) / examples_per_domain, 1) for label in range(n_domains)])
@@ -62,7 +61,7 @@ def domain_posteriors(
 def fit_rates(
     members: DataFrame,
     weights: Sequence[float],
-    budget_share: float = 1.0,
+    budget_share: float | None = 1.0,
     max_rate: float = math.inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
@@ -73,23 +72,30 @@ def fit_rates(
     squared misses of the targets, each divided by the domain's supply of tokens. Every step is one
     aggregation over all documents, of which only a total per domain is collected.
 
+    Without a `budget_share`, the size of the mix is fitted too: the descent starts from the whole corpus,
+    and thins the other domains to their shares beside the main one, which has the largest weight.
+
     The descent stops when no target is missed by more than `tolerance` of the budget. If the targets are
     out of reach, it stops once the totals stand still, or after `max_steps`, and logs a warning.
     """
-    if min(weights) < 0 or sum(weights) <= 0 or budget_share < 0 or max_rate < 0:
+    if min(weights) < 0 or sum(weights) <= 0 or (budget_share or 0) < 0 or max_rate < 0:
         raise ValueError("weights, budget and rates cannot be negative, and one weight must be positive")
     supply, _ = _expected_tokens(members, Descent(len(weights), 1.0, max_rate))
-    targets = np.array(weights) / sum(weights) * budget_share * supply.sum()
-    allowed = tolerance * targets.sum()
-    descent = Descent(len(weights), min(budget_share, max_rate), max_rate)
+    shares, scales = np.array(weights) / sum(weights), np.maximum(supply, 1)
+
+    def targets_at(totals: np.ndarray) -> np.ndarray:
+        budget = _fitted_budget(totals, shares, scales) if budget_share is None else budget_share * supply.sum()
+        return shares * budget
+
+    descent = Descent(len(weights), min(1 if budget_share is None else budget_share, max_rate), max_rate)
     totals = ahead = supply * descent.first_rate
     moved = math.inf
-    while np.abs(totals - targets).max() > allowed:
+    while np.abs(totals - (targets := targets_at(totals))).max() > (allowed := tolerance * targets.sum()):
         if moved < allowed / 100 or len(descent.steps) == max_steps:
             log.warning("the mix has %s tokens per domain, not the targeted %s", totals.round(), targets.round())
             break
         # With documents weighted by their tokens, the curvature is at most 1, so a full step is safe.
-        descent = descent.after((ahead - targets) / np.maximum(supply, 1))
+        descent = descent.after((ahead - targets_at(ahead)) / scales)
         previous, (totals, ahead) = totals, _expected_tokens(members, descent)
         moved = np.abs(totals - previous).max()
 
@@ -100,6 +106,12 @@ def fit_rates(
     return members.withColumn("rate", rate("posteriors"))
 
 
+def _fitted_budget(totals: np.ndarray, shares: np.ndarray, scales: np.ndarray) -> float:
+    """The budget that `totals` miss least, but large enough that a scarce domain never costs the main one tokens."""
+    closest, main = totals @ (shares / scales) / (shares @ (shares / scales)), shares.argmax()
+    return max(closest, totals[main] / shares[main])
+
+
 def _expected_tokens(members: DataFrame, descent: Descent) -> np.ndarray:
     schema = "domain BIGINT, current DOUBLE, ahead DOUBLE"
     partial = members.select("n_tokens", "posteriors").mapInArrow(lambda rows: descent.totals(rows), schema)
@@ -114,7 +126,7 @@ def plan_mixture(
     labelled: DataFrame,
     labels: DataFrame,
     weights: Mapping[str, float],
-    budget_share: float = 1.0,
+    budget_share: float | None = 1.0,
     max_rate: float = math.inf,
     seed: int = 0,
     examples_per_domain: int = EXAMPLES_PER_DOMAIN,

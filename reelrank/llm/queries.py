@@ -16,9 +16,9 @@ from reelrank.llm.tables import read_table
 from reelrank.llm.token_files import read_token_files, write_token_files
 from reelrank.sources.workspace import output_folder
 
-# The training mix: each domain's share of it, and its size as a share of the corpus, both in tokens.
-DOMAIN_WEIGHTS = {"clean": 0.94, "low_quality": 0.05, "toxic": 0.01}
-BUDGET_SHARE = 0.75
+# Each domain's share of the tokens of the training mix. The toxic share leaves room for the small
+# toxic posteriors of clean text, which would otherwise be thinned for them.
+DOMAIN_WEIGHTS = {"clean": 0.948, "low_quality": 0.05, "toxic": 0.002}
 
 
 def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +84,15 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_plan(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """How often each document (by default of `documents`) enters a mostly clean mix in which none is repeated.
 
-    The domains are learned from the `labels` table: toxic, else of low quality, else clean.
+    The domains are learned from the `labels` table: toxic, else of low quality, else clean. The mix is
+    as large as the clean text allows: that is kept, and the other two domains are thinned to their shares.
     """
     labelled = read_table(spark, data_dir, "documents")
     quality, toxic = F.col("quality"), F.col("toxic")
     domain = F.when(toxic == 1, "toxic").when(quality == 0, "low_quality").when((quality == 1) & (toxic == 0), "clean")
     labels = read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
-    return plan_mixture(labelled if docs is None else docs, labelled, labels, DOMAIN_WEIGHTS, BUDGET_SHARE, max_rate=1)
+    docs = labelled if docs is None else docs
+    return plan_mixture(docs, labelled, labels, DOMAIN_WEIGHTS, budget_share=None, max_rate=1)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
