@@ -37,7 +37,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents, none twice, so that the domains of the folder's `labels` get their shares of the tokens."""
+    """Draw documents, none twice, so that the domains of the folder's `labels` get their shares of the tokens.
+
+    Clean text sets the size of the mix and stays; toxic and low-quality text is thinned. Rows without an id go.
+    """
     return apply_mixture(docs, mixture_plan(spark, sf_dir, docs))
 
 
