@@ -49,11 +49,15 @@ class Folder:
 
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
-        """A hidden place to write to, which becomes this folder if the block ends normally."""
+        """A new hidden place to write to. It becomes this folder if the block ends normally, and else is removed."""
         parent = Folder(self.spark, self.hadoop_path.getParent().toString() or ".")
         draft = parent / f"_draft-{uuid.uuid4().hex}"
-        yield draft
-        draft.publish_as(self)
+        try:
+            yield draft
+            draft.publish_as(self)
+        except Exception:
+            draft.file_system.delete(draft.hadoop_path, True)
+            raise
 
     def publish_as(self, target: "Folder") -> None:
         if target.exists():

@@ -16,14 +16,24 @@ def rows(spark):
     return lambda *values: inline_table(spark, values, SCHEMA)
 
 
-def test_a_stopped_write_leaves_nothing_visible(output, rows):
+def test_a_stopped_write_leaves_nothing_behind(output, rows, tmp_path):
     with stopped_before_publishing("output"):
         output.write_once(rows((1, "lost")))
-    assert not output.exists()
+    assert not list(tmp_path.iterdir())
     assert rows_of(output.write_once(rows((1, "kept")))) == [(1, "kept")]
     assert rows_of(output.write_once(rows((1, "too late")))) == [(1, "kept")]
 
 
+def test_the_draft_of_a_killed_run_is_neither_read_nor_removed(output, rows):
+    left_over = (output / "_draft-of-another-run").write_once(rows((1, "unfinished")))
+    table = AppendTable(output, SCHEMA)
+    table.append(rows((2, "b")), 1)
+    with stopped_before_publishing("batch=2"):
+        table.append(rows((3, "c")), 2)
+    assert rows_of(table.read()) == [(2, "b")]
+    assert rows_of(left_over) == [(1, "unfinished")]
+
+
 def test_a_published_folder_is_never_replaced(output, rows):
     with pytest.raises(FileExistsError), output.staged() as draft:
         rows((1, "slow writer")).write.parquet(draft.path)
