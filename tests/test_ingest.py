@@ -72,6 +72,19 @@ def test_strict_mode_takes_clean_lines_only(spark, messy_dir, tmp_path, output,
     assert job(spark, clean, strict=True).count() == 1
 
 
+def test_strict_mode_names_the_first_malformed_line(spark, tmp_path):
+    data = write_tables(tmp_path, rating_lines=[(9, "a", "later"), (1, "a", "1::2::3"), (5, "b", "1::2::x")])
+    with pytest.raises(MalformedLineError, match='"line_id":5,.*bad_rating'):
+        ingest.load_ratings(spark, data, strict=True)
+
+
+@pytest.mark.parametrize("job", [ingest.load_ratings, ingest.load_items])
+def test_strict_mode_takes_an_empty_delivery(spark, empty_dir, tmp_path, job):
+    (tmp_path / "empty.txt").touch()
+    assert job(spark, empty_dir, strict=True).count() == 0
+    assert job(spark, empty_dir, strict=True, files=str(tmp_path / "empty.txt")).count() == 0
+
+
 def test_plain_and_gzipped_text_files(spark, tmp_path, output):
     files = tmp_path / "delivery"
     files.mkdir()
