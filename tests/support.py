@@ -1,5 +1,6 @@
 """Building input tables, and comparing results."""
 
+from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -58,9 +59,9 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def duck(data_dir: str, sql: str) -> pa.Table:
+def duck(data_dir: str, sql: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return connection.sql(sql).to_arrow_table()
 
