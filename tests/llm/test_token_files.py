@@ -12,11 +12,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelrank.llm.kernels.re_pair import compress
-from reelrank.llm.kernels.tokens import Encoder
+from reelrank.llm.kernels.tokens import Encoder, Memo
 from reelrank.llm.queries import token_file_report
 from reelrank.llm.tables import read_table
 from reelrank.llm.token_files import DEFAULT_TOKENIZER, read_token_files, write_token_files
-from reelrank.session import shuffle_partitions
+from reelrank.session import overridden, shuffle_partitions
 from tests.llm.support import documents, prose
 
 
@@ -66,6 +66,29 @@ def test_a_crowded_or_full_memo_changes_no_id(monkeypatch):
     assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == plain_ids(texts)
 
 
+def test_a_full_memo_keeps_what_is_asked_for_again(monkeypatch):
+    monkeypatch.setattr("reelrank.llm.kernels.tokens.MEMO_BYTES", 4096)
+    monkeypatch.setattr("reelrank.llm.kernels.tokens.ENTRIES_PER_MOVE", 2)
+
+    def pieces(stem):
+        return pa.array([f"{stem}-{i}" * (i + 1) for i in range(9)], pa.large_binary())
+
+    memo, common = Memo(), [0, 1, 3, 4, 8]
+    memo.add(pieces("word"), pieces("id"))
+    for rare in range(100):
+        assert memo.get(pieces("word").take(common)) == pieces("id").take(common)
+        memo.add(pieces(rare), pieces(-rare))
+
+
+def test_the_number_of_parts_follows_the_input(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("reelrank.sources.sizing.INPUT_BYTES_PER_PARTITION", 4096)
+    documents(spark, [(i, prose(i, 40)) for i in range(200)]).write.parquet(str(tmp_path / "documents.parquet"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        write_token_files(read_table(spark, str(tmp_path), "documents"), output.path)
+        assert shuffle_partitions(spark) == 1
+    assert len(output.read_json("manifest.json")["part_starts"]) > 3
+
+
 def test_files_hold_every_row_in_order_and_give_any_range(spark, as_if_huge, tmp_path):
     rows = [(None, "no id"), (-5, None), (-4, ""), (-3, "a"), (-3, "a"), (-3, "b"), (-2, prose(0, 60_000))]
     rows += [(i, prose(i % 9, 40)) for i in range(200)]
