@@ -32,7 +32,7 @@ def test_strong_findings_match_a_plain_search(spark, tmp_path):
     report = by_id(credential_report(spark, str(tmp_path)))
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(group), rank, kind, match.end(group))
+            (match.start(), rank, kind, match.end())
             for rank, (kind, pattern, group, least) in enumerate(STRONG_RULES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -43,6 +43,14 @@ def test_strong_findings_match_a_plain_search(spark, tmp_path):
         assert [name for name in row.spans.split(",") if name.startswith(("assign", "access", "hex"))] == names
 
 
+def test_a_reported_assignment_begins_with_its_name(spark, tmp_path):
+    texts = [f'😀 token = "{"0123abcd" * 2}"', "user=nobody secret=made-up-value", "password = too-short"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = by_id(credential_report(spark, str(tmp_path)))
+    assert [report[i].spans for i in range(3)] == ["assign:2:27,hex:11:27", "user:5:11,assign:12:32", ""]
+    assert report[1].base_sha256 == hashlib.sha256(b"assign:12:32").hexdigest()
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     cases = {
         "password: hunter2": [],
