@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.kernels.arrays import add_up, pack_users, partial_sums, unpack_users
-from reelrank.kernels.top_scores import Search, Vectors, best_matches
+from reelrank.kernels.top_scores import Search, Vectors, best_matches, highest
 from tests.brute_force import best_lists
 
 unhurried = settings(deadline=None, database=None)
@@ -52,3 +52,9 @@ def test_best_matches_in_wide_rows_over_several_slices():
     random = np.random.default_rng(2)
     for share_barred in (0.1, 0.99):
         check_best_matches(random.integers(-3, 4, (150, 2)), random.integers(-9, 9, (2003, 2)), 20, share_barred)
+
+
+def test_rounding_late_picks_the_same_columns_as_rounding_first():
+    for width in (50, 2003):
+        scores = np.random.default_rng(3).normal(0, 2, (200, width))
+        assert np.array_equal(highest(scores, 20, np.rint), highest(np.rint(scores), 20))
