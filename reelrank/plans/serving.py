@@ -19,6 +19,7 @@ from reelrank.plans.inputs import read_catalog, read_eligible_items, read_new_ra
 from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import fingerprint, read_table
 from reelrank.sources.schemas import TIMED_RATINGS
+from reelrank.sources.sizing import sized_to
 from reelrank.sources.tables import AppendTable, VersionedTable
 from reelrank.sources.workspace import materialize, materialize_large, output_folder
 
@@ -51,6 +52,7 @@ def published_lists(folder: Folder) -> VersionedTable:
     return VersionedTable(folder / "recommendations", PUBLISHED, ["user_id"])
 
 
+@sized_to("ratings", "user_factors")
 def recommend_all_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = LIST_LENGTH
 ) -> DataFrame:
@@ -105,6 +107,7 @@ def approx_recommend_all_users(
     return recommending.best_unseen(model.users, eligible, seen, model.rank, length, max_cosine=max_cosine)
 
 
+@sized_to("ratings", "user_factors")
 def explain_recommendations(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
     """The "because you liked" line for every entry of the personal lists.
 
@@ -113,7 +116,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str, length: int = LI
     """
     lists = _saved_model_lists(spark, data_dir, read_eligible_items(spark, data_dir), length)
     items, catalog = read_table(spark, data_dir, "item_factors"), read_catalog(spark, data_dir)
-    return recommending.explain(lists, read_ratings(spark, data_dir), items, catalog, vector_length(items))
+    explained = recommending.explain(lists, read_ratings(spark, data_dir), items, catalog, vector_length(items))
+    return materialize_large(explained)
 
 
 def item_audiences(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:

@@ -13,6 +13,7 @@ from tests.support import plan_of, rows_of, write_tables
 
 SIZED_JOBS = [
     "update_run",
+    "explain_recommendations",
 ]
 
 
