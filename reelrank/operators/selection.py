@@ -13,6 +13,7 @@ from reelrank import defaults
 from reelrank.functions.numbers import root_mean, total
 from reelrank.functions.splitting import TEST, TRAIN, VALIDATION, in_split
 from reelrank.functions.vectors import dot
+from reelrank.operators.alternation import UserLayout
 from reelrank.operators.baselines import mean_baseline
 from reelrank.operators.matrix import squared_error, to_cells
 from reelrank.operators.model import FactorModel
@@ -46,12 +47,17 @@ def holdout_error(model: FactorModel, cells: DataFrame, split: str = TEST) -> Da
     return model.score(cells.where(in_split(split))).agg(total("n").alias("n_scored"), rmse_of().alias("rmse"))
 
 
-def run_trials(cells: DataFrame, candidates: Sequence[AlsSettings]) -> dict[Trial, FactorModel]:
-    """Fit every candidate to the train split and measure it on the validation split, in as few passes as possible."""
-    trials = {}
+def run_trials(
+    cells: DataFrame, candidates: Sequence[AlsSettings], layout: UserLayout | None = None
+) -> dict[Trial, FactorModel]:
+    """Fit every candidate to the train split and measure it on the validation split, in as few passes as possible.
+
+    Calls with the same `cells` can share a `layout`. A model's user vectors are solved each time they are read.
+    """
+    trials, layout = {}, layout or UserLayout()
     for together in batched(candidates, MAX_MODELS_PER_PASS):
-        models = fit_together(cells.where(in_split(TRAIN)), together)
-        measured = models.score(cells.where(in_split(VALIDATION))).groupBy("model").agg(F.sum("n"), rmse_of())
+        models = fit_together(cells, together, in_split(TRAIN), in_split(VALIDATION), layout)
+        measured = models.errors().select("model", "n_scored", "rmse")
         errors = {model: error for model, *error in measured.collect()}
         for model, each in enumerate(together):
             trials[Trial(each.rank, each.regularisation, *errors.get(model, (0, None)))] = models.model(model)
@@ -72,7 +78,7 @@ def choose_rank(
     best = best_trial(trials)
     if best is None:
         raise ValueError("no rank has a validation error: no validation rating's user and item occur in train")
-    return RankChoice(list(trials), trials[best])
+    return RankChoice(list(trials), replace(trials[best], users=materialize(trials[best].users)))
 
 
 def rank_report(choice: RankChoice) -> DataFrame:

@@ -21,6 +21,7 @@ from reelrank.operators.training import AlsSettings
 from reelrank.plans.inputs import read_catalog, read_new_ratings, read_ratings, read_saved_model
 from reelrank.session import side_by_side
 from reelrank.sources.inputs import inline_table, input_digest, read_table, table_path
+from reelrank.sources.sizing import sized_to
 from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import materialize, materialize_large, output_folder, scratch_folder
 from reelrank.stores.models import ModelRegistry, save_model
@@ -72,11 +73,13 @@ def als_predict(spark: SparkSession, data_dir: str, rank: int = RANK) -> DataFra
     return model.score(pairs)
 
 
+@sized_to("ratings")
 def als_rank_search(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
     """Each rank's validation error on the stored ratings, with the best rank marked."""
     return selection.rank_report(selection.choose_rank(split_cells(read_ratings(spark, data_dir)), ranks))
 
 
+@sized_to("ratings")
 def als_test_rmse(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
     """The test error, on the stored ratings, of the rank that did best in validation."""
     cells = split_cells(read_ratings(spark, data_dir))
@@ -114,6 +117,7 @@ def als_retrain_rmse(spark: SparkSession, data_dir: str, ranks: Sequence[int] =
     return measured("before", before).union(measured("after", after))
 
 
+@sized_to("ratings")
 def als_grid_search(
     spark: SparkSession,
     data_dir: str,

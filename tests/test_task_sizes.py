@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelrank.jobs import JOBS
+from reelrank.operators import alternation
+from reelrank.operators.training import ModelSet
 from reelrank.plans.recurring import Update
-from reelrank.session import overridden, shuffle_partitions
+from reelrank.session import BROADCAST_BYTES, overridden, shuffle_partitions
 from reelrank.sources.sizing import TASK_BYTES, TASK_SIZES
-from tests.support import plan_of, rows_of, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, write_tables
 
 SIZED_JOBS = [
     "update_run",
     "explain_recommendations",
+    "als_grid_search",
 ]
 
 
@@ -45,3 +48,20 @@ def test_an_update_works_out_the_current_ratings_once(spark, tmp_path, output):
     ratings = Update(data, output).ratings
     assert "Aggregate" not in plan_of(ratings)
     assert rows_of(ratings) == [(1, 1, 3.0), (1, 2, 5.0)]
+
+
+@pytest.mark.parametrize(
+    "name, settings",
+    [
+        ("als_grid_search", {"ranks": (1, 2, 3), "regularisations": (0.1,), "trials_per_pass": 2}),
+    ],
+)
+def test_held_out_cells_are_sorted_once_and_scored_without_a_join(spark, messy_dir, name, settings):
+    with overridden(spark, {BROADCAST_BYTES: "800"}):
+        joined = JOBS[name](spark, messy_dir, **settings).toArrow()
+    with (
+        patch.object(ModelSet, "score", side_effect=Stopped),
+        patch.object(alternation, "materialize", wraps=alternation.materialize) as stored,
+    ):
+        assert_same_rows(JOBS[name](spark, messy_dir, **settings), joined, 1e-6)
+    assert stored.call_count == 1
