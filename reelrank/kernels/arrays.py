@@ -39,20 +39,20 @@ def runs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[is_first], np.cumsum(is_first) - 1
 
 
-def pack(block: pa.Table) -> bytes:
+def pack(block: pa.Table, compression: str | None = None) -> bytes:
     """A block as one binary value, which Spark stores and moves without looking at its rows."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, block.schema) as writer:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
         writer.write_table(block)
     return sink.getvalue().to_pybytes()
 
 
 def unpack(value: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(value.as_buffer()).read_all()
+    return pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
 def pack_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"cells": [pack(block)]}) for block in whole_users(batches))
+    return (pa.record_batch({"cells": [pack(block, "lz4")]}) for block in whole_users(batches))
 
 
 def unpack_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

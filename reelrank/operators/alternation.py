@@ -32,12 +32,15 @@ from reelrank.kernels.least_squares import (
 )
 from reelrank.operators.joins import WORD_BYTES, KeyedFacts, collect_if_few
 from reelrank.operators.partial_sums import gram_matrix, reduce_by_key
-from reelrank.session import broadcast_limit
+from reelrank.session import broadcast_limit, use_small_batches
 from reelrank.sources.workspace import materialize, materialize_large
 
 CELL_COLUMNS = ["user_id", "item_id", "n", "total", "models"]
 TEST_COLUMNS = ["scatter", "held_out"]
 
+# One task reads the stored blocks of up to about this many partitions.
+MAX_MERGED = 32
+
 
 @dataclass
 class UserLayout:
@@ -124,7 +127,11 @@ class _BroadcastAlternation:
 
     def advance(self) -> None:
         if self._layout.blocks is None:
-            self._layout.blocks = materialize(self._cells.mapInArrow(pack_users, PACKED_USERS))
+            use_small_batches(self._spark)
+            blocks = materialize(self._cells.mapInArrow(pack_users, PACKED_USERS))
+            # Blocks stream through a task, which ends by sending sums for all items. So few, long tasks cost least.
+            tasks = max(2 * self._spark.sparkContext.defaultParallelism, blocks.rdd.getNumPartitions() // MAX_MERGED)
+            self._layout.blocks = blocks.coalesce(tasks)
         items = self._spark.sparkContext.broadcast(self._items)
         shares = self._over_users(item_equations, items, self._losses, PARTIAL_SUMS)
         self._items = _solve_shares(shares, "item_id", self._losses, unseen={}).toArrow().combine_chunks()

@@ -2,14 +2,15 @@
 
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelrank.jobs import JOBS
 from reelrank.operators import alternation
-from reelrank.operators.training import ModelSet
+from reelrank.operators.training import AlsSettings, ModelSet, fit_together
 from reelrank.plans.recurring import Update
-from reelrank.session import BROADCAST_BYTES, overridden, shuffle_partitions
+from reelrank.session import BATCH_BYTES, BROADCAST_BYTES, overridden, shuffle_partitions
 from reelrank.sources.sizing import TASK_BYTES, TASK_SIZES
 from tests.support import assert_same_rows, plan_of, rows_of, write_tables
 
@@ -17,6 +18,7 @@ SIZED_JOBS = [
     "update_run",
     "explain_recommendations",
     "als_grid_search",
+    "als_warm_start",
 ]
 
 
@@ -65,3 +67,13 @@ def test_held_out_cells_are_sorted_once_and_scored_without_a_join(spark, messy_d
     ):
         assert_same_rows(JOBS[name](spark, messy_dir, **settings), joined, 1e-6)
     assert stored.call_count == 1
+
+
+def test_training_hands_python_only_a_few_blocks_at_a_time(spark):
+    columns = "id div 20 AS user_id", "id % 20 AS item_id", "1L AS n", "rand(0) AS total"
+    cells, layout = spark.range(1_500_000).selectExpr(*columns), alternation.UserLayout()
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1", BATCH_BYTES: "64m"}):
+        spark.conf.unset(BATCH_BYTES)
+        fit_together(cells, [AlsSettings(rank=1, iterations=1)], layout=layout)
+        sizes = layout.blocks.mapInArrow(lambda rows: (pa.record_batch({"n": [one.nbytes]}) for one in rows), "n LONG")
+        assert max(row.n for row in sizes.collect()) < 8 << 20
