@@ -67,6 +67,7 @@ def recommend_all_users(
     return table.read().drop("refreshed")
 
 
+@sized_to("ratings", "rating_lines", "user_factors")
 def refresh_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = LIST_LENGTH
 ) -> DataFrame:
@@ -86,9 +87,8 @@ def refresh_recommendations(
     name = fingerprint(lines)
     delivered = deliveries.append(parse_rating_lines(lines).accepted(*PAIR, "rating", "rated_at"), name)
     touched = materialize(of_known_items(delivered, items).select("user_id").distinct())
-    stored = materialize_large(attach(read_ratings(spark, data_dir), touched, "user_id", "left_semi"))
-    earlier = attach(deliveries.read(without=name), touched, "user_id", "left_semi")
-    history = stored.unionByName(earlier.exceptAll(stored)).unionByName(delivered)
+    before = _ratings_so_far(touched, read_ratings(spark, data_dir), deliveries.read(without=name))
+    history = before.unionByName(delivered.drop("rated_at"))
     lists = recommending.lists_from_history(history, items, eligible, vector_length(items), length)
     table.revise(_for_publication(lists, catalog, refreshed=True), touched)
     return table.read().drop("title")
@@ -160,6 +160,14 @@ def fold_in_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_in.fold_in_items(of_unknown_items, model.users, AlsSettings(model.rank))
 
 
+def _ratings_so_far(users: DataFrame, stored: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The users' stored ratings, and those of `earlier` deliveries that these lack. Only comparing them needs times."""
+    if earlier.isEmpty():
+        return attach(stored.drop("rated_at"), users, "user_id", "left_semi")
+    stored = materialize_large(attach(stored, users, "user_id", "left_semi"))
+    return stored.unionByName(attach(earlier, users, "user_id", "left_semi").exceptAll(stored)).drop("rated_at")
+
+
 def _saved_model_lists(spark: SparkSession, data_dir: str, eligible: DataFrame, length: int) -> DataFrame:
     model = read_saved_model(spark, data_dir)
     return recommending.best_unseen(model.users, eligible, read_ratings(spark, data_dir), model.rank, length)

@@ -19,6 +19,7 @@ SIZED_JOBS = [
     "explain_recommendations",
     "als_grid_search",
     "als_warm_start",
+    "refresh_recommendations",
 ]
 
 
@@ -77,3 +78,8 @@ def test_training_hands_python_only_a_few_blocks_at_a_time(spark):
         fit_together(cells, [AlsSettings(rank=1, iterations=1)], layout=layout)
         sizes = layout.blocks.mapInArrow(lambda rows: (pa.record_batch({"n": [one.nbytes]}) for one in rows), "n LONG")
         assert max(row.n for row in sizes.collect()) < 8 << 20
+
+
+def test_a_first_refresh_does_not_compare_the_history_with_earlier_deliveries(spark, messy_dir):
+    with patch.object(type(spark.range(0)), "exceptAll", side_effect=Stopped):
+        assert not JOBS["refresh_recommendations"](spark, messy_dir).where("refreshed").isEmpty()
