@@ -66,11 +66,11 @@ def _numbered_items(cells: DataFrame, min_ratings: int, min_common: int, only_fo
 
 
 def _plan_tiles(items: DataFrame, tile_shape: tuple[int, int], cells_per_shard: int) -> tuple[Tiling, int]:
-    """As few tiles and user shards as fit the limits, but enough to keep every core busy."""
+    """As few equally wide tiles and user shards as fit the limits, but enough to keep every core busy."""
     n_items, n_neighbours, n_cells = items.agg(F.count("*"), F.count_if("is_neighbour"), total("n_users")).first()
     max_height, max_width = tile_shape
-    width = max(1, min(n_neighbours, max_width))
-    blocks = max(1, math.ceil(n_neighbours / width))
+    blocks = max(1, math.ceil(n_neighbours / max_width))
+    width = max(1, math.ceil(n_neighbours / blocks))
     shards = n_cells // cells_per_shard + 1
     cores = items.sparkSession.sparkContext.defaultParallelism
     lanes = math.ceil(max(n_items / max_height, min(n_items + 1, cores / (blocks * shards))))

@@ -8,6 +8,7 @@ from reelrank.operators.model import vector_length
 from reelrank.operators.segments import segment_users
 from reelrank.plans.inputs import read_catalog, read_eligible_items, read_new_ratings, read_ratings
 from reelrank.sources.inputs import read_table
+from reelrank.sources.sizing import sized_to
 from reelrank.sources.tables import Versions
 from reelrank.sources.workspace import materialize, output_folder
 
@@ -21,15 +22,17 @@ def similar_items(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH)
     return neighbours.similar_items(items, eligible, vector_length(items), length)
 
 
+@sized_to("ratings")
 def co_rated_neighbours(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
     """A "more like this" shelf that needs no training: films that the same people rate alike.
 
     A neighbour has more than 200 ratings and shares at least ten users (`n_common`) with the film.
     `similarity` is the cosine, over those users, of their ratings less their own mean; it must be positive.
     """
-    return co_rating.co_rated_neighbours(read_ratings(spark, data_dir), length)
+    return materialize(co_rating.co_rated_neighbours(read_ratings(spark, data_dir), length))
 
 
+@sized_to("ratings")
 def recommend_by_item_neighbours(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
     """Lists for new users that need no training, pooled from the `co_rated_neighbours` of their films.
 

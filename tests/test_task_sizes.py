@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelrank.jobs import JOBS
-from reelrank.operators import alternation
+from reelrank.operators import alternation, co_rating
 from reelrank.operators.training import AlsSettings, ModelSet, fit_together
 from reelrank.plans.recurring import Update
 from reelrank.session import BATCH_BYTES, BROADCAST_BYTES, overridden, shuffle_partitions
@@ -20,6 +20,7 @@ SIZED_JOBS = [
     "als_grid_search",
     "als_warm_start",
     "refresh_recommendations",
+    "co_rated_neighbours",
 ]
 
 
@@ -83,3 +84,9 @@ def test_training_hands_python_only_a_few_blocks_at_a_time(spark):
 def test_a_first_refresh_does_not_compare_the_history_with_earlier_deliveries(spark, messy_dir):
     with patch.object(type(spark.range(0)), "exceptAll", side_effect=Stopped):
         assert not JOBS["refresh_recommendations"](spark, messy_dir).where("refreshed").isEmpty()
+
+
+def test_neighbours_are_shared_evenly_between_tiles(spark):
+    items = spark.range(4100).selectExpr("true AS is_neighbour", "300 AS n_users")
+    tiling, _ = co_rating._plan_tiles(items, co_rating.TILE_SHAPE, co_rating.CELLS_PER_SHARD)
+    assert (tiling.blocks, tiling.width) == (2, 2050)
