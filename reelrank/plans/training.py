@@ -87,6 +87,7 @@ def als_test_rmse(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RAN
     return selection.holdout_error(model, cells).select(F.lit(model.rank).alias("rank"), "*")
 
 
+@sized_to("rating_lines")
 def select_and_test_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, ranks: Sequence[int] = RANKS
 ) -> DataFrame:
@@ -100,7 +101,7 @@ def select_and_test_model(
     choice = selection.choose_rank(cells, ranks)
     models = Versions(output_folder(spark, output_dir, "select_and_test_model") / "model")
     save_model(choice.model, models.next(), {"trials": [trial._asdict() for trial in choice.trials]})
-    return selection.model_report(choice, cells)
+    return materialize(selection.model_report(choice, cells))
 
 
 def als_retrain_rmse(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
