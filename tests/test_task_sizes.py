@@ -22,6 +22,7 @@ SIZED_JOBS = [
     "refresh_recommendations",
     "co_rated_neighbours",
     "select_and_test_model",
+    "promote_model",
 ]
 
 
