@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.splitting import STANDARD_SPLIT, SplitRule
 from reelrank.operators.matrix import to_cells
-from reelrank.operators.selection import rmse_of
 from reelrank.operators.training import STANDARD_ALS, AlsSettings, fit_together
 from reelrank.sources.inputs import inline_table
 from reelrank.sources.workspace import materialize_large
@@ -69,11 +68,7 @@ def _report(cells: DataFrame, holdouts: Sequence[_Holdout], settings: AlsSetting
 
 def _errors_in_one_pass(cells: DataFrame, holdouts: Sequence[_Holdout], settings: AlsSettings) -> DataFrame:
     part, held_out = F.col("part"), [each.part for each in holdouts]
-    models = fit_together(cells, [settings] * len(holdouts), [part.isin(each.fitted_parts) for each in holdouts])
-    scored = models.score(cells.where(part.isin(held_out)), model=F.array_position(F.lit(held_out), part) - 1)
-    fitted_mean = F.lit([each.fitted_mean for each in holdouts])[F.col("model")]
-    return (
-        scored.withColumn("mean", fitted_mean)
-        .groupBy("part")
-        .agg(F.sum("n").alias("n_scored"), rmse_of().alias("rmse"), rmse_of("mean").alias("baseline_rmse"))
-    )
+    learns_from, tested_on = [part.isin(each.fitted_parts) for each in holdouts], [part == each for each in held_out]
+    models = fit_together(cells, [settings] * len(holdouts), learns_from, tested_on)
+    errors = models.errors([each.fitted_mean for each in holdouts])
+    return errors.withColumn("part", F.lit(held_out)[F.col("model")]).drop("model")

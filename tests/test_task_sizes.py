@@ -23,6 +23,7 @@ SIZED_JOBS = [
     "co_rated_neighbours",
     "select_and_test_model",
     "promote_model",
+    "als_cross_validation",
 ]
 
 
@@ -60,6 +61,7 @@ def test_an_update_works_out_the_current_ratings_once(spark, tmp_path, output):
     "name, settings",
     [
         ("als_grid_search", {"ranks": (1, 2, 3), "regularisations": (0.1,), "trials_per_pass": 2}),
+        ("als_cross_validation", {"folds": 2, "rank": 2}),
     ],
 )
 def test_held_out_cells_are_sorted_once_and_scored_without_a_join(spark, messy_dir, name, settings):
