@@ -32,7 +32,7 @@ from reelrank.kernels.least_squares import (
 )
 from reelrank.operators.joins import WORD_BYTES, KeyedFacts, collect_if_few
 from reelrank.operators.partial_sums import gram_matrix, reduce_by_key
-from reelrank.session import broadcast_limit, use_small_batches
+from reelrank.session import BATCH_BYTES, broadcast_limit, overridden, use_small_batches
 from reelrank.sources.workspace import materialize, materialize_large
 
 CELL_COLUMNS = ["user_id", "item_id", "n", "total", "models"]
@@ -41,6 +41,9 @@ TEST_COLUMNS = ["scatter", "held_out"]
 # One task reads the stored blocks of up to about this many partitions.
 MAX_MERGED = 32
 
+# Cells have a fixed width, so their number bounds a batch. This value spares Spark measuring it after every row.
+BATCHES_BY_COUNT = {BATCH_BYTES: str(2**31 - 1)}
+
 
 @dataclass
 class UserLayout:
@@ -128,7 +131,8 @@ class _BroadcastAlternation:
     def advance(self) -> None:
         if self._layout.blocks is None:
             use_small_batches(self._spark)
-            blocks = materialize(self._cells.mapInArrow(pack_users, PACKED_USERS))
+            with overridden(self._spark, BATCHES_BY_COUNT):
+                blocks = materialize(self._cells.mapInArrow(pack_users, PACKED_USERS))
             # Blocks stream through a task, which ends by sending sums for all items. So few, long tasks cost least.
             tasks = max(2 * self._spark.sparkContext.defaultParallelism, blocks.rdd.getNumPartitions() // MAX_MERGED)
             self._layout.blocks = blocks.coalesce(tasks)

@@ -107,6 +107,7 @@ def select_and_test_model(
     return materialize(selection.model_report(choice, cells))
 
 
+@sized_to("ratings")
 def als_retrain_rmse(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
     """A regression check for onboarding: the test error without and with sign-up ratings in training."""
     cells = split_cells(read_ratings(spark, data_dir))
@@ -118,7 +119,7 @@ def als_retrain_rmse(spark: SparkSession, data_dir: str, ranks: Sequence[int] =
         labels = F.lit(stage).alias("stage"), F.lit(model.rank).alias("rank"), n_fitted.alias("n_fitted")
         return selection.holdout_error(model, cells).select(*labels, "*")
 
-    return measured("before", before).union(measured("after", after))
+    return materialize(measured("before", before).union(measured("after", after)))
 
 
 @sized_to("ratings")

@@ -24,6 +24,7 @@ SIZED_JOBS = [
     "select_and_test_model",
     "promote_model",
     "als_cross_validation",
+    "als_retrain_rmse",
 ]
 
 
