@@ -25,6 +25,7 @@ SIZED_JOBS = [
     "promote_model",
     "als_cross_validation",
     "als_retrain_rmse",
+    "full_run",
 ]
 
 
