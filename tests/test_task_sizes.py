@@ -26,6 +26,7 @@ SIZED_JOBS = [
     "als_cross_validation",
     "als_retrain_rmse",
     "full_run",
+    "recommend_items",
 ]
 
 
