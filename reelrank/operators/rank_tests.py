@@ -3,7 +3,7 @@
 Positions are counted, not listed, so no table of users by films is built.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from reelrank.operators.vector_search import meet_targets
 from reelrank.sources.inputs import inline_table
 from reelrank.sources.workspace import materialize, materialize_large
 
+COMMON_SCORES = {"mean": "avg_rating", "count": "n_ratings"}
+
 
 def rank_test(
     model: FactorModel, train: DataFrame, test: DataFrame, catalog: DataFrame, length: int = defaults.LIST_LENGTH
@@ -32,15 +34,11 @@ def rank_test(
     stats = stats_of_cells(train)
     candidates = materialize(eligible_items(model.items, stats, catalog).join(stats, "item_id"))
     candidate_ids = candidates.select("item_id")
-    favourites = test.where(F.col("rating") >= defaults.LIKED_FROM).select(PAIR).distinct()
+    favourites = materialize_large(test.where(F.col("rating") >= defaults.LIKED_FROM).select(PAIR).distinct())
     liked = materialize_large(model.score(attach(favourites, candidate_ids, "item_id", "left_semi"), "score"))
     seen = attach(train.select(PAIR), candidate_ids, "item_id", "left_semi")
-    methods = {
-        "model": _personal_positions(liked, seen, model, candidates),
-        "mean": _common_positions(liked, seen, candidates, "avg_rating"),
-        "count": _common_positions(liked, seen, candidates, "n_ratings"),
-    }
-    positions = reduce(DataFrame.union, (rows.withColumn("method", F.lit(name)) for name, rows in methods.items()))
+    personal = _personal_positions(liked, seen, model, candidates).withColumn("method", F.lit("model"))
+    positions = personal.unionByName(_common_positions(liked, seen, candidates))
     users = positions.groupBy("method", "user_id").agg(
         F.count("*").alias("n_liked"), F.min("position").alias("best"), F.sum("position").alias("summed")
     )
@@ -56,7 +54,7 @@ def rank_test(
             (F.sum(F.col("summed") / n_unseen) / F.sum("n_liked")).alias("mean_relative_position"),
         )
     )
-    names = inline_table(train.sparkSession, zip(methods), "method STRING")
+    names = inline_table(train.sparkSession, zip(["model", *COMMON_SCORES]), "method STRING")
     return names.join(measured, "method", "left").fillna({"n_users": 0, "n_liked": 0})
 
 
@@ -73,11 +71,17 @@ def _personal_positions(liked: DataFrame, seen: DataFrame, model: FactorModel, c
     return counts.toDF(*PAIR, "n_ahead").groupBy(PAIR).agg((F.sum("n_ahead") + 1).alias("position"))
 
 
-def _common_positions(liked: DataFrame, seen: DataFrame, candidates: DataFrame, score: str) -> DataFrame:
-    """A film's place in an order that is the same for all, less the films before it that the user has seen."""
-    order = [comparable(F.col(score).cast("double")).desc(), "item_id"]
-    places = materialize(number_rows(candidates.select("item_id", score), order, "place"))
+def _common_positions(liked: DataFrame, seen: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A film's place in each order that is the same for all, less the films before it that the user has seen.
+
+    The orders share one shuffle by user.
+    """
+    places = candidates.select("item_id", *COMMON_SCORES.values())
+    for method, score in COMMON_SCORES.items():
+        places = number_rows(places, [comparable(F.col(score).cast("double")).desc(), "item_id"], method)
     both = liked.select(*PAIR, F.lit(False).alias("is_seen")).union(seen.select(*PAIR, F.lit(True)))
-    seen_before = F.count_if("is_seen").over(Window.partitionBy("user_id").orderBy("place"))
-    placed = attach(both, places, "item_id").withColumn("position", F.col("place") - seen_before)
-    return placed.where(~F.col("is_seen")).select(*PAIR, "position")
+    placed = attach(both, materialize(places.select("item_id", *COMMON_SCORES)), "item_id")
+    for method in COMMON_SCORES:
+        seen_before = F.count_if("is_seen").over(Window.partitionBy("user_id").orderBy(method))
+        placed = placed.withColumn(method, F.col(method) - seen_before)
+    return placed.where(~F.col("is_seen")).unpivot(PAIR, list(COMMON_SCORES), "method", "position")

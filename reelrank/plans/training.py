@@ -197,6 +197,7 @@ def als_early_stop(spark: SparkSession, data_dir: str, max_iterations: int = 20,
     return selection.trace_retraining(cells, items, AlsSettings(vector_length(items), max_iterations), min_gain)
 
 
+@sized_to("ratings")
 def als_ranking_test(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
     """Does a model rank people's held-out favourites higher than mean rating or popularity would?
 
@@ -209,7 +210,8 @@ def als_ranking_test(spark: SparkSession, data_dir: str, iterations: int = ITERA
     ratings = training.of_known_items(read_ratings(spark, data_dir), items)
     train = training_cells(ratings)
     model = retrain(train, items, AlsSettings(vector_length(items), iterations), scratch_folder(spark))
-    return rank_test(model, train, with_split(ratings).where(in_split(TEST)), read_catalog(spark, data_dir))
+    test = with_split(ratings).where(in_split(TEST))
+    return materialize(rank_test(model, train, test, read_catalog(spark, data_dir)))
 
 
 def signup_backtest(spark: SparkSession, data_dir: str, n_given: Sequence[int] = (1, 2, 5, 10, 20)) -> DataFrame:

@@ -27,6 +27,7 @@ SIZED_JOBS = [
     "als_retrain_rmse",
     "full_run",
     "recommend_items",
+    "als_ranking_test",
 ]
 
 
