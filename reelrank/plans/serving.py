@@ -90,7 +90,7 @@ def refresh_recommendations(
     before = _ratings_so_far(touched, read_ratings(spark, data_dir), deliveries.read(without=name))
     history = before.unionByName(delivered.drop("rated_at"))
     lists = recommending.lists_from_history(history, items, eligible, vector_length(items), length)
-    table.revise(_for_publication(lists, catalog, refreshed=True), touched)
+    table.revise(_for_publication(lists, catalog, refreshed=True), touched, only_touched=True)
     return table.read().drop("title")
 
 

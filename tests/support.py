@@ -70,6 +70,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute `rows`, and give the number of rows that this took from files."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        if step.nodeName().startswith("Scan parquet"):
+            return step.longMetric("numOutputRows").value()
+        return sum(below(step.children().apply(number)) for number in range(step.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
 

@@ -6,9 +6,13 @@ import pytest
 
 from reelrank.kernels import top_scores
 from reelrank.kernels.top_scores import Search, Vectors
+from reelrank.operators.recommending import best_unseen, lists_from_history
 from reelrank.plans import serving, serving_sql
+from reelrank.plans.inputs import read_eligible_items, read_ratings, read_saved_model
+from reelrank.session import BROADCAST_BYTES, overridden
+from reelrank.sources.inputs import inline_table
 from tests.brute_force import best_lists, eligible_vectors, saved_vectors, select, solve, vector_table
-from tests.support import assert_same_rows, duck, rows_of, stopped_before_publishing, write_tables
+from tests.support import assert_same_rows, duck, plan_of, rows_of, rows_scanned, stopped_before_publishing, write_tables
 
 
 def test_one_users_ratings_hide_nothing_from_another(spark, tmp_path):
@@ -67,6 +71,45 @@ def test_a_refreshed_list_may_become_empty(spark, tmp_path):
     assert rows_of(serving.refresh_recommendations(spark, data)) == [(6, 1, 1, 4.0, False)]
 
 
+def test_refresh_with_repeats_missing_values_and_films_that_cannot_be_offered(spark, tmp_path):
+    stored = [(5, 2, 2.0), (5, 2, 2.0), (5, 4, None), (5, None, 1.0), (None, 4, 1.0), (5, 6, float("nan"))]
+    # Made-up lines. Films 3 and 7 have a vector but too few ratings, and film 99 has no vector.
+    lines = ["5::3::5", "5::3::5", "5::7::1", "5::99::1", "6::99::1", "", "::4::1"]
+    data = write_tables(
+        tmp_path,
+        ratings=[(9, item, 4.0) for item in (2, 4, 6)] * 201 + stored,
+        rating_lines=[(n, "f", line) for n, line in enumerate(lines)],
+        movies=[(item,) for item in range(2, 8)],
+        item_factors=[(item, [1.0]) for item in range(2, 8)],
+    )
+    shrunk_mean = pytest.approx(3 / 1.1)
+    expected = [(5, 1, 4, shrunk_mean, True), (5, 2, 6, shrunk_mean, True)]
+    assert rows_of(serving.refresh_recommendations(spark, data)) == expected
+
+
+def test_the_search_after_a_fit_does_not_go_through_the_history_again(spark, messy_dir):
+    model, history = read_saved_model(spark, messy_dir), read_ratings(spark, messy_dir)
+    lists = lists_from_history(history, model.items, read_eligible_items(spark, messy_dir), model.rank)
+    assert "Exchange" not in plan_of(lists)
+    assert 0 < rows_scanned(lists) <= history.select("user_id").distinct().count()
+
+
+def test_reading_refreshed_lists_scans_each_entry_once(spark, messy_dir, output):
+    scanned = rows_scanned(serving.refresh_recommendations(spark, messy_dir, output.path))
+    first, revision = (serving.published_lists(output).version(number).read() for number in (0, 1))
+    assert 0 < scanned <= first.count() + revision.count() + revision.where("_erased").count()
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "32"])
+def test_users_may_bring_their_own_lists_of_rated_films(spark, broadcast_bytes):
+    rated = [(1, [1.0], [0, 3, 4, 4, 9]), (2, [1.0], []), (3, [1.0], None), (4, [1.0], [6, 4, 2])]
+    users = inline_table(spark, rated, "user_id BIGINT, features ARRAY<DOUBLE>, rated ARRAY<BIGINT>")
+    items = inline_table(spark, [(item, [item]) for item in (2, 4, 6)], "item_id BIGINT, features ARRAY<DOUBLE>")
+    with overridden(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        lists = best_unseen(users, items, None, rank=1, length=2).drop("prediction")
+        assert rows_of(lists) == [(1, 1, 6), (1, 2, 2), (2, 1, 6), (2, 2, 4), (3, 1, 6), (3, 2, 4)]
+
+
 def test_an_earlier_delivery_counts_once_whether_or_not_it_has_been_stored(spark, tmp_path, output):
     def refresh(name: str, line: str, *stored: tuple):
         data = write_tables(

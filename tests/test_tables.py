@@ -6,7 +6,7 @@ import pytest
 from reelrank.sources.inputs import inline_table
 from reelrank.sources.tables import AppendTable, VersionedTable
 from reelrank.sources.workspace import output_folder, shared_folder
-from tests.support import rows_of, stopped_before_publishing
+from tests.support import rows_of, rows_scanned, stopped_before_publishing
 
 SCHEMA = "key BIGINT, value STRING"
 
@@ -77,6 +77,27 @@ def test_revisions_replace_whole_keys_and_get_folded(output, rows):
     assert rows_of(first) == [(1, "a"), (1, "b"), (2, "c"), (3, None)]
 
 
+@pytest.mark.parametrize("unmarked", [None, 1, 2, 3])
+def test_revisions_with_and_without_a_marker_for_every_key_can_be_mixed(output, rows, unmarked):
+    table = VersionedTable(output, SCHEMA, ["key"], max_revisions=2)
+    content = dict.fromkeys([-3, -2, -1, 1, 2, 3, 4], "old")
+    table.replace(rows((None, "no key"), *content.items()))
+    for key in (1, 2, 3, 4):
+        touched = rows((-key, None)) if key == unmarked else rows((-key, None), (key, None), (key, None))
+        table.revise(rows((key, "new")), touched, only_touched=key != unmarked)
+        content[key] = "new"
+        content.pop(-key, None)
+        assert rows_of(table.read()) == [(None, "no key"), *content.items()]
+
+
+def test_a_revision_that_says_nothing_of_markers_is_searched_in_full(output, rows):
+    table = VersionedTable(output, SCHEMA, ["key"])
+    table.replace(rows((1, "old"), (2, "old")))
+    table.version(1).write_once(rows((1, "new")).selectExpr("*", "false AS _erased"))
+    table.version(1).write_json("_revision.json", {"base": 0})
+    assert rows_of(table.read()) == [(1, "new"), (2, "old")]
+
+
 def test_a_table_removes_only_its_own_versions_and_only_when_no_recent_one_needs_them(output, rows):
     VersionedTable(output, SCHEMA).replace(rows((0, "of an earlier run")))
     table = VersionedTable(output, SCHEMA, ["key"], max_revisions=2, keep=2)
