@@ -54,8 +54,10 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not table.merges():
         table.merge(read_ratings(spark, data_dir))
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    delivered = parsed.accepted("user_id", "item_id", "rating", "rated_at")
-    side_by_side(spark, lambda: quarantine(parsed, output), lambda: table.merge(delivered))
+    columns = "user_id", "item_id", "rating", "rated_at"
+    parsed = parsed.materialized(*columns)
+    delivered = parsed.accepted(*columns)
+    side_by_side(spark, lambda: quarantine(parsed, output), lambda: table.merge(delivered, materialized=True))
     return table.read()
 
 

@@ -1,10 +1,13 @@
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelrank.plans import upkeep, upkeep_sql
+from reelrank.session import overridden
+from reelrank.sources.buckets import Buckets
 from reelrank.sources.inputs import inline_table, read_table
 from reelrank.sources.schemas import TIMED_RATINGS
 from reelrank.stores.current_ratings import CurrentRatings
@@ -50,6 +53,43 @@ def test_upsert_survives_a_stop_and_a_repeat(spark, tmp_path, output):
     assert rows_of(again) == [(*row[:-1], "kept") for row in rows_of(merged)]
 
 
+def test_an_upsert_reads_the_text_once_and_shuffles_the_delivery_once(spark, tmp_path):
+    data = write_tables(tmp_path, ratings=[(1, 1, 3.0)], rating_lines=[(1, "f", "1::1::4")])
+    with (
+        patch.object(upkeep, "quarantine", wraps=upkeep.quarantine) as quarantine,
+        patch.object(Buckets, "write", autospec=True, side_effect=Buckets.write) as write,
+    ):
+        upkeep.upsert_ratings(spark, data)
+    assert quarantine.call_args.args[0].rejected().inputFiles() == []
+    changes = write.call_args.args[1]
+    assert not any("rating_lines" in file for file in changes.inputFiles())
+    assert plan_of(changes).count("Exchange hashpartitioning") == plan_of(changes).count("partial_max") == 1
+
+
+def test_upserts_with_repeats_and_missing_values(spark, tmp_path, output):
+    def upsert(day: str, *lines: str | None):
+        stored = [(1, 1, 3.0), (1, 1, 3.0), (1, 1, 2.0), (1, 2, None), (None, 1, 1.0), (1, None, 1.0)]
+        data = write_tables(tmp_path / day, ratings=stored, rating_lines=[(7, day, line) for line in lines])
+        return rows_of(upkeep.upsert_ratings(spark, data, output.path).select("item_id", "rating", "action"))
+
+    # Made-up lines, some of them malformed on purpose, that all have the same id.
+    monday = upsert("monday", "1::1::1::5", "1::1::1::5", "1::2::4", None, "", "", "1::x::4")
+    assert monday == [(1, 1.0, "updated"), (2, 4.0, "inserted")]
+    faults = [(None, "too_few_fields"), ("", "blank"), ("", "blank"), ("1::x::4", "bad_item_id")]
+    assert rows_of((output / "quarantine/version=0").read()) == [(7, "monday", *fault) for fault in faults]
+    assert upsert("tuesday", "1::1::5", "1::2::2::0") == [(1, 1.0, "kept"), (2, 2.0, "updated")]
+    assert upsert("wednesday") == [(1, 1.0, "kept"), (2, 2.0, "kept")]
+
+
+@pytest.mark.parametrize("partitions", ["2", "11"])
+def test_stored_ratings_stay_in_place_when_the_session_has_other_partitions(spark, as_if_huge, output, partitions):
+    table, ratings = CurrentRatings(output), inline_table(spark, [(n, 1, 2.0, None) for n in range(100)], TIMED_RATINGS)
+    table.merge(ratings)
+    with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+        _, stored_side = plan_of(table.changes_by(ratings, materialized=True)).split("LocalTableScan")
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+
+
 def test_a_merge_writes_only_its_changes_and_shuffles_no_stored_rating(spark, as_if_huge, output):
     table = CurrentRatings(output)
     for stars in range(1, 5):
