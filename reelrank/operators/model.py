Give score_pairs one shuffle when users are too many to broadcast

Symptom: score_pairs costs more per rating once the user vectors outgrow the broadcast limit. With a 6.4 MB limit, ten times the ratings took the shuffle from 9 to 297 MB.
Evidence: Past the limit the ratings were scanned and made distinct twice, once just to find heavy keys, and then shuffled again for a salted join.
Fix: Gather each user's distinct known films in one shuffle and join the vector there, once per user. Smaller models keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 737 -> 311 s, shuffle 3.20 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.52 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 244 MB; at 6 GB of input CPU 3093 -> 1050 s, shuffle 19.52 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.10 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 244 MB; with hot keys, at 1 GB of input CPU 578 -> 292 s, shuffle 2.33 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.52 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 177 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
-from reelrank.operators.joins import attach, measure_together
+from reelrank.operators.joins import attach, fits_broadcast, measure_together
 
 
 def vector_length(vectors: DataFrame) -> int:
@@ -25,14 +25,33 @@ class FactorModel:
     rank: int
     settings: Mapping = field(default_factory=dict)
 
-    def score(self, pairs: DataFrame, name: str = "prediction", keep_unknown: bool = False) -> DataFrame:
-        """Add the unclipped prediction. Rows that lack a vector are dropped, or else kept with null."""
+    def score(
+        self, pairs: DataFrame, name: str = "prediction", keep_unknown: bool = False, distinct: bool = False
+    ) -> DataFrame:
+        """Add the unclipped prediction. Rows that lack a vector are dropped, or else kept with null.
+
+        `distinct` promises that `pairs` has only the two ids and no repeats, which allows a cheaper join
+        when the users are too many to broadcast.
+        """
         measure_together(self.users, self.items)
         how = "left" if keep_unknown else "inner"
-        paired = attach(pairs, self.users, "user_id", how).select(*pairs.columns, F.col("features").alias("_user"))
+        if distinct and not keep_unknown and fits_broadcast(self.items) and not fits_broadcast(self.users):
+            paired = self._attach_once_per_user(pairs)
+        else:
+            paired = attach(pairs, self.users, "user_id", how)
+        paired = paired.select(*pairs.columns, F.col("features").alias("_user"))
         paired = attach(paired, self.items, "item_id", how)
         return paired.select(*pairs.columns, dot("_user", "features", self.rank).alias(name))
 
+    def _attach_once_per_user(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs that the model knows, with the user's vector. One shuffle both groups and joins them.
+
+        However many ratings a user has, the join sees one row with at most the model's items, and needs no salt.
+        """
+        known = attach(pairs, self.items, "item_id", "left_semi")
+        by_user = known.groupBy("user_id").agg(F.collect_set("item_id").alias("item_id"))
+        return by_user.join(self.users.hint("merge"), "user_id").withColumn("item_id", F.explode("item_id"))
+
     def in_single_precision(self) -> "FactorModel":
         features = {"features": F.col("features").cast("array<float>")}
         return replace(self, users=self.users.withColumns(features), items=self.items.withColumns(features))

@@ -28,7 +28,9 @@ PUBLISHED = "user_id BIGINT, position BIGINT, item_id BIGINT, title STRING, pred
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's prediction for every user-film pair in the ratings that it knows."""
-    return read_saved_model(spark, data_dir).score(read_table(spark, data_dir, "ratings").select(PAIR).distinct())
+    return read_saved_model(spark, data_dir).score(
+        read_table(spark, data_dir, "ratings").select(PAIR).distinct(), distinct=True
+    )
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,22 @@ def test_one_users_ratings_hide_nothing_from_another(spark, tmp_path):
     assert rows_of(serving.unseen_candidates(spark, data)) == [(0, 20), (0, 30), (1, 10), (1, 30)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "800"])
+def test_pairs_are_scored_in_one_shuffle_however_many_users_have_a_vector(spark, tmp_path, broadcast_bytes):
+    odd = [(1, 2, None), (2, 1, 1.0), (3, 3, 1.0), (None, 1, 1.0), (4, None, 1.0), (5, 99, 1.0), (99, 1, 1.0)]
+    data = write_tables(
+        tmp_path,
+        ratings=[(1, 1, 3.0)] * 500 + odd,
+        user_factors=[(user, [user]) for user in (2, *range(50))] + [(None, [1.0])],
+        item_factors=[(item, [10 * item]) for item in (1, 2, 3, 3)],
+    )
+    with overridden(spark, {BROADCAST_BYTES: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = serving.score_pairs(spark, data)
+        assert plan_of(scored).count("Exchange hashpartitioning") == 1 + plan_of(scored).count("SortMergeJoin")
+        assert plan_of(scored).count("_salt") == 0
+        assert rows_of(scored) == [(1, 1, 10.0), (1, 2, 20.0), *[(2, 1, 20.0)] * 2, *[(3, 3, 90.0)] * 2]
+
+
 def test_fold_in_users(spark, data_dir):
     ratings = select(data_dir, "FROM signed_up SEMI JOIN item_factors USING (item_id)")
     users = solve(ratings, "user_id", saved_vectors(data_dir, "item"))
